@@ -38,7 +38,8 @@ def clean_entity(spec: EntitySpec, df: DataFrame, lenient: bool = False) -> Data
 def conform_entity(spec: EntitySpec, df: DataFrame, lenient: bool = False) -> DataFrame:
     """Clean, then keep one row per key under the latest-row rule."""
     cleaned = clean_entity(spec, df, lenient)
-    return latest_rows(cleaned, spec.key, spec.column_names)
+    cluster = spec.key[:1] if len(spec.key) > 1 else None
+    return latest_rows(cleaned, spec.key, spec.column_names, cluster_by=cluster)
 
 
 def conform(name: str, df: DataFrame, lenient: bool = False) -> DataFrame:

@@ -30,8 +30,21 @@ def survivor_order(columns: Sequence[str], key: Sequence[str]) -> list[Column]:
     return [F.col(c).desc_nulls_last() for c in ordered]
 
 
-def latest_rows(df: DataFrame, key: Sequence[str], columns: Sequence[str] | None = None) -> DataFrame:
-    """Keep one row per key under the latest-row rule; output keeps ``df``'s columns."""
+def latest_rows(
+    df: DataFrame,
+    key: Sequence[str],
+    columns: Sequence[str] | None = None,
+    cluster_by: Sequence[str] | None = None,
+) -> DataFrame:
+    """Keep one row per key under the latest-row rule; output keeps ``df``'s columns.
+
+    ``cluster_by`` (a prefix of the key) hash-partitions the rows on those
+    columns instead of the whole key. The window is still evaluated per key,
+    but the output stays partitioned by ``cluster_by`` - order lines clustered
+    by SalesOrderID meet their headers in the fact join without a second shuffle.
+    """
     cols = list(columns) if columns is not None else df.columns
+    if cluster_by:
+        df = df.repartition(*[F.col(c) for c in cluster_by])
     w = Window.partitionBy(*[F.col(k) for k in key]).orderBy(*survivor_order(cols, key))
     return df.withColumn(_RANK, F.row_number().over(w)).where(F.col(_RANK) == 1).drop(_RANK)

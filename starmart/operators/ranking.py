@@ -15,6 +15,14 @@ computed in three distributed steps:
 The offsets table has at most one row per range and group, a bound fixed by the
 number of ranges and groups rather than by the data size, so broadcasting it is
 safe at any scale.
+
+Consistency: the numbered rows feed both the offsets and the final join, and
+the range bounds come from sampling. If the two branches planned the range
+exchange differently (column pruning does this), Spark would sample twice and
+could cut different ranges. The numbered rows are therefore checkpointed to the
+session's checkpoint folder (shared storage on a cluster) and both branches
+read that one copy; this also cuts the lineage, so a lost executor recomputes
+nothing upstream of it.
 """
 
 from __future__ import annotations
@@ -24,6 +32,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starmart.sources.storage import ensure_checkpoint_dir
+
 _PID = "__range_id"
 _LOCAL = "__local_pos"
 _FIRST = "__first_pos"
@@ -38,6 +48,12 @@ def _ranges(df: DataFrame, groups: Sequence[str], order: Sequence[Column], num_r
     return df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
 
 
+def _shared(df: DataFrame) -> DataFrame:
+    """A reliable checkpoint of ``df``: one materialisation that every branch reads."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def ordered_position(
     df: DataFrame,
     order: Sequence[Column],
@@ -56,6 +72,7 @@ def ordered_position(
     numbered = ranged.withColumn(_PID, F.spark_partition_id()).withColumn(
         _LOCAL, F.monotonically_increasing_id() - F.shiftleft(F.col(_PID).cast("long"), 33)
     )
+    numbered = _shared(numbered)
     stats = numbered.groupBy(_PID, *groups).agg(F.count(F.lit(1)).alias(_CNT), F.min(_LOCAL).alias(_FIRST))
     before = Window.partitionBy(*groups).orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
     stats = stats.withColumn(_OFF, F.coalesce(F.sum(_CNT).over(before), F.lit(0)))
@@ -110,7 +127,7 @@ def running_sum(
     The running sum inside a range is an ordinary window partitioned by range
     id; the sums of earlier ranges come from the broadcast offsets table.
     """
-    ranged = _ranges(df, (), order, num_ranges).withColumn(_PID, F.spark_partition_id())
+    ranged = _shared(_ranges(df, (), order, num_ranges).withColumn(_PID, F.spark_partition_id()))
     inside = Window.partitionBy(_PID).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = ranged.withColumn("__local_sum", F.sum(value).over(inside))
     sums = ranged.groupBy(_PID).agg(F.sum(value).alias("__range_sum"))
