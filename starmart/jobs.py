@@ -11,19 +11,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.plans import customers, products, sales, territories
+from starmart.operators import quality
+from starmart.plans import customers, products, refresh, sales, territories
+from starmart.sources.catalog import Layers, ensure_database, overwrite_table
 from starmart.sources.tables import RawTables
 
 
 def _star(spark: SparkSession, root: str):
-    return RawTables(spark, root).star
+    return RawTables.of(spark, root).star
 
 
 # ---------------------------------------------------------------- conform ----
 
 
 def _conformed(spark: SparkSession, root: str, name: str) -> DataFrame:
-    return RawTables(spark, root).conformed(name)
+    return RawTables.of(spark, root).conformed(name)
 
 
 def conform_address(spark: SparkSession, root: str) -> DataFrame:
@@ -197,3 +199,66 @@ def rfm_segmentation_approx(spark: SparkSession, root: str) -> DataFrame:
 def approx_monthly_active_customers(spark: SparkSession, root: str) -> DataFrame:
     s = _star(spark, root)
     return sales.approx_monthly_active_customers(s.fact_sales, s.dim_date)
+
+
+# ---------------------------------------------------------------- quality ----
+
+
+def silver_quality_report(spark: SparkSession, root: str) -> DataFrame:
+    return quality.silver_quality_report(RawTables.of(spark, root).conformed)
+
+
+def gold_quality_report(spark: SparkSession, root: str) -> DataFrame:
+    s = _star(spark, root)
+    return quality.gold_quality_report(s.tables().__getitem__)
+
+
+def unmatched_fact_audit(spark: SparkSession, root: str) -> DataFrame:
+    s = _star(spark, root)
+    return quality.unmatched_fact_audit(s.tables().__getitem__)
+
+
+def headerless_line_audit(spark: SparkSession, root: str) -> DataFrame:
+    rt = RawTables.of(spark, root)
+    return quality.headerless_line_audit(rt.conformed("sales_order_detail"), rt.conformed("sales_order_header"))
+
+
+def duplicate_key_report(spark: SparkSession, root: str) -> DataFrame:
+    return quality.duplicate_key_report(RawTables.of(spark, root).raw)
+
+
+def quarantine_invalid_rows(spark: SparkSession, root: str, layers: Layers = Layers()) -> DataFrame:
+    """Divert failing order rows to ``<quarantine>.sales_order_rows``; passing rows go to silver."""
+    rt = RawTables.of(spark, root)
+    result = quality.quarantine_orders(
+        rt.conformed("sales_order_header"),
+        rt.conformed("sales_order_detail"),
+        rt.conformed("customer_account"),
+        rt.conformed("product"),
+        rt.conformed("sales_territory"),
+    )
+    ensure_database(spark, layers.quarantine, layers.comments["quarantine"])
+    ensure_database(spark, layers.silver, layers.comments["silver"])
+    overwrite_table(result.quarantine, f"{layers.quarantine}.sales_order_rows", layers.table_format)
+    overwrite_table(result.header, f"{layers.silver}.sales_order_header", layers.table_format)
+    overwrite_table(result.detail, f"{layers.silver}.sales_order_detail", layers.table_format)
+    return spark.table(f"{layers.quarantine}.sales_order_rows")
+
+
+# ---------------------------------------------------------------- refresh ----
+
+
+def silver_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Conform the raw extracts under ``root`` into the silver layer, gated by the silver checks."""
+    return refresh.silver_refresh(spark, RawTables.of(spark, root).raw)
+
+
+def gold_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Build and publish the star from the conformed extracts under ``root``, gated by the gold checks."""
+    return refresh.gold_refresh(spark, RawTables.of(spark, root).conformed)
+
+
+def publish_analytics_views(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the star from ``root``, then create or replace the sixteen views over it."""
+    refresh.gold_refresh(spark, RawTables.of(spark, root).conformed).collect()
+    return refresh.publish_analytics_views(spark)

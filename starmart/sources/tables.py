@@ -3,10 +3,18 @@
 ``RawTables`` is a small accessor over a root folder: it hands out the raw,
 conformed and star DataFrames lazily, so each job only plans what it uses and
 Catalyst prunes columns and pushes filters into the Parquet scans.
+
+``RawTables.of(spark, root)`` keeps one accessor per session and root, so jobs
+run one after another share the already-built logical plans instead of
+rebuilding them call by call. Only plans are shared, never data: every query
+still reads the extracts when it runs. An accessor keeps the file listing it
+saw first; call ``RawTables.of(spark, root, refresh=True)`` after the extracts
+under ``root`` have changed.
 """
 
 from __future__ import annotations
 
+import weakref
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,16 +38,31 @@ def read_raw(spark: SparkSession, root: str, name: str) -> DataFrame:
 class RawTables:
     """Lazy access to one folder of raw extracts and everything derived from it."""
 
+    _shared: "weakref.WeakKeyDictionary[SparkSession, dict]" = weakref.WeakKeyDictionary()
+
     def __init__(self, spark: SparkSession, root: str, lenient: bool = False):
         self.spark = spark
         self.root = root
         self.lenient = lenient
+        self._raw: dict[str, DataFrame] = {}
+        self._conformed: dict[str, DataFrame] = {}
+
+    @classmethod
+    def of(cls, spark: SparkSession, root: str, refresh: bool = False) -> "RawTables":
+        per_session = cls._shared.setdefault(spark, {})
+        if refresh or root not in per_session:
+            per_session[root] = cls(spark, root)
+        return per_session[root]
 
     def raw(self, name: str) -> DataFrame:
-        return read_raw(self.spark, self.root, name)
+        if name not in self._raw:
+            self._raw[name] = read_raw(self.spark, self.root, name)
+        return self._raw[name]
 
     def conformed(self, name: str) -> DataFrame:
-        return conform_ops.conform(name, self.raw(name), self.lenient)
+        if name not in self._conformed:
+            self._conformed[name] = conform_ops.conform(name, self.raw(name), self.lenient)
+        return self._conformed[name]
 
     @cached_property
     def star(self) -> star.Star:
