@@ -78,10 +78,15 @@ def ordered_position(
     stats = stats.withColumn(_OFF, F.coalesce(F.sum(_CNT).over(before), F.lit(0)))
     if size_col:
         stats = stats.withColumn(size_col, F.sum(_CNT).over(Window.partitionBy(*groups)))
-    keep = [_PID, *groups, _OFF, _FIRST] + ([size_col] if size_col else [])
-    out = numbered.join(F.broadcast(stats.select(*keep)), [_PID, *groups])
+    renamed = {g: f"__group_{i}" for i, g in enumerate(groups)}
+    keep = [F.col(_PID).alias("__stats_range")] + [F.col(g).alias(renamed[g]) for g in groups]
+    keep += [F.col(_OFF), F.col(_FIRST)] + ([F.col(size_col)] if size_col else [])
+    cond = F.col(_PID) == F.col("__stats_range")
+    for g in groups:
+        cond = cond & F.col(g).eqNullSafe(F.col(renamed[g]))  # a null group is one group
+    out = numbered.join(F.broadcast(stats.select(*keep)), cond)
     out = out.withColumn(position_col, F.col(_OFF) + F.col(_LOCAL) - F.col(_FIRST))
-    return out.drop(_PID, _LOCAL, _OFF, _FIRST)
+    return out.drop(_PID, _LOCAL, _OFF, _FIRST, "__stats_range", *renamed.values())
 
 
 def tile_of(position: Column, size: Column, tiles: int) -> Column:

@@ -30,8 +30,13 @@ def _fs_and_root(spark: SparkSession, root: str):
     return fs, fs.makeQualified(path)
 
 
+def _hidden(name: str) -> bool:
+    """Names Spark's file sources skip: checksum side files, markers and other dot/underscore files."""
+    return name.startswith(".") or name.startswith("_")
+
+
 def list_files(spark: SparkSession, root: str) -> DataFrame:
-    """Every regular file below ``root`` at any depth, with size and modification time."""
+    """Every regular, non-hidden file below ``root`` at any depth, with size and modification time."""
     fs, qualified = _fs_and_root(spark, root)
     base = qualified.toString().rstrip("/") + "/"
     rows = []
@@ -39,7 +44,7 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
         it = fs.listFiles(qualified, True)
         while it.hasNext():
             status = it.next()
-            if not status.isFile():
+            if not status.isFile() or _hidden(status.getPath().getName()):
                 continue
             full = status.getPath().toString()
             rel = full[len(base):] if full.startswith(base) else status.getPath().getName()
