@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.operators import quality
-from starmart.plans import customers, products, refresh, sales, territories
+from starmart.operators import history
+from starmart.plans import customers, products, refresh, sales, segments, territories
 from starmart.sources.catalog import Layers, ensure_database, overwrite_table
 from starmart.sources.tables import RawTables
 
@@ -196,6 +197,11 @@ def rfm_segmentation_approx(spark: SparkSession, root: str) -> DataFrame:
     return customers.rfm_segmentation_approx(s.fact_sales, s.dim_customer, s.dim_date)
 
 
+def rfm_cluster_segments(spark: SparkSession, root: str) -> DataFrame:
+    s = _star(spark, root)
+    return segments.rfm_cluster_segments(s.fact_sales, s.dim_customer, s.dim_date)
+
+
 def approx_monthly_active_customers(spark: SparkSession, root: str) -> DataFrame:
     s = _star(spark, root)
     return sales.approx_monthly_active_customers(s.fact_sales, s.dim_date)
@@ -262,3 +268,14 @@ def publish_analytics_views(spark: SparkSession, root: str) -> DataFrame:
     """Publish the star from ``root``, then create or replace the sixteen views over it."""
     refresh.gold_refresh(spark, RawTables.of(spark, root).conformed).collect()
     return refresh.publish_analytics_views(spark)
+
+
+# ---------------------------------------------------------------- history ----
+
+
+def customer_history_scd2(spark: SparkSession, root: str, layers: Layers = Layers()) -> DataFrame:
+    """Write the dated version history of customer accounts to ``<silver>.customer_history``."""
+    ensure_database(spark, layers.silver, layers.comments["silver"])
+    table = f"{layers.silver}.customer_history"
+    overwrite_table(history.customer_history(RawTables.of(spark, root).raw("customer_account")), table, layers.table_format)
+    return spark.table(table)

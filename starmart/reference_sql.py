@@ -26,7 +26,38 @@ def _strip_comments(text: str) -> str:
     return "\n".join(line for line in text.splitlines() if not line.lstrip().startswith("--")).strip()
 
 
+ANALYTIC_VIEWS = (
+    "monthly_sales_growth",
+    "category_revenue_share",
+    "customer_lifetime_value",
+    "top_customers_lifetime_value",
+    "inactive_customers",
+    "top_products_by_month",
+    "product_pairs",
+    "territory_yoy_growth",
+    "salespeople_above_average",
+    "customer_churn_risk",
+    "purchase_interval_by_segment",
+    "low_margin_products",
+    "monthly_sales_anomalies",
+    "sales_by_weekday_season",
+    "customer_segment_progression",
+    "rfm_segmentation",
+)
+
+
+def _views_body() -> str:
+    """Row counts of the sixteen analytical views, each view's statement as a subquery."""
+    parts = [
+        f"SELECT '{v}' AS view_name, CAST(count(*) AS BIGINT) AS row_count FROM ({_body(v)}) AS {v}_rows"
+        for v in ANALYTIC_VIEWS
+    ]
+    return "\nUNION ALL ".join(parts)
+
+
 def _body(name: str) -> str:
+    if name == "publish_analytics_views":
+        return _views_body()
     if name.startswith("conform_") and name[len("conform_"):] in ENTITIES:
         return f"SELECT * FROM c_{name[len('conform_'):]}"
     if name.startswith("build_") and name[len("build_"):] in STAR_TABLES:
@@ -39,7 +70,7 @@ def _body(name: str) -> str:
 
 def available() -> list[str]:
     names = [f"conform_{e}" for e in ENTITIES] + [f"build_{t}" for t in STAR_TABLES]
-    return names + sorted(p.stem for p in _QUERIES.glob("*.sql"))
+    return names + sorted(p.stem for p in _QUERIES.glob("*.sql")) + ["publish_analytics_views"]
 
 
 def query_sql(name: str) -> str:

@@ -1,15 +1,21 @@
 """Catalog tables of the three layers: create namespaces, publish and read tables.
 
-Tables are managed catalog tables in the session's warehouse, written with
-``saveAsTable`` in overwrite mode (Parquet by default; the format is a
-parameter, e.g. ``delta`` where its package is installed). Row counts of a
-write are taken with ``DataFrame.observe`` during the write itself, so the
-published table is not scanned a second time just to count it.
+Publishing a table writes its rows to a new version folder below the table's
+place in the database location (``<db location>/<table>/v<run id>``) and then
+points the catalog table at that folder. Readers keep seeing the previous
+version until the switch, a failed write leaves the published table untouched,
+and no earlier version is deleted (retention is left to the operator, as with
+a table format's vacuum). This also works when the catalog forgets its tables
+between applications while the warehouse folders remain. The format is a
+parameter (Parquet by default). Row counts are taken with
+``DataFrame.observe`` during the write, so the table is not scanned again just
+to count it.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -49,14 +55,29 @@ def with_audit_time(df: DataFrame, column: str, run_ts: dt.datetime | None) -> D
     return df.withColumn(column, value)
 
 
+def table_folder(spark: SparkSession, table: str) -> str:
+    """The folder that holds the versions of ``database.table``."""
+    database, name = table.split(".", 1)
+    location = spark.catalog.getDatabase(database).locationUri
+    return f"{location.rstrip('/')}/{name}"
+
+
 def overwrite_table(df: DataFrame, table: str, table_format: str = "parquet", partition_by=None) -> int:
-    """Replace a table's data and schema; return the number of rows written."""
-    obs = Observation(f"rows:{table}")
-    observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-    writer = observed.write.format(table_format).mode("overwrite").option("overwriteSchema", "true")
+    """Publish ``df`` as the new content and schema of ``table``; return the number of rows written."""
+    spark = df.sparkSession
+    stamp = dt.datetime.now().strftime("%Y%m%d%H%M%S")
+    version = f"{table_folder(spark, table)}/v{stamp}-{uuid.uuid4().hex[:8]}"
+    obs = Observation(f"rows:{table}:{uuid.uuid4().hex[:8]}")
+    writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.format(table_format).mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.saveAsTable(table)
+    if spark.catalog.tableExists(table) and spark.catalog.getTable(table).tableType == "MANAGED":
+        raise RuntimeError(f"{table} is a managed table not published by this library; not replacing it")
+    writer.save(version)
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    spark.catalog.createTable(table, path=version, source=table_format)
+    if partition_by:
+        spark.sql(f"MSCK REPAIR TABLE {table}")
     return int(obs.get["rows"])
 
 
