@@ -274,8 +274,8 @@ def publish_analytics_views(spark: SparkSession, root: str) -> DataFrame:
 
 
 def customer_history_scd2(spark: SparkSession, root: str, layers: Layers = Layers()) -> DataFrame:
-    """Write the dated version history of customer accounts to ``<silver>.customer_history``."""
-    ensure_database(spark, layers.silver, layers.comments["silver"])
-    table = f"{layers.silver}.customer_history"
+    """Write the dated version history of customer accounts to ``<history>.customer_account``."""
+    ensure_database(spark, layers.history, layers.comments["history"])
+    table = f"{layers.history}.customer_account"
     overwrite_table(history.customer_history(RawTables.of(spark, root).raw("customer_account")), table, layers.table_format)
     return spark.table(table)

@@ -32,6 +32,7 @@ class Layers:
     silver: str = "silver"
     gold: str = "gold"
     quarantine: str = "quarantine"
+    history: str = "history"
     table_format: str = "parquet"
     comments: dict = field(
         default_factory=lambda: {
@@ -39,6 +40,7 @@ class Layers:
             "silver": "Conformed entities: cleaned, typed, one row per key",
             "gold": "Star schema: five dimensions and the sales fact",
             "quarantine": "Order rows diverted by row-level checks, with the failed check",
+            "history": "Dated versions of slowly changing entities",
         }
     )
 
