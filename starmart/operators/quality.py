@@ -245,8 +245,11 @@ def duplicate_key_report(raw: Callable[[str], DataFrame]) -> DataFrame:
     """Per raw table: rows, distinct rows and distinct conform keys.
 
     Two nested aggregations per table, each with map-side combine: rows are
-    grouped by all columns (exact repeats collapse), those groups by the key.
-    The country code key is compared after cleaning, as conforming does.
+    grouped by their key and a SHA-256 digest of the whole row (exact repeats
+    collapse), those groups by the key. Shuffling a 32-byte digest instead of
+    the row keeps long text columns out of the shuffle; the JSON form of the
+    row keeps null apart from the empty string. The country code key is
+    compared after cleaning, as conforming does.
     """
     from starmart.functions.text import upper_code
 
@@ -256,9 +259,10 @@ def duplicate_key_report(raw: Callable[[str], DataFrame]) -> DataFrame:
         cols = spec.column_names
         key_cols = [upper_code(c).alias(f"_k{i}") if name == "country_region" else F.col(c).alias(f"_k{i}")
                     for i, c in enumerate(spec.key)]
-        keyed = df.select(*[F.col(c) for c in cols], *key_cols)
+        digest = F.sha2(F.to_json(F.struct(*[F.col(c) for c in cols])), 256).alias("_row")
+        keyed = df.select(*key_cols, digest)
         key_names = [f"_k{i}" for i in range(len(spec.key))]
-        by_row = keyed.groupBy(*cols, *key_names).agg(F.count(F.lit(1)).alias("_n"))
+        by_row = keyed.groupBy(*key_names, "_row").agg(F.count(F.lit(1)).alias("_n"))
         by_key = by_row.groupBy(*key_names).agg(F.sum("_n").alias("_rows"), F.count(F.lit(1)).alias("_distinct"))
         parts.append(
             by_key.agg(

@@ -27,6 +27,24 @@ def _names(dim_customer: DataFrame) -> DataFrame:
     return dim_customer.select("CustomerKey", "CustomerName")
 
 
+def per_customer_orders(fact: DataFrame) -> DataFrame:
+    """(CustomerKey, _orders, _last_key, _monetary): distinct orders, latest DateKey and exact revenue.
+
+    Two aggregation levels instead of ``count_distinct``: first per (customer,
+    order), then per customer. Both combine map-side, so no row is expanded
+    and a customer holding a large share of all orders costs one partial row
+    per task at each level.
+    """
+    per_order = fact.groupBy("CustomerKey", "SalesOrderID").agg(
+        F.max("DateKey").alias("_order_key"), exact_sum("LineTotal").alias("_order_revenue")
+    )
+    return per_order.groupBy("CustomerKey").agg(
+        F.count(F.col("SalesOrderID")).alias("_orders"),
+        F.max("_order_key").alias("_last_key"),
+        F.sum("_order_revenue").alias("_monetary"),
+    )
+
+
 def _anchor_date(dim_date: DataFrame):
     """The calendar date of the latest order date, as a scalar subquery column."""
     return dim_date.select(F.to_date(F.max("OrderDate"))).scalar()
@@ -110,9 +128,8 @@ def customer_churn_risk(
     """Distinct orders, last purchase, days since it and a recency-based risk label per customer."""
     anchor = _anchor_date(dim_date)
     dated = fact.join(F.broadcast(dim_date.select("DateKey")), "DateKey", "left_semi")
-    per_customer = dated.groupBy("CustomerKey").agg(
-        F.count_distinct("SalesOrderID").alias("PurchaseFrequency"),
-        F.max("DateKey").alias("_last_key"),
+    per_customer = per_customer_orders(dated).select(
+        "CustomerKey", F.col("_orders").alias("PurchaseFrequency"), "_last_key"
     )
     days = F.datediff(anchor, F.col("LastPurchaseDate"))
     out = per_customer.join(_names(dim_customer), "CustomerKey", "inner").select(
@@ -187,10 +204,8 @@ def rfm_values(fact: DataFrame, dim_customer: DataFrame, dim_date: DataFrame, as
     """Recency (days from the latest order date to ``as_of``), Frequency, Monetary per customer."""
     as_of_col = F.current_date() if as_of is None else F.lit(_as_date(as_of))
     dated = fact.join(F.broadcast(dim_date.select("DateKey")), "DateKey", "inner")
-    per_customer = dated.groupBy("CustomerKey").agg(
-        F.max("DateKey").alias("_last_key"),
-        F.count_distinct("SalesOrderID").alias("Frequency"),
-        exact_sum("LineTotal").alias("_monetary"),
+    per_customer = per_customer_orders(dated).select(
+        "CustomerKey", "_last_key", F.col("_orders").alias("Frequency"), "_monetary"
     )
     joined = per_customer.join(_names(dim_customer), "CustomerKey", "inner")
     return joined.select(
