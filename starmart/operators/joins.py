@@ -1,0 +1,33 @@
+"""Size-checked broadcast of dimension tables.
+
+Spark estimates the size of a derived table (here: deduplicated and joined
+reference data) by multiplying its inputs, so a dimension of a few hundred
+rows can look too large to broadcast, and the fact is shuffled by the
+dimension key instead - which also sends a best-selling product's lines to a
+single task. ``broadcast_if_small`` measures instead: it counts at most
+``max_rows + 1`` rows of the dimension and broadcasts it only when the count
+proves it small; beyond the bound the join stays a shuffle join, where
+adaptive execution splits skewed keys. The decision is made once per
+DataFrame object.
+"""
+
+from __future__ import annotations
+
+import weakref
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# About 40 MB for a dimension row of a few hundred bytes.
+MAX_BROADCAST_ROWS = 200_000
+
+_decided: "weakref.WeakKeyDictionary[DataFrame, DataFrame]" = weakref.WeakKeyDictionary()
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    if df in _decided:
+        return _decided[df]
+    small = df.limit(max_rows + 1).count() <= max_rows
+    result = F.broadcast(df) if small else df
+    _decided[df] = result
+    return result

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.money import exact_sum, ratio_percent, to_double
+from starmart.operators.joins import broadcast_if_small
 
 
 def top_products_by_month(fact: DataFrame, dim_product: DataFrame, dim_date: DataFrame, n: int = 10) -> DataFrame:
@@ -16,7 +17,7 @@ def top_products_by_month(fact: DataFrame, dim_product: DataFrame, dim_date: Dat
     task keeps only the top ranks of a month before the shuffle.
     """
     dated = fact.join(F.broadcast(dim_date.select("DateKey", "Year", "Month")), "DateKey", "inner")
-    keyed = dated.join(dim_product.select("ProductKey"), "ProductKey", "left_semi")
+    keyed = dated.join(broadcast_if_small(dim_product).select("ProductKey"), "ProductKey", "left_semi")
     monthly = keyed.groupBy("Year", "Month", "ProductKey").agg(exact_sum("LineTotal").alias("Revenue"))
     rank = F.dense_rank().over(Window.partitionBy("Year", "Month").orderBy(F.col("Revenue").desc()))
     top = monthly.withColumn("RevenueRank", rank).where(F.col("RevenueRank") <= n)
@@ -63,7 +64,7 @@ def order_product_counts(fact: DataFrame, dim_product: DataFrame) -> DataFrame:
     This pre-aggregation bounds the pair expansion that follows: an order
     contributes at most one row per distinct product, however many lines it has.
     """
-    keyed = fact.join(dim_product.select("ProductKey"), "ProductKey", "left_semi")
+    keyed = fact.join(broadcast_if_small(dim_product).select("ProductKey"), "ProductKey", "left_semi")
     return keyed.groupBy("SalesOrderID", "ProductKey").agg(F.count(F.lit(1)).alias("lines"))
 
 
@@ -84,7 +85,7 @@ def product_pairs(fact: DataFrame, dim_product: DataFrame) -> DataFrame:
     by_key = pairs.groupBy("ProductKey1", "ProductKey2").agg(
         F.sum(F.col("n1") * F.col("n2")).alias("_pairs")
     )
-    names = dim_product.select("ProductKey", "ProductName")
+    names = broadcast_if_small(dim_product).select("ProductKey", "ProductName")
     n1 = names.select(F.col("ProductKey").alias("ProductKey1"), F.col("ProductName").alias("Product1"))
     n2 = names.select(F.col("ProductKey").alias("ProductKey2"), F.col("ProductName").alias("Product2"))
     named = by_key.join(n1, "ProductKey1").join(n2, "ProductKey2")
@@ -96,7 +97,7 @@ def product_pairs_by_order(fact: DataFrame, dim_product: DataFrame, min_orders:
     pairs = _pairs_in_orders(order_product_counts(fact, dim_product))
     by_key = pairs.groupBy("ProductKey1", "ProductKey2").agg(F.count(F.lit(1)).alias("order_count"))
     kept = by_key.where(F.col("order_count") >= min_orders)
-    names = dim_product.select("ProductKey", "ProductName")
+    names = broadcast_if_small(dim_product).select("ProductKey", "ProductName")
     n1 = names.select(F.col("ProductKey").alias("ProductKey1"), F.col("ProductName").alias("ProductName1"))
     n2 = names.select(F.col("ProductKey").alias("ProductKey2"), F.col("ProductName").alias("ProductName2"))
     return kept.join(n1, "ProductKey1").join(n2, "ProductKey2").select(

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.dates import season, year_month_label
 from starmart.functions.money import exact_sum, growth_percent, round2, to_double
+from starmart.operators.joins import broadcast_if_small
 
 
 def _dated(fact: DataFrame, dim_date: DataFrame, *date_cols: str) -> DataFrame:
@@ -88,12 +89,12 @@ def sales_by_weekday_season(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
 def category_revenue_share(fact: DataFrame, dim_product: DataFrame, dim_date: DataFrame) -> DataFrame:
     """Revenue per (Year, Category) and its share of the year; null Category is its own group.
 
-    The product dimension is joined without a hint: Spark broadcasts it when its
-    measured size is under the broadcast threshold (AQE re-checks at run time)
-    and falls back to a shuffle join otherwise. Partial aggregation then cuts the
-    fact to (Year, Category) rows before the only large shuffle.
+    The product dimension is broadcast when a row count proves it small (else
+    a shuffle join), so the fact is never shuffled by product - a product on a
+    tenth of all lines would otherwise land in one task. Partial aggregation
+    then cuts the fact to (Year, Category) rows before the only shuffle.
     """
-    joined = fact.join(dim_product.select("ProductKey", "Category"), "ProductKey", "inner")
+    joined = fact.join(broadcast_if_small(dim_product).select("ProductKey", "Category"), "ProductKey", "inner")
     yearly = (
         _dated(joined, dim_date, "Year")
         .groupBy("Year", "Category")

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.money import exact_sum, growth_percent, to_double
+from starmart.operators.joins import broadcast_if_small
 
 
 def territory_yoy_growth(fact: DataFrame, dim_territory: DataFrame, dim_date: DataFrame) -> DataFrame:
     """Yearly revenue per territory and growth over the territory's previous year present."""
     dated = fact.join(F.broadcast(dim_date.select("DateKey", "Year")), "DateKey", "inner")
-    keyed = dated.join(dim_territory.select("TerritoryKey"), "TerritoryKey", "left_semi")
+    keyed = dated.join(broadcast_if_small(dim_territory).select("TerritoryKey"), "TerritoryKey", "left_semi")
     yearly = keyed.groupBy("TerritoryKey", "Year").agg(exact_sum("LineTotal").alias("Revenue"))
     prev = F.lag("Revenue").over(Window.partitionBy("TerritoryKey").orderBy("Year"))
     with_prev = yearly.withColumn("_prev", prev)
@@ -30,8 +31,8 @@ def salespeople_above_average(fact: DataFrame, dim_salesperson: DataFrame, dim_t
     The mean includes the row itself; the test ``revenue x count > total`` is
     exact on decimals. The territory is the order's, not the salesperson's.
     """
-    keyed = fact.join(dim_salesperson.select("SalesPersonKey"), "SalesPersonKey", "left_semi").join(
-        dim_territory.select("TerritoryKey"), "TerritoryKey", "left_semi"
+    keyed = fact.join(broadcast_if_small(dim_salesperson).select("SalesPersonKey"), "SalesPersonKey", "left_semi").join(
+        broadcast_if_small(dim_territory).select("TerritoryKey"), "TerritoryKey", "left_semi"
     )
     totals = keyed.groupBy("SalesPersonKey", "TerritoryKey").agg(exact_sum("LineTotal").alias("Revenue"))
     w = Window.partitionBy("TerritoryKey")
