@@ -8,7 +8,10 @@ single task. ``broadcast_if_small`` measures instead: it counts at most
 ``max_rows + 1`` rows of the dimension and broadcasts it only when the count
 proves it small; beyond the bound the join stays a shuffle join, where
 adaptive execution splits skewed keys. The decision is made once per
-DataFrame object.
+DataFrame object; ``bounded_by`` lets a builder record it up front from the
+row count of a source table that bounds the dimension (a deduplicated table
+never has more rows than its extract, and counting a Parquet extract reads only
+file footers).
 """
 
 from __future__ import annotations
@@ -31,3 +34,11 @@ def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Dat
     result = F.broadcast(df) if small else df
     _decided[df] = result
     return result
+
+
+def bounded_by(df: DataFrame, source: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Decide for ``df`` from ``source``, a table with at least as many rows as ``df``."""
+    if df not in _decided:
+        small = source.limit(max_rows + 1).count() <= max_rows
+        _decided[df] = F.broadcast(df) if small else df
+    return df

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import date_key
+from starmart.operators.joins import bounded_by
 
 
 def _full_name(first: str, middle: str, last: str):
@@ -158,9 +159,19 @@ def build_fact_sales(detail: DataFrame, header: DataFrame) -> DataFrame:
 
 @dataclass
 class Star:
-    """The five dimensions and the fact, built lazily from a conformed-table lookup."""
+    """The five dimensions and the fact, built lazily from a conformed-table lookup.
+
+    With ``raw`` (the lookup of the unconformed extracts) the reference
+    dimensions - products, territories, salespeople - are sized from their
+    extract's row count, which bounds them, so later joins can broadcast them
+    without executing the dimension first.
+    """
 
     conformed: Callable[[str], DataFrame]
+    raw: Callable[[str], DataFrame] | None = None
+
+    def _sized(self, dim: DataFrame, source: str) -> DataFrame:
+        return bounded_by(dim, self.raw(source)) if self.raw is not None else dim
 
     @cached_property
     def dim_customer(self) -> DataFrame:
@@ -168,17 +179,20 @@ class Star:
 
     @cached_property
     def dim_product(self) -> DataFrame:
-        return build_dim_product(
+        dim = build_dim_product(
             self.conformed("product"), self.conformed("product_subcategory"), self.conformed("product_category")
         )
+        return self._sized(dim, "product")
 
     @cached_property
     def dim_territory(self) -> DataFrame:
-        return build_dim_territory(self.conformed("sales_territory"))
+        return self._sized(build_dim_territory(self.conformed("sales_territory")), "sales_territory")
 
     @cached_property
     def dim_salesperson(self) -> DataFrame:
-        return build_dim_salesperson(self.conformed("sales_person"), self.conformed("person"))
+        return self._sized(
+            build_dim_salesperson(self.conformed("sales_person"), self.conformed("person")), "sales_person"
+        )
 
     @cached_property
     def dim_date(self) -> DataFrame:
@@ -199,5 +213,5 @@ class Star:
         }
 
 
-def build_star(conformed: Callable[[str], DataFrame]) -> Star:
-    return Star(conformed)
+def build_star(conformed: Callable[[str], DataFrame], raw: Callable[[str], DataFrame] | None = None) -> Star:
+    return Star(conformed, raw)

@@ -66,4 +66,4 @@ class RawTables:
 
     @cached_property
     def star(self) -> star.Star:
-        return star.build_star(self.conformed)
+        return star.build_star(self.conformed, self.raw)
