@@ -48,18 +48,24 @@ def conform(name: str, df: DataFrame, lenient: bool = False) -> DataFrame:
     return conform_entity(spec, df, lenient)
 
 
-def type_bronze(spec: EntitySpec, bronze: DataFrame) -> DataFrame:
+def type_bronze(spec: EntitySpec, bronze: DataFrame, lenient: bool = False) -> DataFrame:
     """Cast the text columns of a bronze table back to the entity's declared types.
 
-    Timestamps are parsed in the extract format ``yyyy-MM-dd HH:mm:ss[.SSSSSS]``;
-    a value that does not parse fails the job (ANSI casts).
+    Numbers and timestamps are read after rule T (trim, null tokens to null),
+    so a padded ``' 12 '`` or a literal ``NULL`` in a numeric column is handled;
+    timestamps use the extract format ``yyyy-MM-dd HH:mm:ss[.SSSSSS]``. A value
+    that still does not parse fails the job, or becomes null when ``lenient``.
+    Text columns stay exactly as extracted; conforming cleans them later.
     """
     cols = []
     for c, t in spec.columns:
         if t == "string":
             cols.append(F.col(c))
-        elif t.startswith("timestamp"):
-            cols.append(F.to_timestamp_ntz(F.col(c)).alias(c))
+            continue
+        value = clean_text(c)
+        if t.startswith("timestamp"):
+            parsed = F.try_to_timestamp(value) if lenient else F.to_timestamp_ntz(value)
+            cols.append(parsed.cast(t).alias(c))
         else:
-            cols.append(F.col(c).cast(t).alias(c))
+            cols.append((value.try_cast(t) if lenient else value.cast(t)).alias(c))
     return bronze.select(*cols)

@@ -85,6 +85,21 @@ def file_inventory(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def validate_extract(spark: SparkSession, path: str) -> int:
+    """Size of the file at ``path``; raises when it is absent, not a regular file, or empty."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(p):
+        raise MissingFilesError(f"extract not found: {path}")
+    status = fs.getFileStatus(p)
+    if not status.isFile():
+        raise MissingFilesError(f"extract is not a file: {path}")
+    if status.getLen() == 0:
+        raise MissingFilesError(f"extract is empty: {path}")
+    return int(status.getLen())
+
+
 def default_manifest(entities: Iterable[str]) -> list[str]:
     """The required extract of each entity: ``raw/<entity>/<entity>.csv``."""
     return [f"raw/{e}/{e}.csv" for e in entities]

@@ -110,3 +110,32 @@ def test_csv_round_trip_through_bronze_equals_table(spark, data_dir, scratch):
     back = type_bronze(ENTITIES["product"], spark.table("bronze_roundtrip.product").drop("_source_file", "_ingested_at"))
     assert back.exceptAll(src).count() == 0 and src.exceptAll(back).count() == 0
     assert spark.table("bronze_roundtrip.product").where(F.col("_ingested_at").isNull()).count() == 0
+
+
+def test_validate_extract(spark):
+    root = _tree({"raw/a.csv": b"1\n", "raw/empty.csv": b"", "raw/dir": None})
+    assert files.validate_extract(spark, f"{root}/raw/a.csv") == 2
+    for bad, reason in (("raw/empty.csv", "empty"), ("raw/dir", "not a file"), ("raw/none.csv", "not found")):
+        with pytest.raises(files.MissingFilesError, match=reason):
+            files.validate_extract(spark, f"{root}/{bad}")
+
+
+def test_extra_fields_fail_the_strict_scan(spark):
+    root = _tree({"raw/product_category/product_category.csv": b"1,Bikes,G1,2020-01-01 00:00:00,surplus\n"})
+    with pytest.raises(Exception, match="product_category.csv"):
+        bronze.read_extract(spark, f"{root}/raw/product_category", ENTITIES["product_category"]).collect()
+
+
+def test_typing_cleans_numbers_and_timestamps(spark):
+    # Made-up bronze rows with padded numbers and null tokens in typed columns.
+    df = spark.createDataFrame(
+        [(" 7 ", "NULL", "Bikes", " 2020-01-02 03:04:05.000006 ", "g"), ("8", None, "x", "None", "g")],
+        "ProductSubcategoryID string, ProductCategoryID string, Name string, ModifiedDate string, rowguid string",
+    ).select("ProductSubcategoryID", "ProductCategoryID", "Name", "rowguid", "ModifiedDate")
+    typed = type_bronze(ENTITIES["product_subcategory"], df).collect()
+    assert typed[0].ProductSubcategoryID == 7 and typed[0].ProductCategoryID is None
+    assert typed[0].ModifiedDate.microsecond == 6 and typed[1].ModifiedDate is None
+    bad = spark.createDataFrame([("x1", "1", "n", "g", "2020-01-01 00:00:00")], df.schema)
+    with pytest.raises(Exception):
+        type_bronze(ENTITIES["product_subcategory"], bad).collect()
+    assert type_bronze(ENTITIES["product_subcategory"], bad, lenient=True).collect()[0].ProductSubcategoryID is None
