@@ -157,6 +157,11 @@ def salespeople_above_average(spark: SparkSession, root: str) -> DataFrame:
     return territories.salespeople_above_average(s.fact_sales, s.dim_salesperson, s.dim_territory)
 
 
+def sales_quota_attainment(spark: SparkSession, root: str) -> DataFrame:
+    s = _star(spark, root)
+    return territories.sales_quota_attainment(s.fact_sales, s.dim_salesperson, s.dim_date)
+
+
 def customer_churn_risk(spark: SparkSession, root: str) -> DataFrame:
     s = _star(spark, root)
     return customers.customer_churn_risk(s.fact_sales, s.dim_customer, s.dim_date)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.functions.money import exact_sum, growth_percent, to_double
+from starmart.functions.money import exact_sum, growth_percent, ratio_percent, to_double
 from starmart.operators.joins import broadcast_if_small
 
 
@@ -49,3 +49,30 @@ def salespeople_above_average(fact: DataFrame, dim_salesperson: DataFrame, dim_t
         to_double("Revenue").alias("TotalRevenue"),
         (to_double("_tsum") / F.col("_tn")).alias("TerritoryAverageRevenue"),
     )
+
+
+def sales_quota_attainment(fact: DataFrame, dim_salesperson: DataFrame, dim_date: DataFrame) -> DataFrame:
+    """Yearly revenue of each salesperson against the quota, ranked within the salesperson's territory.
+
+    AttainmentPct is revenue / SalesQuota x 100 (null without a quota);
+    TerritoryRank is the dense rank of revenue among salespeople of the same
+    home territory in the year (salespeople without a territory rank together).
+    The fact is reduced to (salesperson, year) rows before anything else, and
+    the rank window partitions by (year, territory).
+    """
+    dated = fact.join(F.broadcast(dim_date.select("DateKey", "Year")), "DateKey", "inner")
+    keyed = dated.join(broadcast_if_small(dim_salesperson).select("SalesPersonKey"), "SalesPersonKey", "left_semi")
+    yearly = keyed.groupBy("SalesPersonKey", "Year").agg(exact_sum("LineTotal").alias("Revenue"))
+    people = dim_salesperson.select("SalesPersonKey", "SalesPersonName", "TerritoryID", "SalesQuota")
+    joined = yearly.join(people, "SalesPersonKey", "inner")
+    rank = F.dense_rank().over(Window.partitionBy("Year", "TerritoryID").orderBy(F.col("Revenue").desc()))
+    return joined.select(
+        "Year",
+        "SalesPersonKey",
+        "SalesPersonName",
+        "TerritoryID",
+        to_double("Revenue").alias("TotalRevenue"),
+        "SalesQuota",
+        ratio_percent(F.col("Revenue"), F.col("SalesQuota")).alias("AttainmentPct"),
+        rank.cast("int").alias("TerritoryRank"),
+    )

@@ -208,3 +208,15 @@ def test_rfm_segment_rules(spark):
     df = spark.createDataFrame(scores, "r int, f int, m int")
     got = [r[0] for r in df.select(customers.rfm_segment(F.col("r"), F.col("f"), F.col("m"))).collect()]
     assert got == ["Champions", "Loyal Customers", "New Customers", "At Risk", "Lost Customers", "Potential Customers"]
+
+
+def test_quota_attainment_and_territory_rank(spark):
+    lines = [{"date": D(2022, 1, 1), "amount": a, "salesperson": s} for s, a in [(1, 150), (2, 300), (3, 300), (4, 80)]]
+    f = ministar.fact(spark, lines)
+    d = ministar.dim_date(spark, [D(2022, 1, 1)])
+    sp = spark.createDataFrame(
+        [(1, "Rep 1", 7, 200.0), (2, "Rep 2", 7, 400.0), (3, "Rep 3", 7, None), (4, "Rep 4", None, 0.0)],
+        "SalesPersonKey bigint, SalesPersonName string, TerritoryID bigint, SalesQuota double",
+    )
+    out = {r.SalesPersonKey: (r.AttainmentPct, r.TerritoryRank) for r in territories.sales_quota_attainment(f, sp, d).collect()}
+    assert out == {1: (75.0, 2), 2: (75.0, 1), 3: (None, 1), 4: (None, 1)}
