@@ -9,6 +9,7 @@ in padding or case of a cleaned column count as the same row, and codes such as
 
 from __future__ import annotations
 
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,9 +31,18 @@ def _rule_column(name: str, rule: str | None, raw_type: str, lenient: bool) -> C
     return c.cast(raw_type).alias(name)
 
 
+_PROJECTIONS: dict[tuple, list[Column]] = {}
+
+
 def clean_entity(spec: EntitySpec, df: DataFrame, lenient: bool = False) -> DataFrame:
-    """Apply the spec's column rules, in one projection, keeping spec column order."""
-    return df.select(*[_rule_column(c, spec.rules.get(c), t, lenient) for c, t in spec.columns])
+    """Apply the spec's column rules, in one projection, keeping spec column order.
+
+    The projection's Column objects are built once per application and spec.
+    """
+    cache_key = (SparkContext._active_spark_context.applicationId, spec.name, lenient)
+    if cache_key not in _PROJECTIONS:
+        _PROJECTIONS[cache_key] = [_rule_column(c, spec.rules.get(c), t, lenient) for c, t in spec.columns]
+    return df.select(*_PROJECTIONS[cache_key])
 
 
 def conform_entity(spec: EntitySpec, df: DataFrame, lenient: bool = False) -> DataFrame:

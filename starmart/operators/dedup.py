@@ -16,18 +16,28 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _RANK = "__row_rank"
+_ORDERS: dict[tuple, list[Column]] = {}
 
 
 def survivor_order(columns: Sequence[str], key: Sequence[str]) -> list[Column]:
-    """Sort order whose first row is the survivor of a key group."""
-    rest = [c for c in columns if c not in key]
-    first = [c for c in ("ModifiedDate", "rowguid") if c in rest]
-    ordered = first + [c for c in rest if c not in first]
-    return [F.col(c).desc_nulls_last() for c in ordered]
+    """Sort order whose first row is the survivor of a key group.
+
+    The Column objects are built once per application and column list; jobs
+    that deduplicate the same table many times (batch after batch) reuse them.
+    """
+    app = SparkContext._active_spark_context.applicationId
+    cache_key = (app, tuple(columns), tuple(key))
+    if cache_key not in _ORDERS:
+        rest = [c for c in columns if c not in key]
+        first = [c for c in ("ModifiedDate", "rowguid") if c in rest]
+        ordered = first + [c for c in rest if c not in first]
+        _ORDERS[cache_key] = [F.col(c).desc_nulls_last() for c in ordered]
+    return _ORDERS[cache_key]
 
 
 def latest_rows(

@@ -127,6 +127,14 @@ FACT_COLUMNS = (
 )
 
 
+# Schema of the fact as the builder produces it.
+FACT_SCHEMA = (
+    "SalesOrderID bigint, SalesOrderDetailID bigint, DateKey int, CustomerKey bigint, SalesPersonKey bigint, "
+    "TerritoryKey bigint, ProductKey bigint, OrderQty int, UnitPrice double, UnitPriceDiscount double, "
+    "LineTotal double, SubTotal double, TaxAmt double, Freight double, TotalDue double"
+)
+
+
 def build_fact_sales(detail: DataFrame, header: DataFrame) -> DataFrame:
     """One row per conformed line whose order has a conformed header.
 

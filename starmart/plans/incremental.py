@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from starmart.operators.conform import conform
 from starmart.operators.dedup import latest_rows
-from starmart.operators.star import build_fact_sales
+from starmart.operators.star import FACT_SCHEMA, build_fact_sales
 from starmart.specs import ENTITIES
 
 ORDER_TABLES = ("sales_order_header", "sales_order_detail")
@@ -116,8 +116,7 @@ class OrderStore:
         return self.silver.current(table, spec.schema())
 
     def current_fact(self) -> DataFrame:
-        schema = build_fact_sales(self.current("sales_order_detail"), self.current("sales_order_header")).schema
-        return self.fact.current("fact_sales", schema)
+        return self.fact.current("fact_sales", FACT_SCHEMA)
 
     def upsert(self, batch: Batch) -> None:
         """Merge a batch into the silver order tables by key under the latest-row rule."""

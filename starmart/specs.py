@@ -17,7 +17,25 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql.types import StructField, StructType, _parse_datatype_string
+from pyspark.sql.types import (
+    DataType,
+    DoubleType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+)
+
+# The column types used by the specs, built in Python (no round trip to the JVM parser).
+_TYPES: dict[str, DataType] = {
+    "bigint": LongType(),
+    "int": IntegerType(),
+    "double": DoubleType(),
+    "string": StringType(),
+    "timestamp_ntz": TimestampNTZType(),
+}
 
 
 @dataclass(frozen=True)
@@ -32,11 +50,11 @@ class EntitySpec:
         return [c for c, _ in self.columns]
 
     def schema(self) -> StructType:
-        return StructType([StructField(c, _parse_datatype_string(t), True) for c, t in self.columns])
+        return StructType([StructField(c, _TYPES[t], True) for c, t in self.columns])
 
     def text_schema(self) -> StructType:
         """All columns as text, as the bronze layer stores them."""
-        return StructType([StructField(c, _parse_datatype_string("string"), True) for c, _ in self.columns])
+        return StructType([StructField(c, StringType(), True) for c, _ in self.columns])
 
 
 def _cols(spec: str) -> tuple[tuple[str, str], ...]:
