@@ -9,10 +9,10 @@ in padding or case of a cleaned column count as the same row, and codes such as
 
 from __future__ import annotations
 
-from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmart.functions import application_key
 from starmart.functions.text import clean_text, text_to_double, title_words, upper_code
 from starmart.operators.dedup import latest_rows
 from starmart.specs import ENTITIES, EMPLOYEE, EntitySpec
@@ -39,7 +39,7 @@ def clean_entity(spec: EntitySpec, df: DataFrame, lenient: bool = False) -> Data
 
     The projection's Column objects are built once per application and spec.
     """
-    cache_key = (SparkContext._active_spark_context.applicationId, spec.name, lenient)
+    cache_key = (application_key(), spec.name, lenient)
     if cache_key not in _PROJECTIONS:
         _PROJECTIONS[cache_key] = [_rule_column(c, spec.rules.get(c), t, lenient) for c, t in spec.columns]
     return df.select(*_PROJECTIONS[cache_key])

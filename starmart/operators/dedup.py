@@ -16,10 +16,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starmart.functions import application_key
+
 _RANK = "__row_rank"
 _ORDERS: dict[tuple, list[Column]] = {}
 
@@ -30,8 +31,7 @@ def survivor_order(columns: Sequence[str], key: Sequence[str]) -> list[Column]:
     The Column objects are built once per application and column list; jobs
     that deduplicate the same table many times (batch after batch) reuse them.
     """
-    app = SparkContext._active_spark_context.applicationId
-    cache_key = (app, tuple(columns), tuple(key))
+    cache_key = (application_key(), tuple(columns), tuple(key))
     if cache_key not in _ORDERS:
         rest = [c for c in columns if c not in key]
         first = [c for c in ("ModifiedDate", "rowguid") if c in rest]
