@@ -3,7 +3,8 @@
 Rows are cleaned as for the conformed customer table, then one version is kept
 per (CustomerID, ModifiedDate) under the latest-row tie rules. Versions are
 numbered per customer in ModifiedDate order (null first) with the distributed
-position operator, and each version's ``valid_to`` is the next version's
+position operator (its per-customer offsets are joined by a shuffle, never
+broadcast, since they grow with the customers), and each version's ``valid_to`` is the next version's
 ``valid_from``, found by an equi-join on (CustomerID, version + 1). No step
 sorts all versions of a customer in one task, so a customer with a very long
 history does not skew the job.
@@ -41,6 +42,7 @@ def customer_history(customer_account: DataFrame) -> DataFrame:
         groups=["CustomerID"],
         position_col="_pos",
         size_col="_versions",
+        few_groups=False,
     )
     numbered = numbered.withColumn("version", (F.col("_pos") + 1).cast("int"))
     following = numbered.select(

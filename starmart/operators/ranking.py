@@ -12,9 +12,10 @@ computed in three distributed steps:
 3. turn those small rows into offsets with a window over at most
    ``ranges + groups`` rows and join them back by broadcast.
 
-The offsets table has at most one row per range and group, a bound fixed by the
-number of ranges and groups rather than by the data size, so broadcasting it is
-safe at any scale.
+The offsets table has at most one row per range and group: with no groups or
+calendar groups (years) that bound is fixed by the number of ranges and years,
+not by the data size, so it is broadcast; with one group per entity (say per
+customer) it is joined by a shuffle instead.
 
 Consistency: the numbered rows feed both the offsets and the final join, and
 the range bounds come from sampling. If the two branches planned the range
@@ -61,11 +62,15 @@ def ordered_position(
     position_col: str = "position",
     size_col: str | None = None,
     num_ranges: int | None = None,
+    few_groups: bool = True,
 ) -> DataFrame:
     """Add the 0-based position of each row within its group in the given total order.
 
     ``order`` must make the order total (end it with a unique key). ``size_col``
-    optionally receives the group's row count.
+    optionally receives the group's row count. The offsets table has one row
+    per (range, group); it is broadcast when ``few_groups`` says the number of
+    groups is bounded (none, or years), and joined by a shuffle otherwise (for
+    example one group per customer).
     """
     ranged = _ranges(df, groups, order, num_ranges)
     # monotonically_increasing_id is (range id << 33) + row number inside the range.
@@ -84,7 +89,8 @@ def ordered_position(
     cond = F.col(_PID) == F.col("__stats_range")
     for g in groups:
         cond = cond & F.col(g).eqNullSafe(F.col(renamed[g]))  # a null group is one group
-    out = numbered.join(F.broadcast(stats.select(*keep)), cond)
+    offsets = stats.select(*keep)
+    out = numbered.join(F.broadcast(offsets) if few_groups else offsets, cond)
     out = out.withColumn(position_col, F.col(_OFF) + F.col(_LOCAL) - F.col(_FIRST))
     return out.drop(_PID, _LOCAL, _OFF, _FIRST, "__stats_range", *renamed.values())
 
