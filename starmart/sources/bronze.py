@@ -14,6 +14,7 @@ files; each file is one task.
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -31,6 +32,21 @@ class EmptyExtractError(RuntimeError):
     """An entity's extract has no rows."""
 
 
+class ExtractFormatError(RuntimeError):
+    """A record of an extract does not parse into the entity's declared fields."""
+
+
+_FILE_IN_ERROR = re.compile(r"reading file (\S+?)\.?\s")
+
+
+def _format_error(entity: str, spec: EntitySpec, error: Exception) -> ExtractFormatError:
+    found = _FILE_IN_ERROR.search(str(error))
+    where = found.group(1) if found else "one of its files"
+    return ExtractFormatError(
+        f"{entity}: a record in {where} is malformed or does not have the {len(spec.columns)} declared fields"
+    )
+
+
 def csv_reader(spark: SparkSession, schema):
     return (
         spark.read.schema(schema)
@@ -75,7 +91,14 @@ def bronze_load(
         for name in names:
             df = with_audit_time(read_extract(spark, extract_path(raw_root, name), ENTITIES[name]), "_ingested_at", run_ts)
             parsed[name] = df.persist(StorageLevel.MEMORY_AND_DISK)
-        counts = {name: df.count() for name, df in parsed.items()}
+        counts = {}
+        for name, df in parsed.items():
+            try:
+                counts[name] = df.count()
+            except Exception as error:
+                if "MALFORMED" not in str(error):
+                    raise
+                raise _format_error(name, ENTITIES[name], error) from error
         empty = [n for n, c in counts.items() if c == 0]
         if empty:
             raise EmptyExtractError(f"empty extract for: {', '.join(empty)}")

@@ -138,3 +138,15 @@ def test_raw_file_stream_rejects_wrong_field_count(spark, scratch):
     counts = {r.source_file.rsplit("/", 1)[-1]: r.row_count
               for r in raw_files.bronze_file_counts(spark, {"product_category": f"{folder}/bronze"}).collect()}
     assert counts == {"good.csv": 2}
+
+
+def test_replayed_micro_batch_is_a_no_op(spark, orders, scratch):
+    header, detail = orders
+    store = order_lines.LineStore(spark, tempfile.mkdtemp(dir=scratch), conform("sales_order_header", header))
+    first = detail.where(F.col("SalesOrderID") % 2 == 0)
+    store.merge_batch(first, 0)
+    lines, days = store.current_lines().collect(), store.current_daily().collect()
+    store.merge_batch(first, 0)  # Spark replays a micro-batch after a crash with the same id
+    assert sorted(map(tuple, store.current_lines().collect())) == sorted(map(tuple, lines))
+    assert sorted(map(tuple, store.current_daily().collect())) == sorted(map(tuple, days))
+    assert store.lines.committed() == [0] and store.daily.committed() == [0]

@@ -83,7 +83,7 @@ def test_strict_csv_keeps_quotes_newlines_and_empty_strings(spark):
 def test_field_count_mismatch_fails_the_load_before_writing(spark):
     root = _tree({"raw/product_category/product_category.csv": b"1,Bikes,G1\n"})
     layers = Layers(bronze="bronze_field_count")
-    with pytest.raises(Exception, match="product_category.csv"):
+    with pytest.raises(bronze.ExtractFormatError, match="product_category.csv.*4 declared fields"):
         bronze.bronze_load(spark, root, layers, entities=["product_category"])
     assert not spark.catalog.databaseExists(layers.bronze)
 
