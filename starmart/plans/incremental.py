@@ -1,19 +1,22 @@
 """Incremental loading of order batches into silver and the fact.
 
-Without a transactional table format, each applied batch writes a new snapshot
-of the tables it changes (copy-on-write) under a shared state folder, and only
-then appends its id to a commit log. Readers always take the snapshot of the
-last committed batch, so a job that stops half-way leaves the previous state
-intact, and rerunning a batch rewrites the same snapshot folder. Upserts follow
-the latest-row rule, which is a total order over rows, so applying a batch a
-second time changes nothing.
-
-The fact is refreshed per batch for the touched orders only: their fact rows
-are rebuilt from the current silver headers and lines (a semi-join on the
-touched SalesOrderIDs) and replace the old rows of those orders.
-
-Each snapshot is a full copy; on a table format with MERGE (for example Delta
-Lake) the same batches map to one ``MERGE INTO`` per table.
+Without a transactional table format, each table is kept as a compacted base
+plus the deltas committed after it, under a shared state folder, with a
+commit log written only after a version's files are complete (merge on read).
+An upsert writes just the conformed batch as a delta - its cost follows the
+batch, not the table. Readers merge base and deltas under the latest-row rule,
+which is a total order over rows, so the result never depends on the order in
+which batches arrived and applying a batch twice changes nothing. Every few
+deltas a compaction writes the merged table as the new base, which keeps reads
+short. A job that stops half-way leaves the last committed state intact.
+
+The fact is refreshed per batch for the touched orders only: their current
+headers and lines are read from silver through a semi-join on the touched
+SalesOrderIDs, the fact rows of those orders are rebuilt, and the rebuilt rows
+become a fact delta that replaces every earlier row of the same orders.
+
+With a table format that has MERGE (for example Delta Lake) the same batches
+map to one ``MERGE INTO`` per table.
 """
 
 from __future__ import annotations
@@ -29,6 +32,7 @@ from starmart.operators.star import FACT_SCHEMA, build_fact_sales
 from starmart.specs import ENTITIES
 
 ORDER_TABLES = ("sales_order_header", "sales_order_detail")
+FULL, DELTA = "full", "delta"
 
 
 @dataclass(frozen=True)
@@ -40,104 +44,149 @@ class Batch:
     detail: DataFrame
 
 
-class SnapshotStore:
-    """Versioned snapshots of named tables with a commit log, in one folder.
+class VersionLog:
+    """Versions of named tables in one folder: full bases and deltas, with a commit log.
 
-    The commit log is a folder of empty marker files named ``<seq>-<batch id>``,
-    created after a batch's snapshots are fully written. Snapshots are stored
-    by commit sequence (``v=<seq>``), so even re-applying the latest batch
-    writes a new folder instead of overwriting the one it reads.
+    The commit log is a folder of empty marker files named
+    ``<seq>-<batch id>-<full|delta>``, created after the version's files are
+    fully written. Versions are stored by commit sequence (``v=<seq>``), so
+    re-applying a batch writes a new folder instead of overwriting one it reads.
     """
 
     def __init__(self, spark: SparkSession, location: str, table_format: str = "parquet"):
         self.spark = spark
         self.location = location.rstrip("/")
         self.table_format = table_format
-        self._log: list[int] | None = None
+        self._log: list[tuple[int, int, str]] | None = None
 
     def _fs_path(self, path: str):
         jvm = self.spark.sparkContext._jvm
         p = jvm.org.apache.hadoop.fs.Path(path)
         return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), p
 
-    def committed(self) -> list[int]:
-        """Ids of committed batches, in commit order."""
-        return [b for _, b in self._entries()]
-
-    def _entries(self) -> list[tuple[int, int]]:
+    def _entries(self) -> list[tuple[int, int, str]]:
         if self._log is None:
             fs, log = self._fs_path(f"{self.location}/_commits")
             entries = []
             if fs.exists(log):
                 for status in fs.listStatus(log):
-                    seq, _, batch_id = status.getPath().getName().partition("-")
-                    entries.append((int(seq), int(batch_id)))
+                    seq, batch_id, kind = status.getPath().getName().split("-")
+                    entries.append((int(seq), int(batch_id), kind))
             self._log = sorted(entries)
         return list(self._log)
 
+    def committed(self) -> list[int]:
+        """Ids of committed batches, in commit order (a compaction repeats its batch id)."""
+        return [b for _, b, _ in self._entries()]
+
     def last_committed(self) -> int | None:
         ids = self.committed()
         return ids[-1] if ids else None
 
+    def deltas_since_full(self) -> int:
+        n = 0
+        for _, _, kind in reversed(self._entries()):
+            if kind == FULL:
+                break
+            n += 1
+        return n
+
     def _next_seq(self) -> int:
         entries = self._entries()
         return entries[-1][0] + 1 if entries else 0
 
-    def snapshot_path(self, table: str, seq: int) -> str:
+    def path(self, table: str, seq: int) -> str:
         return f"{self.location}/{table}/v={seq}"
 
-    def current(self, table: str, schema) -> DataFrame:
-        entries = self._entries()
-        if not entries:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.format(self.table_format).load(self.snapshot_path(table, entries[-1][0]))
-
-    def write_snapshot(self, table: str, df: DataFrame) -> None:
-        """Write the next version of ``table``; it becomes current at the next commit."""
-        df.write.format(self.table_format).mode("overwrite").save(self.snapshot_path(table, self._next_seq()))
+    def write(self, table: str, df: DataFrame) -> None:
+        """Write ``table``'s part of the next version; it counts once the version is committed."""
+        df.write.format(self.table_format).mode("overwrite").save(self.path(table, self._next_seq()))
 
-    def commit(self, batch_id: int) -> None:
+    def commit(self, batch_id: int, kind: str) -> None:
         seq = self._next_seq()
-        fs, marker = self._fs_path(f"{self.location}/_commits/{seq:08d}-{batch_id}")
+        fs, marker = self._fs_path(f"{self.location}/_commits/{seq:08d}-{batch_id}-{kind}")
         fs.create(marker, True).close()
-        self._log = self._entries() + [(seq, batch_id)]
+        self._log = self._entries() + [(seq, batch_id, kind)]
+
+    def read(self, table: str, schema) -> tuple[DataFrame, list[DataFrame]]:
+        """The last full version (empty if none) and the deltas committed after it, oldest first."""
+        base, deltas = None, []
+        for seq, _, kind in self._entries():
+            if kind == FULL:
+                base, deltas = seq, []
+            else:
+                deltas.append(seq)
+        load = self.spark.read.format(self.table_format).load
+        base_df = load(self.path(table, base)) if base is not None else self.spark.createDataFrame([], schema)
+        return base_df, [load(self.path(table, seq)) for seq in deltas]
 
 
 class OrderStore:
-    """Silver order headers and lines maintained by batch upserts, plus the fact."""
+    """Silver order headers and lines maintained by batch upserts, plus the fact.
 
-    def __init__(self, spark: SparkSession, location: str, table_format: str = "parquet"):
+    ``compact_every`` deltas trigger a compaction of the silver tables and of
+    the fact.
+    """
+
+    def __init__(self, spark: SparkSession, location: str, table_format: str = "parquet", compact_every: int = 8):
         self.spark = spark
-        self.silver = SnapshotStore(spark, f"{location.rstrip('/')}/silver", table_format)
-        self.fact = SnapshotStore(spark, f"{location.rstrip('/')}/fact", table_format)
+        self.silver = VersionLog(spark, f"{location.rstrip('/')}/silver", table_format)
+        self.fact = VersionLog(spark, f"{location.rstrip('/')}/fact", table_format)
+        self.compact_every = compact_every
 
-    def current(self, table: str) -> DataFrame:
+    def _merged(self, table: str, keys: DataFrame | None = None) -> DataFrame:
         spec = ENTITIES[table]
-        return self.silver.current(table, spec.schema())
+        base, deltas = self.silver.read(table, spec.schema())
+        parts = [base, *deltas]
+        if keys is not None:
+            parts = [p.join(keys, "SalesOrderID", "left_semi") for p in parts]
+        rows = parts[0]
+        for p in parts[1:]:
+            rows = rows.unionByName(p)
+        return latest_rows(rows, spec.key, spec.column_names) if deltas else rows
+
+    def current(self, table: str) -> DataFrame:
+        """The silver table as of the last committed batch."""
+        return self._merged(table)
 
     def current_fact(self) -> DataFrame:
-        return self.fact.current("fact_sales", FACT_SCHEMA)
+        """The fact as of the last committed refresh: each order's rows from the latest version that touched it."""
+        base, deltas = self.fact.read("fact_sales", FACT_SCHEMA)
+        _, touched = self.fact.read("touched_orders", "SalesOrderID bigint")
+        parts, later = [], None
+        for rows, ids in reversed(list(zip(deltas, touched))):
+            parts.append(rows if later is None else rows.join(later, "SalesOrderID", "left_anti"))
+            later = ids if later is None else later.unionByName(ids)
+        parts.append(base if later is None else base.join(later, "SalesOrderID", "left_anti"))
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out
 
     def upsert(self, batch: Batch) -> None:
         """Merge a batch into the silver order tables by key under the latest-row rule."""
         for table, rows in (("sales_order_header", batch.header), ("sales_order_detail", batch.detail)):
-            spec = ENTITIES[table]
-            incoming = conform(table, rows)
-            merged = latest_rows(self.current(table).unionByName(incoming), spec.key, spec.column_names)
-            self.silver.write_snapshot(table, merged)
-        self.silver.commit(batch.batch_id)
+            self.silver.write(table, conform(table, rows))
+        self.silver.commit(batch.batch_id, DELTA)
+        if self.silver.deltas_since_full() >= self.compact_every:
+            for table in ORDER_TABLES:
+                self.silver.write(table, self.current(table))
+            self.silver.commit(batch.batch_id, FULL)
 
     def refresh_fact(self, batch: Batch) -> None:
         """Replace the fact rows of every order the batch touched, rebuilt from current silver."""
         touched = (
             batch.header.select("SalesOrderID").unionByName(batch.detail.select("SalesOrderID")).distinct()
         )
-        header = self.current("sales_order_header").join(touched, "SalesOrderID", "left_semi")
-        detail = self.current("sales_order_detail").join(touched, "SalesOrderID", "left_semi")
-        rebuilt = build_fact_sales(detail, header)
-        kept = self.current_fact().join(touched, "SalesOrderID", "left_anti")
-        self.fact.write_snapshot("fact_sales", kept.unionByName(rebuilt))
-        self.fact.commit(batch.batch_id)
+        header = self._merged("sales_order_header", touched)
+        detail = self._merged("sales_order_detail", touched)
+        self.fact.write("fact_sales", build_fact_sales(detail, header))
+        self.fact.write("touched_orders", touched)
+        self.fact.commit(batch.batch_id, DELTA)
+        if self.fact.deltas_since_full() >= self.compact_every:
+            self.fact.write("fact_sales", self.current_fact())
+            self.fact.write("touched_orders", self.spark.createDataFrame([], "SalesOrderID bigint"))
+            self.fact.commit(batch.batch_id, FULL)
 
     def apply(self, batches: list[Batch], refresh_fact: bool = True) -> None:
         """Apply batches in order, skipping those already committed (resume after a stop)."""

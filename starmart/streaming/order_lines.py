@@ -1,17 +1,19 @@
 """Streaming maintenance of the silver order lines and of daily revenue.
 
 Order lines arrive as files in a landing folder, read by Structured Streaming
-with the entity's declared schema. Each micro-batch is merged into the silver
-line snapshot under the latest-row rule (``foreachBatch`` over the snapshot
-store of ``starmart.plans.incremental``), so late, repeated or revised rows
-never lose the latest version and nothing is doubled. The streaming checkpoint
-records which files were read; the snapshot commit log records which
-micro-batches were merged, so a micro-batch replayed after a crash is skipped
-instead of merged twice.
-
-Daily revenue is kept the same way: after a micro-batch is merged, the dates of
-the orders it touched are recomputed from the current lines joined to the
-conformed headers, and replace those dates in the daily table. No watermark
+with the entity's declared schema. Each micro-batch is written as a delta of
+the silver line table (``foreachBatch`` over the version log of
+``starmart.plans.incremental``) and readers merge base and deltas under the
+latest-row rule, so late, repeated or revised rows never lose the latest
+version and nothing is doubled; every few micro-batches a compaction writes a
+new base. The streaming checkpoint records which files were read; the version
+log records which micro-batches were merged, so a micro-batch replayed after a
+crash is skipped instead of merged twice.
+
+Daily revenue (one row per date, a size set by the calendar) is kept as full
+versions: after a micro-batch is merged, the dates of the orders it touched are
+recomputed from the current lines of those dates' orders and replace those
+dates in the daily table. No watermark
 drops anything: a line arriving months after its order date still updates
 that date.
 """
@@ -24,7 +26,7 @@ from pyspark.sql import functions as F
 from starmart.functions.money import exact_sum, to_double
 from starmart.operators.conform import conform
 from starmart.operators.dedup import latest_rows
-from starmart.plans.incremental import SnapshotStore
+from starmart.plans.incremental import DELTA, FULL, VersionLog
 from starmart.specs import SALES_ORDER_DETAIL
 
 DAILY_SCHEMA = "order_date date, revenue double, line_count bigint"
@@ -43,17 +45,30 @@ def read_order_line_stream(spark: SparkSession, landing: str, file_format: str =
 class LineStore:
     """Silver order lines (and optionally daily revenue) maintained from a stream."""
 
-    def __init__(self, spark: SparkSession, location: str, header: DataFrame | None = None):
+    def __init__(
+        self, spark: SparkSession, location: str, header: DataFrame | None = None, compact_every: int = 8
+    ):
         self.spark = spark
-        self.lines = SnapshotStore(spark, f"{location.rstrip('/')}/lines")
-        self.daily = SnapshotStore(spark, f"{location.rstrip('/')}/daily")
+        self.lines = VersionLog(spark, f"{location.rstrip('/')}/lines")
+        self.daily = VersionLog(spark, f"{location.rstrip('/')}/daily")
         self.header = header
-
-    def current_lines(self) -> DataFrame:
-        return self.lines.current("sales_order_detail", SALES_ORDER_DETAIL.schema())
+        self.compact_every = compact_every
+
+    def current_lines(self, orders: DataFrame | None = None) -> DataFrame:
+        """Current silver lines (of the given SalesOrderIDs only, when ``orders`` is set)."""
+        spec = SALES_ORDER_DETAIL
+        base, deltas = self.lines.read("sales_order_detail", spec.schema())
+        parts = [base, *deltas]
+        if orders is not None:
+            parts = [p.join(orders, "SalesOrderID", "left_semi") for p in parts]
+        rows = parts[0]
+        for p in parts[1:]:
+            rows = rows.unionByName(p)
+        return latest_rows(rows, spec.key, spec.column_names) if deltas else rows
 
     def current_daily(self) -> DataFrame:
-        return self.daily.current("daily_revenue", DAILY_SCHEMA)
+        base, _ = self.daily.read("daily_revenue", DAILY_SCHEMA)
+        return base
 
     def merge_batch(self, batch: DataFrame, batch_id: int) -> None:
         """``foreachBatch`` handler: upsert the micro-batch, then refresh touched dates.
@@ -62,11 +77,11 @@ class LineStore:
         replay after a crash between the two finishes only the missing half.
         """
         if batch_id not in set(self.lines.committed()):
-            spec = SALES_ORDER_DETAIL
-            incoming = conform("sales_order_detail", batch)
-            merged = latest_rows(self.current_lines().unionByName(incoming), spec.key, spec.column_names)
-            self.lines.write_snapshot("sales_order_detail", merged)
-            self.lines.commit(batch_id)
+            self.lines.write("sales_order_detail", conform("sales_order_detail", batch))
+            self.lines.commit(batch_id, DELTA)
+            if self.lines.deltas_since_full() >= self.compact_every:
+                self.lines.write("sales_order_detail", self.current_lines())
+                self.lines.commit(batch_id, FULL)
         if self.header is not None and batch_id not in set(self.daily.committed()):
             self._refresh_days(batch, batch_id)
 
@@ -78,13 +93,13 @@ class LineStore:
             "order_date"
         ).distinct()
         orders_of_days = header.join(touched_days, "order_date", "left_semi")
-        lines = self.current_lines().join(orders_of_days, "SalesOrderID", "inner")
+        lines = self.current_lines(orders_of_days.select("SalesOrderID")).join(orders_of_days, "SalesOrderID", "inner")
         recomputed = lines.groupBy("order_date").agg(
             to_double(exact_sum("LineTotal")).alias("revenue"), F.count(F.lit(1)).alias("line_count")
         )
         kept = self.current_daily().join(touched_days, "order_date", "left_anti")
-        self.daily.write_snapshot("daily_revenue", kept.unionByName(recomputed))
-        self.daily.commit(batch_id)
+        self.daily.write("daily_revenue", kept.unionByName(recomputed))
+        self.daily.commit(batch_id, FULL)
 
 
 def run_line_stream(

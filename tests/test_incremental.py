@@ -38,11 +38,12 @@ def _batches(spark, header, detail, n=4):
     ]
 
 
-def test_upserts_equal_full_conform_in_any_order_with_replays(spark, orders, scratch):
+@pytest.mark.parametrize("compact_every", [2, 8])
+def test_upserts_equal_full_conform_in_any_order_with_replays(spark, orders, scratch, compact_every):
     header, detail = orders
     batches = _batches(spark, header, detail)
     order = [3, 0, 2, 1]
-    store = OrderStore(spark, tempfile.mkdtemp(dir=scratch))
+    store = OrderStore(spark, tempfile.mkdtemp(dir=scratch), compact_every=compact_every)
     for i in order:
         store.upsert(batches[i])
     store.upsert(batches[2])  # a replay changes nothing
@@ -51,14 +52,16 @@ def test_upserts_equal_full_conform_in_any_order_with_replays(spark, orders, scr
     assert store.silver.last_committed() == 2
 
 
-def test_fact_refresh_resumes_and_matches_full_build(spark, orders, scratch):
+@pytest.mark.parametrize("compact_every", [2, 8])
+def test_fact_refresh_resumes_and_matches_full_build(spark, orders, scratch, compact_every):
     header, detail = orders
     batches = _batches(spark, header, detail, 3)
     location = tempfile.mkdtemp(dir=scratch)
-    OrderStore(spark, location).apply(batches[:1])
-    restarted = OrderStore(spark, location)  # a new process after a stop
+    OrderStore(spark, location, compact_every=compact_every).apply(batches[:1])
+    restarted = OrderStore(spark, location, compact_every=compact_every)  # a new process after a stop
     restarted.apply(batches)
-    assert restarted.silver.committed() == [0, 1, 2] and restarted.fact.committed() == [0, 1, 2]
+    assert sorted(set(restarted.silver.committed())) == [0, 1, 2]
+    assert sorted(set(restarted.fact.committed())) == [0, 1, 2]
     full = build_fact_sales(conform("sales_order_detail", detail), conform("sales_order_header", header))
     assert _same(restarted.current_fact(), full)
 
@@ -113,8 +116,10 @@ def test_line_stream_with_restart_equals_conform(spark, orders, scratch):
     for wave in (parts[:2], parts[2:]):
         for p in wave:
             shutil.copy(os.path.join(staging, p), os.path.join(landing, p))
-        order_lines.run_line_stream(spark, landing, order_lines.LineStore(spark, store_path, conformed_header), checkpoint)
+        store = order_lines.LineStore(spark, store_path, conformed_header, compact_every=3)
+        order_lines.run_line_stream(spark, landing, store, checkpoint)
     store = order_lines.LineStore(spark, store_path, conformed_header)
+    assert len(store.lines.committed()) > 5  # micro-batches plus at least one compaction
     assert _same(store.current_lines(), conform("sales_order_detail", detail))
     fact = build_fact_sales(conform("sales_order_detail", detail), conformed_header)
     expected = fact.groupBy(F.to_date(F.to_date(F.col("DateKey").cast("string"), "yyyyMMdd")).alias("order_date")).agg(
