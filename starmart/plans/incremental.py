@@ -23,6 +23,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,6 +33,7 @@ from starmart.operators.star import FACT_SCHEMA, build_fact_sales
 from starmart.specs import ENTITIES
 
 ORDER_TABLES = ("sales_order_header", "sales_order_detail")
+_FACT_TYPES = [tuple(part.split()) for part in FACT_SCHEMA.split(", ")]
 FULL, DELTA = "full", "delta"
 
 
@@ -150,11 +152,17 @@ class OrderStore:
         return self._merged(table)
 
     def current_fact(self) -> DataFrame:
-        """The fact as of the last committed refresh: each order's rows from the latest version that touched it."""
+        """The fact as of the last committed refresh: each order's rows from the latest version that touched it.
+
+        A fact delta holds the rebuilt rows of the orders a batch touched and
+        one marker row per touched order (``_touched``), so an order whose
+        lines all disappeared is still replaced.
+        """
         base, deltas = self.fact.read("fact_sales", FACT_SCHEMA)
-        _, touched = self.fact.read("touched_orders", "SalesOrderID bigint")
         parts, later = [], None
-        for rows, ids in reversed(list(zip(deltas, touched))):
+        for delta in reversed(deltas):
+            rows = delta.where(~F.col("_touched")).drop("_touched")
+            ids = delta.where(F.col("_touched")).select("SalesOrderID")
             parts.append(rows if later is None else rows.join(later, "SalesOrderID", "left_anti"))
             later = ids if later is None else later.unionByName(ids)
         parts.append(base if later is None else base.join(later, "SalesOrderID", "left_anti"))
@@ -175,17 +183,24 @@ class OrderStore:
 
     def refresh_fact(self, batch: Batch) -> None:
         """Replace the fact rows of every order the batch touched, rebuilt from current silver."""
+        # The touched ids are read by every base and delta semi-join; keep them for this refresh only.
         touched = (
             batch.header.select("SalesOrderID").unionByName(batch.detail.select("SalesOrderID")).distinct()
-        )
-        header = self._merged("sales_order_header", touched)
-        detail = self._merged("sales_order_detail", touched)
-        self.fact.write("fact_sales", build_fact_sales(detail, header))
-        self.fact.write("touched_orders", touched)
+        ).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            header = self._merged("sales_order_header", touched)
+            detail = self._merged("sales_order_detail", touched)
+            rebuilt = build_fact_sales(detail, header).withColumn("_touched", F.lit(False))
+            markers = touched.select(
+                *[F.col(c) if c == "SalesOrderID" else F.lit(None).cast(t).alias(c) for c, t in _FACT_TYPES],
+                F.lit(True).alias("_touched"),
+            )
+            self.fact.write("fact_sales", rebuilt.unionByName(markers))
+        finally:
+            touched.unpersist()
         self.fact.commit(batch.batch_id, DELTA)
         if self.fact.deltas_since_full() >= self.compact_every:
             self.fact.write("fact_sales", self.current_fact())
-            self.fact.write("touched_orders", self.spark.createDataFrame([], "SalesOrderID bigint"))
             self.fact.commit(batch.batch_id, FULL)
 
     def apply(self, batches: list[Batch], refresh_fact: bool = True) -> None:
