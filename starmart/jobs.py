@@ -167,6 +167,11 @@ def customer_churn_risk(spark: SparkSession, root: str) -> DataFrame:
     return customers.customer_churn_risk(s.fact_sales, s.dim_customer, s.dim_date)
 
 
+def customer_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    s = _star(spark, root)
+    return customers.customer_cohort_retention(s.fact_sales, s.dim_date)
+
+
 def purchase_interval_by_segment(spark: SparkSession, root: str) -> DataFrame:
     s = _star(spark, root)
     return customers.purchase_interval_by_segment(s.fact_sales, s.dim_date)

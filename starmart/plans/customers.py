@@ -300,3 +300,36 @@ def rfm_segmentation_approx(
         score(F.col("_monetary").cast("double"), m_cuts).alias("MonetaryScore"),
     )
     return _rfm_output(scored)
+
+
+def customer_cohort_retention(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
+    """Share of each first-purchase cohort that buys again in each later month.
+
+    A customer's cohort is the calendar month of its first purchase. For each
+    cohort and each month offset with purchases, ActiveCustomers counts the
+    cohort's customers buying in that month and RetentionPct relates it to the
+    cohort size. Purchases are first reduced to distinct (customer, month)
+    pairs, so a customer with many orders contributes one row per month; the
+    cohort of each customer is one aggregate, and the join on CustomerKey
+    pairs each customer's months with its single cohort row.
+    """
+    dated = fact.where(F.col("CustomerKey").isNotNull()).join(
+        F.broadcast(dim_date.select("DateKey", "Year", "Month")), "DateKey", "inner"
+    )
+    months = dated.select("CustomerKey", (F.col("Year") * 12 + F.col("Month") - 1).alias("_m")).distinct()
+    cohorts = months.groupBy("CustomerKey").agg(F.min("_m").alias("_cohort"))
+    sizes = cohorts.groupBy("_cohort").agg(F.count(F.lit(1)).alias("CohortCustomers"))
+    active = (
+        months.join(cohorts, "CustomerKey")
+        .groupBy("_cohort", (F.col("_m") - F.col("_cohort")).alias("MonthsSinceFirst"))
+        .agg(F.count(F.lit(1)).alias("ActiveCustomers"))
+    )
+    out = active.join(sizes, "_cohort")
+    year, month = F.floor(F.col("_cohort") / 12).cast("int"), (F.col("_cohort") % 12 + 1).cast("int")
+    return out.select(
+        F.concat(year.cast("string"), F.lit("-"), F.lpad(month.cast("string"), 2, "0")).alias("CohortMonth"),
+        F.col("MonthsSinceFirst").cast("int").alias("MonthsSinceFirst"),
+        "CohortCustomers",
+        "ActiveCustomers",
+        ratio_percent(F.col("ActiveCustomers"), F.col("CohortCustomers")).alias("RetentionPct"),
+    )

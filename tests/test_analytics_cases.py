@@ -220,3 +220,19 @@ def test_quota_attainment_and_territory_rank(spark):
     )
     out = {r.SalesPersonKey: (r.AttainmentPct, r.TerritoryRank) for r in territories.sales_quota_attainment(f, sp, d).collect()}
     assert out == {1: (75.0, 2), 2: (75.0, 1), 3: (None, 1), 4: (None, 1)}
+
+
+def test_cohort_retention(spark):
+    lines = [
+        {"date": D(2022, 1, 5), "amount": 1, "customer": 1},
+        {"date": D(2022, 1, 20), "amount": 1, "customer": 1},  # same month counts once
+        {"date": D(2022, 3, 1), "amount": 1, "customer": 1},
+        {"date": D(2022, 1, 9), "amount": 1, "customer": 2},
+        {"date": D(2022, 2, 9), "amount": 1, "customer": 3},
+        {"date": D(2022, 3, 9), "amount": 1, "customer": 3},
+    ]
+    f = ministar.fact(spark, lines)
+    d = ministar.dim_date(spark, [x["date"] for x in lines])
+    out = sorted(tuple(r) for r in customers.customer_cohort_retention(f, d).collect())
+    assert out == [("2022-01", 0, 2, 2, 100.0), ("2022-01", 2, 2, 1, 50.0),
+                   ("2022-02", 0, 1, 1, 100.0), ("2022-02", 1, 1, 1, 100.0)]

@@ -12,7 +12,8 @@ ANALYTICS = [
     "monthly_sales_growth", "category_revenue_share", "customer_lifetime_value", "top_customers_lifetime_value",
     "inactive_customers", "top_products_by_month", "product_pairs", "product_pairs_by_order",
     "territory_yoy_growth", "salespeople_above_average", "sales_quota_attainment", "customer_churn_risk",
-    "purchase_interval_by_segment", "low_margin_products", "monthly_sales_anomalies", "sales_by_weekday_season",
+    "purchase_interval_by_segment", "customer_cohort_retention", "low_margin_products", "monthly_sales_anomalies",
+    "sales_by_weekday_season",
     "customer_segment_progression", "rfm_segmentation", "rfm_segmentation_approx", "approx_monthly_active_customers",
 ]
 
