@@ -21,6 +21,7 @@ map to one ``MERGE INTO`` per table.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -50,36 +51,39 @@ class VersionLog:
     """Versions of named tables in one folder: full bases and deltas, with a commit log.
 
     The commit log is a folder of empty marker files named
-    ``<seq>-<batch id>-<full|delta>``, created after the version's files are
-    fully written. Versions are stored by commit sequence (``v=<seq>``), so
-    re-applying a batch writes a new folder instead of overwriting one it reads.
+    ``<seq>-<batch id>-<full|delta>-<attempt>``, created after the version's
+    files are fully written. Every attempt writes into its own folder
+    (``v=<seq>-<attempt>``): a retry after a crash never touches the files of
+    the failed attempt, which readers ignore because no marker names it, and
+    re-applying a batch never overwrites a folder it reads.
     """
 
     def __init__(self, spark: SparkSession, location: str, table_format: str = "parquet"):
         self.spark = spark
         self.location = location.rstrip("/")
         self.table_format = table_format
-        self._log: list[tuple[int, int, str]] | None = None
+        self._log: list[tuple[int, int, str, str]] | None = None
+        self._attempt = uuid.uuid4().hex[:12]
 
     def _fs_path(self, path: str):
         jvm = self.spark.sparkContext._jvm
         p = jvm.org.apache.hadoop.fs.Path(path)
         return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), p
 
-    def _entries(self) -> list[tuple[int, int, str]]:
+    def _entries(self) -> list[tuple[int, int, str, str]]:
         if self._log is None:
             fs, log = self._fs_path(f"{self.location}/_commits")
             entries = []
             if fs.exists(log):
                 for status in fs.listStatus(log):
-                    seq, batch_id, kind = status.getPath().getName().split("-")
-                    entries.append((int(seq), int(batch_id), kind))
+                    seq, batch_id, kind, attempt = status.getPath().getName().split("-")
+                    entries.append((int(seq), int(batch_id), kind, attempt))
             self._log = sorted(entries)
         return list(self._log)
 
     def committed(self) -> list[int]:
         """Ids of committed batches, in commit order (a compaction repeats its batch id)."""
-        return [b for _, b, _ in self._entries()]
+        return [b for _, b, _, _ in self._entries()]
 
     def last_committed(self) -> int | None:
         ids = self.committed()
@@ -87,7 +91,7 @@ class VersionLog:
 
     def deltas_since_full(self) -> int:
         n = 0
-        for _, _, kind in reversed(self._entries()):
+        for _, _, kind, _ in reversed(self._entries()):
             if kind == FULL:
                 break
             n += 1
@@ -97,30 +101,32 @@ class VersionLog:
         entries = self._entries()
         return entries[-1][0] + 1 if entries else 0
 
-    def path(self, table: str, seq: int) -> str:
-        return f"{self.location}/{table}/v={seq}"
+    def path(self, table: str, seq: int, attempt: str) -> str:
+        return f"{self.location}/{table}/v={seq}-{attempt}"
 
     def write(self, table: str, df: DataFrame) -> None:
         """Write ``table``'s part of the next version; it counts once the version is committed."""
-        df.write.format(self.table_format).mode("overwrite").save(self.path(table, self._next_seq()))
+        target = self.path(table, self._next_seq(), self._attempt)
+        df.write.format(self.table_format).mode("errorifexists").save(target)
 
     def commit(self, batch_id: int, kind: str) -> None:
         seq = self._next_seq()
-        fs, marker = self._fs_path(f"{self.location}/_commits/{seq:08d}-{batch_id}-{kind}")
-        fs.create(marker, True).close()
-        self._log = self._entries() + [(seq, batch_id, kind)]
+        fs, marker = self._fs_path(f"{self.location}/_commits/{seq:08d}-{batch_id}-{kind}-{self._attempt}")
+        fs.create(marker, False).close()
+        self._log = self._entries() + [(seq, batch_id, kind, self._attempt)]
+        self._attempt = uuid.uuid4().hex[:12]
 
     def read(self, table: str, schema) -> tuple[DataFrame, list[DataFrame]]:
         """The last full version (empty if none) and the deltas committed after it, oldest first."""
         base, deltas = None, []
-        for seq, _, kind in self._entries():
+        for seq, _, kind, attempt in self._entries():
             if kind == FULL:
-                base, deltas = seq, []
+                base, deltas = (seq, attempt), []
             else:
-                deltas.append(seq)
+                deltas.append((seq, attempt))
         load = self.spark.read.format(self.table_format).load
-        base_df = load(self.path(table, base)) if base is not None else self.spark.createDataFrame([], schema)
-        return base_df, [load(self.path(table, seq)) for seq in deltas]
+        base_df = load(self.path(table, *base)) if base is not None else self.spark.createDataFrame([], schema)
+        return base_df, [load(self.path(table, *d)) for d in deltas]
 
 
 class OrderStore:

@@ -2,16 +2,19 @@
 
 Each entity's landing folder is read by the streaming file source with the
 entity's declared text schema, so every file is picked up exactly once and the
-checkpoint remembers which files were read. Micro-batches are written by
-``foreachBatch`` into a folder named after the micro-batch id with overwrite,
-so a micro-batch that Spark replays after a crash replaces its own output
-rather than appending it twice. A file whose rows have the wrong field count
-fails the parse (``FAILFAST``); the failing micro-batch writes nothing and the
-query stops with an error naming the file.
+checkpoint remembers which files were read. ``foreachBatch`` writes each
+micro-batch attempt into its own folder and then records it in a commit
+marker; readers take exactly one committed attempt per micro-batch, so a
+micro-batch that Spark replays after a crash is neither lost nor counted
+twice, and no earlier output is ever deleted. A file whose rows have the wrong
+field count fails the parse (``FAILFAST``); the failing micro-batch commits
+nothing and the query stops with an error naming the file.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,6 +40,11 @@ def read_extract_stream(spark: SparkSession, landing: str, entity: str, files_pe
     )
 
 
+def _fs(spark: SparkSession, path: str):
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
 def ingest_extract_stream(
     spark: SparkSession,
     landing: str,
@@ -46,10 +54,14 @@ def ingest_extract_stream(
     files_per_batch: int = 1,
 ) -> None:
     """Process every file that has arrived in ``landing`` (available-now trigger), then stop."""
+    root = bronze_path.rstrip("/")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
+        attempt = uuid.uuid4().hex[:12]
         out = batch.withColumn("_ingested_at", F.current_timestamp())
-        out.write.mode("overwrite").parquet(f"{bronze_path.rstrip('/')}/_batch={batch_id}")
+        out.write.mode("errorifexists").parquet(f"{root}/_batch={batch_id}/attempt={attempt}")
+        fs, marker = _fs(spark, f"{root}/_commits/{batch_id:012d}-{attempt}")
+        fs.create(marker, False).close()
 
     (
         read_extract_stream(spark, landing, entity, files_per_batch)
@@ -61,10 +73,29 @@ def ingest_extract_stream(
     )
 
 
+def read_streamed_bronze(spark: SparkSession, bronze_path: str) -> DataFrame:
+    """The bronze rows of a streamed entity: one committed attempt per micro-batch.
+
+    The checkpoint fixes which files a micro-batch reads, so every committed
+    attempt of it holds the same rows and any one of them may be taken.
+    """
+    root = bronze_path.rstrip("/")
+    fs, commits = _fs(spark, f"{root}/_commits")
+    chosen: dict[str, str] = {}
+    if fs.exists(commits):
+        for status in sorted(fs.listStatus(commits), key=lambda st: st.getPath().getName()):
+            batch_id, _, attempt = status.getPath().getName().partition("-")
+            chosen.setdefault(batch_id, attempt)
+    paths = [f"{root}/_batch={int(b)}/attempt={a}" for b, a in sorted(chosen.items())]
+    if not paths:
+        raise FileNotFoundError(f"no committed micro-batch under {root}")
+    return spark.read.option("basePath", root).parquet(*paths)
+
+
 def bronze_file_counts(spark: SparkSession, bronze_paths: dict[str, str]) -> DataFrame:
     """(table_name, source_file, row_count) over the streamed bronze tables."""
     parts = [
-        spark.read.parquet(path)
+        read_streamed_bronze(spark, path)
         .groupBy("_source_file")
         .agg(F.count(F.lit(1)).alias("row_count"))
         .select(F.lit(entity).alias("table_name"), F.col("_source_file").alias("source_file"), "row_count")
