@@ -25,7 +25,7 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators.conform import conform
@@ -34,6 +34,7 @@ from starmart.operators.star import FACT_SCHEMA, build_fact_sales
 from starmart.specs import ENTITIES
 
 ORDER_TABLES = ("sales_order_header", "sales_order_detail")
+BLOCK = "_order_block"
 _FACT_TYPES = [tuple(part.split()) for part in FACT_SCHEMA.split(", ")]
 FULL, DELTA = "full", "delta"
 
@@ -104,10 +105,13 @@ class VersionLog:
     def path(self, table: str, seq: int, attempt: str) -> str:
         return f"{self.location}/{table}/v={seq}-{attempt}"
 
-    def write(self, table: str, df: DataFrame) -> None:
+    def write(self, table: str, df: DataFrame, partition_by: list[str] | None = None) -> None:
         """Write ``table``'s part of the next version; it counts once the version is committed."""
         target = self.path(table, self._next_seq(), self._attempt)
-        df.write.format(self.table_format).mode("errorifexists").save(target)
+        writer = df.write.format(self.table_format).mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.save(target)
 
     def commit(self, batch_id: int, kind: str) -> None:
         seq = self._next_seq()
@@ -132,25 +136,46 @@ class VersionLog:
 class OrderStore:
     """Silver order headers and lines maintained by batch upserts, plus the fact.
 
-    ``compact_every`` deltas trigger a compaction of the silver tables and of
-    the fact.
+    Silver versions are partitioned by order block (``SalesOrderID`` divided
+    by ``order_block``), so reading the current rows of the orders a batch
+    touched opens only the blocks those orders live in. ``compact_every``
+    deltas trigger a compaction of the silver tables and of the fact.
     """
 
-    def __init__(self, spark: SparkSession, location: str, table_format: str = "parquet", compact_every: int = 8):
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        table_format: str = "parquet",
+        compact_every: int = 8,
+        order_block: int = 100_000,
+    ):
         self.spark = spark
         self.silver = VersionLog(spark, f"{location.rstrip('/')}/silver", table_format)
         self.fact = VersionLog(spark, f"{location.rstrip('/')}/fact", table_format)
         self.compact_every = compact_every
+        self.order_block = order_block
+
+    def _block(self) -> Column:
+        return F.floor(F.col("SalesOrderID") / self.order_block).cast("bigint")
+
+    def _write_silver(self, table: str, df: DataFrame) -> None:
+        self.silver.write(table, df.withColumn(BLOCK, self._block()), partition_by=[BLOCK])
 
     def _merged(self, table: str, keys: DataFrame | None = None) -> DataFrame:
         spec = ENTITIES[table]
         base, deltas = self.silver.read(table, spec.schema())
+        if BLOCK not in base.columns:
+            base = base.withColumn(BLOCK, F.lit(None).cast("bigint"))
         parts = [base, *deltas]
         if keys is not None:
-            parts = [p.join(keys, "SalesOrderID", "left_semi") for p in parts]
+            # The blocks of a batch's orders: a short list that prunes every version to those partitions.
+            blocks = [r[0] for r in keys.select(self._block().alias("b")).distinct().collect() if r[0] is not None]
+            parts = [p.where(F.col(BLOCK).isin(blocks)).join(keys, "SalesOrderID", "left_semi") for p in parts]
         rows = parts[0]
         for p in parts[1:]:
             rows = rows.unionByName(p)
+        rows = rows.drop(BLOCK)
         return latest_rows(rows, spec.key, spec.column_names) if deltas else rows
 
     def current(self, table: str) -> DataFrame:
@@ -180,11 +205,11 @@ class OrderStore:
     def upsert(self, batch: Batch) -> None:
         """Merge a batch into the silver order tables by key under the latest-row rule."""
         for table, rows in (("sales_order_header", batch.header), ("sales_order_detail", batch.detail)):
-            self.silver.write(table, conform(table, rows))
+            self._write_silver(table, conform(table, rows))
         self.silver.commit(batch.batch_id, DELTA)
         if self.silver.deltas_since_full() >= self.compact_every:
             for table in ORDER_TABLES:
-                self.silver.write(table, self.current(table))
+                self._write_silver(table, self.current(table))
             self.silver.commit(batch.batch_id, FULL)
 
     def refresh_fact(self, batch: Batch) -> None:

@@ -56,8 +56,9 @@ def test_fact_refresh_resumes_and_matches_full_build(spark, orders, scratch, com
     header, detail = orders
     batches = _batches(spark, header, detail, 3)
     location = tempfile.mkdtemp(dir=scratch)
-    OrderStore(spark, location, compact_every=compact_every).apply(batches[:1])
-    restarted = OrderStore(spark, location, compact_every=compact_every)  # a new process after a stop
+    block = 250 if compact_every == 2 else 100_000  # many order blocks, or one
+    OrderStore(spark, location, compact_every=compact_every, order_block=block).apply(batches[:1])
+    restarted = OrderStore(spark, location, compact_every=compact_every, order_block=block)  # after a stop
     restarted.apply(batches)
     assert sorted(set(restarted.silver.committed())) == [0, 1, 2]
     assert sorted(set(restarted.fact.committed())) == [0, 1, 2]
@@ -154,3 +155,16 @@ def test_replayed_micro_batch_is_a_no_op(spark, orders, scratch):
     assert sorted(map(tuple, store.current_lines().collect())) == sorted(map(tuple, lines))
     assert sorted(map(tuple, store.current_daily().collect())) == sorted(map(tuple, days))
     assert store.lines.committed() == [0] and store.daily.committed() == [0]
+
+
+def test_touched_orders_read_only_their_blocks(spark, orders, scratch):
+    header, detail = orders
+    store = OrderStore(spark, tempfile.mkdtemp(dir=scratch), order_block=100)
+    for batch in _batches(spark, header, detail, 2):
+        store.upsert(batch)
+    keys = header.select("SalesOrderID").distinct().orderBy("SalesOrderID").limit(3)
+    merged = store._merged("sales_order_header", keys)
+    plan = merged._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(_order_block" in plan
+    expected = conform("sales_order_header", header).join(keys, "SalesOrderID", "left_semi")
+    assert _same(merged, expected)
