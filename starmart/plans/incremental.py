@@ -27,6 +27,7 @@ from dataclasses import dataclass
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from starmart.operators.conform import conform
 from starmart.operators.dedup import latest_rows
@@ -120,15 +121,20 @@ class VersionLog:
         self._log = self._entries() + [(seq, batch_id, kind, self._attempt)]
         self._attempt = uuid.uuid4().hex[:12]
 
-    def read(self, table: str, schema) -> tuple[DataFrame, list[DataFrame]]:
-        """The last full version (empty if none) and the deltas committed after it, oldest first."""
+    def read(self, table: str, schema, stored_schema=None) -> tuple[DataFrame, list[DataFrame]]:
+        """The last full version (empty if none) and the deltas committed after it, oldest first.
+
+        ``stored_schema`` reads the versions with a declared schema instead of
+        inferring it, which an empty partitioned version (no data files) needs.
+        """
         base, deltas = None, []
         for seq, _, kind, attempt in self._entries():
             if kind == FULL:
                 base, deltas = (seq, attempt), []
             else:
                 deltas.append((seq, attempt))
-        load = self.spark.read.format(self.table_format).load
+        reader = self.spark.read.format(self.table_format)
+        load = (reader.schema(stored_schema) if stored_schema is not None else reader).load
         base_df = load(self.path(table, *base)) if base is not None else self.spark.createDataFrame([], schema)
         return base_df, [load(self.path(table, *d)) for d in deltas]
 
@@ -164,7 +170,8 @@ class OrderStore:
 
     def _merged(self, table: str, keys: DataFrame | None = None) -> DataFrame:
         spec = ENTITIES[table]
-        base, deltas = self.silver.read(table, spec.schema())
+        stored = StructType(spec.schema().fields + [StructField(BLOCK, LongType(), True)])
+        base, deltas = self.silver.read(table, spec.schema(), stored)
         if BLOCK not in base.columns:
             base = base.withColumn(BLOCK, F.lit(None).cast("bigint"))
         parts = [base, *deltas]
