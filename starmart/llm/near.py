@@ -30,6 +30,7 @@ from starmart.llm.words import SPACED, Words, chunks, mixed, words
 SHINGLE = 4
 PERCENT = 85
 GROUPS = 64
+FINE_GROUPS = 1024
 #: Counters of how often shingles occur in the corpus; they only order shingles.
 COUNTERS = 1 << 18
 _LEAF = 32
@@ -161,17 +162,41 @@ def _linked(members: DataFrame, sets: DataFrame, texts: DataFrame, search: Calla
     """The pairs (a, b) that ``search`` finds in the buckets and whose sets link."""
     ordered = members.select("bucket", "set_id", "n", "component", "points").repartition("bucket").sortWithinPartitions("bucket", "n", "set_id")
     pairs = stored(ordered.mapInArrow(_searched(search), "a long, b long").distinct(), "pairs")
+    counts = _of_texts(pairs, sets, texts, _fine_counts, "binary")
+    close = pairs.join(counts.toDF("a", "of_a"), "a").join(counts.toDF("b", "of_b"), "b").select("a", "b", "of_a", "of_b").mapInArrow(_still_close, "a long, b long")
+    close = stored(close, "close-pairs")
+    whole = _of_texts(close, sets, texts, lambda owner, value, bounds: pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(value.view(np.int64))), "array<long>")
+    common = F.size(F.array_intersect("of_a", "of_b"))
+    both = close.join(whole.toDF("a", "of_a"), "a").join(whole.toDF("b", "of_b"), "b")
+    return both.where((100 + PERCENT) * common >= PERCENT * (F.size("of_a") + F.size("of_b"))).select("a", "b")
+
+
+def _of_texts(pairs: DataFrame, sets: DataFrame, texts: DataFrame, make: Callable, kind: str) -> DataFrame:
+    """(set_id, value) for the sets in ``pairs``, made again from one text of each set."""
     needed = pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")).distinct()
     wanted = stored(sets.select("set_id", "text_id").join(needed, "set_id").groupBy("set_id").agg(F.min("text_id").alias("text_id")), "compared")
-    whole = texts.select("text_id", "text").mapInArrow(_whole_sets(bitmap.of(wanted.select("text_id"))), "set_id long, shingles array<long>")
-    whole = stored(whole.join(wanted.select("set_id"), "set_id", "left_semi").dropDuplicates(["set_id"]), "compared-sets")
-    left, right = (whole.select(F.col("set_id").alias(k), F.col("shingles").alias(f"of_{k}")) for k in ("a", "b"))
-    common = F.size(F.array_intersect("of_a", "of_b"))
-    return pairs.join(left, "a").join(right, "b").where((100 + PERCENT) * common >= PERCENT * (F.size("of_a") + F.size("of_b"))).select("a", "b")
+    made = texts.select("text_id", "text").mapInArrow(_made(bitmap.of(wanted.select("text_id")), make), f"set_id long, value {kind}")
+    return stored(made.join(wanted.select("set_id"), "set_id", "left_semi").dropDuplicates(["set_id"]), "compared-sets")
+
+
+def _fine_counts(owner: np.ndarray, value: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """Counts of so many groups that those of long texts are small, too."""
+    group = (value >> np.uint64(20)).astype(np.int64) % FINE_GROUPS
+    return pa.array([np.bincount(group[a:b], minlength=FINE_GROUPS).astype(np.uint32).tobytes() for a, b in zip(bounds[:-1], bounds[1:])], pa.binary())
+
+
+def _still_close(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The pairs that the count bound allows with the finer groups."""
+    for batch in batches:
+        for i in range(0, batch.num_rows, 2000):
+            part = batch.slice(i, 2000)
+            of_a, of_b = (np.frombuffer(b"".join(part.column(c).to_pylist()), np.uint32).reshape(-1, FINE_GROUPS) for c in ("of_a", "of_b"))
+            shared, total = np.minimum(of_a, of_b).sum(1, dtype=np.int64), of_a.sum(1, dtype=np.int64) + of_b.sum(1, dtype=np.int64)
+            yield part.select(["a", "b"]).filter(pa.array((100 + PERCENT) * shared >= PERCENT * total))
 
 
-def _whole_sets(known: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """The full sets of the texts whose text_id the bitmap holds."""
+def _made(known: np.ndarray, make: Callable) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """What ``make`` gives for the shingle sets of the texts whose text_id the bitmap holds."""
     order = np.zeros(COUNTERS, np.uint8)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -180,8 +205,7 @@ def _whole_sets(known: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Itera
             for _, texts in chunks(batch.column("text").filter(pa.array(held))):
                 owner, value = _distinct(words(texts, SPACED), order)
                 bounds = np.searchsorted(owner, np.arange(len(texts) + 1))
-                sets = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(value.view(np.int64)))
-                yield pa.RecordBatch.from_arrays([pa.array(_set_ids(value, bounds)), sets], names=["set_id", "shingles"])
+                yield pa.RecordBatch.from_arrays([pa.array(_set_ids(value, bounds)), make(owner, value, bounds)], names=["set_id", "value"])
 
     return run
 
