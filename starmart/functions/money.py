@@ -4,8 +4,7 @@ Amounts are stored as doubles, but a double sum depends on the order in which
 rows arrive, which changes with partitioning. Sums are therefore taken over
 decimals with a fixed scale, compared as decimals, and turned back into doubles
 only for output. Percentages are computed as doubles from the exact sums and
-rounded half away from zero at two places through a decimal, so that a value
-sitting exactly on a rounding boundary is rounded the same way every time.
+rounded once, half away from zero, at two places of their decimal form.
 """
 
 from __future__ import annotations
@@ -37,8 +36,8 @@ def to_double(c: str | Column) -> Column:
 
 
 def round2(c: str | Column) -> Column:
-    """Round a double half away from zero to two decimals."""
-    return F.round(_col(c).cast("decimal(38,8)"), 2).cast("double")
+    """Round a double half away from zero to two decimals, once, from its shortest decimal form."""
+    return F.round(_col(c).cast("double"), 2)
 
 
 def ratio_percent(numerator: str | Column, denominator: str | Column) -> Column:

@@ -220,13 +220,21 @@ def approx_monthly_active_customers(spark: SparkSession, root: str) -> DataFrame
 # ---------------------------------------------------------------- quality ----
 
 
-def silver_quality_report(spark: SparkSession, root: str) -> DataFrame:
-    return quality.silver_quality_report(RawTables.of(spark, root).conformed)
+def silver_quality_report(spark: SparkSession, root: str, strict: bool = True) -> DataFrame:
+    """The silver checks; raises with every failing check unless ``strict`` is off."""
+    return _gated(quality.silver_quality_report(RawTables.of(spark, root).conformed), strict)
 
 
-def gold_quality_report(spark: SparkSession, root: str) -> DataFrame:
+def gold_quality_report(spark: SparkSession, root: str, strict: bool = True) -> DataFrame:
+    """The gold checks; raises with every failing check unless ``strict`` is off."""
     s = _star(spark, root)
-    return quality.gold_quality_report(s.tables().__getitem__)
+    return _gated(quality.gold_quality_report(s.tables().__getitem__), strict)
+
+
+def _gated(report: DataFrame, strict: bool) -> DataFrame:
+    if strict:
+        quality.quality_gate(report)
+    return report
 
 
 def unmatched_fact_audit(spark: SparkSession, root: str) -> DataFrame:

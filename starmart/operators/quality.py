@@ -241,6 +241,10 @@ def headerless_line_audit(detail: DataFrame, header: DataFrame) -> DataFrame:
     )
 
 
+#: The JSON form of a row cuts timestamps to milliseconds unless told otherwise.
+MICROSECONDS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+
+
 def duplicate_key_report(raw: Callable[[str], DataFrame]) -> DataFrame:
     """Per raw table: rows, distinct rows and distinct conform keys.
 
@@ -259,7 +263,8 @@ def duplicate_key_report(raw: Callable[[str], DataFrame]) -> DataFrame:
         cols = spec.column_names
         key_cols = [upper_code(c).alias(f"_k{i}") if name == "country_region" else F.col(c).alias(f"_k{i}")
                     for i, c in enumerate(spec.key)]
-        digest = F.sha2(F.to_json(F.struct(*[F.col(c) for c in cols])), 256).alias("_row")
+        whole = F.to_json(F.struct(*[F.col(c) for c in cols]), {"timestampNTZFormat": MICROSECONDS, "timestampFormat": MICROSECONDS})
+        digest = F.sha2(whole, 256).alias("_row")
         keyed = df.select(*key_cols, digest)
         key_names = [f"_k{i}" for i in range(len(spec.key))]
         by_row = keyed.groupBy(*key_names, "_row").agg(F.count(F.lit(1)).alias("_n"))

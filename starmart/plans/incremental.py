@@ -255,17 +255,21 @@ class OrderStore:
 def batches_by_modified_month(header: DataFrame, detail: DataFrame) -> list[Batch]:
     """Split order extracts into batches by calendar month of ModifiedDate (null first), oldest first.
 
-    The month list is an aggregate of distinct months (bounded by the calendar);
-    each batch is a filter over the extracts, planned lazily.
+    The month list is an aggregate per month (bounded by the calendar); each batch
+    is a filter over the extracts, planned lazily. A batch's id is its month
+    followed by a digest of its rows, so a later extract with other rows of the
+    same month is a batch of its own, and only an identical one is skipped.
     """
     def month(df: DataFrame):
         return F.coalesce(F.year("ModifiedDate") * 100 + F.month("ModifiedDate"), F.lit(0))
 
-    months = (
-        header.select(month(header).alias("m")).unionByName(detail.select(month(detail).alias("m"))).distinct()
-    )
-    ids = sorted(int(r["m"]) for r in months.collect())
+    def digests(df: DataFrame, table: str) -> DataFrame:
+        row = F.pmod(F.xxhash64(F.lit(table), *df.columns), F.lit(1_000_000_007))
+        return df.groupBy(month(df).alias("m")).agg(F.sum(row).alias("digest"))
+
+    found = digests(header, "header").unionByName(digests(detail, "detail")).groupBy("m").agg(F.sum("digest").alias("digest"))
+    months = sorted((int(r["m"]), int(r["digest"]) % 10**12) for r in found.collect())
     return [
-        Batch(m, header.where(month(header) == m), detail.where(month(detail) == m))
-        for m in ids
+        Batch(m * 10**12 + digest, header.where(month(header) == m), detail.where(month(detail) == m))
+        for m, digest in months
     ]

@@ -201,7 +201,8 @@ def warehouse_refresh(
     manifest = manifest or files.default_manifest(ENTITIES)
 
     def run_files() -> int:
-        return files.manifest_check(spark, raw_root, manifest, strict=True).where("status = 'found'").count()
+        files.manifest_check(spark, raw_root, manifest, strict=True)
+        return 0  # the check publishes no table
 
     def run_bronze() -> int:
         return bronze_source.bronze_load(spark, raw_root, layers, run_ts).count()

@@ -6,5 +6,5 @@ WITH yearly AS (
 )
 SELECT "Year", Category, CAST(rev AS DOUBLE) AS TotalRevenue,
        CAST(ROUND(CAST(CAST(rev AS DOUBLE) / CAST(SUM(rev) OVER (PARTITION BY "Year") AS DOUBLE) * 100
-            AS DECIMAL(38,8)), 2) AS DOUBLE) AS RevenuePercentage
+            AS DECIMAL(38,12)), 2) AS DOUBLE) AS RevenuePercentage
 FROM yearly

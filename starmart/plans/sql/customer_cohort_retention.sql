@@ -15,5 +15,5 @@ WITH months AS (
 SELECT CAST(a.cohort // 12 AS VARCHAR) || '-' || lpad(CAST(a.cohort % 12 + 1 AS VARCHAR), 2, '0') AS CohortMonth,
        CAST(a.k AS INTEGER) AS MonthsSinceFirst, CAST(s.n AS BIGINT) AS CohortCustomers,
        CAST(a.a AS BIGINT) AS ActiveCustomers,
-       CAST(ROUND(CAST(CAST(a.a AS DOUBLE) / CAST(s.n AS DOUBLE) * 100 AS DECIMAL(38,8)), 2) AS DOUBLE) AS RetentionPct
+       CAST(ROUND(CAST(CAST(a.a AS DOUBLE) / CAST(s.n AS DOUBLE) * 100 AS DECIMAL(38,12)), 2) AS DOUBLE) AS RetentionPct
 FROM active a JOIN sizes s ON a.cohort = s.cohort

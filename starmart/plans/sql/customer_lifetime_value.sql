@@ -9,6 +9,6 @@ WITH per_customer AS (
     FROM per_customer
 )
 SELECT CustomerKey, CustomerName, CAST(rev AS DOUBLE) AS LifetimeRevenue,
-       CAST(ROUND(CAST(CAST(rev AS DOUBLE) / CAST(total AS DOUBLE) * 100 AS DECIMAL(38,8)), 2) AS DOUBLE) AS RevenuePercentage,
-       CAST(ROUND(CAST(CAST(cum AS DOUBLE) / CAST(total AS DOUBLE) * 100 AS DECIMAL(38,8)), 2) AS DOUBLE) AS CumulativeRevenuePercentage
+       CAST(ROUND(CAST(CAST(rev AS DOUBLE) / CAST(total AS DOUBLE) * 100 AS DECIMAL(38,12)), 2) AS DOUBLE) AS RevenuePercentage,
+       CAST(ROUND(CAST(CAST(cum AS DOUBLE) / CAST(total AS DOUBLE) * 100 AS DECIMAL(38,12)), 2) AS DOUBLE) AS CumulativeRevenuePercentage
 FROM shares

@@ -7,7 +7,7 @@ WITH per_product AS (
 ), margins AS (
     SELECT *, rev - cost AS profit,
            CASE WHEN rev = 0 THEN NULL ELSE CAST(ROUND(CAST(CAST(rev - cost AS DOUBLE) / CAST(rev AS DOUBLE) * 100
-                AS DECIMAL(38,8)), 2) AS DOUBLE) END AS ProfitMargin
+                AS DECIMAL(38,12)), 2) AS DOUBLE) END AS ProfitMargin
     FROM per_product
 )
 SELECT ProductName, CAST(rev AS DOUBLE) AS TotalRevenue, CAST(cost AS DOUBLE) AS TotalCost,

@@ -9,6 +9,6 @@ WITH monthly AS (
 )
 SELECT "Year", "Month", "Year"::VARCHAR || '-' || lpad("Month"::VARCHAR, 2, '0') AS YearMonth,
        CAST(rev AS DOUBLE) AS MonthlySales,
-       CAST(ROUND(CAST(CAST(wsum AS DOUBLE) / wn AS DECIMAL(38,8)), 2) AS DOUBLE) AS MovingAverage,
+       CAST(ROUND(CAST(CAST(wsum AS DOUBLE) / wn AS DECIMAL(38,12)), 2) AS DOUBLE) AS MovingAverage,
        CASE WHEN rev * wn > wsum THEN 'Sales Spike' WHEN rev * wn < wsum THEN 'Sales Drop' ELSE 'Normal' END AS SalesTrend
 FROM framed

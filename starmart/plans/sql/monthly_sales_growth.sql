@@ -11,5 +11,5 @@ SELECT "Year", "Month", "Year"::VARCHAR || '-' || lpad("Month"::VARCHAR, 2, '0')
        CAST(rev AS DOUBLE) AS MonthlySales, CAST(prev AS DOUBLE) AS PreviousMonthSales,
        CASE WHEN prev IS NULL OR prev = 0 THEN NULL
             ELSE CAST(ROUND(CAST((CAST(rev AS DOUBLE) - CAST(prev AS DOUBLE)) / CAST(prev AS DOUBLE) * 100
-                 AS DECIMAL(38,8)), 2) AS DOUBLE) END AS MoMGrowthRate
+                 AS DECIMAL(38,12)), 2) AS DOUBLE) END AS MoMGrowthRate
 FROM lagged

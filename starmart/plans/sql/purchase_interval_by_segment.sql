@@ -9,7 +9,7 @@ WITH triples AS (
 )
 SELECT CASE WHEN value >= 10000 THEN 'High Value' WHEN value >= 5000 THEN 'Medium Value' ELSE 'Low Value' END
            AS CustomerSegment,
-       CAST(ROUND(CAST(CAST(SUM(gap) AS DOUBLE) / count(gap) AS DECIMAL(38,8)), 2) AS DOUBLE) AS AvgDaysBetweenPurchases
+       CAST(ROUND(CAST(CAST(SUM(gap) AS DOUBLE) / count(gap) AS DECIMAL(38,12)), 2) AS DOUBLE) AS AvgDaysBetweenPurchases
 FROM gaps
 GROUP BY 1
 HAVING count(gap) > 0

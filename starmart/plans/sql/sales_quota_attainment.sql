@@ -7,7 +7,7 @@ WITH yearly AS (
 )
 SELECT y."Year", y.SalesPersonKey, s.SalesPersonName, s.TerritoryID, CAST(y.rev AS DOUBLE) AS TotalRevenue, s.SalesQuota,
        CASE WHEN s.SalesQuota IS NULL OR s.SalesQuota = 0 THEN NULL
-            ELSE CAST(ROUND(CAST(CAST(y.rev AS DOUBLE) / s.SalesQuota * 100 AS DECIMAL(38,8)), 2) AS DOUBLE) END
+            ELSE CAST(ROUND(CAST(CAST(y.rev AS DOUBLE) / s.SalesQuota * 100 AS DECIMAL(38,12)), 2) AS DOUBLE) END
            AS AttainmentPct,
        CAST(dense_rank() OVER (PARTITION BY y."Year", s.TerritoryID ORDER BY y.rev DESC) AS INTEGER) AS TerritoryRank
 FROM yearly y JOIN dim_salesperson s ON y.SalesPersonKey = s.SalesPersonKey

@@ -9,5 +9,5 @@ WITH yearly AS (
 SELECT "Year", Territory, CAST(rev AS DOUBLE) AS TotalRevenue, CAST(prev AS DOUBLE) AS PreviousYearRevenue,
        CASE WHEN prev IS NULL OR prev = 0 THEN NULL
             ELSE CAST(ROUND(CAST((CAST(rev AS DOUBLE) - CAST(prev AS DOUBLE)) / CAST(prev AS DOUBLE) * 100
-                 AS DECIMAL(38,8)), 2) AS DOUBLE) END AS YoYGrowthRate
+                 AS DECIMAL(38,12)), 2) AS DOUBLE) END AS YoYGrowthRate
 FROM lagged

@@ -4,7 +4,8 @@ Listing is metadata work that Spark's own file index also does on the driver:
 the Hadoop ``FileSystem`` of the root lists regular files recursively with
 their length and modification time (folders are not rows). Content
 fingerprints are computed on the executors, one task per file, by the
-``binaryFile`` source and ``md5``. Any Hadoop-compatible root works (local
+``binaryFile`` source and ``md5``; the few files it cannot take, very large ones
+and those whose names start with ``.`` or ``_``, are read as a stream. Any Hadoop-compatible root works (local
 paths, HDFS, object stores).
 """
 
@@ -30,13 +31,12 @@ def _fs_and_root(spark: SparkSession, root: str):
     return fs, fs.makeQualified(path)
 
 
-def _hidden(name: str) -> bool:
-    """Names Spark's file sources skip: checksum side files, markers and other dot/underscore files."""
-    return name.startswith(".") or name.startswith("_")
+#: The ``binaryFile`` source holds a file in one row, so larger files are read as a stream.
+MAX_ROW_BYTES = 256 * 1024 * 1024
 
 
 def list_files(spark: SparkSession, root: str) -> DataFrame:
-    """Every regular, non-hidden file below ``root`` at any depth, with size and modification time."""
+    """Every regular file below ``root`` at any depth, with size and modification time."""
     fs, qualified = _fs_and_root(spark, root)
     base = qualified.toString().rstrip("/") + "/"
     rows = []
@@ -44,7 +44,7 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
         it = fs.listFiles(qualified, True)
         while it.hasNext():
             status = it.next()
-            if not status.isFile() or _hidden(status.getPath().getName()):
+            if not status.isFile():
                 continue
             full = status.getPath().toString()
             rel = full[len(base):] if full.startswith(base) else status.getPath().getName()
@@ -67,16 +67,16 @@ def file_inventory(spark: SparkSession, root: str) -> DataFrame:
     which the ``binaryFile`` source skips, get the MD5 of no bytes.
     """
     listing = list_files(spark, root)
-    nonempty = [r["path"] for r in listing.where("size_bytes > 0").select("path").collect()]
-    if nonempty:
-        digests = (
-            spark.read.format("binaryFile")
-            .load(nonempty)
-            .select(F.col("path").alias("_p"), F.md5("content").alias("_md5"))
-        )
-        listing = listing.join(digests, listing["path"] == digests["_p"], "left")
-    else:
-        listing = listing.withColumn("_md5", F.lit(None).cast("string"))
+    by_row = (F.col("size_bytes") <= MAX_ROW_BYTES) & ~F.col("file_name").rlike("^[._]")
+    files = listing.where("size_bytes > 0").select("path", by_row.alias("by_row")).collect()
+    digests = spark.createDataFrame(
+        [(r["path"], _streamed_md5(spark, r["path"])) for r in files if not r["by_row"]], "_p string, _md5 string"
+    )
+    in_rows = [r["path"] for r in files if r["by_row"]]
+    if in_rows:
+        read = spark.read.format("binaryFile").load(in_rows)
+        digests = digests.unionByName(read.select(F.col("path").alias("_p"), F.md5("content").alias("_md5")))
+    listing = listing.join(digests, listing["path"] == digests["_p"], "left")
     return listing.select(
         "relative_path",
         "size_bytes",
@@ -85,6 +85,17 @@ def file_inventory(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def _streamed_md5(spark: SparkSession, path: str) -> str:
+    """MD5 of a file read in small pieces, whatever its size."""
+    jvm = spark.sparkContext._jvm
+    file = jvm.org.apache.hadoop.fs.Path(path)
+    stream = file.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).open(file)
+    try:
+        return jvm.org.apache.commons.codec.digest.DigestUtils.md5Hex(stream)
+    finally:
+        stream.close()
+
+
 def validate_extract(spark: SparkSession, path: str) -> int:
     """Size of the file at ``path``; raises when it is absent, not a regular file, or empty."""
     jvm = spark.sparkContext._jvm

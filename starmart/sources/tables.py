@@ -7,9 +7,8 @@ Catalyst prunes columns and pushes filters into the Parquet scans.
 ``RawTables.of(spark, root)`` keeps one accessor per session and root, so jobs
 run one after another share the already-built logical plans instead of
 rebuilding them call by call. Only plans are shared, never data: every query
-still reads the extracts when it runs. An accessor keeps the file listing it
-saw first; call ``RawTables.of(spark, root, refresh=True)`` after the extracts
-under ``root`` have changed.
+still reads the extracts when it runs. ``of`` looks at the folder each time and
+starts a new accessor when files were added, replaced or removed.
 """
 
 from __future__ import annotations
@@ -35,10 +34,26 @@ def read_raw(spark: SparkSession, root: str, name: str) -> DataFrame:
     return df.select(*spec.column_names) if spec else df
 
 
+def _folder_state(spark: SparkSession, root: str) -> list[tuple[str, int, int, int]]:
+    """Name, time, file count and bytes of every extract; it changes when the files do."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return []
+    state = []
+    for entry in fs.listStatus(path):
+        count, size = 1, entry.getLen()
+        if entry.isDirectory():
+            content = fs.getContentSummary(entry.getPath())
+            count, size = content.getFileCount(), content.getLength()
+        state.append((entry.getPath().getName(), entry.getModificationTime(), count, size))
+    return sorted(state)
+
+
 class RawTables:
     """Lazy access to one folder of raw extracts and everything derived from it."""
 
-    _shared: "weakref.WeakKeyDictionary[SparkSession, dict]" = weakref.WeakKeyDictionary()
+    _shared: "weakref.WeakKeyDictionary[SparkSession, dict[str, tuple[list, RawTables]]]" = weakref.WeakKeyDictionary()
 
     def __init__(self, spark: SparkSession, root: str, lenient: bool = False):
         self.spark = spark
@@ -48,11 +63,12 @@ class RawTables:
         self._conformed: dict[str, DataFrame] = {}
 
     @classmethod
-    def of(cls, spark: SparkSession, root: str, refresh: bool = False) -> "RawTables":
+    def of(cls, spark: SparkSession, root: str) -> "RawTables":
         per_session = cls._shared.setdefault(spark, {})
-        if refresh or root not in per_session:
-            per_session[root] = cls(spark, root)
-        return per_session[root]
+        state = _folder_state(spark, root)
+        if root not in per_session or per_session[root][0] != state:
+            per_session[root] = (state, cls(spark, root))
+        return per_session[root][1]
 
     def raw(self, name: str) -> DataFrame:
         if name not in self._raw:
