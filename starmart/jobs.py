@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmart.operators import quality
 from starmart.operators import history
+from starmart.operators.conform import conform
 from starmart.plans import customers, products, refresh, sales, segments, territories
 from starmart.sources.catalog import Layers, ensure_database, overwrite_table
-from starmart.sources.tables import RawTables
+from starmart.sources.tables import RawTables, read_raw
 
 
 def _star(spark: SparkSession, root: str):
@@ -212,6 +213,11 @@ def rfm_cluster_segments(spark: SparkSession, root: str) -> DataFrame:
     return segments.rfm_cluster_segments(s.fact_sales, s.dim_customer, s.dim_date)
 
 
+def conform_employee(spark: SparkSession, root: str) -> DataFrame:
+    """Employees cleaned, one row each; not among the extracts that the warehouse loads."""
+    return conform("employee", read_raw(spark, root, "employee"))
+
+
 def approx_monthly_active_customers(spark: SparkSession, root: str) -> DataFrame:
     s = _star(spark, root)
     return sales.approx_monthly_active_customers(s.fact_sales, s.dim_date)
