@@ -28,6 +28,9 @@ def _rule_column(name: str, rule: str | None, raw_type: str, lenient: bool) -> C
         return upper_code(c).alias(name)
     if rule == "W":
         return text_to_double(c, lenient=lenient, label=name).alias(name)
+    if rule == "N":
+        whole = clean_text(c)
+        return (whole.try_cast(raw_type) if lenient else whole.cast(raw_type)).alias(name)
     return c.cast(raw_type).alias(name)
 
 

@@ -195,7 +195,8 @@ EMPLOYEE = EntitySpec(
         f"rowguid string, ModifiedDate {TS}"
     ),
     ("BusinessEntityID",),
-    {"NationalIDNumber": "T", "LoginID": "T", "JobTitle": "Ti", "MaritalStatus": "U", "Gender": "U"},
+    {"NationalIDNumber": "T", "LoginID": "T", "JobTitle": "Ti", "MaritalStatus": "U", "Gender": "U",
+     "VacationHours": "N", "SickLeaveHours": "N"},
 )
 
 # The twelve raw entities in load order.

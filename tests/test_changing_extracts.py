@@ -69,3 +69,10 @@ def test_a_failing_report_raises(spark, data_dir, monkeypatch):
     with pytest.raises(quality.QualityGateError):
         jobs.silver_quality_report(spark, f"{data_dir}/sf0.001")
     assert jobs.silver_quality_report(spark, f"{data_dir}/sf0.001", strict=False).count() == 1
+
+
+def test_employees_are_conformed_from_text(spark, data_dir):
+    employees = jobs.conform_employee(spark, f"{data_dir}/sf0.001")
+    assert employees.count() == employees.select("BusinessEntityID").distinct().count() > 0
+    assert dict(employees.dtypes)["VacationHours"] == "int"
+    assert employees.where("Gender != upper(trim(Gender))").isEmpty()
