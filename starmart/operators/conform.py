@@ -9,6 +9,8 @@ in padding or case of a cleaned column count as the same row, and codes such as
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -48,17 +50,19 @@ def clean_entity(spec: EntitySpec, df: DataFrame, lenient: bool = False) -> Data
     return df.select(*_PROJECTIONS[cache_key])
 
 
-def conform_entity(spec: EntitySpec, df: DataFrame, lenient: bool = False) -> DataFrame:
-    """Clean, then keep one row per key under the latest-row rule."""
+def conform_entity(
+    spec: EntitySpec, df: DataFrame, lenient: bool = False, needed: Sequence[str] | None = None
+) -> DataFrame:
+    """Clean, then keep one row per key under the latest-row rule, with all or the ``needed`` columns."""
     cleaned = clean_entity(spec, df, lenient)
     cluster = spec.key[:1] if len(spec.key) > 1 else None
-    return latest_rows(cleaned, spec.key, spec.column_names, cluster_by=cluster)
+    return latest_rows(cleaned, spec.key, spec.column_names, cluster_by=cluster, needed=needed)
 
 
-def conform(name: str, df: DataFrame, lenient: bool = False) -> DataFrame:
+def conform(name: str, df: DataFrame, lenient: bool = False, needed: Sequence[str] | None = None) -> DataFrame:
     """Conform a raw or bronze DataFrame of the named entity."""
     spec = EMPLOYEE if name == "employee" else ENTITIES[name]
-    return conform_entity(spec, df, lenient)
+    return conform_entity(spec, df, lenient, needed)
 
 
 def type_bronze(spec: EntitySpec, bronze: DataFrame, lenient: bool = False) -> DataFrame:

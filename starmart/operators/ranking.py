@@ -132,18 +132,22 @@ def running_sum(
     order: Sequence[Column],
     sum_col: str = "running_sum",
     num_ranges: int | None = None,
+    total_col: str | None = None,
 ) -> DataFrame:
     """Sum of ``value`` over this row and every row before it in a total ``order``.
 
     The running sum inside a range is an ordinary window partitioned by range
-    id; the sums of earlier ranges come from the broadcast offsets table.
+    id; the sums of earlier ranges come from the broadcast offsets table, and so does
+    the sum of all rows, which ``total_col`` optionally receives.
     """
     ranged = _shared(_ranges(df, (), order, num_ranges).withColumn(_PID, F.spark_partition_id()))
     inside = Window.partitionBy(_PID).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = ranged.withColumn("__local_sum", F.sum(value).over(inside))
     sums = ranged.groupBy(_PID).agg(F.sum(value).alias("__range_sum"))
     before = Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sums.select(_PID, F.sum("__range_sum").over(before).alias("__sum_before"))
+    offsets = sums.select(_PID, F.sum("__range_sum").over(before).alias("__sum_before"), *(
+        [F.sum("__range_sum").over(Window.partitionBy()).alias(total_col)] if total_col else []
+    ))
     out = local.join(F.broadcast(offsets), _PID)
     total = F.col("__local_sum") + F.coalesce(F.col("__sum_before"), F.lit(0).cast(df.schema[value].dataType))
     return out.withColumn(sum_col, total).drop(_PID, "__local_sum", "__sum_before")

@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import date_key
-from starmart.operators.joins import bounded_by
 
 
 def _full_name(first: str, middle: str, last: str):
@@ -108,6 +107,32 @@ def build_dim_date(header: DataFrame) -> DataFrame:
     )
 
 
+#: What the star reads of the entities that have wide columns besides.
+READ_COLUMNS = {
+    "person": ("BusinessEntityID", "FirstName", "MiddleName", "LastName"),
+    "customer_account": ("CustomerID", "PersonID", "TerritoryID", "AccountNumber"),
+    "sales_order_header": (
+        "SalesOrderID",
+        "OrderDate",
+        "CustomerID",
+        "SalesPersonID",
+        "TerritoryID",
+        "SubTotal",
+        "TaxAmt",
+        "Freight",
+        "TotalDue",
+    ),
+    "sales_order_detail": (
+        "SalesOrderID",
+        "SalesOrderDetailID",
+        "OrderQty",
+        "ProductID",
+        "UnitPrice",
+        "UnitPriceDiscount",
+        "LineTotal",
+    ),
+}
+
 FACT_COLUMNS = (
     "SalesOrderID",
     "SalesOrderDetailID",
@@ -167,19 +192,9 @@ def build_fact_sales(detail: DataFrame, header: DataFrame) -> DataFrame:
 
 @dataclass
 class Star:
-    """The five dimensions and the fact, built lazily from a conformed-table lookup.
-
-    With ``raw`` (the lookup of the unconformed extracts) the reference
-    dimensions - products, territories, salespeople - are sized from their
-    extract's row count, which bounds them, so later joins can broadcast them
-    without executing the dimension first.
-    """
+    """The five dimensions and the fact, built lazily from a conformed-table lookup."""
 
     conformed: Callable[[str], DataFrame]
-    raw: Callable[[str], DataFrame] | None = None
-
-    def _sized(self, dim: DataFrame, source: str) -> DataFrame:
-        return bounded_by(dim, self.raw(source)) if self.raw is not None else dim
 
     @cached_property
     def dim_customer(self) -> DataFrame:
@@ -187,20 +202,17 @@ class Star:
 
     @cached_property
     def dim_product(self) -> DataFrame:
-        dim = build_dim_product(
+        return build_dim_product(
             self.conformed("product"), self.conformed("product_subcategory"), self.conformed("product_category")
         )
-        return self._sized(dim, "product")
 
     @cached_property
     def dim_territory(self) -> DataFrame:
-        return self._sized(build_dim_territory(self.conformed("sales_territory")), "sales_territory")
+        return build_dim_territory(self.conformed("sales_territory"))
 
     @cached_property
     def dim_salesperson(self) -> DataFrame:
-        return self._sized(
-            build_dim_salesperson(self.conformed("sales_person"), self.conformed("person")), "sales_person"
-        )
+        return build_dim_salesperson(self.conformed("sales_person"), self.conformed("person"))
 
     @cached_property
     def dim_date(self) -> DataFrame:
@@ -221,5 +233,5 @@ class Star:
         }
 
 
-def build_star(conformed: Callable[[str], DataFrame], raw: Callable[[str], DataFrame] | None = None) -> Star:
-    return Star(conformed, raw)
+def build_star(conformed: Callable[[str], DataFrame]) -> Star:
+    return Star(conformed)

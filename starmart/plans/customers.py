@@ -67,11 +67,10 @@ def customer_lifetime_value(fact: DataFrame, dim_customer: DataFrame) -> DataFra
     """Every buying customer's revenue, share of all revenue and running share.
 
     The running share follows revenue descending, then CustomerKey ascending.
-    The grand total is a scalar subquery; the running sum is distributed.
+    The running sum is distributed, and the grand total comes from its range sums.
     """
-    per_customer = lifetime_revenue(fact, dim_customer)
-    total = per_customer.select(F.sum("Revenue")).scalar()
-    ranked = running_sum(per_customer, "Revenue", _clv_order(), "_cum")
+    ranked = running_sum(lifetime_revenue(fact, dim_customer), "Revenue", _clv_order(), "_cum", total_col="_total")
+    total = F.col("_total")
     return ranked.select(
         "CustomerKey",
         "CustomerName",
@@ -188,9 +187,9 @@ def customer_segment_progression(
     per customer, whose partitions hold one row per active year.
     """
     dated = fact.join(F.broadcast(dim_date.select("DateKey", "Year")), "DateKey", "inner")
-    keyed = dated.join(dim_customer.select("CustomerKey"), "CustomerKey", "left_semi")
-    yearly = keyed.groupBy("Year", "CustomerKey").agg(exact_sum("LineTotal").alias("Revenue"))
-    tiled = ntile(yearly, tiles, [F.col("Revenue").asc(), F.col("CustomerKey").asc()], ["Year"], "CustomerSegment")
+    yearly = dated.groupBy("Year", "CustomerKey").agg(exact_sum("LineTotal").alias("Revenue"))
+    known = yearly.join(dim_customer.select("CustomerKey"), "CustomerKey", "left_semi")
+    tiled = ntile(known, tiles, [F.col("Revenue").asc(), F.col("CustomerKey").asc()], ["Year"], "CustomerSegment")
     prev = F.lag("CustomerSegment").over(Window.partitionBy("CustomerKey").orderBy("Year"))
     moved = tiled.withColumn("PreviousSegment", prev).where(
         F.col("PreviousSegment").isNotNull() & (F.col("CustomerSegment") > F.col("PreviousSegment"))
@@ -200,9 +199,14 @@ def customer_segment_progression(
     )
 
 
+def _recency(as_of):
+    """Days from the customer's latest order date to ``as_of``, by default today."""
+    as_of_col = F.current_date() if as_of is None else F.lit(_as_date(as_of))
+    return F.datediff(as_of_col, key_to_date("_last_key")).cast("int")
+
+
 def rfm_values(fact: DataFrame, dim_customer: DataFrame, dim_date: DataFrame, as_of=None) -> DataFrame:
     """Recency (days from the latest order date to ``as_of``), Frequency, Monetary per customer."""
-    as_of_col = F.current_date() if as_of is None else F.lit(_as_date(as_of))
     dated = fact.join(F.broadcast(dim_date.select("DateKey")), "DateKey", "inner")
     per_customer = per_customer_orders(dated).select(
         "CustomerKey", "_last_key", F.col("_orders").alias("Frequency"), "_monetary"
@@ -211,7 +215,7 @@ def rfm_values(fact: DataFrame, dim_customer: DataFrame, dim_date: DataFrame, as
     return joined.select(
         "CustomerKey",
         "CustomerName",
-        F.datediff(as_of_col, key_to_date("_last_key")).cast("int").alias("Recency"),
+        _recency(as_of).alias("Recency"),
         "Frequency",
         "_monetary",
         "_last_key",
@@ -266,7 +270,8 @@ def rfm_segmentation(fact: DataFrame, dim_customer: DataFrame, dim_date: DataFra
     scored = ntile(values, 5, [F.col("_last_key").asc(), key], tile_col="RecencyScore")
     scored = ntile(scored, 5, [F.col("Frequency").asc(), key], tile_col="FrequencyScore")
     scored = ntile(scored, 5, [F.col("_monetary").asc(), key], tile_col="MonetaryScore")
-    return _rfm_output(scored)
+    # Ranking keeps its rows; days up to today are counted whenever the result is read.
+    return _rfm_output(scored.withColumn("Recency", _recency(as_of)))
 
 
 def rfm_segmentation_approx(

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.money import exact_sum, ratio_percent, to_double
-from starmart.operators.joins import broadcast_if_small
 
 
 def top_products_by_month(fact: DataFrame, dim_product: DataFrame, dim_date: DataFrame, n: int = 10) -> DataFrame:
@@ -17,11 +16,10 @@ def top_products_by_month(fact: DataFrame, dim_product: DataFrame, dim_date: Dat
     task keeps only the top ranks of a month before the shuffle.
     """
     dated = fact.join(F.broadcast(dim_date.select("DateKey", "Year", "Month")), "DateKey", "inner")
-    keyed = dated.join(broadcast_if_small(dim_product).select("ProductKey"), "ProductKey", "left_semi")
-    monthly = keyed.groupBy("Year", "Month", "ProductKey").agg(exact_sum("LineTotal").alias("Revenue"))
+    monthly = dated.groupBy("Year", "Month", "ProductKey").agg(exact_sum("LineTotal").alias("Revenue"))
+    named = monthly.join(dim_product.select("ProductKey", "ProductName"), "ProductKey", "inner")
     rank = F.dense_rank().over(Window.partitionBy("Year", "Month").orderBy(F.col("Revenue").desc()))
-    top = monthly.withColumn("RevenueRank", rank).where(F.col("RevenueRank") <= n)
-    return top.join(dim_product.select("ProductKey", "ProductName"), "ProductKey", "inner").select(
+    return named.withColumn("RevenueRank", rank).where(F.col("RevenueRank") <= n).select(
         "Year",
         "Month",
         "ProductKey",
@@ -58,14 +56,13 @@ def low_margin_products(
     )
 
 
-def order_product_counts(fact: DataFrame, dim_product: DataFrame) -> DataFrame:
-    """(SalesOrderID, ProductKey, lines) for fact rows whose product is in the dimension.
+def order_product_counts(fact: DataFrame) -> DataFrame:
+    """(SalesOrderID, ProductKey, lines) of the fact.
 
     This pre-aggregation bounds the pair expansion that follows: an order
     contributes at most one row per distinct product, however many lines it has.
     """
-    keyed = fact.join(broadcast_if_small(dim_product).select("ProductKey"), "ProductKey", "left_semi")
-    return keyed.groupBy("SalesOrderID", "ProductKey").agg(F.count(F.lit(1)).alias("lines"))
+    return fact.groupBy("SalesOrderID", "ProductKey").agg(F.count(F.lit(1)).alias("lines"))
 
 
 def _pairs_in_orders(counts: DataFrame) -> DataFrame:
@@ -79,13 +76,14 @@ def product_pairs(fact: DataFrame, dim_product: DataFrame) -> DataFrame:
 
     Each order is reduced to (product, lines); a product pair then stands for
     lines1 x lines2 line pairs. Pairs are summed by key first and only the
-    per-key totals are mapped to names and merged.
+    per-key totals are mapped to names and merged, which also drops products
+    that the dimension lacks.
     """
-    pairs = _pairs_in_orders(order_product_counts(fact, dim_product))
+    pairs = _pairs_in_orders(order_product_counts(fact))
     by_key = pairs.groupBy("ProductKey1", "ProductKey2").agg(
         F.sum(F.col("n1") * F.col("n2")).alias("_pairs")
     )
-    names = broadcast_if_small(dim_product).select("ProductKey", "ProductName")
+    names = dim_product.select("ProductKey", "ProductName")
     n1 = names.select(F.col("ProductKey").alias("ProductKey1"), F.col("ProductName").alias("Product1"))
     n2 = names.select(F.col("ProductKey").alias("ProductKey2"), F.col("ProductName").alias("Product2"))
     named = by_key.join(n1, "ProductKey1").join(n2, "ProductKey2")
@@ -94,10 +92,10 @@ def product_pairs(fact: DataFrame, dim_product: DataFrame) -> DataFrame:
 
 def product_pairs_by_order(fact: DataFrame, dim_product: DataFrame, min_orders: int = 1) -> DataFrame:
     """Market basket by key: the number of distinct orders containing both products."""
-    pairs = _pairs_in_orders(order_product_counts(fact, dim_product))
+    pairs = _pairs_in_orders(order_product_counts(fact))
     by_key = pairs.groupBy("ProductKey1", "ProductKey2").agg(F.count(F.lit(1)).alias("order_count"))
     kept = by_key.where(F.col("order_count") >= min_orders)
-    names = broadcast_if_small(dim_product).select("ProductKey", "ProductName")
+    names = dim_product.select("ProductKey", "ProductName")
     n1 = names.select(F.col("ProductKey").alias("ProductKey1"), F.col("ProductName").alias("ProductName1"))
     n2 = names.select(F.col("ProductKey").alias("ProductKey2"), F.col("ProductName").alias("ProductName2"))
     return kept.join(n1, "ProductKey1").join(n2, "ProductKey2").select(

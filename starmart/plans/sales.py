@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from starmart.functions.dates import season, year_month_label
 from starmart.functions.money import exact_sum, growth_percent, round2, to_double
-from starmart.operators.joins import broadcast_if_small
 
 
 def _dated(fact: DataFrame, dim_date: DataFrame, *date_cols: str) -> DataFrame:
@@ -89,17 +88,13 @@ def sales_by_weekday_season(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
 def category_revenue_share(fact: DataFrame, dim_product: DataFrame, dim_date: DataFrame) -> DataFrame:
     """Revenue per (Year, Category) and its share of the year; null Category is its own group.
 
-    The product dimension is broadcast when a row count proves it small (else
-    a shuffle join), so the fact is never shuffled by product - a product on a
-    tenth of all lines would otherwise land in one task. Partial aggregation
-    then cuts the fact to (Year, Category) rows before the only shuffle.
+    The fact is summed per (Year, ProductKey) before the product join. Partial
+    aggregation absorbs a product that is on a large share of all lines, and the join
+    then sees one row per product and year.
     """
-    joined = fact.join(broadcast_if_small(dim_product).select("ProductKey", "Category"), "ProductKey", "inner")
-    yearly = (
-        _dated(joined, dim_date, "Year")
-        .groupBy("Year", "Category")
-        .agg(exact_sum("LineTotal").alias("Revenue"))
-    )
+    per_product = _dated(fact, dim_date, "Year").groupBy("Year", "ProductKey").agg(exact_sum("LineTotal").alias("_rev"))
+    joined = per_product.join(dim_product.select("ProductKey", "Category"), "ProductKey", "inner")
+    yearly = joined.groupBy("Year", "Category").agg(F.sum("_rev").alias("Revenue"))
     year_total = F.sum("Revenue").over(Window.partitionBy("Year"))
     return yearly.select(
         "Year",

@@ -6,14 +6,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.money import exact_sum, growth_percent, ratio_percent, to_double
-from starmart.operators.joins import broadcast_if_small
 
 
 def territory_yoy_growth(fact: DataFrame, dim_territory: DataFrame, dim_date: DataFrame) -> DataFrame:
-    """Yearly revenue per territory and growth over the territory's previous year present."""
+    """Yearly revenue per territory and growth over the territory's previous year present.
+
+    Territories join the yearly totals; one that the dimension lacks drops out whole.
+    """
     dated = fact.join(F.broadcast(dim_date.select("DateKey", "Year")), "DateKey", "inner")
-    keyed = dated.join(broadcast_if_small(dim_territory).select("TerritoryKey"), "TerritoryKey", "left_semi")
-    yearly = keyed.groupBy("TerritoryKey", "Year").agg(exact_sum("LineTotal").alias("Revenue"))
+    yearly = dated.groupBy("TerritoryKey", "Year").agg(exact_sum("LineTotal").alias("Revenue"))
     prev = F.lag("Revenue").over(Window.partitionBy("TerritoryKey").orderBy("Year"))
     with_prev = yearly.withColumn("_prev", prev)
     return with_prev.join(dim_territory.select("TerritoryKey", "Territory"), "TerritoryKey", "inner").select(
@@ -31,18 +32,14 @@ def salespeople_above_average(fact: DataFrame, dim_salesperson: DataFrame, dim_t
     The mean includes the row itself; the test ``revenue x count > total`` is
     exact on decimals. The territory is the order's, not the salesperson's.
     """
-    keyed = fact.join(broadcast_if_small(dim_salesperson).select("SalesPersonKey"), "SalesPersonKey", "left_semi").join(
-        broadcast_if_small(dim_territory).select("TerritoryKey"), "TerritoryKey", "left_semi"
-    )
-    totals = keyed.groupBy("SalesPersonKey", "TerritoryKey").agg(exact_sum("LineTotal").alias("Revenue"))
+    sums = fact.groupBy("SalesPersonKey", "TerritoryKey").agg(exact_sum("LineTotal").alias("Revenue"))
+    totals = sums.join(dim_salesperson.select("SalesPersonKey", "SalesPersonName"), "SalesPersonKey")
     w = Window.partitionBy("TerritoryKey")
     with_mean = totals.select(
         "*", F.sum("Revenue").over(w).alias("_tsum"), F.count(F.lit(1)).over(w).alias("_tn")
     )
     above = with_mean.where(F.col("Revenue") * F.col("_tn") > F.col("_tsum"))
-    named = above.join(dim_salesperson.select("SalesPersonKey", "SalesPersonName"), "SalesPersonKey").join(
-        dim_territory.select("TerritoryKey", "Territory"), "TerritoryKey"
-    )
+    named = above.join(dim_territory.select("TerritoryKey", "Territory"), "TerritoryKey")
     return named.select(
         "SalesPersonName",
         "Territory",
@@ -61,8 +58,7 @@ def sales_quota_attainment(fact: DataFrame, dim_salesperson: DataFrame, dim_date
     the rank window partitions by (year, territory).
     """
     dated = fact.join(F.broadcast(dim_date.select("DateKey", "Year")), "DateKey", "inner")
-    keyed = dated.join(broadcast_if_small(dim_salesperson).select("SalesPersonKey"), "SalesPersonKey", "left_semi")
-    yearly = keyed.groupBy("SalesPersonKey", "Year").agg(exact_sum("LineTotal").alias("Revenue"))
+    yearly = dated.groupBy("SalesPersonKey", "Year").agg(exact_sum("LineTotal").alias("Revenue"))
     people = dim_salesperson.select("SalesPersonKey", "SalesPersonName", "TerritoryID", "SalesQuota")
     joined = yearly.join(people, "SalesPersonKey", "inner")
     rank = F.dense_rank().over(Window.partitionBy("Year", "TerritoryID").orderBy(F.col("Revenue").desc()))

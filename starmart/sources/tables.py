@@ -60,7 +60,7 @@ class RawTables:
         self.root = root
         self.lenient = lenient
         self._raw: dict[str, DataFrame] = {}
-        self._conformed: dict[str, DataFrame] = {}
+        self._conformed: dict[tuple, DataFrame] = {}
 
     @classmethod
     def of(cls, spark: SparkSession, root: str) -> "RawTables":
@@ -75,11 +75,12 @@ class RawTables:
             self._raw[name] = read_raw(self.spark, self.root, name)
         return self._raw[name]
 
-    def conformed(self, name: str) -> DataFrame:
-        if name not in self._conformed:
-            self._conformed[name] = conform_ops.conform(name, self.raw(name), self.lenient)
-        return self._conformed[name]
+    def conformed(self, name: str, needed: tuple[str, ...] | None = None) -> DataFrame:
+        """The conformed entity, with all columns or only the ``needed`` ones."""
+        if (name, needed) not in self._conformed:
+            self._conformed[name, needed] = conform_ops.conform(name, self.raw(name), self.lenient, needed)
+        return self._conformed[name, needed]
 
     @cached_property
     def star(self) -> star.Star:
-        return star.build_star(self.conformed, self.raw)
+        return star.build_star(lambda name: self.conformed(name, star.READ_COLUMNS.get(name)))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 
 import pytest
 
@@ -33,8 +34,17 @@ def test_no_python_and_no_all_pairs_join(spark, data_dir, name):
 
 
 def test_fact_is_not_shuffled_by_product(spark, data_dir):
-    plan = _plan(jobs.category_revenue_share(spark, os.path.join(data_dir, "sf0.001")))
-    assert "hashpartitioning(ProductKey" not in plan
+    plan = _plan(jobs.category_revenue_share(spark, os.path.join(data_dir, "sf0.001"))).splitlines()
+    moved = [i for i, line in enumerate(plan) if re.search(r"Exchange hashpartitioning\([^)]*ProductKey", line)]
+    # Whatever moves by product is already summed: an aggregate feeds each such exchange.
+    assert moved and all("HashAggregate" in plan[i + 1] for i in moved)
+
+
+@pytest.mark.parametrize("name", ANALYTICS)
+def test_wide_text_columns_are_not_read(spark, data_dir, name):
+    plan = getattr(jobs, name)(spark, os.path.join(data_dir, "sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    for column in ("Comment", "Demographics", "AdditionalContactInfo"):
+        assert f"{column}#" not in plan
 
 
 def test_order_lines_meet_headers_without_a_second_shuffle(spark, data_dir):
