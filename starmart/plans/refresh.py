@@ -1,9 +1,8 @@
 """Layer refreshes: silver, gold, analytical views, and the whole warehouse run.
 
-Each refresh follows the same shape: build the layer lazily, persist it
-(memory and disk) so the quality checks and the write read one computation,
-run the checks, raise naming every failing check before anything is written,
-then overwrite the layer's tables and release the persisted data. A failed
+Each refresh follows the same shape: write a new version of every table to its own
+folder, run the quality checks on those files, raise naming every failing check,
+and only then let the catalog show the new versions. A failed write or a failed
 gate leaves the previously published tables as they were.
 """
 
@@ -12,9 +11,9 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
+from starmart.functions import application_key
 from starmart.operators import quality
 from starmart.operators.conform import conform
 from starmart.operators.star import build_star
@@ -24,10 +23,12 @@ from starmart.sources import files
 from starmart.sources.catalog import (
     Layers,
     ensure_database,
-    overwrite_table,
     read_layer_table,
+    read_version,
+    switch_to,
     table_counts,
     with_audit_time,
+    write_version,
 )
 from starmart.specs import ENTITIES
 
@@ -49,18 +50,17 @@ def _publish(
     table_format: str,
 ) -> DataFrame:
     run_ts = run_ts or dt.datetime.now()
-    kept = {name: df.persist(StorageLevel.MEMORY_AND_DISK) for name, df in tables.items()}
-    try:
-        quality.quality_gate(report_of(kept.__getitem__))
-        empty = [name for name, df in kept.items() if df.isEmpty()]
-        if empty:
-            raise EmptyLayerTableError(f"refusing to publish empty table(s): {', '.join(empty)}")
-        ensure_database(spark, database, comment)
-        for name, df in kept.items():
-            overwrite_table(with_audit_time(df, audit_column, run_ts), f"{database}.{name}", table_format)
-    finally:
-        for df in kept.values():
-            df.unpersist()
+    versions = {
+        name: write_version(with_audit_time(df, audit_column, run_ts), f"{database}.{name}", table_format)
+        for name, df in tables.items()
+    }
+    quality.quality_gate(report_of({name: read_version(spark, v) for name, v in versions.items()}.__getitem__))
+    empty = [name for name, version in versions.items() if not version.rows]
+    if empty:
+        raise EmptyLayerTableError(f"refusing to publish empty table(s): {', '.join(empty)}")
+    ensure_database(spark, database, comment)
+    for version in versions.values():
+        switch_to(spark, version)
     return table_counts(spark, [(name, f"{database}.{name}") for name in tables])
 
 
@@ -94,9 +94,12 @@ def gold_refresh(
     layers: Layers = Layers(),
     run_ts: dt.datetime | None = None,
 ) -> DataFrame:
-    """Build the star from conformed tables, gate with the gold checks, publish six tables."""
+    """Build the star from conformed tables, gate with the gold checks, publish six tables.
+
+    Views that the application has published over this gold layer follow the new tables.
+    """
     star = build_star(silver)
-    return _publish(
+    counts = _publish(
         spark,
         star.tables(),
         quality.gold_quality_report,
@@ -106,6 +109,13 @@ def gold_refresh(
         run_ts,
         layers.table_format,
     )
+    if _VIEWED_LAYER.get(application_key()) == layers.gold:
+        _bind_views(spark, layers)
+    return counts
+
+
+#: The gold layer that each application's views read.
+_VIEWED_LAYER: dict[str, str] = {}
 
 
 def published(spark: SparkSession, database: str) -> Callable[[str], DataFrame]:
@@ -137,17 +147,23 @@ def analytics_views(gold: Callable[[str], DataFrame]) -> dict[str, DataFrame]:
     }
 
 
+def _bind_views(spark: SparkSession, layers: Layers) -> list[str]:
+    views = analytics_views(published(spark, layers.gold))
+    for name, df in views.items():
+        df.createOrReplaceGlobalTempView(name)
+    _VIEWED_LAYER[application_key()] = layers.gold
+    return list(views)
+
+
 def publish_analytics_views(spark: SparkSession, layers: Layers = Layers()) -> DataFrame:
     """Create or replace the sixteen views over the published star; return (view_name, row_count).
 
-    Views are global temporary views (``global_temp.<name>``): unmaterialised,
-    re-read the gold tables whenever queried, and visible to every session of
-    the application. Views that outlive the application need a persistent
-    metastore and SQL view text.
+    Views are global temporary views (``global_temp.<name>``), visible to every session
+    of the application. A gold refresh of the same application moves them to its new
+    tables. Views that outlive the application, or that follow refreshes made by
+    another one, need a persistent metastore and SQL view text.
     """
-    views = analytics_views(published(spark, layers.gold))
-    for name, df in views.items():
-        df.createOrReplaceGlobalTempView(name)
+    views = _bind_views(spark, layers)
     db = spark.conf.get("spark.sql.globalTempDatabase", "global_temp")
     return table_counts(spark, [(name, f"{db}.{name}") for name in views], name_col="view_name")
 

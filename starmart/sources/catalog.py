@@ -2,9 +2,10 @@
 
 Publishing a table writes its rows to a new version folder below the table's
 place in the database location (``<db location>/<table>/v<run id>``) and then
-points the catalog table at that folder. Readers keep seeing the previous
-version until the switch, a failed write leaves the published table untouched,
-and no earlier version is deleted (retention is left to the operator, as with
+points the catalog table at that folder. A layer writes all its versions before
+it switches the first table (``write_version``, ``switch_to``). Readers keep seeing
+the previous version until the switch, a failed write leaves the published tables
+untouched, and no earlier version is deleted (retention is left to the operator, as with
 a table format's vacuum). This also works when the catalog forgets its tables
 between applications while the warehouse folders remain. The format is a
 parameter (Parquet by default). Row counts are taken with
@@ -45,10 +46,25 @@ class Layers:
     )
 
 
+@dataclass(frozen=True)
+class Version:
+    """Rows written for a table that the catalog does not show yet."""
+
+    table: str
+    path: str
+    table_format: str
+    rows: int
+
+
+def quoted(name: str) -> str:
+    """A dotted name (``schema.table``, ``catalog.schema.table``) with each part quoted."""
+    return ".".join(f"`{part}`" for part in name.split("."))
+
+
 def ensure_database(spark: SparkSession, name: str, comment: str | None = None) -> None:
-    """Create a namespace if it does not exist yet."""
+    """Create the namespace ``schema`` or ``catalog.schema`` if it does not exist yet."""
     text = f" COMMENT '{comment}'" if comment else ""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}`{text}")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(name)}{text}")
 
 
 def with_audit_time(df: DataFrame, column: str, run_ts: dt.datetime | None) -> DataFrame:
@@ -58,29 +74,59 @@ def with_audit_time(df: DataFrame, column: str, run_ts: dt.datetime | None) -> D
 
 
 def table_folder(spark: SparkSession, table: str) -> str:
-    """The folder that holds the versions of ``database.table``."""
-    database, name = table.split(".", 1)
-    location = spark.catalog.getDatabase(database).locationUri
+    """The folder that holds the versions of ``database.table`` or ``catalog.database.table``.
+
+    It is known before the database exists: Spark creates databases below its warehouse folder.
+    """
+    database, name = table.rsplit(".", 1)
+    if spark.catalog.databaseExists(database):
+        location = spark.catalog.getDatabase(database).locationUri
+    else:
+        location = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/{database.rsplit('.', 1)[-1]}.db"
     return f"{location.rstrip('/')}/{name}"
 
 
-def overwrite_table(df: DataFrame, table: str, table_format: str = "parquet", partition_by=None) -> int:
+def overwrite_table(df: DataFrame, table: str, table_format: str = "parquet") -> int:
     """Publish ``df`` as the new content and schema of ``table``; return the number of rows written."""
+    version = write_version(df, table, table_format)
+    switch_to(df.sparkSession, version)
+    return version.rows
+
+
+def write_version(df: DataFrame, table: str, table_format: str = "parquet") -> Version:
+    """Write ``df`` to a new folder of ``table`` without changing what readers see."""
     spark = df.sparkSession
     stamp = dt.datetime.now().strftime("%Y%m%d%H%M%S")
-    version = f"{table_folder(spark, table)}/v{stamp}-{uuid.uuid4().hex[:8]}"
+    path = f"{table_folder(spark, table)}/v{stamp}-{uuid.uuid4().hex[:8]}"
     obs = Observation(f"rows:{table}:{uuid.uuid4().hex[:8]}")
     writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.format(table_format).mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
     if spark.catalog.tableExists(table) and spark.catalog.getTable(table).tableType == "MANAGED":
         raise RuntimeError(f"{table} is a managed table not published by this library; not replacing it")
-    writer.save(version)
-    spark.sql(f"DROP TABLE IF EXISTS {table}")
-    spark.catalog.createTable(table, path=version, source=table_format)
-    if partition_by:
-        spark.sql(f"MSCK REPAIR TABLE {table}")
-    return int(obs.get["rows"])
+    writer.save(path)
+    return Version(table, path, table_format, int(obs.get["rows"]))
+
+
+def read_version(spark: SparkSession, version: Version) -> DataFrame:
+    """The rows of a written version, without audit columns."""
+    df = spark.read.format(version.table_format).load(version.path)
+    return df.drop(*AUDIT_COLUMNS)
+
+
+def switch_to(spark: SparkSession, version: Version) -> None:
+    """Let the catalog table show ``version``.
+
+    A table that keeps its columns is pointed at the new folder in one step. Only one
+    whose columns changed is dropped and created again.
+    """
+    name = quoted(version.table)
+    if spark.catalog.tableExists(version.table):
+        new = spark.read.format(version.table_format).load(version.path)
+        if spark.table(version.table).dtypes == new.dtypes:
+            spark.sql(f"ALTER TABLE {name} SET LOCATION '{version.path}'")
+            spark.catalog.refreshTable(version.table)
+            return
+        spark.sql(f"DROP TABLE {name}")
+    spark.catalog.createTable(version.table, path=version.path, source=version.table_format)
 
 
 def read_layer_table(spark: SparkSession, table: str) -> DataFrame:

@@ -5,10 +5,11 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from starmart import jobs
 from starmart.plans import refresh
-from starmart.sources.catalog import Layers, table_folder
+from starmart.sources.catalog import Layers, ensure_database, overwrite_table, table_folder
 from starmart.sources.tables import RawTables
 from starmart.specs import ENTITIES
 
@@ -58,3 +59,39 @@ def test_layer_summary_lists_published_tables(spark, published):
     summary = {(r.layer, r.table_name) for r in refresh.layer_summary(spark, ("silver", "gold"), LAYERS).collect()}
     assert {t for layer, t in summary if layer == "silver"} == set(ENTITIES)
     assert {t for layer, t in summary if layer == "gold"} == set(refresh.STAR_TABLES)
+
+
+def test_views_follow_a_gold_refresh(spark, data_dir):
+    layers = Layers(silver="v_silver", gold="v_gold")
+    first, second = (RawTables(spark, os.path.join(data_dir, name)) for name in ("sf0.001", "sf0.01"))
+    refresh.gold_refresh(spark, first.conformed, layers)
+    refresh.publish_analytics_views(spark, layers)
+    refresh.gold_refresh(spark, second.conformed, layers)
+    expected = refresh.analytics_views(second.star.tables().__getitem__)
+    for name in ("customer_lifetime_value", "rfm_segmentation", "monthly_sales_growth", "product_pairs"):
+        assert sorted(map(tuple, spark.table(f"global_temp.{name}").collect()), key=str) == sorted(
+            map(tuple, expected[name].collect()), key=str
+        ), name
+
+
+def test_failed_write_leaves_all_tables_as_they_were(spark, data_dir):
+    layers = Layers(gold="f_gold")
+    rt = RawTables(spark, os.path.join(data_dir, "sf0.001"))
+    before = dict(tuple(r) for r in refresh.gold_refresh(spark, rt.conformed, layers).collect())
+
+    def broken(name):
+        rows = RawTables(spark, os.path.join(data_dir, "sf0.01")).conformed(name)
+        return rows.withColumn("SalesQuota", F.raise_error(F.lit("lost")).cast("double")) if name == "sales_person" else rows
+
+    with pytest.raises(Exception, match="lost"):
+        refresh.gold_refresh(spark, broken, layers)
+    assert {name: spark.table(f"{layers.gold}.{name}").count() for name in refresh.STAR_TABLES} == before
+
+
+def test_tables_in_a_named_catalog(spark):
+    ensure_database(spark, "spark_catalog.named", "three-part names")
+    table = "spark_catalog.named.numbers"
+    assert [overwrite_table(spark.range(n), table) for n in (3, 5)] == [3, 5]
+    assert spark.table("named.numbers").count() == 5
+    overwrite_table(spark.range(2).withColumnRenamed("id", "n"), table)
+    assert spark.table(table).columns == ["n"]
