@@ -10,13 +10,25 @@ a scheduler or a notebook calls; the operators they compose live in
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from starmart.operators import quality
-from starmart.operators import history
+from starmart.operators import extracts, history, quality
 from starmart.operators.conform import conform
-from starmart.plans import customers, products, refresh, sales, segments, territories
+from starmart.operators.star import READ_COLUMNS, build_fact_sales as fact_of
+from starmart.plans import (
+    cube,
+    customers,
+    products,
+    recommendations,
+    refresh,
+    sales,
+    segments,
+    shipping,
+    territories,
+)
 from starmart.sources.catalog import Layers, ensure_database, overwrite_table
 from starmart.sources.tables import RawTables, read_raw
+from starmart.specs import ENTITIES, OTHER_ENTITIES
 
 
 def _star(spark: SparkSession, root: str):
@@ -223,6 +235,60 @@ def approx_monthly_active_customers(spark: SparkSession, root: str) -> DataFrame
     return sales.approx_monthly_active_customers(s.fact_sales, s.dim_date)
 
 
+def category_profit_at_order_cost(spark: SparkSession, root: str) -> DataFrame:
+    s = _star(spark, root)
+    versions = RawTables.of(spark, root).raw("product")
+    return products.category_profit_at_order_cost(s.fact_sales, versions, s.dim_product, s.dim_date)
+
+
+def discount_impact(spark: SparkSession, root: str) -> DataFrame:
+    s = _star(spark, root)
+    fact = _fact_with(spark, root, line_columns=("SpecialOfferID",))
+    return products.discount_impact(fact, s.dim_product, s.dim_date)
+
+
+def sales_by_ship_location(spark: SparkSession, root: str) -> DataFrame:
+    rt = RawTables.of(spark, root)
+    places = shipping.ship_locations(
+        rt.conformed("address", ("AddressID", "City", "StateProvinceID")),
+        rt.conformed("state_province"),
+        rt.conformed("country_region"),
+    )
+    return shipping.sales_by_ship_location(_fact_with(spark, root, order_columns=("ShipToAddressID",)), places)
+
+
+def order_fulfilment_delays(spark: SparkSession, root: str) -> DataFrame:
+    shipments = conform("order_shipment", read_raw(spark, root, "order_shipment"))
+    orders = RawTables.of(spark, root).conformed(
+        "sales_order_header", ("SalesOrderID", "OrderDate", "DueDate", "TerritoryID")
+    )
+    return shipping.order_fulfilment_delays(shipments, orders, _star(spark, root).dim_territory)
+
+
+def product_recommendations(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
+    s = _star(spark, root)
+    return recommendations.product_recommendations(s.fact_sales, s.dim_customer, s.dim_product, n)
+
+
+def dashboard_sales_cube(spark: SparkSession, root: str, layers: Layers = Layers()) -> DataFrame:
+    """Publish the dashboard's dataset as ``<marts>.sales_cube``."""
+    s = _star(spark, root)
+    ensure_database(spark, layers.marts, layers.comments["marts"])
+    table = f"{layers.marts}.sales_cube"
+    overwrite_table(cube.sales_cube(s.fact_sales, s.dim_product, s.dim_territory, s.dim_date), table, layers.table_format)
+    return spark.table(table)
+
+
+def _fact_with(
+    spark: SparkSession, root: str, line_columns: tuple[str, ...] = (), order_columns: tuple[str, ...] = ()
+) -> DataFrame:
+    """The sales fact with further columns of its order lines or orders."""
+    rt = RawTables.of(spark, root)
+    lines = rt.conformed("sales_order_detail", READ_COLUMNS["sales_order_detail"] + line_columns)
+    orders = rt.conformed("sales_order_header", READ_COLUMNS["sales_order_header"] + order_columns)
+    return fact_of(lines, orders, line_columns, order_columns)
+
+
 # ---------------------------------------------------------------- quality ----
 
 
@@ -257,6 +323,24 @@ def duplicate_key_report(spark: SparkSession, root: str) -> DataFrame:
     return quality.duplicate_key_report(RawTables.of(spark, root).raw)
 
 
+def extract_quality_history(
+    spark: SparkSession, root: str, max_rise: float = 0.1, layers: Layers = Layers()
+) -> DataFrame:
+    """Measure every monthly extract under ``root`` and keep the result in ``<history>.extract_quality``.
+
+    The history holds the measurements of each folder once, under its path: measuring a
+    folder again replaces its rows and keeps those of all others.
+    """
+    tables = {name: read_raw(spark, root, name) for name in sorted({**ENTITIES, **OTHER_ENTITIES})}
+    measured = extracts.extract_quality(tables, max_rise).withColumn("extract_root", F.lit(root))
+    ensure_database(spark, layers.history, layers.comments["history"])
+    table = f"{layers.history}.extract_quality"
+    if spark.catalog.tableExists(table):
+        measured = measured.unionByName(spark.table(table).where(F.col("extract_root") != root))
+    overwrite_table(measured, table, layers.table_format)
+    return spark.table(table).where(F.col("extract_root") == root).drop("extract_root")
+
+
 def quarantine_invalid_rows(spark: SparkSession, root: str, layers: Layers = Layers()) -> DataFrame:
     """Divert failing order rows to ``<quarantine>.sales_order_rows``; passing rows go to silver."""
     rt = RawTables.of(spark, root)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from starmart.functions import application_key
 from starmart.functions.text import clean_text, text_to_double, title_words, upper_code
 from starmart.operators.dedup import latest_rows
-from starmart.specs import ENTITIES, EMPLOYEE, EntitySpec
+from starmart.specs import ENTITIES, OTHER_ENTITIES, EntitySpec
 
 
 def _rule_column(name: str, rule: str | None, raw_type: str, lenient: bool) -> Column:
@@ -61,7 +61,7 @@ def conform_entity(
 
 def conform(name: str, df: DataFrame, lenient: bool = False, needed: Sequence[str] | None = None) -> DataFrame:
     """Conform a raw or bronze DataFrame of the named entity."""
-    spec = EMPLOYEE if name == "employee" else ENTITIES[name]
+    spec = ENTITIES.get(name) or OTHER_ENTITIES[name]
     return conform_entity(spec, df, lenient, needed)
 
 

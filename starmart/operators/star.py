@@ -8,7 +8,7 @@ test's hand-made rows alike.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -160,9 +160,14 @@ FACT_SCHEMA = (
 )
 
 
-def build_fact_sales(detail: DataFrame, header: DataFrame) -> DataFrame:
+def build_fact_sales(
+    detail: DataFrame, header: DataFrame, line_columns: Sequence[str] = (), order_columns: Sequence[str] = ()
+) -> DataFrame:
     """One row per conformed line whose order has a conformed header.
 
+    ``line_columns`` and ``order_columns`` name further columns of the lines and headers to
+    carry along, for reports on attributes that the star itself does not hold.
+
     Both sides are large, so this is a shuffle join on SalesOrderID; an order
     has a bounded number of lines, so the key does not skew. Header amounts
     repeat on every line of the order.
@@ -177,6 +182,7 @@ def build_fact_sales(detail: DataFrame, header: DataFrame) -> DataFrame:
         "TaxAmt",
         "Freight",
         "TotalDue",
+        *order_columns,
     )
     d = detail.select(
         "SalesOrderID",
@@ -186,8 +192,9 @@ def build_fact_sales(detail: DataFrame, header: DataFrame) -> DataFrame:
         "UnitPrice",
         "UnitPriceDiscount",
         "LineTotal",
+        *line_columns,
     )
-    return d.join(h, "SalesOrderID", "inner").select(*FACT_COLUMNS)
+    return d.join(h, "SalesOrderID", "inner").select(*FACT_COLUMNS, *line_columns, *order_columns)
 
 
 @dataclass

@@ -1,11 +1,14 @@
-"""Product analytics: monthly best sellers, margins and market baskets."""
+"""Product analytics: monthly best sellers, margins, discounts and market baskets."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.functions.money import exact_sum, ratio_percent, to_double
+from starmart.functions.money import as_money, exact_sum, ratio_percent, to_double
+from starmart.operators.conform import clean_entity
+from starmart.operators.dedup import latest_rows
+from starmart.specs import PRODUCT
 
 
 def top_products_by_month(fact: DataFrame, dim_product: DataFrame, dim_date: DataFrame, n: int = 10) -> DataFrame:
@@ -56,6 +59,85 @@ def low_margin_products(
     )
 
 
+def standard_cost_periods(product: DataFrame) -> DataFrame:
+    """(ProductKey, UnitCost, From, Until) of each recorded version of a product.
+
+    A version holds from its ``ModifiedDate`` up to the next one. The first has no start, so
+    that orders older than all versions take its cost; the last has no end.
+    """
+    key = ["ProductID", "ModifiedDate"]
+    versions = latest_rows(clean_entity(PRODUCT, product), key, PRODUCT.column_names, needed=[*key, "StandardCost"])
+    by_time = Window.partitionBy("ProductID").orderBy(F.col("ModifiedDate").asc_nulls_first())
+    return versions.select(
+        F.col("ProductID").alias("ProductKey"),
+        F.col("StandardCost").alias("UnitCost"),
+        F.when(F.row_number().over(by_time) > 1, F.col("ModifiedDate")).alias("From"),
+        F.lead("ModifiedDate").over(by_time).alias("Until"),
+    )
+
+
+def category_profit_at_order_cost(
+    fact: DataFrame, product_versions: DataFrame, dim_product: DataFrame, dim_date: DataFrame
+) -> DataFrame:
+    """Monthly profit and margin per category, at the standard cost in force on the order date.
+
+    ``product_versions`` holds every version of each product, repeats included. Lines are
+    summed per day and product first: a version covers whole days, so cost x sum(qty) is
+    exact, and a best-selling product reaches the joins as one row per day.
+    """
+    daily = fact.groupBy("DateKey", "ProductKey").agg(exact_sum("LineTotal").alias("_rev"), F.sum("OrderQty").alias("_qty"))
+    dated = daily.join(F.broadcast(dim_date.select("DateKey", "OrderDate", "Year", "Month")), "DateKey", "inner")
+    started = F.col("From").isNull() | (F.col("From") <= F.col("OrderDate"))
+    running = F.col("Until").isNull() | (F.col("Until") > F.col("OrderDate"))
+    costed = dated.join(standard_cost_periods(product_versions), "ProductKey", "inner").where(started & running)
+    cost = F.col("_qty").cast("decimal(20,0)") * as_money("UnitCost")
+    monthly = (
+        costed.join(dim_product.select("ProductKey", "Category"), "ProductKey", "inner")
+        .groupBy("Year", "Month", "Category")
+        .agg(F.sum("_rev").alias("_rev"), F.sum(cost).alias("_cost"))
+        .withColumn("_profit", F.col("_rev") - F.col("_cost"))
+    )
+    return monthly.select(
+        "Year",
+        "Month",
+        "Category",
+        to_double("_rev").alias("TotalRevenue"),
+        to_double("_cost").alias("TotalCost"),
+        to_double("_profit").alias("TotalProfit"),
+        ratio_percent("_profit", "_rev").alias("ProfitMargin"),
+    )
+
+
+def discount_band(discount: str) -> Column:
+    """The band of a discount given as a fraction; a missing discount is none."""
+    d = F.coalesce(F.col(discount), F.lit(0.0))
+    return (
+        F.when(d <= 0, "No Discount").when(d <= 0.05, "Up to 5%").when(d <= 0.10, "Up to 10%").otherwise("Over 10%")
+    )
+
+
+def discount_impact(fact: DataFrame, dim_product: DataFrame, dim_date: DataFrame) -> DataFrame:
+    """Lines, revenue and discount given per year, category, discount band and special offer.
+
+    ``fact`` carries the lines' ``SpecialOfferID``. Undiscounted lines are kept for comparison.
+    """
+    given = (F.col("UnitPrice") * F.col("UnitPriceDiscount") * F.col("OrderQty")).cast("decimal(38,12)")
+    per_product = (
+        fact.join(F.broadcast(dim_date.select("DateKey", "Year")), "DateKey", "inner")
+        .groupBy("Year", "ProductKey", discount_band("UnitPriceDiscount").alias("DiscountBand"), "SpecialOfferID")
+        .agg(F.count(F.lit(1)).alias("_lines"), exact_sum("LineTotal").alias("_rev"), F.sum(given).alias("_given"))
+    )
+    return (
+        per_product.join(dim_product.select("ProductKey", "Category"), "ProductKey", "inner")
+        .groupBy("Year", "Category", "DiscountBand", "SpecialOfferID")
+        .agg(
+            F.sum("_lines").alias("OrderLines"),
+            to_double(F.sum("_rev")).alias("Revenue"),
+            to_double(F.sum("_given")).alias("DiscountAmount"),
+        )
+    )
+
+
 def order_product_counts(fact: DataFrame) -> DataFrame:
     """(SalesOrderID, ProductKey, lines) of the fact.
 
@@ -65,7 +147,7 @@ def order_product_counts(fact: DataFrame) -> DataFrame:
     return fact.groupBy("SalesOrderID", "ProductKey").agg(F.count(F.lit(1)).alias("lines"))
 
 
-def _pairs_in_orders(counts: DataFrame) -> DataFrame:
+def pairs_in_orders(counts: DataFrame) -> DataFrame:
     a = counts.select("SalesOrderID", F.col("ProductKey").alias("ProductKey1"), F.col("lines").alias("n1"))
     b = counts.select("SalesOrderID", F.col("ProductKey").alias("ProductKey2"), F.col("lines").alias("n2"))
     return a.join(b, "SalesOrderID").where(F.col("ProductKey1") < F.col("ProductKey2"))
@@ -79,7 +161,7 @@ def product_pairs(fact: DataFrame, dim_product: DataFrame) -> DataFrame:
     per-key totals are mapped to names and merged, which also drops products
     that the dimension lacks.
     """
-    pairs = _pairs_in_orders(order_product_counts(fact))
+    pairs = pairs_in_orders(order_product_counts(fact))
     by_key = pairs.groupBy("ProductKey1", "ProductKey2").agg(
         F.sum(F.col("n1") * F.col("n2")).alias("_pairs")
     )
@@ -92,7 +174,7 @@ def product_pairs(fact: DataFrame, dim_product: DataFrame) -> DataFrame:
 
 def product_pairs_by_order(fact: DataFrame, dim_product: DataFrame, min_orders: int = 1) -> DataFrame:
     """Market basket by key: the number of distinct orders containing both products."""
-    pairs = _pairs_in_orders(order_product_counts(fact))
+    pairs = pairs_in_orders(order_product_counts(fact))
     by_key = pairs.groupBy("ProductKey1", "ProductKey2").agg(F.count(F.lit(1)).alias("order_count"))
     kept = by_key.where(F.col("order_count") >= min_orders)
     names = dim_product.select("ProductKey", "ProductName")

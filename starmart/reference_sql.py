@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pathlib import Path
 
-from starmart.specs import ENTITIES
+from starmart.specs import ENTITIES, OTHER_ENTITIES
 
 _HERE = Path(__file__).parent
 _CONFORMED = _HERE / "operators" / "conformed_tables.sql"
@@ -55,9 +55,22 @@ def _views_body() -> str:
     return "\nUNION ALL ".join(parts)
 
 
+def _extract_quality_body() -> str:
+    """Missing values per table, column and month, compared with all earlier months."""
+    values = "\nUNION ALL ".join(
+        f"""SELECT '{t}' AS table_name, column_name, extract_month, v FROM (
+            SELECT strftime(ModifiedDate, '%Y-%m') AS extract_month, CAST(COLUMNS(*) AS VARCHAR) FROM {t}
+        ) UNPIVOT INCLUDE NULLS (v FOR column_name IN (COLUMNS(* EXCLUDE extract_month)))"""
+        for t in [*ENTITIES, *OTHER_ENTITIES]
+    )
+    return f"WITH cells AS ({values})" + _strip_comments((_QUERIES / "extract_quality_history.sql").read_text())
+
+
 def _body(name: str) -> str:
     if name == "publish_analytics_views":
         return _views_body()
+    if name == "extract_quality_history":
+        return _extract_quality_body()
     if name.startswith("conform_") and name[len("conform_"):] in ENTITIES:
         return f"SELECT * FROM c_{name[len('conform_'):]}"
     if name.startswith("build_") and name[len("build_"):] in STAR_TABLES:

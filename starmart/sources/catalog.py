@@ -34,6 +34,7 @@ class Layers:
     gold: str = "gold"
     quarantine: str = "quarantine"
     history: str = "history"
+    marts: str = "marts"
     table_format: str = "parquet"
     comments: dict = field(
         default_factory=lambda: {
@@ -41,7 +42,8 @@ class Layers:
             "silver": "Conformed entities: cleaned, typed, one row per key",
             "gold": "Star schema: five dimensions and the sales fact",
             "quarantine": "Order rows diverted by row-level checks, with the failed check",
-            "history": "Dated versions of slowly changing entities",
+            "history": "Dated versions of slowly changing entities and past quality measurements",
+            "marts": "Datasets prepared for dashboards",
         }
     )
 

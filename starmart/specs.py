@@ -199,6 +199,16 @@ EMPLOYEE = EntitySpec(
      "VacationHours": "N", "SickLeaveHours": "N"},
 )
 
+# Shipments recorded by the warehouses, read by the fulfilment report only.
+ORDER_SHIPMENT = EntitySpec(
+    "order_shipment",
+    _cols(f"ShipmentID bigint, SalesOrderID bigint, ShipDate {TS}, rowguid string, ModifiedDate {TS}"),
+    ("ShipmentID",),
+)
+
+# Extracts that are conformed on demand but not loaded into the warehouse layers.
+OTHER_ENTITIES: dict[str, EntitySpec] = {s.name: s for s in (EMPLOYEE, ORDER_SHIPMENT)}
+
 # The twelve raw entities in load order.
 ENTITIES: dict[str, EntitySpec] = {
     s.name: s

@@ -5,13 +5,13 @@ from __future__ import annotations
 import duckdb
 
 from starmart import reference_sql
-from starmart.specs import ENTITIES
+from starmart.specs import ENTITIES, OTHER_ENTITIES
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
-    for name in ENTITIES:
+    for name in [*ENTITIES, *OTHER_ENTITIES]:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{root}/{name}.parquet')")
     return con
 
