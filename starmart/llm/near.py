@@ -132,6 +132,22 @@ def _set_ids(value: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return mixed(sums[bounds[1:]] - sums[bounds[:-1]] + np.diff(bounds).astype(np.uint64)).view(np.int64)
 
 
+def _packed(counts: np.ndarray) -> pa.Array:
+    """Every row of counts as bytes: one byte a count where all of the row fit, else four."""
+    small, short = counts.max(axis=1, initial=0) < 256, counts.astype(np.uint8)
+    return pa.array([(short if fits else counts)[i].tobytes() for i, fits in enumerate(small)], pa.binary())
+
+
+def _unpacked(rows: list[bytes], width: int) -> np.ndarray:
+    """The counts that ``_packed`` wrote, ``width`` a row."""
+    counts = np.empty((len(rows), width), np.uint32)
+    small = np.fromiter((len(r) == width for r in rows), bool, len(rows))
+    for fits, kind in ((small, np.uint8), (~small, np.uint32)):
+        at = np.flatnonzero(fits)
+        counts[at] = np.frombuffer(b"".join(rows[i] for i in at), kind).reshape(-1, width)
+    return counts
+
+
 def _points(order: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -149,7 +165,7 @@ def _points(order: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[
                         batch.column("text_id").slice(first, len(texts)),
                         pa.array(n, pa.int64()),
                         pa.array(_set_ids(value, bounds), pa.int64(), mask=n == 0),
-                        pa.array([p.tobytes() for p in points], pa.binary()),
+                        _packed(points),
                         pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(prefix))), pa.int32()), pa.array(value[kept].view(np.int64))),
                     ],
                     names=["doc_id", "text_id", "n_shingles", "set_id", "points", "rarest"],
@@ -182,7 +198,7 @@ def _of_texts(pairs: DataFrame, sets: DataFrame, texts: DataFrame, make: Callabl
 def _fine_counts(owner: np.ndarray, value: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """Counts of so many groups that those of long texts are small, too."""
     group = (value >> np.uint64(20)).astype(np.int64) % FINE_GROUPS
-    return pa.array([np.bincount(group[a:b], minlength=FINE_GROUPS).astype(np.uint32).tobytes() for a, b in zip(bounds[:-1], bounds[1:])], pa.binary())
+    return pa.concat_arrays([pa.array([], pa.binary()), *(_packed(np.bincount(group[a:b], minlength=FINE_GROUPS).astype(np.uint32)[None]) for a, b in zip(bounds[:-1], bounds[1:]))])
 
 
 def _still_close(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -190,7 +206,7 @@ def _still_close(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for i in range(0, batch.num_rows, 2000):
             part = batch.slice(i, 2000)
-            of_a, of_b = (np.frombuffer(b"".join(part.column(c).to_pylist()), np.uint32).reshape(-1, FINE_GROUPS) for c in ("of_a", "of_b"))
+            of_a, of_b = (_unpacked(part.column(c).to_pylist(), FINE_GROUPS) for c in ("of_a", "of_b"))
             shared, total = np.minimum(of_a, of_b).sum(1, dtype=np.int64), of_a.sum(1, dtype=np.int64) + of_b.sum(1, dtype=np.int64)
             yield part.select(["a", "b"]).filter(pa.array((100 + PERCENT) * shared >= PERCENT * total))
 
@@ -216,7 +232,7 @@ def _searched(search: Callable) -> Callable[[Iterator[pa.RecordBatch]], Iterator
     def found(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
         rows = pa.Table.from_batches(batches).combine_chunks()
         bucket, ids, n, component = (rows.column(c).to_numpy() for c in ("bucket", "set_id", "n", "component"))
-        points = np.frombuffer(b"".join(rows.column("points").to_pylist()), np.uint32).reshape(-1, GROUPS)
+        points = _unpacked(rows.column("points").to_pylist(), GROUPS)
         a, b = search(bucket, ids, n, component, points)
         return pa.RecordBatch.from_arrays([pa.array(np.minimum(ids[a], ids[b])), pa.array(np.maximum(ids[a], ids[b]))], names=["a", "b"])
 
