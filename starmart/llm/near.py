@@ -39,13 +39,15 @@ _IDENTITY = np.uint64((1 << 60) - 1)
 
 
 def near_duplicates(documents: DataFrame) -> DataFrame:
-    """One row per document: doc_id, text_id, n_shingles and component_id.
+    """One row per document: doc_id, text_id, n_shingles, component_id and group_id.
 
     Words are separated by ASCII white space, upper-case ASCII letters equal lower-case
     ones, and a text with fewer than SHINGLE words is one shingle. Documents link when
     100 * shared >= PERCENT * all shingles of the two. component_id is the smallest
     doc_id that links reach. Null and blank texts have no shingles and keep their
     own doc_id. A null doc_id is never the smallest unless its component has no other.
+    group_id tells components apart whatever their doc_ids are; it is null only for null
+    and blank texts.
     Repeated documents get a row each; other columns are ignored.
     """
     texts = documents.select("doc_id", F.xxhash64("text").alias("text_id"), "text")
@@ -67,10 +69,10 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     heads = some.groupBy("set_id").agg(F.min("doc_id").alias("head"))
     named = groups.withColumnRenamed("node", "set_id").join(heads, "set_id")
     smallest = named.groupBy("component").agg(F.min("head").alias("reached"))
-    reached = named.join(smallest, "component").select("set_id", "reached")
-    classes = heads.join(reached, "set_id", "left").select("set_id", F.coalesce("reached", "head").alias("component_id"))
+    reached = named.join(smallest, "component").select("set_id", "component", "reached")
+    classes = heads.join(reached, "set_id", "left").select("set_id", F.coalesce("reached", "head").alias("component_id"), F.coalesce("component", "set_id").alias("group_id"))
     return sets.select("doc_id", "text_id", "n_shingles", "set_id").join(classes, "set_id", "left").select(
-        "doc_id", "text_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
+        "doc_id", "text_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"), "group_id"
     )
 
 

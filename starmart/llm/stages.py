@@ -27,13 +27,14 @@ def _name(text_id: Column) -> Column:
 def keep_one_of_each_group(spark: SparkSession, documents: DataFrame, root: str) -> DataFrame:
     """Keeps the document with the smallest doc_id of each group of near copies.
 
-    Of documents repeated verbatim one row stays. Blank documents are no copies of
+    A document without doc_id is kept only if no other of its group has one. Of documents repeated verbatim one row stays. Blank documents are no copies of
     each other.
     """
     groups = stored(near.near_duplicates(documents).withColumn("name", _name(F.col("text_id"))), "groups")
-    heads = groups.where("n_shingles > 0").groupBy("component_id").agg(F.min(F.struct("doc_id", "name"))["name"].alias("head"))
-    names = groups.groupBy("name").agg(F.max("n_shingles").alias("n"), F.first("component_id").alias("component_id"), F.count("*").alias("rows"))
-    marked = names.join(heads, "component_id", "left").withColumn("stays", (F.col("n") == 0) | F.col("name").eqNullSafe(F.col("head")))
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "name"))["name"]
+    heads = groups.where("n_shingles > 0").groupBy("group_id").agg(first.alias("head"))
+    names = groups.groupBy("name").agg(F.max("n_shingles").alias("n"), F.first("group_id").alias("group_id"), F.count("*").alias("rows"))
+    marked = names.join(heads, "group_id", "left").withColumn("stays", (F.col("n") == 0) | F.col("name").eqNullSafe(F.col("head")))
     marked = stored(marked.where("not stays or rows > 1").select("name", "stays"), "copies")
     named = documents.withColumn("_name", _name(F.xxhash64("text")))
     once = named.join(marked, named["_name"] == marked["name"], "left_anti")
