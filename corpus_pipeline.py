@@ -25,7 +25,7 @@ STAGES: list[tuple[str, Stage]] = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The mix that all stages make of the folder's documents."""
+    """The folder's documents after all stages, with their texts and their share of the mix."""
     documents = table(spark, sf_dir, "documents")
     for name, stage in STAGES[:-1]:
         documents = stored(stage(spark, documents, sf_dir), name.replace(" ", "-"))

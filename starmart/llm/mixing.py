@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.llm.common import stored, text_or_empty, words_of
+from starmart.llm.common import SPACE, WORD, let, stored, text_or_empty, words_of
 
 BLOCK_WORDS = 64
 #: Running totals are taken within so many parts of each source, then shifted.
@@ -25,9 +25,21 @@ _GOLDEN = 1_327_217_885
 
 
 def sizes(documents: DataFrame) -> DataFrame:
-    """doc_id, source and size: the words (between ASCII white space) of each text; null has none."""
+    """doc_id, source and size: the words (between ASCII white space) of each text; null has none.
+
+    The hashes ``spread`` and ``text_id`` find the text again.
+    """
     words = F.size(words_of(text_or_empty())).cast("long")
-    return documents.select("doc_id", "source", words.alias("size"), F.xxhash64("doc_id", "text").alias("spread"))
+    return documents.select("doc_id", "source", words.alias("size"), *_hashes())
+
+
+def _hashes() -> list[Column]:
+    return [F.xxhash64("doc_id", "text").alias("spread"), F.xxhash64("text").alias("text_id")]
+
+
+def _texts(documents: DataFrame) -> DataFrame:
+    """spread, text_id and text, once for documents repeated verbatim."""
+    return documents.select(*_hashes(), "text").dropDuplicates(["spread", "text_id"])
 
 
 def targets(sized: DataFrame, weights: tuple[int, ...] = (5, 2, 1), percent: int = 150) -> DataFrame:
@@ -91,19 +103,21 @@ def mixed(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The documents laid out by source, and the mix as pieces of them.
 
     The first table has a row per document: doc_id, source, size, source_size, target,
-    place and before (the words of its source in front of it). The second has slot,
-    place, before and words: which document each slot takes words of, and how many.
+    place, before (the words of its source in front of it), spread and text_id. The second
+    has slot, place, before, offset and words: which document each slot takes words of, how
+    many of its words come before them, and how many it takes.
     Texts that are null or blank have size 0 and are in no slot. Repeated documents
     count each time; a source without words has target 0.
     """
     sized = sizes(documents)
     aims = stored(targets(sized), "mixing-targets")
     named = sized.join(aims, sized["source"].eqNullSafe(aims["source"])).drop(aims["source"]).withColumn("part", F.expr(f"pmod(spread, {PARTS})"))
-    laid = stored(_running(named, "place", "part", ["spread", "doc_id", "size"], F.col("size")).drop("spread", "part", "part_total"), "mixing-layout")
+    laid = stored(_running(named, "place", "part", ["spread", "doc_id", "size"], F.col("size")).drop("part", "part_total"), "mixing-layout")
     blocks = (
         laid.where("size > 0")
         .select("place", "before", "size", F.explode(F.expr(f"sequence(before div {BLOCK_WORDS}, (before + size - 1) div {BLOCK_WORDS})")).alias("block"))
         .withColumn("words", F.least(F.col("before") + F.col("size"), (F.col("block") + 1) * BLOCK_WORDS) - F.greatest("before", F.col("block") * BLOCK_WORDS))
+        .withColumn("offset", F.greatest(F.col("block") * BLOCK_WORDS - F.col("before"), F.lit(0)))
     )
     total = aims.agg(F.sum("target")).first()[0] or 0
     lengths = aims.select("place", F.ceil(F.col("source_size") / BLOCK_WORDS).alias("blocks")).where("blocks > 0")
@@ -116,10 +130,38 @@ def mixed(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
     return laid, slots.join(blocks.drop("size"), ["place", "block"]).drop("block")
 
 
-def taken(documents: DataFrame) -> DataFrame:
-    """doc_id, source, size, source_size, target and taken: the mix's words of each document, repeats counted."""
+def slot_texts(documents: DataFrame) -> DataFrame:
+    """slot and text: the mix itself, to be read in the order of the slots.
+
+    Words keep the white space behind them. Where a slot goes on with another document, an
+    empty line comes between the two.
+    """
+    laid, pieces = mixed(documents)
+    wanted = pieces.groupBy("place", "before").agg(F.collect_list(F.struct("slot", "offset", "words")).alias("pieces"))
+    named = laid.where("size > 0").select("place", "before", "spread", "text_id").join(wanted, ["place", "before"])
+    words = F.regexp_extract_all("text", F.lit(f"{WORD}{SPACE}*"), F.lit(0))
+
+    def cut(of_text: Column) -> Column:
+        part = lambda p: F.array_join(F.slice(of_text, (p["offset"] + 1).cast("int"), p["words"].cast("int")), "")
+        return F.transform("pieces", lambda p: F.struct(p["slot"].alias("slot"), part(p).alias("text")))
+
+    parts = named.join(_texts(documents), ["spread", "text_id"]).select("before", F.explode(let(words, cut)).alias("part"))
+    ordered = F.array_sort(F.collect_list(F.struct("before", "part.text")))
+    return parts.groupBy("part.slot").agg(F.array_join(F.transform(ordered, lambda p: p["text"]), "\n\n").alias("text"))
+
+
+def _counted(documents: DataFrame) -> DataFrame:
     laid, pieces = mixed(documents)
     words = pieces.groupBy("place", "before").agg(F.sum("words").alias("words")).withColumn("some", F.lit(True))
-    return laid.withColumn("some", F.col("size") > 0).join(words, ["place", "before", "some"], "left").select(
-        "doc_id", "source", "size", "source_size", "target", F.coalesce("words", F.lit(0)).cast("long").alias("taken")
-    )
+    counted = laid.withColumn("some", F.col("size") > 0).join(words, ["place", "before", "some"], "left")
+    return counted.withColumn("taken", F.coalesce("words", F.lit(0)).cast("long"))
+
+
+def taken(documents: DataFrame) -> DataFrame:
+    """doc_id, source, size, source_size, target and taken: the mix's words of each document, repeats counted."""
+    return _counted(documents).select("doc_id", "source", "size", "source_size", "target", "taken")
+
+
+def taken_texts(documents: DataFrame) -> DataFrame:
+    """The rows of ``taken``, each with its document's text."""
+    return _counted(documents).join(_texts(documents), ["spread", "text_id"]).select("doc_id", "text", "source", "size", "source_size", "target", "taken")

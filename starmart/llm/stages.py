@@ -55,5 +55,5 @@ def redact_secrets(spark: SparkSession, documents: DataFrame, root: str) -> Data
 
 
 def mix_sources(spark: SparkSession, documents: DataFrame, root: str) -> DataFrame:
-    """What a mix by source weights takes of each document."""
-    return mixing.taken(documents)
+    """The documents with their texts, and how many words a mix by source weights takes of each."""
+    return mixing.taken_texts(documents)

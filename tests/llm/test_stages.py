@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from starmart.llm import stages
+import re
+from collections import Counter
+
+from starmart.llm import mixing, stages
 
 SCHEMA = "doc_id long, text string, source string"
 
@@ -18,3 +21,23 @@ def test_distinct_texts_without_id_are_kept(spark):
     of_b = [k for k in kept if k[1] and k[1].startswith("b0")]
     assert len(of_b) == 1
     assert sorted((k for k in kept if k not in of_b), key=str) == sorted([rows[0], rows[4], rows[6], rows[7], rows[8]], key=str)
+
+
+def test_mix_holds_the_texts(spark):
+    rows = [(i, f" {prose(f'd{i}_', 3 + i * 17)}\n", "ab"[i % 2]) for i in range(12)]
+    rows += [(20, None, "a"), (21, " ", None), (None, prose("n", 70), None), (3, rows[3][1], "b")]
+    documents = spark.createDataFrame(rows, SCHEMA)
+    mix = stages.mix_sources(spark, documents, "").collect()
+    assert sorted(((r["doc_id"], r["text"], r["source"]) for r in mix), key=str) == sorted(rows, key=str)
+    slots = mixing.slot_texts(documents).collect()
+    assert len({r["slot"] for r in slots}) == len(slots)
+    owner = lambda word: re.match(r"d\d+_|n", word)[0]
+    expected = Counter()
+    for r in mix:
+        if r["size"]:
+            expected[owner(r["text"].strip())] += r["taken"]
+    assert Counter(owner(w) for r in slots for w in r["text"].split()) == +expected
+    for r in slots:
+        for part in re.split(r"\n\n+", r["text"].strip()):
+            numbers = [int(w.rsplit("_")[-1].strip("n")) for w in part.split()]
+            assert numbers == list(range(numbers[0], numbers[0] + len(numbers)))
