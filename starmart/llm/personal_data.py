@@ -3,22 +3,20 @@
 Strict formats are always reported. Besides, loose patterns propose every span that might
 be an e-mail address, IP address, card or phone number; proposals may overlap.
 Gradient-boosted trees score a proposal by its format and by the words around it.
-They learn from the corpus itself: proposals in a bounded sample that meet a strict
-format are the positive examples, the others the negative ones. Per kind, a held-out
-part of the sample sets the score that keeps precision high; a kind without enough
-examples adds nothing.
+They learn from labelled texts with loose formats that are personal data and others that
+only look like it. Per kind, a held-out part of these texts sets the score that keeps
+precision high.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm.common import let, stored, text_or_empty
+from starmart.llm.common import let, text_or_empty
+from starmart.llm.labelled_spans import labelled_texts
 from starmart.llm.spans import none, overlaps, spans, written
 
 KINDS = ("email", "ip", "card", "phone")
@@ -32,16 +30,18 @@ _IP_PARTS = r"^(?:0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(?:\.|$)){4}$"
 
 #: Loose patterns behind the proposals.
 PROPOSALS = {
-    "email": r"(?<![^\x20\x09-\x0D<>()\[\],;:\"])[^\x20\x09-\x0D@<>()\[\],;:\"]{1,64}+(?:@|\x20?[\[(]at[\])]\x20?)[^\x20\x09-\x0D@<>()\[\],;:\"]{3,}+",
-    "ip": r"(?<![0-9.])[0-9]{1,3}+(?:(?:\.|\[\.\]|,)[0-9]{1,3}+){3}(?![0-9.])",
+    "email": r"(?<![^\x20\x09-\x0D<>()\[\],;:\"])[^\x20\x09-\x0D@<>()\[\],;:\"]{1,64}+(?:@|\x20?[\[(]at[\])]\x20?)(?=[^\x20\x09-\x0D@<>()\[\],;:\"]{3})[^\x20\x09-\x0D@<>()\[\],;:\".!?]++(?:[.!?]++[^\x20\x09-\x0D@<>()\[\],;:\".!?]++)*+",
+    "ip": r"(?<![0-9.])[0-9]{1,3}+(?:(?:\.|\[\.\]|,)[0-9]{1,3}+){3}(?!\.?[0-9])",
     "card": r"(?<![0-9])[0-9]{4}(?:[\x20.-]?[0-9]{4}){2}[\x20.-]?[0-9]{1,7}+(?![0-9])",
-    "phone": r"(?<![0-9A-Za-z])(?:\+|00)?[0-9]{0,3}+[\x20.-]?\(?[0-9]{2,4}\)?[\x20.-]?[0-9]{3}[\x20.-][0-9]{4}(?![0-9])",
+    "phone": r"(?<![0-9A-Za-z])(?:(?:\+|00)?[0-9]{1,3}[\x20.-]?)?\(?[0-9]{2,4}\)?[\x20.-]?[0-9]{3}[\x20.-][0-9]{4}(?![0-9])",
 }
 _CUES = {"email": "(?i)mail|contact|write", "ip": "(?i)ip|host|server|address", "card": "(?i)card|visa|pay|credit", "phone": "(?i)tel|phone|call|fax|mobile"}
 
-#: Proposals that train and calibrate the trees, the least of either class, and the precision a threshold must keep.
-SAMPLE_DOCUMENTS = 20_000
-LEAST_EXAMPLES = 20
+#: Words in front of numbers that are no personal data.
+_OTHER = r"(?i)\b(?:order|invoice|part|serial|item|isbn|batch|version|article|ticket)\b"
+_TOO_LARGE = r"25[6-9]|2[6-9][0-9]|[3-9][0-9]{2}"
+
+#: The precision a threshold must keep.
 PRECISION = 0.99
 TREES, DEPTH = 5, 3
 
@@ -73,39 +73,33 @@ def strict(text: Column) -> dict[str, Column]:
 
 
 def _features(kind: str, text: Column, span: Column) -> list[Column]:
-    """Format and context of a proposal; none of them repeats the strict rule."""
+    """Format and context of a proposal."""
     value = F.substring(text, span["start"] + 1, span["end"] - span["start"])
     before = F.substring(text, F.greatest(span["start"] - 23, F.lit(1)), F.least(span["start"], F.lit(24)))
     after = F.substring(text, span["end"] + 1, F.lit(8))
-    counts = [F.regexp_count(value, F.lit(p)) for p in ("[0-9]", "[A-Za-z]", r"[\x20()-]", r"\.", r"[^\x00-\x7F]")]
-    flags = [value.startswith("+"), value.rlike(r"\.[A-Za-z]{2,}$"), before.rlike(_CUES[kind]), before.rlike(r"[\w#$=/.-]$"), after.rlike(r"^[\w%=/-]")]
+    counts = [F.regexp_count(value, F.lit(p)) for p in ("[0-9]", "[A-Za-z]", r"[\x20()-]", r"\.", r"[\[\]]", r"[^\x00-\x7F]")]
+    flags = [value.startswith("+"), value.rlike(r"\.[A-Za-z]{2,}$"), before.rlike(_CUES[kind]), before.rlike(r"[\w#$=/.-]$"), after.rlike(r"^[\w%=/-]"), before.rlike(_OTHER)]
+    if kind == "card":
+        flags.append(luhn(F.regexp_replace(value, "[^0-9]", "")))
+    if kind == "ip":
+        flags.append(value.rlike(_TOO_LARGE))
     return [c.cast("double") for c in (F.length(value), *counts, *flags)]
 
 
-def train(documents: DataFrame) -> dict[str, tuple[GBTClassificationModel, float]]:
-    """Trees and threshold of each kind that has examples of both classes."""
-    text = text_or_empty()
-    sample = stored(documents.select("text").where(text.rlike("[0-9@]")).limit(SAMPLE_DOCUMENTS).select(text.alias("text"), *(c.alias(k) for k, c in strict(text).items())), "personal-sample")
-    rows = []
+def train(spark: SparkSession) -> dict[str, tuple[GBTClassificationModel, float]]:
+    """Trees and threshold of each kind."""
+    texts = spark.createDataFrame(list(labelled_texts()), "kind string, text string, real boolean").coalesce(1)
+    models = {}
     for kind, pattern in PROPOSALS.items():
-        proposed = sample.select("text", kind, F.explode(spans(F.col("text"), pattern, lambda match: match.isNotNull())).alias("span"))
-        rows.append(
-            proposed.select(
-                F.lit(kind).alias("kind"),
-                F.array(*_features(kind, F.col("text"), F.col("span"))).alias("features"),
-                overlaps(F.col("span"), F.col(kind)).cast("double").alias("label"),
-                (F.xxhash64("text", "span") % 4 == 0).alias("held_out"),
-            )
+        proposed = texts.where(F.col("kind") == kind).withColumn("span", F.explode(spans(F.col("text"), pattern, lambda match: match.isNotNull())))
+        examples = proposed.select(
+            F.array(*_features(kind, F.col("text"), F.col("span"))).alias("features"),
+            F.col("real").cast("double").alias("label"),
+            (F.xxhash64("text") % 4 == 0).alias("held_out"),
         )
-    examples = stored(reduce(DataFrame.union, rows), "personal-examples")
-    counts = {r["kind"]: (r["yes"], r["no"]) for r in examples.groupBy("kind").agg(F.sum("label").alias("yes"), F.sum(1 - F.col("label")).alias("no")).collect()}
-    models = {}
-    for kind in KINDS:
-        if min(counts.get(kind, (0, 0))) < LEAST_EXAMPLES:
-            continue
         width = len(_features(kind, F.lit(""), F.struct(F.lit(0).alias("start"), F.lit(0).alias("end"))))
         columns = [F.col("features")[i].alias(f"f{i}") for i in range(width)]
-        own = VectorAssembler(inputCols=[f"f{i}" for i in range(width)], outputCol="vector").transform(examples.where(F.col("kind") == kind).select("label", "held_out", *columns))
+        own = VectorAssembler(inputCols=[f"f{i}" for i in range(width)], outputCol="vector").transform(examples.select("label", "held_out", *columns)).cache()
         model = GBTClassifier(featuresCol="vector", maxIter=TREES, maxDepth=DEPTH, seed=7).fit(own.where("not held_out"))
         scored = own.where("held_out").select("label", boosted(model, [F.col(f"f{i}") for i in range(width)]).alias("score"))
         levels = scored.groupBy("score").agg(F.sum("label").alias("yes"), F.count("*").alias("all")).orderBy(F.col("score").desc()).collect()
@@ -115,6 +109,7 @@ def train(documents: DataFrame) -> dict[str, tuple[GBTClassificationModel, float
             yes, total = yes + level["yes"], total + level["all"]
             if yes >= PRECISION * total:
                 threshold = level["score"]
+        own.unpersist()
         if threshold is not None:
             models[kind] = (model, threshold)
     return models
@@ -141,7 +136,7 @@ def found(documents: DataFrame) -> DataFrame:
     text = text_or_empty()
     out = documents.withColumns(strict(text))
     likely = {f"likely_{kind}": none() for kind in KINDS}
-    for kind, (model, threshold) in train(documents).items():
+    for kind, (model, threshold) in train(documents.sparkSession).items():
         likely[f"likely_{kind}"] = _accepted(kind, text, model, threshold)
     return out.withColumns(likely)
 
