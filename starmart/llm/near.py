@@ -11,6 +11,9 @@ count bound picks the pairs whose sets are compared.
 Buckets are searched twice. First every class is held against the one nearest to
 the bucket's mean, which joins most of a group of copies with few pairs. Then only
 pairs of classes that are still apart are searched, all of them.
+
+No task holds a large bucket. It is cut by size into blocks, each searched on its own, and
+so is every pair of blocks whose boxes leave room for a link.
 """
 
 from __future__ import annotations
@@ -33,6 +36,9 @@ GROUPS = 64
 FINE_GROUPS = 1024
 #: Counters of how often shingles occur in the corpus; they only order shingles.
 COUNTERS = 1 << 18
+#: Classes that a block of a larger bucket holds, about, and how many of them speak for it in the first search.
+BLOCK_ROWS = 8192
+BLOCK_SAMPLE = 16
 _LEAF = 32
 #: The bits of a shingle's value that do not depend on how often it occurs.
 _IDENTITY = np.uint64((1 << 60) - 1)
@@ -55,14 +61,18 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     sets = stored(texts.mapInArrow(_points(counts), "doc_id long, text_id long, n_shingles long, set_id long, points binary, rarest array<long>"), "shingle-sets")
     some = sets.where("n_shingles > 0")
     dealt = some.select("set_id", "rarest").dropDuplicates(["set_id"]).select("set_id", F.explode("rarest").alias("bucket"))
-    shared = dealt.withColumn("size", F.count("*").over(Window.partitionBy("bucket"))).where("size > 1").drop("size")
-    buckets = stored(shared, "buckets")
+    shared = dealt.withColumn("size", F.count("*").over(Window.partitionBy("bucket"))).where("size > 1")
+    buckets = stored(shared.withColumn("size", F.when(F.col("size") > BLOCK_ROWS, F.col("size"))), "buckets")
     points = some.select("set_id", "n_shingles", "points", "text_id").groupBy("set_id").agg(F.first("n_shingles").alias("n"), F.first("points").alias("points"))
-    members = buckets.join(points, "set_id")
+    large = not buckets.where("size is not null").isEmpty()
+    members = _in_blocks(buckets, points) if large else buckets.join(points, "set_id")
 
-    first = stored(_linked(members.withColumn("component", F.col("set_id")), sets, texts, _centre_pairs), "links")
+    central = members.unionByName(_spokesmen(members)) if large else members
+    first = stored(_linked(central.withColumn("component", F.col("set_id")), sets, texts, _centre_pairs), "links")
     joined = components(first)
     apart = members.join(joined.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
+    if large:
+        apart = apart.select("bucket", "set_id", "n", "component", "points").union(_across_blocks(apart))
     rest = _linked(apart, sets, texts, _tree_pairs)
     groups = components(first.union(rest))
 
@@ -76,6 +86,73 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     )
 
 
+def _in_blocks(buckets: DataFrame, points: DataFrame) -> DataFrame:
+    """The buckets' classes; ``bucket`` names the block in large ones, whose own name is ``home``.
+
+    Blocks follow the sizes of the sets. Within one size a hash deals the classes.
+    """
+    lengths = buckets.where("size is not null").join(points.select("set_id", "n"), "set_id").groupBy("bucket", "n").agg(F.count("*").alias("same"))
+    before = F.sum("same").over(Window.partitionBy("bucket").orderBy("n")) - F.col("same")
+    places = stored(lengths.withColumn("before", before), "block-places")
+    block = F.expr(f"(before + pmod(xxhash64(set_id), same)) div {BLOCK_ROWS}")
+    return (
+        buckets.join(points, "set_id")
+        .join(places, ["bucket", "n"], "left")
+        .withColumn("home", F.when(F.col("same").isNotNull(), F.col("bucket")))
+        .withColumn("bucket", F.when(F.col("same").isNotNull(), F.xxhash64("bucket", block)).otherwise(F.col("bucket")))
+        .drop("same", "before")
+    )
+
+
+def _spokesmen(members: DataFrame) -> DataFrame:
+    """A few classes of every block, put together by large bucket; at most about BLOCK_ROWS in each."""
+    every = F.greatest(F.lit(max(1, BLOCK_ROWS // BLOCK_SAMPLE)), F.expr(f"size div {BLOCK_ROWS}"))
+    return members.where(F.col("home").isNotNull() & (F.pmod(F.xxhash64("set_id", F.lit(1)), every) == 0)).withColumn("bucket", F.col("home"))
+
+
+def _across_blocks(members: DataFrame) -> DataFrame:
+    """The classes of every two blocks of a bucket that may hold a link between components, as one bucket."""
+    dealt = members.where("home is not null").select("bucket", "home", "set_id", "n", "component", "points").repartition("bucket").sortWithinPartitions("bucket")
+    boxes = stored(dealt.mapInArrow(_boxes, "home long, block long, least long, most long, low long, high long, box array<long>"), "boxes")
+    a, b = boxes.alias("a"), boxes.alias("b")
+    shared = F.aggregate(F.zip_with("a.box", "b.box", lambda x, y: F.least(x, y)), F.lit(0).cast("long"), lambda total, x: total + x)
+    room = (
+        (F.col("a.home") == F.col("b.home"))
+        & (F.col("a.block") < F.col("b.block"))
+        & (F.least("a.low", "b.low") < F.greatest("a.high", "b.high"))
+        & (PERCENT * F.greatest("a.least", "b.least") <= 100 * F.least("a.most", "b.most"))
+        & ((100 + PERCENT) * shared >= PERCENT * (F.col("a.least") + F.col("b.least")))
+    )
+    pairs = a.join(b, room).select(F.xxhash64("a.block", "b.block").alias("pair"), F.explode(F.array("a.block", "b.block")).alias("bucket"))
+    return members.join(stored(pairs, "block-pairs"), "bucket").select(F.col("pair").alias("bucket"), "set_id", "n", "component", "points")
+
+
+def _boxes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sizes, components and largest counts of every block; rows arrive in block order."""
+    names = ["home", "block", "least", "most", "low", "high", "box"]
+    held: list | None = None
+
+    def row(values: list) -> pa.RecordBatch:
+        kinds = [pa.int64()] * 6 + [pa.list_(pa.int64())]
+        return pa.RecordBatch.from_arrays([pa.array([v], kind) for v, kind in zip(values, kinds)], names=names)
+
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        block, home, n, component = (batch.column(c).to_numpy() for c in ("bucket", "home", "n", "component"))
+        points = _unpacked(batch.column("points").to_pylist(), GROUPS)
+        starts = np.flatnonzero(np.concatenate(([True], block[1:] != block[:-1])))
+        for i, j in zip(starts, np.append(starts[1:], len(block))):
+            new = [home[i], block[i], n[i:j].min(), n[i:j].max(), component[i:j].min(), component[i:j].max(), points[i:j].max(0)]
+            if held and held[1] == new[1]:
+                new = [*new[:2], *(f(x, y) for f, x, y in zip((min, max, min, max, np.maximum), held[2:], new[2:]))]
+            elif held:
+                yield row(held)
+            held = new
+    if held:
+        yield row(held)
+
+
 def _shingles(part: Words) -> tuple[np.ndarray, np.ndarray]:
     """Text number and 60-bit hash of every shingle."""
     at, value = part.grams(SHINGLE)
@@ -296,14 +373,16 @@ def _tree_pairs(bucket: np.ndarray, ids: np.ndarray, n: np.ndarray, component: n
     ends = np.append(leaves[1:], len(rows))
     home, least, most = bucket[rows[leaves]], n[rows[leaves]], n[rows[ends - 1]]
     box = np.maximum.reduceat(points[rows], leaves)
+    low, high = np.minimum.reduceat(component[rows], leaves), np.maximum.reduceat(component[rows], leaves)
     found = [(rows[:0], rows[:0])]
     grid = np.arange(_LEAF)
     step, left = 0, np.arange(len(leaves))
     while len(left):
         left = left[left + step < len(leaves)]
         left = left[(home[left] == home[left + step]) & (PERCENT * least[left + step] <= 100 * most[left])]
-        for i in range(0, len(left), 64):
-            p = left[i : i + 64]
+        apart = left[np.minimum(low[left], low[left + step]) < np.maximum(high[left], high[left + step])]
+        for i in range(0, len(apart), 64):
+            p = apart[i : i + 64]
             p = p[(100 + PERCENT) * np.minimum(box[p], box[p + step]).sum(1, dtype=np.int64) >= PERCENT * (least[p] + least[p + step])]
             x, y = np.broadcast_arrays((leaves[p, None] + grid)[:, :, None], (leaves[p + step, None] + grid)[:, None, :])
             inside = (x < ends[p, None, None]) & (y < ends[p + step, None, None]) & (x < y)
