@@ -30,12 +30,14 @@ _SPACE = re.compile(r"[ \t\n\r\f\v]+")
 _MARK = re.compile(r"data-(main|rest)\b")
 
 #: Elements whose content is no text, and those that begin a block.
-_RAW = frozenset({"script", "style", "title", "textarea", "template", "svg", "iframe", "select", "object", "math"})
+_RAW = frozenset({"script", "style", "title", "textarea", "template", "iframe"})
 _BLOCKS = frozenset(
     "address article aside blockquote body button caption center dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 head header hr html"
-    " li main menu nav noscript ol option p pre section summary table tbody td tfoot th thead tr ul".split()
+    " li main menu nav noscript object ol option p pre section select summary svg table tbody td tfoot th thead tr ul".split()
 )
 _VOID = frozenset({"hr", "br", "img", "input", "meta", "link", "wbr", "source", "embed", "area", "base", "col", "track", "param"})
+#: A drawing without text, from behind its start tag on; it does not part the text around it.
+_BLANK_SVG = re.compile(r"(?:\s++|<(?:title|desc|style)\b[^>]*+(?<!/)>[^<]*+</|<(?!/?svg\b)[^>]*+>|[^<>]*+(?<=</)(?:title|desc|style)\s*+>)*+</svg\s*+>", re.I)
 #: An element ends those of its own kind, and any paragraph, that are still open.
 _SIBLINGS = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"tr", "td", "th"}, "option": {"option"}}
 
@@ -97,7 +99,13 @@ def parse(source: str) -> Tree:
         at = token.end()
         name = (token["name"] or token["name2"] or "").lower()
         ending = token["end"] or token["end2"]
-        if name in _RAW and not ending:
+        closed = (token["rest"] or token["rest2"] or "").endswith("/")
+        if closed and (name == "svg" or stack[-1][0] == "svg"):
+            continue
+        blank = _BLANK_SVG.match(source, at) if name == "svg" and not ending else None
+        if blank:
+            at = blank.end()
+        elif name in _RAW and not ending:
             close = re.compile(rf"</{re.escape(name)}\b[^>]*(?:>|\Z)", re.I).search(source, at)
             at = close.end() if close else len(source)
         elif name == "a":
@@ -112,7 +120,7 @@ def parse(source: str) -> Tree:
                         del stack[depth:]
                         break
                 continue
-            while stack[-1][0] == "p" or stack[-1][0] in _SIBLINGS.get(name, ()):
+            while stack[-1][0] in ("p", "svg") or (stack[-1][0] == "select" and name != "option") or stack[-1][0] in _SIBLINGS.get(name, ()):
                 stack.pop()
             rest = token["rest"] or token["rest2"] or ""
             names = " ".join(a or b or c for a, b, c in _NAMES.findall(rest)) if rest else ""

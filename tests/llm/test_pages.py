@@ -36,6 +36,16 @@ def test_page_parts_unlike_the_training_pages():
     assert page_text.main_text(None, model) == page_text.main_text("", model) == ""
 
 
+def test_embedded_elements_do_not_hide_the_article():
+    model = page_text.default_model()
+    long = "A sentence of the article that is long enough to be taken for running text by anyone."
+    for tag in ("<svg class=icon />", "<svg class=icon>", "<svg><path d='M0 0'/><title>Icon</title></svg>", "<math/>", "<object data=a.pdf>", "<select>", "<svg><title/><text/></svg>"):
+        for page in (f"<body><article><h1>Head {tag}</h1><p>{long}</p></article>", f"<body>{tag}<article><h1>Head</h1><p>{long}</p></article><svg></svg>"):
+            assert page_text.main_text(page, model) == f"Head\n\n{long}", page
+    page = f"<article><p>{long}</p><p>Press <svg><path/></svg>now, as <math><mi>x</mi><mo>=</mo><mn>2</mn></math> holds.</p></article>"
+    assert page_text.main_text(page, model) == f"{long}\n\nPress now, as x=2 holds."
+
+
 def test_archives_survive_damage(spark):
     rows = [(i, str(i), f"http://a.example/{i}", (b"page %d " % (i // 2)) * 40 if i < 20 else (b"" if i < 22 else None)) for i in range(24)]
     pages = spark.createDataFrame(rows, "order long, id string, uri string, payload binary").coalesce(1)
