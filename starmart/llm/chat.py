@@ -6,10 +6,12 @@ what they are, and only the assistant's words are trained on.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Turns of one conversation that a rendering may hold; longer ones continue in the next.
+from starmart.llm.common import stored
+
+#: Turn numbers that a rendering trains on; longer conversations continue in the next.
 BLOCK_TURNS = 512
 SYSTEM = "system"
 
@@ -21,8 +23,11 @@ def perspectives(conversations: DataFrame) -> DataFrame:
     ``masks`` are the spans (start, end exclusive, in code points) to train on: the
     speaker's own texts with their ends. Turns go by number, then role and text, nulls
     first; turns repeated verbatim count once. A null role is the participant
-    ``unknown``, a null text is empty. Participants of a conversation appear in each of its
-    blocks in which they speak. A dialogue of system turns only gives no rows.
+    ``unknown``, a null text is empty. A dialogue of system turns only gives no rows.
+
+    Later blocks of a long conversation begin with all earlier system turns and the turns of
+    the block before, which are not trained on again. A participant has a row for
+    each block with turns of theirs; others would hold nothing to train on.
     """
     turns = conversations.select(
         "conv_id",
@@ -30,9 +35,10 @@ def perspectives(conversations: DataFrame) -> DataFrame:
         "turn",
         F.coalesce("role", F.lit("unknown")).alias("role"),
         F.coalesce("text", F.lit("")).alias("text"),
-    ).distinct()
-    dialogue = turns.groupBy("conv_id", "block").agg(F.array_sort(F.collect_list(F.struct("turn", "role", "text"))).alias("turns"))
-    spoken = dialogue.withColumn("speaker", F.explode(F.array_except(F.array_distinct(F.transform("turns", lambda t: t["role"])), F.array(F.lit(SYSTEM)))))
+    )
+    turns = turns.withColumn("context", F.lit(False)).union(_context(turns)).distinct()
+    dialogue = turns.groupBy("conv_id", "block").agg(F.array_sort(F.collect_list(F.struct("turn", "role", "text", "context"))).alias("turns"))
+    spoken = dialogue.withColumn("speaker", F.explode(F.array_except(F.array_distinct(F.transform(F.filter("turns", lambda t: ~t["context"]), lambda t: t["role"])), F.array(F.lit(SYSTEM)))))
 
     def render(state, turn):
         own = turn["role"] == F.col("speaker")
@@ -43,9 +49,21 @@ def perspectives(conversations: DataFrame) -> DataFrame:
         return F.struct(
             (end + 1).alias("at"),
             F.concat(state["parts"], F.array(F.concat(head, turn["text"], F.lit("<|end|>\n")))).alias("parts"),
-            F.when(own, F.concat(state["masks"], span)).otherwise(state["masks"]).alias("masks"),
+            F.when(own & ~turn["context"], F.concat(state["masks"], span)).otherwise(state["masks"]).alias("masks"),
         )
 
     empty = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"), F.array().cast("array<struct<start:int,end:int>>").alias("masks"))
     told = spoken.withColumn("told", F.aggregate("turns", empty, render))
     return told.select("conv_id", "block", "speaker", F.array_join("told.parts", "").alias("text"), F.col("told.masks").alias("masks"))
+
+
+def _context(turns: DataFrame) -> DataFrame:
+    """The turns that later blocks repeat: those of the block before, and all system turns in front of it."""
+    before = F.lag("block").over(Window.partitionBy("conv_id").orderBy("block"))
+    later = turns.select("conv_id", "block").distinct().withColumn("before", before).where("before is not null")
+    # Stored, the few long conversations are known to be few, and the texts need not move.
+    later = stored(later, "long-conversations").select(F.col("conv_id").alias("of"), F.col("block").alias("to"), "before")
+    same = F.col("conv_id").eqNullSafe(F.col("of"))
+    last = turns.join(later, same & (F.col("block") == F.col("before")))
+    system = turns.where(F.col("role") == SYSTEM).join(later, same & (F.col("block") < F.col("before")))
+    return last.union(system).select("conv_id", F.col("to").alias("block"), "turn", "role", "text", F.lit(True).alias("context"))
