@@ -24,7 +24,7 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return state_path(spark, "llm", f"{purpose}-{uuid.uuid4().hex}")
 
 
-def stored(df: DataFrame, purpose: str) -> DataFrame:
+def stored(df: DataFrame, purpose: str, compression: str | None = None) -> DataFrame:
     """``df`` written to shared storage and read again.
 
     Later reads survive a lost executor, see the same rows every time, and give
@@ -32,7 +32,7 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = new_folder(spark, purpose)
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return spark.read.schema(df.schema).parquet(path)
 
 

@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import archive, chat, mixing, near, overlap, page_text, personal_data, quality_rules, secret_scan
+from starmart.llm import archive, chat, mixing, near, overlap, page_text, personal_data, quality_rules, ranked_search, secret_scan
 from starmart.llm.common import new_folder, table
 from starmart.llm.token_counts import TokenCounts
 
@@ -95,3 +95,8 @@ def page_archive(spark: SparkSession, root: str) -> DataFrame:
         "record_type",
         F.expr("try_cast(refers_to as long)").alias("refers_to"),
     )
+
+
+def ranked_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best, word by word."""
+    return ranked_search.search(ranked_search.index(table(spark, root, "documents")), table(spark, root, "benchmark"))
