@@ -12,8 +12,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import archive, chat, mixing, near, overlap, page_text, personal_data, quality_rules, ranked_search, secret_scan
-from starmart.llm.common import new_folder, table
+from starmart.llm import archive, chat, mixing, near, overlap, page_text, personal_data, quality_rules, ranked_search, secret_scan, vector_codes
+from starmart.llm.common import new_folder, stored, table
 from starmart.llm.token_counts import TokenCounts
 
 
@@ -100,3 +100,12 @@ def page_archive(spark: SparkSession, root: str) -> DataFrame:
 def ranked_documents(spark: SparkSession, root: str) -> DataFrame:
     """The 50 documents that match each benchmark item best, word by word."""
     return ranked_search.search(ranked_search.index(table(spark, root, "documents")), table(spark, root, "benchmark"))
+
+
+def vector_codes_by_label(spark: SparkSession, root: str) -> DataFrame:
+    """The code of every embedding, its error, and the errors summed over equal labels."""
+    coded, books = vector_codes.encoded(table(spark, root, "embeddings"))
+    coded = stored(coded, "vector-codes")
+    sums = stored(coded.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error")), "label-errors")
+    named = coded.join(sums, coded["label"].eqNullSafe(sums["of"]))
+    return named.select("vec_id", "code", "error", "label_error", F.lit(vector_codes.digest(books)).alias("codebooks_sha256"))
