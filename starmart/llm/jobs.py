@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import archive, chat, mixing, near, overlap, page_text, personal_data, quality_rules, ranked_search, secret_scan, vector_codes
+from starmart.llm import archive, chat, mixing, near, overlap, page_text, personal_data, quality_rules, ranked_search, secret_scan, token_files, vector_codes
 from starmart.llm.common import new_folder, stored, table
 from starmart.llm.token_counts import TokenCounts
 
@@ -102,6 +102,13 @@ def ranked_documents(spark: SparkSession, root: str) -> DataFrame:
     return ranked_search.search(ranked_search.index(table(spark, root, "documents")), table(spark, root, "benchmark"))
 
 
+def token_file_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Writes the token ids of every document to files and lists place, number and checksum of the ids read back."""
+    path = new_folder(spark, "token-files")
+    token_files.write(table(spark, root, "documents"), path, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    return token_files.read(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
 def vector_codes_by_label(spark: SparkSession, root: str) -> DataFrame:
     """The code of every embedding, its error, and the errors summed over equal labels."""
     coded, books = vector_codes.encoded(table(spark, root, "embeddings"))
