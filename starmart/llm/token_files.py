@@ -14,7 +14,10 @@ directory. A line feed follows each segment.
 
 from __future__ import annotations
 
+import itertools
+import re
 import struct
+from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 from pathlib import Path
@@ -110,28 +113,72 @@ def read(spark: SparkSession, path: str) -> DataFrame:
     return rows.join(F.broadcast(starts), "file").select("doc_id", (F.col("before") + F.col("at")).alias("start"), "n_tokens", "ids")
 
 
+_PLAIN = re.compile("[a-z]+").fullmatch
+_LETTERS = "abcdefghijklmnopqrstuvwxyz"
+_STOP = r"([a-z0-9À-ÖØ-öø-ɏ])([.,;:!?])"
+
+
+class _Tokenizer:
+    """A tokenizer that remembers the ids of words, since texts repeat most of theirs.
+
+    Three short cuts are taken if the tokenizer proves on loading that they change no ids: words go
+    without capitals, a stop is cut from the letter or digit before it, and words of plain letters
+    skip the steps before the merges.
+    """
+
+    def __init__(self, path: str) -> None:
+        from tokenizers import Tokenizer
+
+        self.whole = Tokenizer.from_file(path)
+        self.special = [t.content for t in self.whole.get_added_tokens_decoder().values()]
+        self.known: dict[str, bytes] = {}
+        ids = lambda text, by=self.whole: by.encode(text, add_special_tokens=False).ids
+        words = [a + stop + b for a in "az09Àöɏ" for stop in ".,;:!?" for b in ("", "a", "9", stop)]
+        self.lowers = ids(" ".join([_LETTERS, *words]).upper()) == ids(" ".join([_LETTERS, *words]))
+        self.cuts = all(ids(w) == ids(f"{w[0]} {w[1:]}") for w in words)
+        merges = Tokenizer(self.whole.model)
+        self.merges = merges if all(ids(w) == ids(w, merges) for w in (_LETTERS, *_LETTERS)) else self.whole
+
+    def shared(self, words: pa.Array) -> pa.Array:
+        """Words in the form that they share with others of the same ids; it may have spaces."""
+        plain = pc.ascii_lower(words) if self.lowers else words
+        if self.cuts:
+            plain = pc.replace_substring_regex(plain, _STOP, r"\1 \2")
+        for token in self.special:
+            plain = pc.if_else(pc.match_substring(words, token, ignore_case=True), words, plain)
+        return plain
+
+    def ids(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words one after the other, and where those of each end."""
+        if len(self.known) > KNOWN_WORDS:
+            self.known.clear()
+        asked = words.to_pylist()
+        new = [w for w in asked if w not in self.known]
+        for by, part in ((self.merges, filter(_PLAIN, new)), (self.whole, itertools.filterfalse(_PLAIN, new))):
+            for some in itertools.batched(part, 10_000):
+                self.known.update(zip(some, (array("I", e.ids).tobytes() for e in by.encode_batch_fast(some, add_special_tokens=False))))
+        found = [self.known[w] for w in asked]
+        return np.frombuffer(b"".join(found), np.uint32), np.cumsum(np.fromiter(map(len, found), np.int64, len(found))) // 4
+
+
 @lru_cache(maxsize=2)
-def _tokenizer(name: str):
-    from tokenizers import Tokenizer
+def _tokenizer(name: str) -> _Tokenizer:
+    return _Tokenizer(SparkFiles.get(name))
 
-    return Tokenizer.from_file(SparkFiles.get(name)), {}
 
+def _split(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """All words between spaces, and how many words come before the end of each text."""
+    split = pc.split_pattern(texts, " ")
+    return split.flatten().dictionary_encode(), split.offsets.to_numpy()[1:] - split.offsets[0].as_py()
 
-def _word_ids(words: pa.Array, name: str) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of some words one after the other, and how many each has.
 
-    A worker remembers words it has met, since texts repeat most of theirs.
-    """
-    tokenizer, known = _tokenizer(name)
-    if len(known) > KNOWN_WORDS:
-        known.clear()
-    asked = words.to_pylist()
-    new = [w for w in asked if w not in known]
-    for first in range(0, len(new), 10_000):
-        part = new[first : first + 10_000]
-        known.update(zip(part, (np.array(e.ids, np.uint32).tobytes() for e in tokenizer.encode_batch_fast(part, add_special_tokens=False))))
-    found = [known[w] for w in asked]
-    return np.frombuffer(b"".join(found), np.uint32), np.fromiter(map(len, found), np.int64, len(found)) // 4
+def _joined(ids: np.ndarray, ends: np.ndarray, words: pa.DictionaryArray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of texts from those of their words, and where the ids of each text end."""
+    word = words.indices.to_numpy()
+    sizes = np.diff(ends, prepend=0)[word]
+    after = np.cumsum(sizes)
+    flat = np.repeat(ends[word] - after, sizes) + np.arange(after[-1] if len(after) else 0)
+    return ids[flat], np.concatenate(([0], after))[bounds]
 
 
 def _tokenized(texts: pa.Array, name: str, end_id: int) -> tuple[np.ndarray, np.ndarray]:
@@ -139,17 +186,11 @@ def _tokenized(texts: pa.Array, name: str, end_id: int) -> tuple[np.ndarray, np.
 
     Each different word is tokenized once.
     """
-    spaced = pc.replace_substring(pc.fill_null(texts.cast(pa.large_string()), ""), "\n", " ")
-    split = pc.split_pattern(spaced, " ")
-    words = split.flatten().dictionary_encode()
-    ids, sizes = _word_ids(words.dictionary, name)
-    begins = np.cumsum(sizes) - sizes
-    word = words.indices.to_numpy()
-    ends = np.cumsum(sizes[word])
-    bounds = split.offsets.to_numpy()[1:] - split.offsets[0].as_py()
-    ends_of_texts = np.concatenate(([0], ends))[bounds]
-    flat = np.repeat(begins[word] - ends + sizes[word], sizes[word]) + np.arange(ends[-1] if len(ends) else 0)
-    return np.insert(ids[flat], ends_of_texts, end_id), ends_of_texts + np.arange(1, len(texts) + 1)
+    tokenizer = _tokenizer(name)
+    words, texts_end = _split(pc.replace_substring(pc.fill_null(texts.cast(pa.large_string()), ""), "\n", " "))
+    pieces, words_end = _split(tokenizer.shared(words.dictionary))
+    ids, ends = _joined(*_joined(*tokenizer.ids(pieces.dictionary), pieces, words_end), words, texts_end)
+    return np.insert(ids, ends, end_id), ends + np.arange(1, len(texts) + 1)
 
 
 def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
