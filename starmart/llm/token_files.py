@@ -33,8 +33,8 @@ from pyspark.sql import functions as F
 SEGMENT_IDS = 1 << 20
 FILE_SEGMENTS = 48
 #: Texts tokenized at once, in bytes, and words whose ids a worker remembers.
-PIECE_BYTES = 16_000_000
-KNOWN_WORDS = 1_000_000
+PIECE_BYTES = 8_000_000
+KNOWN_WORDS = 300_000
 
 _MAGIC = b"IDS1"
 _HEAD = struct.Struct("<4sqqq")
