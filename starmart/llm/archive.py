@@ -5,9 +5,9 @@ payload another page already carries become revisit records that name it.
 
 The reader checks every member and record. After a failed check it searches for
 the next valid gzip member or ``WARC/`` version line, goes on from there, and
-reports the bytes it skipped as a gap. It reads compressed and plain archives.
-One task reads one file, so archives should stay near the size that ``write``
-gives them.
+reports the bytes it skipped as a gap. A gzip member may hold many records; of a damaged
+one the sound records are kept. It reads compressed and plain archives.
+One task reads one file, so ``write`` keeps files near one size.
 """
 
 from __future__ import annotations
@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 
 #: Payloads below this many bytes are stored again instead of being referred to.
 REVISIT_MIN_BYTES = 100
-ARCHIVE_BYTES = 32_000_000
+#: Payload bytes after which a task goes on with a new file, on average.
+ARCHIVE_BYTES = 128_000_000
 
 _DATE = "2000-01-01T00:00:00Z"
 _EMPTY_MEMBER = gzip.compress(b"", mtime=0)
@@ -72,7 +73,10 @@ def write(pages: DataFrame, path: str) -> None:
     )
     members = records.select("id", "uri", "digest", "size", "first_id", "member").mapInArrow(_members, "member binary")
     separator = _EMPTY_MEMBER.decode("latin-1")
-    members.select(F.col("member").cast("string")).write.option("lineSep", separator).option("encoding", "ISO-8859-1").text(path)
+    mean = pages.agg(F.avg(F.octet_length("payload"))).first()[0] or 1
+    members.select(F.col("member").cast("string")).write.options(
+        lineSep=separator, encoding="ISO-8859-1", maxRecordsPerFile=max(1, round(ARCHIVE_BYTES / mean))
+    ).text(path)
 
 
 def _header(record_id: str, uri: str, digest: str, size: int, refers_to: str | None) -> tuple[bytes, bytes]:
@@ -160,53 +164,71 @@ def _read_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def salvaged(content) -> Iterator[dict]:
-    """Records and gaps of one archive, in file order."""
+    """Records and gaps of one archive, in file order.
+
+    The records of a damaged gzip member come before the gap that names the damage. A gap inside a
+    readable member has the member's place in the file, and says which unpacked bytes are lost.
+    """
     data = bytes(content)
     at, bad_from, reason = 0, None, ""
     while at < len(data):
         found, size, failed = _member(data, at) if data.startswith(_MAGIC, at) else _plain(data, at)
+        if found and bad_from is not None:
+            yield {"offset": bad_from, "length": at - bad_from, "gap": reason}
+            bad_from = None
+        yield from ({"offset": at, "length": size} | row for row in found)
         if failed:
             if bad_from is None:
                 bad_from, reason = at, failed
-            at = _next_start(data, at + 1)
-            continue
-        if found:
-            if bad_from is not None:
-                yield {"offset": bad_from, "length": at - bad_from, "gap": reason}
-                bad_from = None
-            yield from ({"offset": at, "length": size} | row for row in found)
-        at += size
+            at = _next_start(data, at + 1, at + size if found else 0)
+        else:
+            at += size
     if bad_from is not None:
         yield {"offset": bad_from, "length": len(data) - bad_from, "gap": reason}
 
 
-def _next_start(data: bytes, at: int) -> int:
+def _next_start(data: bytes, at: int, plain_from: int) -> int:
+    """The next gzip member from ``at`` on or version line from ``plain_from`` on.
+
+    Version lines in what was unpacked belong to records that are known already.
+    """
     member = data.find(_MAGIC, at)
-    line = _VERSION.search(data, at, member if member >= 0 else len(data))
+    line = _VERSION.search(data, max(at, plain_from), member if member >= 0 else len(data))
     return line.start() if line else member if member >= 0 else len(data)
 
 
 def _member(data: bytes, at: int) -> tuple[list[dict], int, str]:
-    """The records of the gzip member at a position, its size, and what failed."""
-    unpack = zlib.decompressobj(31)
-    parts, position = [], at
-    try:
-        while not unpack.eof and position < len(data):
-            parts.append(unpack.decompress(data[position : position + 262_144]))
-            position += 262_144
-    except zlib.error as error:
-        return [], 0, f"gzip member: {error}"
-    if not unpack.eof:
-        return [], 0, "gzip member: cut short"
-    size = min(position, len(data)) - len(unpack.unused_data) - at
-    text, found, inner = b"".join(parts), [], 0
+    """The records and inner gaps of the gzip member at a position, its size, and what ended it early."""
+    text, size, failed = _unpacked(data, at)
+    found, inner = [], 0
     while inner < len(text):
-        rows, step, failed = _plain(text, inner)
-        if failed:
-            return [], 0, failed
+        rows, step, wrong = _plain(text, inner)
+        if wrong:
+            line = _VERSION.search(text, inner + 1)
+            step = (line.start() if line else len(text)) - inner
+            if not failed or line:
+                rows = [{"gap": f"unpacked bytes {inner} to {inner + step}: {wrong}"}]
         found += rows
         inner += step
-    return found, size, ""
+    return found if any("gap" not in row for row in found) or not failed else [], size, failed
+
+
+def _unpacked(data: bytes, at: int) -> tuple[bytes, int, str]:
+    """As much of a gzip member as can be unpacked, the bytes that took, and what ended it early."""
+    unpack, parts, position = zlib.decompressobj(31), [], at
+    step = 262_144
+    while not unpack.eof and position < len(data):
+        before = unpack.copy()
+        try:
+            parts.append(unpack.decompress(data[position : position + step]))
+            position += step
+        except zlib.error as error:
+            if step == 1:
+                return b"".join(parts), position - at, f"gzip member: {error}"
+            unpack, step = before, step // 512 or 1  # again in smaller steps, up to the damage
+    if not unpack.eof:
+        return b"".join(parts), len(data) - at, "gzip member: cut short"
+    return b"".join(parts), min(position, len(data)) - len(unpack.unused_data) - at, ""
 
 
 def _plain(data: bytes, at: int) -> tuple[list[dict], int, str]:

@@ -63,6 +63,8 @@ def contamination(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
         .agg(F.collect_set(F.struct("start", "stop")).alias("spans"), F.array_sort(F.collect_set("id")).alias("item_ids"))
         .select("text_id", F.size(F.array_distinct(F.flatten(F.transform("spans", lambda s: F.sequence(s["start"], s["stop"] - 1))))).cast("long").alias("n_hit"), "item_ids")
     )
+    # Stored, the few texts with hits are known to be few, and their many copies need not meet in a task.
+    hits = stored(hits, "benchmark-hits")
     return (
         found.select("doc_id", "text_id", F.col("text_words").alias("n_words"))
         .join(hits, "text_id", "left")

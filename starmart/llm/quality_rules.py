@@ -21,6 +21,9 @@ MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 #: Documents whose rule times and rejections decide the order of the rules.
 SAMPLE_ROWS = 2000
+SAMPLE_CHARS = 20_000
+#: How often each rule is tried on every sampled row to time it.
+SAMPLE_TURNS = 20
 
 
 @dataclass(frozen=True)
@@ -40,8 +43,11 @@ def rules() -> list[Rule]:
     ]
 
 
+_MEASURES = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words")
+
+
 def measured(documents: DataFrame) -> DataFrame:
-    """Adds n_words, word_chars, n_symbols, n_dup_lines, n_lines and n_repeat_words.
+    """Adds n_words, word_chars, n_symbols, n_lines, n_dup_lines and n_repeat_words.
 
     Words are runs of anything but ASCII white space. n_repeat_words counts the
     words inside any three-word group that occurs twice or more in the text. Null
@@ -49,22 +55,21 @@ def measured(documents: DataFrame) -> DataFrame:
     """
     text = text_or_empty()
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
-    return (
-        documents.withColumns({"_words": words_of(text), "_lines": lines})
-        .withColumn("_width", F.length(F.bin(F.size("_words"))))
-        .withColumns(
-            {
-                "n_words": F.size("_words").cast("long"),
-                "word_chars": F.length(F.array_join("_words", "")).cast("long"),
-                "n_symbols": F.regexp_count(text, F.lit("[#*$%&|<>]")).cast("long"),
-                "n_lines": F.size("_lines").cast("long"),
-                "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"),
-                "_ranked": F.sort_array(_placed_groups(F.col("_words"), F.col("_width"))),
-            }
-        )
-        .withColumn("n_repeat_words", _covered(F.col("_ranked"), F.col("_width")))
-        .drop("_words", "_lines", "_width", "_ranked")
+    columns = [c for c in documents.columns if c not in _MEASURES]
+    split = documents.select(*columns, words_of(text).alias("_words"), lines.alias("_lines")).withColumn("_width", F.length(F.bin(F.size("_words"))))
+    ranked = split.withColumn("_ranked", F.sort_array(_placed_groups(F.col("_words"), F.col("_width"))))
+    measures = F.struct(
+        F.size("_words").cast("long").alias("n_words"),
+        F.length(F.array_join("_words", "")).cast("long").alias("word_chars"),
+        F.regexp_count(text, F.lit("[#*$%&|<>]")).cast("long").alias("n_symbols"),
+        F.size("_lines").cast("long").alias("n_lines"),
+        (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long").alias("n_dup_lines"),
+        _covered(F.col("_words"), F.col("_ranked"), F.col("_width")).alias("n_repeat_words"),
     )
+    # The row number is always there. It only keeps the optimizer from copying the measures into
+    # filters and conditions above, where they would be computed again each time they are named.
+    once = ranked.select(*columns, F.when(F.monotonically_increasing_id() >= 0, measures).alias("_measures"))
+    return once.select(*columns, *(F.col(f"_measures.{m}").alias(m) for m in _MEASURES))
 
 
 def _placed_groups(words: Column, width: Column) -> Column:
@@ -78,26 +83,50 @@ def _placed_groups(words: Column, width: Column) -> Column:
     return F.slice(placed, F.lit(1), F.greatest(F.size(words) - 2, F.lit(0)))
 
 
-def _covered(ranked: Column, width: Column) -> Column:
-    """How many words lie in groups whose hash is there twice or more."""
-    pairs = F.arrays_zip(ranked.alias("x"), F.slice(ranked, F.lit(2), F.greatest(F.size(ranked) - 1, F.lit(0))).alias("y"))
-    equal = F.filter(pairs, lambda p: F.call_function("shiftrightunsigned", p["x"].bitwiseXOR(p["y"]), width) == 0)
+def _covered(words: Column, ranked: Column, width: Column) -> Column:
+    """How many words lie in groups that are there twice or more.
+
+    Equal groups are neighbours by hash, or have one group of the same hash between them. Their
+    words are compared, so that a chance agreement of hashes counts for nothing.
+    """
+    later = lambda n: F.slice(ranked, F.lit(n + 1), F.greatest(F.size(ranked) - n, F.lit(0)))
     place = lambda x: x.bitwiseAND(F.call_function("shiftleft", F.lit(1).cast("long"), width) - 1).cast("int")
-    words = F.flatten(F.transform(equal, lambda p: F.concat(*(F.array(place(p[k]), place(p[k]) + 1, place(p[k]) + 2) for k in ("x", "y")))))
-    return F.size(F.array_distinct(words)).cast("long")
+    group = lambda x: F.slice(words, place(x) + 1, F.lit(3))
+
+    def equal(n: int) -> Column:
+        pairs = F.arrays_zip(ranked.alias("x"), later(n).alias("y"))
+        alike = lambda p: F.call_function("shiftrightunsigned", p["x"].bitwiseXOR(p["y"]), width) == 0
+        return F.filter(pairs, lambda p: F.when(alike(p), group(p["x"]) == group(p["y"])).otherwise(False))
+
+    found = F.transform(F.concat(equal(1), equal(2)), lambda p: F.concat(*(F.array(place(p[k]), place(p[k]) + 1, place(p[k]) + 2) for k in ("x", "y"))))
+    return F.size(F.array_distinct(F.flatten(found))).cast("long")
+
+
+def _fails_base() -> Column:
+    return (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
 
 
 def ordered(documents: DataFrame, candidates: list[Rule]) -> list[Rule]:
-    """The rules by rejections per second on a sample of the documents."""
-    sample = stored(measured(documents.select("text").limit(SAMPLE_ROWS)), "rule-sample")
+    """The rules by rejections per second, on documents of a sample that pass the base rules.
+
+    The sample is the first rows that Spark comes across, read without a shuffle; of each text
+    the first SAMPLE_CHARS are enough to order the rules.
+    """
+    spark = documents.sparkSession
+    first = documents.select(F.left("text", F.lit(SAMPLE_CHARS)).alias("text")).head(SAMPLE_ROWS)
+    sample = stored(measured(spark.createDataFrame(first, "text string")).where(~_fails_base()), "rule-sample")
     shares = sample.agg(*(F.avg(F.coalesce(r.rejects, F.lit(False)).cast("int")).alias(r.name) for r in candidates)).first()
+    repeated = sample.withColumn("_turn", F.explode(F.sequence(F.lit(1), F.lit(SAMPLE_TURNS))))
 
     def seconds(column: Column) -> float:
-        began = time.perf_counter()
-        sample.agg(F.count_if(column)).collect()
-        return time.perf_counter() - began
-
-    idle = min(seconds(F.lit(True)) for _ in range(2))
+        took = []
+        for _ in range(2):
+            began = time.perf_counter()
+            repeated.agg(F.count_if(column)).collect()
+            took.append(time.perf_counter() - began)
+        return min(took)
+
+    idle = seconds(F.length("text") < 0)
     gain = {r.name: (shares[r.name] or 0.0) / max(seconds(r.rejects) - idle, 0.001) for r in candidates}
     return sorted(candidates, key=lambda r: -gain[r.name])
 
@@ -111,5 +140,4 @@ def judged(documents: DataFrame) -> DataFrame:
     kept = F.lit(True)
     for rule in reversed(ordered(documents, rules())):
         kept = F.when(F.coalesce(rule.rejects, F.lit(False)), False).otherwise(kept)
-    failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
-    return measured(documents).withColumn("base_failed", failed).withColumn("kept", F.when(F.col("base_failed"), False).otherwise(kept))
+    return measured(documents).withColumn("base_failed", _fails_base()).withColumn("kept", F.when(F.col("base_failed"), False).otherwise(kept))

@@ -1,10 +1,11 @@
 """Credentials in texts: known formats, and strings that look random.
 
 Known formats are assignments to names such as ``password``, access key ids and long
-hexadecimal strings. Any other long string of one character class is scanned with a
-sliding window. The window's Shannon entropy is kept up to date from the counts of
-the character that enters and the one that leaves, and a string is reported if its
+hexadecimal strings. Any other long string of letters and digits is scanned with a
+sliding window. The window's character counts and its Shannon entropy change with the
+character that enters and the one that leaves, and a string is reported if its
 highest value reaches the threshold of its class. Strings of an allow list are not.
+Slashes, hyphens and underscores end a string, since they join the words of addresses, paths and names.
 """
 
 from __future__ import annotations
@@ -22,8 +23,8 @@ HEXADECIMAL = r"(?<![0-9a-f])[0-9a-f]{24,}+"
 
 #: Characters in the entropy window, and the bits per character that each class of string must reach.
 WINDOW = 20
-RANDOM_STRING = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])(?=[0-9+/_-]*+[A-Za-z])[A-Za-z0-9+/_-]{20,}+"
-CLASSES = ((r"^[0-9a-fA-F]+$", 2.9), (r"^[A-Z0-9]+$", 3.4), (r"^[a-z0-9]+$", 3.4), (r"^[A-Za-z0-9+/_-]+$", 3.7))
+RANDOM_STRING = r"(?<![A-Za-z0-9+])(?=[A-Za-z+]*+[0-9])(?=[0-9+]*+[A-Za-z])[A-Za-z0-9+]{20,}+"
+CLASSES = ((r"^[0-9a-fA-F]+$", 2.9), (r"^[A-Z0-9]+$", 3.5), (r"^[a-z0-9]+$", 3.5), (r"^[A-Za-z0-9+]+$", 3.8))
 #: Well-known strings that are no secrets: examples, placeholders, alphabets and UUIDs.
 ALLOWED = r"(?i)example|placeholder|dummy|x{6}|0123456789|1234567890|abcdefgh|^[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$"
 
@@ -68,20 +69,29 @@ def highest_entropy(string: Column) -> Column:
 
     def slide(state: Column, at: Column) -> Column:
         # The sum of n * log2(n) over the window's character counts n changes only for two characters.
-        window = F.slice(state["chars"], at, F.lit(WINDOW))
-        count = lambda c: F.size(F.filter(window, lambda x: x == c)).cast("double")
         leaving, entering = F.get(state["chars"], at - 1), F.get(state["chars"], at + WINDOW - 1)
-        out, into = count(leaving), count(entering)
-        into = into - F.when(leaving == entering, 1.0).otherwise(0.0)
+        out, into = F.get(state["counts"], leaving), F.get(state["counts"], entering)
         total = state["total"] - weight(out) + weight(out - 1) - weight(into) + weight(into + 1)
-        return F.struct(state["chars"].alias("chars"), total.alias("total"), F.least(state["least"], total).alias("least"))
-
-    chars = F.split(string, "")
-    head = F.slice(chars, F.lit(1), F.lit(WINDOW))
-    first = F.aggregate(F.array_distinct(head), F.lit(0.0), lambda total, c: total + weight(F.size(F.filter(head, lambda x: x == c)).cast("double")))
-    moves = F.when(F.length(string) > WINDOW, F.sequence(F.lit(1), F.length(string) - WINDOW)).otherwise(F.array().cast("array<int>"))
-    lowest = F.aggregate(moves, F.struct(chars.alias("chars"), first.alias("total"), first.alias("least")), slide, lambda state: state["least"])
-    return F.log2(F.lit(float(WINDOW))) - lowest / WINDOW
+        moved = F.transform(state["counts"], lambda n, c: n + F.when(c == entering, 1.0).otherwise(0.0) - F.when(c == leaving, 1.0).otherwise(0.0))
+        same = leaving == entering
+        return F.struct(
+            state["chars"].alias("chars"),
+            F.when(same, state["counts"]).otherwise(moved).alias("counts"),
+            F.when(same, state["total"]).otherwise(total).alias("total"),
+            F.when(same, state["least"]).otherwise(F.least(state["least"], total)).alias("least"),
+        )
+
+    def lowest(letters: Column) -> Column:
+        """Characters as places in the string's own alphabet, one count for each."""
+        alphabet = F.array_distinct(letters)
+        chars = F.transform(letters, lambda c: (F.array_position(alphabet, c) - 1).cast("int"))
+        counts = F.transform(alphabet, lambda c: F.size(F.filter(F.slice(letters, F.lit(1), F.lit(WINDOW)), lambda x: x == c)).cast("double"))
+        first = F.aggregate(counts, F.lit(0.0), lambda total, n: total + weight(n))
+        moves = F.when(F.size(letters) > WINDOW, F.sequence(F.lit(1), F.size(letters) - WINDOW)).otherwise(F.array().cast("array<int>"))
+        start = F.struct(chars.alias("chars"), counts.alias("counts"), first.alias("total"), first.alias("least"))
+        return F.aggregate(moves, start, slide, lambda state: state["least"])
+
+    return F.log2(F.lit(float(WINDOW))) - let(F.split(string, ""), lowest) / WINDOW
 
 
 def written_spans(kinds: tuple[str, ...] = KINDS) -> Column:
@@ -94,7 +104,10 @@ def written_spans(kinds: tuple[str, ...] = KINDS) -> Column:
 
 
 def redacted(documents: DataFrame, mark: str = "[secret]") -> DataFrame:
-    """The documents with every secret replaced by ``mark``; n_chars follows the text."""
+    """The documents with every secret replaced by ``mark``.
+
+    Columns named like a kind of secret do not survive; keep them in a struct.
+    """
     spots = F.array_sort(F.flatten(F.array(*KINDS)))
 
     def step(state: Column, s: Column) -> Column:
@@ -105,5 +118,4 @@ def redacted(documents: DataFrame, mark: str = "[secret]") -> DataFrame:
 
     rest = lambda state: F.concat(state["text"], F.substring(F.col("text"), state["at"] + 1, F.length("text")))
     clean = F.aggregate(spots, F.struct(F.lit(0).alias("at"), F.lit("").alias("text")), step, rest)
-    found = scanned(documents).withColumn("text", F.when(F.size(spots) > 0, clean).otherwise(F.col("text")))
-    return found.withColumn("n_chars", F.length("text").cast("long")).select(documents.columns)
+    return scanned(documents).withColumn("text", F.when(F.size(spots) > 0, clean).otherwise(F.col("text"))).select(documents.columns)

@@ -13,11 +13,14 @@ from starmart.llm import mixing, near, overlap, quality_rules, secret_scan
 from starmart.llm.common import stored, table
 
 
+def _whole(documents: DataFrame) -> DataFrame:
+    """The text beside the whole document, whose own columns no operator can replace there."""
+    return documents.select(F.struct("*").alias("_document"), "text")
+
+
 def keep_good(spark: SparkSession, documents: DataFrame, root: str) -> DataFrame:
-    """Drops what the quality rules reject."""
-    # The row number keeps the optimizer from copying the measures into the filter.
-    judged = quality_rules.judged(documents).withColumn("_row", F.monotonically_increasing_id())
-    return judged.where(F.col("kept") & (F.col("_row") >= 0)).select(documents.columns)
+    """Drops what the quality rules reject; the others keep all columns, whatever their names."""
+    return quality_rules.judged(_whole(documents)).where("kept").select("_document.*")
 
 
 def _name(text_id: Column) -> Column:
@@ -50,10 +53,12 @@ def drop_contaminated(spark: SparkSession, documents: DataFrame, root: str) -> D
 
 
 def redact_secrets(spark: SparkSession, documents: DataFrame, root: str) -> DataFrame:
-    """Replaces every secret by a mark."""
-    return secret_scan.redacted(documents)
+    """Replaces every secret by a mark; n_chars, if there, follows the text, and no other column changes."""
+    clean = secret_scan.redacted(_whole(documents))
+    changed = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
+    return clean.select(*(changed.get(c, F.col(f"_document.`{c}`")).alias(c) for c in documents.columns))
 
 
 def mix_sources(spark: SparkSession, documents: DataFrame, root: str) -> DataFrame:
-    """The documents with their texts, and how many words a mix by source weights takes of each."""
-    return mixing.taken_texts(documents)
+    """The documents, and how many words a mix by source weights takes of each."""
+    return mixing.with_taken(documents)

@@ -35,17 +35,18 @@ class TokenCounts:
         self.tokenizer = Path(ranks).stem
 
     def apply(self, batch: str, changes: DataFrame) -> bool:
-        """Adds a batch of (sign, source, lang, text); False if it was committed before.
+        """Adds a batch of (sign, source, lang, text); False if this tokenizer's counts of it were committed before.
 
         Null texts have no tokens but count as documents; null sources and languages
         are groups of their own. Repeated rows count each time.
         """
         if not re.fullmatch(r"[\w.-]+", batch):
             raise ValueError(f"a batch name has letters, digits, '_', '.' and '-' only: {batch!r}")
-        marker = f"{self.path}/committed/{batch}"
+        # The same batch may be counted once by every tokenizer. Spark skips files named _x or .x.
+        marker = f"{self.path}/committed/batch={batch}/by={self.tokenizer}"
         if self._exists(marker):
             return False
-        attempt = f"{batch}-{uuid.uuid4().hex}"
+        attempt = f"batch={batch}-{uuid.uuid4().hex}"
         counted = changes.select(F.col("sign").cast("long"), "source", "lang", "text").mapInArrow(
             _counter(self._shipped()), "sign long, source string, lang string, tokens long"
         )
@@ -84,7 +85,7 @@ class TokenCounts:
     def _committed(self) -> list[str]:
         if not self._exists(f"{self.path}/committed"):
             return []
-        return [r[0] for r in self.spark.read.text(f"{self.path}/committed").collect()]
+        return [r[0] for r in self.spark.read.option("recursiveFileLookup", "true").text(f"{self.path}/committed").collect()]
 
 
 @lru_cache(maxsize=2)

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import html
 import os
+import random
 import re
 
 from pyspark.sql import functions as F
@@ -69,6 +71,29 @@ def test_archives_survive_damage(spark):
     assert gap["offset"] == good[1]["offset"]
 
 
+def test_one_damaged_record_of_a_gzip_stream(spark):
+    """Made-up damage in archives that hold all records in one gzip member."""
+    record = lambda i: b"WARC/1.1\r\nWARC-Type: resource\r\nWARC-Record-ID: <urn:page:%d>\r\nContent-Length: 6\r\n\r\nbody %d\r\n\r\n" % (i, i)
+    names = lambda data: [r.get("record_id") if not r.get("gap") else "gap" for r in archive.salvaged(data)]
+    stream = b"".join(map(record, range(5)))
+    assert names(gzip.compress(stream)) == names(stream) == list("01234")
+    bad = stream.replace(b"page:2>\r\nContent-Length: 6", b"page:2>\r\nContent-Length: x")
+    assert names(gzip.compress(bad)) == names(bad) == ["0", "1", "gap", "3", "4"]
+    long = gzip.compress(b"".join(map(record, range(9))) + random.Random(1).randbytes(5000), 0)
+    assert names(long[:-3000]) == [*map(str, range(9)), "gap"]
+    assert names(long[:-3000] + gzip.compress(record(7))) == [*map(str, range(9)), "gap", "7"]
+
+
+def test_archive_files_stay_near_one_size(spark, monkeypatch):
+    monkeypatch.setattr(archive, "ARCHIVE_BYTES", 10_000)
+    rows = [(i, str(i), "u", random.Random(i).randbytes(1000)) for i in range(200)]
+    path = new_folder(spark, "test-archive-sizes")
+    archive.write(spark.createDataFrame(rows, "order long, id string, uri string, payload binary").coalesce(1), path)
+    sizes = [r["length"] for r in spark.read.format("binaryFile").load(path).select("length").collect()]
+    assert len(sizes) >= 20 and max(sizes) < 20_000
+    assert archive.records(archive.read(spark, path)).count() == 200
+
+
 def test_chat_perspectives(spark):
     turns = [(1, 0, "system", "Be kind."), (1, 1, "ann", "Hi"), (1, 2, "bob", None), (1, 3, "ann", "Bye"), (1, 3, "ann", "Bye"), (2, None, None, "?"), (3, 0, "system", "Only")]
     frame = spark.createDataFrame(turns, "conv_id long, turn int, role string, text string")
@@ -89,10 +114,32 @@ def test_token_totals(spark):
     assert [tuple(r) for r in counts.totals().collect()] == [("a", "en", "byte_bpe_50k", 1, 3)]
 
 
+def test_token_batches_of_any_name_and_tokenizer(spark):
+    path, folder = new_folder(spark, "test-counts"), os.environ["TOKENIZER_DIR"]
+    batch = spark.createDataFrame([(1, "a", "en", "hello world")], "sign int, source string, lang string, text string")
+    for ranks in ("byte_bpe_50k", "byte_bpe_multi_50k"):
+        counts = TokenCounts(spark, path, os.path.join(folder, f"{ranks}.tiktoken"))
+        for name in ("_b2", ".b", "b"):
+            assert counts.apply(name, batch) and not counts.apply(name, batch)
+    assert {(r["tokenizer"], r["documents"]) for r in counts.totals().collect()} == {("byte_bpe_50k", 3), ("byte_bpe_multi_50k", 3)}
+    assert counts.apply("none", batch.limit(0)) and counts.totals().count() == 2
+
+
 def test_mix_reaches_targets(spark, data_dir):
     documents = spark.read.parquet(f"{data_dir}/sf0.1/documents.parquet").select("doc_id", "text", "source")
     mix = mixing.taken(documents.union(spark.createDataFrame([(-1, None, None), (-2, "a b", None)], "doc_id long, text string, source string")))
     assert mix.where("taken > 2 * size").isEmpty()
     sources = mix.groupBy("source").agg(F.first("target").alias("target"), F.first("source_size").alias("size"), F.sum("taken").alias("taken")).collect()
     assert abs(sum(r["target"] for r in sources) - 1.5 * sum(r["size"] for r in sources)) < 1
-    assert all(abs(r["taken"] - r["target"]) <= max(0.01 * r["target"], 300) and r["target"] <= 2 * r["size"] for r in sources)
+    assert all(abs(r["taken"] - r["target"]) <= 0.5 and r["target"] <= 2 * r["size"] for r in sources)
+
+
+def test_small_sources_reach_their_targets(spark):
+    """Made-up sources from one word to many, most of them smaller than a slot."""
+    rows = [(100 * s + d, "w " * n, f"s{s:02}") for s, sizes in enumerate([(1,), (20,), (20, 20), (3,) * 9, (0, 5), (0,), (5000,), (64,), (63, 2)]) for d, n in enumerate(sizes)]
+    mix = mixing.taken(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    for source in {r["source"] for r in mix}:
+        mine = [r for r in mix if r["source"] == source]
+        assert abs(sum(r["taken"] for r in mine) - mine[0]["target"]) <= 0.5
+        assert all(r["taken"] <= 2 * r["size"] for r in mine)
+    assert mixing.taken(spark.createDataFrame([], "doc_id long, text string, source string")).collect() == []
