@@ -238,7 +238,8 @@ def approx_monthly_active_customers(spark: SparkSession, root: str) -> DataFrame
 def category_profit_at_order_cost(spark: SparkSession, root: str) -> DataFrame:
     s = _star(spark, root)
     versions = RawTables.of(spark, root).raw("product")
-    return products.category_profit_at_order_cost(s.fact_sales, versions, s.dim_product, s.dim_date)
+    fact = _fact_with(spark, root, order_columns=("OrderDate",))
+    return products.category_profit_at_order_cost(fact, versions, s.dim_product, s.dim_date)
 
 
 def discount_impact(spark: SparkSession, root: str) -> DataFrame:
@@ -285,7 +286,8 @@ def _fact_with(
     """The sales fact with further columns of its order lines or orders."""
     rt = RawTables.of(spark, root)
     lines = rt.conformed("sales_order_detail", READ_COLUMNS["sales_order_detail"] + line_columns)
-    orders = rt.conformed("sales_order_header", READ_COLUMNS["sales_order_header"] + order_columns)
+    order_read = tuple(dict.fromkeys(READ_COLUMNS["sales_order_header"] + order_columns))
+    orders = rt.conformed("sales_order_header", order_read)
     return fact_of(lines, orders, line_columns, order_columns)
 
 

@@ -1,29 +1,20 @@
 """Exact positional window functions that do not funnel rows through one task.
 
 ``F.ntile`` or a running ``F.sum`` over a window with no (or a coarse)
-``partitionBy`` sorts every row in a single task. Here the same results are
-computed in three distributed steps:
-
-1. range-partition the rows on (group, order) with Spark's range partitioner,
-   which samples the keys and cuts balanced, ordered ranges; the order ends
-   with a unique key, so heavy ties are split across ranges as well;
-2. number the rows inside each range after a local sort, and aggregate one
-   small row per (range, group) with its count (and sum);
-3. turn those small rows into offsets with a window over at most
-   ``ranges + groups`` rows and join them back by broadcast.
-
-The offsets table has at most one row per range and group: with no groups or
-calendar groups (years) that bound is fixed by the number of ranges and years,
-not by the data size, so it is broadcast; with one group per entity (say per
-customer) it is joined by a shuffle instead.
-
-Consistency: the numbered rows feed both the offsets and the final join, and
-the range bounds come from sampling. If the two branches planned the range
-exchange differently (column pruning does this), Spark would sample twice and
-could cut different ranges. The numbered rows are therefore checkpointed to the
-session's checkpoint folder (shared storage on a cluster) and both branches
-read that one copy; this also cuts the lineage, so a lost executor recomputes
-nothing upstream of it.
+``partitionBy`` sorts every row in a single task. Here the rows are first dealt into
+ranges of their value, each range is ordered for itself, and what lies in
+lower ranges is added as one number.
+
+``ntile`` and ``running_sum`` use fixed ranges: a thousand for every factor of e between two
+values. They follow from the value alone, so the plan stays lazy, can be recomputed anywhere and
+needs no stored copy. A small whole number, which a large share of all rows may have, is a range of
+its own and is cut further by the key. The table of ranges has some thousand rows, whatever the
+number of rows.
+
+``ordered_position`` takes any order instead. It samples the rows to cut even ranges, numbers them
+inside each range and checkpoints them, so that every branch of the plan sees the same ranges. Its
+offsets, one row per range and group, are broadcast if the groups are few and joined by a
+shuffle otherwise.
 """
 
 from __future__ import annotations
@@ -112,42 +103,68 @@ def tile_of(position: Column, size: Column, tiles: int) -> Column:
     )
 
 
+#: Ranges for a factor of e between values, and between the keys of rows with one value.
+VALUE_RANGES = 1000
+KEY_RANGES = 50
+#: Whole numbers below this bound never share a range.
+SINGLE_VALUES = 999
+
+
+def value_range(value: Column, per_factor: int = VALUE_RANGES) -> Column:
+    """The number of a value's range; it never falls as the value grows."""
+    number = value.cast("double")
+    return (F.signum(number) * F.floor(F.ln(F.abs(number) + 1) * per_factor)).cast("int")
+
+
+def _in_ranges(df: DataFrame, value: str, key: str, whole: Column) -> DataFrame:
+    """Adds ``__high`` and ``__low``; rows go by (value, key) as they go by (range, value, key)."""
+    single = whole & (F.abs(F.col(value)) < SINGLE_VALUES)
+    return df.withColumns(
+        {"__high": value_range(F.col(value)), "__low": F.when(single, value_range(F.col(key), KEY_RANGES)).otherwise(0)}
+    )
+
+
 def ntile(
     df: DataFrame,
     tiles: int,
-    order: Sequence[Column],
+    value: str,
+    key: str,
     groups: Sequence[str] = (),
     tile_col: str = "tile",
-    num_ranges: int | None = None,
+    whole: Column | None = None,
 ) -> DataFrame:
-    """Exact NTILE(tiles) over ``order`` within ``groups``, computed without a single-task sort."""
-    pos, size = "__pos", "__size"
-    placed = ordered_position(df, order, groups, pos, size, num_ranges)
-    return placed.withColumn(tile_col, tile_of(F.col(pos), F.col(size), tiles)).drop(pos, size)
+    """Exact NTILE(tiles) over rows by ``value``, then the unique numeric ``key``, within few ``groups``.
 
-
-def running_sum(
-    df: DataFrame,
-    value: str,
-    order: Sequence[Column],
-    sum_col: str = "running_sum",
-    num_ranges: int | None = None,
-    total_col: str | None = None,
-) -> DataFrame:
-    """Sum of ``value`` over this row and every row before it in a total ``order``.
-
-    The running sum inside a range is an ordinary window partitioned by range
-    id; the sums of earlier ranges come from the broadcast offsets table, and so does
-    the sum of all rows, which ``total_col`` optionally receives.
+    ``whole`` says for which rows all values compared with each other are whole numbers; by default none.
     """
-    ranged = _shared(_ranges(df, (), order, num_ranges).withColumn(_PID, F.spark_partition_id()))
-    inside = Window.partitionBy(_PID).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local = ranged.withColumn("__local_sum", F.sum(value).over(inside))
-    sums = ranged.groupBy(_PID).agg(F.sum(value).alias("__range_sum"))
-    before = Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sums.select(_PID, F.sum("__range_sum").over(before).alias("__sum_before"), *(
-        [F.sum("__range_sum").over(Window.partitionBy()).alias(total_col)] if total_col else []
-    ))
-    out = local.join(F.broadcast(offsets), _PID)
-    total = F.col("__local_sum") + F.coalesce(F.col("__sum_before"), F.lit(0).cast(df.schema[value].dataType))
-    return out.withColumn(sum_col, total).drop(_PID, "__local_sum", "__sum_before")
+    ranged = _in_ranges(df, value, key, F.lit(False) if whole is None else whole)
+    counts = ranged.groupBy(*groups, "__high", "__low").agg(F.count(F.lit(1)).alias("__n"))
+    lower = Window.partitionBy(*groups).orderBy("__high", "__low")
+    renamed = {name: f"__of_{name}" for name in [*groups, "__high", "__low"]}
+    before = counts.select(
+        *(F.col(name).alias(new) for name, new in renamed.items()),
+        (F.sum("__n").over(lower) - F.col("__n")).alias("__before"),
+        F.sum("__n").over(Window.partitionBy(*groups)).alias("__size"),
+    )
+    same = F.lit(True)
+    for name, new in renamed.items():
+        same = same & (F.col(name).eqNullSafe(F.col(new)) if name in groups else F.col(name) == F.col(new))
+    inside = F.row_number().over(Window.partitionBy(*groups, "__high", "__low").orderBy(value, key))
+    position = F.col("__before") + inside - 1
+    tiled = ranged.join(before, same).withColumn(tile_col, tile_of(position, F.col("__size"), tiles))
+    return tiled.drop("__high", "__low", "__before", "__size", *renamed.values())
+
+
+def running_sum(df: DataFrame, value: str, key: str, sum_col: str = "running_sum", total_col: str = "total") -> DataFrame:
+    """Adds the sum of ``value`` over this and all earlier rows, highest value first, then by ``key``, and the sum of all."""
+    ranged = df.withColumn("__range", value_range(F.col(value)))
+    sums = ranged.groupBy(F.col("__range").alias("__of")).agg(F.sum(value).alias("__sum"))
+    before = sums.select(
+        "__of",
+        (F.sum("__sum").over(Window.orderBy(F.col("__of").desc())) - F.col("__sum")).alias("__before"),
+        F.sum("__sum").over(Window.partitionBy()).alias(total_col),
+    )
+    order = Window.partitionBy("__range").orderBy(F.col(value).desc(), F.col(key).asc())
+    inside = F.sum(value).over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    summed = ranged.join(before, F.col("__range") == F.col("__of")).withColumn(sum_col, F.col("__before") + inside)
+    return summed.drop("__range", "__of", "__before")

@@ -69,7 +69,7 @@ def customer_lifetime_value(fact: DataFrame, dim_customer: DataFrame) -> DataFra
     The running share follows revenue descending, then CustomerKey ascending.
     The running sum is distributed, and the grand total comes from its range sums.
     """
-    ranked = running_sum(lifetime_revenue(fact, dim_customer), "Revenue", _clv_order(), "_cum", total_col="_total")
+    ranked = running_sum(lifetime_revenue(fact, dim_customer), "Revenue", "CustomerKey", "_cum", "_total")
     total = F.col("_total")
     return ranked.select(
         "CustomerKey",
@@ -189,7 +189,7 @@ def customer_segment_progression(
     dated = fact.join(F.broadcast(dim_date.select("DateKey", "Year")), "DateKey", "inner")
     yearly = dated.groupBy("Year", "CustomerKey").agg(exact_sum("LineTotal").alias("Revenue"))
     known = yearly.join(dim_customer.select("CustomerKey"), "CustomerKey", "left_semi")
-    tiled = ntile(known, tiles, [F.col("Revenue").asc(), F.col("CustomerKey").asc()], ["Year"], "CustomerSegment")
+    tiled = ntile(known, tiles, "Revenue", "CustomerKey", ["Year"], "CustomerSegment")
     prev = F.lag("CustomerSegment").over(Window.partitionBy("CustomerKey").orderBy("Year"))
     moved = tiled.withColumn("PreviousSegment", prev).where(
         F.col("PreviousSegment").isNotNull() & (F.col("CustomerSegment") > F.col("PreviousSegment"))
@@ -258,53 +258,80 @@ def _rfm_output(scored: DataFrame) -> DataFrame:
     )
 
 
+def _measures(values: DataFrame, dim_date: DataFrame) -> DataFrame:
+    """One row per customer and measure, with the value that the measure's score orders by.
+
+    The latest purchase counts in days before the last order date, negative, which gives the
+    same order as Recency descending and does not depend on ``as_of``.
+    """
+    days = -F.datediff(_anchor_date(dim_date), key_to_date("_last_key"))
+    row = lambda name, value, whole: F.struct(
+        F.lit(name).alias("_measure"), value.cast("decimal(38,6)").alias("_value"), F.lit(whole).alias("_whole")
+    )
+    rows = F.array(row("Recency", days, True), row("Frequency", F.col("Frequency"), True), row("Monetary", F.col("_monetary"), False))
+    return values.select("CustomerKey", "CustomerName", "_last_key", F.inline(rows))
+
+
+def _scored(scores: DataFrame, as_of) -> DataFrame:
+    """One row per customer again, from a score (``_score``) per measure."""
+    of = lambda name, column: F.max(F.when(F.col("_measure") == name, F.col(column)))
+    customers = scores.groupBy("CustomerKey").agg(
+        F.max("CustomerName").alias("CustomerName"),
+        F.max("_last_key").alias("_last_key"),
+        of("Frequency", "_value").cast("long").alias("Frequency"),
+        of("Monetary", "_value").alias("_monetary"),
+        *(of(name, "_score").alias(f"{name}Score") for name in ("Recency", "Frequency", "Monetary")),
+    )
+    return _rfm_output(customers.withColumn("Recency", _recency(as_of)))
+
+
 def rfm_segmentation(fact: DataFrame, dim_customer: DataFrame, dim_date: DataFrame, as_of=None) -> DataFrame:
     """Exact quintile scores on recency, frequency and monetary value, and the named segment.
 
-    Scores order by the latest purchase date (the same order as Recency
-    descending, so they do not depend on ``as_of``), Frequency and Monetary,
-    each then CustomerKey; each NTILE(5) is distributed.
+    Scores order by latest purchase, Frequency and Monetary, each then CustomerKey. All three
+    NTILE(5) are taken in one distributed pass over a row per customer and measure.
     """
-    values = rfm_values(fact, dim_customer, dim_date, as_of)
-    key = F.col("CustomerKey").asc()
-    scored = ntile(values, 5, [F.col("_last_key").asc(), key], tile_col="RecencyScore")
-    scored = ntile(scored, 5, [F.col("Frequency").asc(), key], tile_col="FrequencyScore")
-    scored = ntile(scored, 5, [F.col("_monetary").asc(), key], tile_col="MonetaryScore")
-    # Ranking keeps its rows; days up to today are counted whenever the result is read.
-    return _rfm_output(scored.withColumn("Recency", _recency(as_of)))
+    measures = _measures(rfm_values(fact, dim_customer, dim_date, as_of), dim_date)
+    return _scored(ntile(measures, 5, "_value", "CustomerKey", ["_measure"], "_score", F.col("_whole")), as_of)
+
+
+#: Keys kept of the customers whose value is a cut value, to cut between them.
+KEY_POINTS = 1000
 
 
 def rfm_segmentation_approx(
     fact: DataFrame, dim_customer: DataFrame, dim_date: DataFrame, as_of=None, accuracy: int = 10000
 ) -> DataFrame:
-    """RFM scores from approximate quintile cut points (``percentile_approx``).
+    """RFM scores from approximate quintile cut points, without ordering the customers.
 
-    One aggregate computes the four cut points of each measure in a bounded
-    sketch; a score is one plus the number of cut points below the value, so
-    equal values always share a score and no ordering of customers is needed.
+    A cut point is a pair of value and CustomerKey. Sketches of bounded size give the value at each
+    fifth. Counting the customers below that value and at it says how many of the latter
+    belong to the lower score; a sketch of their keys turns that share into a key.
     """
-    values = rfm_values(fact, dim_customer, dim_date, as_of)
-    probs = F.array(*[F.lit(p) for p in (0.2, 0.4, 0.6, 0.8)])
-    cuts = values.select(
-        F.struct(
-            F.percentile_approx("_last_key", probs, accuracy).alias("r"),
-            F.percentile_approx("Frequency", probs, accuracy).alias("f"),
-            F.percentile_approx(F.col("_monetary").cast("double"), probs, accuracy).alias("m"),
+    measures = _measures(rfm_values(fact, dim_customer, dim_date, as_of), dim_date)
+    number = F.col("_value").cast("double")
+    fifths = F.array(*(F.lit(i / 5) for i in range(1, 5)))
+    values = measures.groupBy("_measure").agg(F.percentile_approx(number, fifths, accuracy).alias("_at"), F.count(F.lit(1)).alias("_n"))
+    values = values.select(F.col("_measure").alias("_of"), "_n", F.posexplode("_at").alias("_cut", "_at"))
+    points = F.array(*(F.lit(i / KEY_POINTS) for i in range(KEY_POINTS + 1)))
+    same = number == F.col("_at")
+    # At most four cuts for each of three measures.
+    keys = (
+        measures.join(F.broadcast(values), F.col("_measure") == F.col("_of"))
+        .groupBy("_of", "_cut", "_at", "_n")
+        .agg(
+            F.count_if(number < F.col("_at")).alias("_below"),
+            F.count_if(same).alias("_same"),
+            F.percentile_approx(F.when(same, F.col("CustomerKey")), points, accuracy).alias("_keys"),
         )
-    ).scalar()
-    r_cuts, f_cuts, m_cuts = cuts.getField("r"), cuts.getField("f"), cuts.getField("m")
-
-    def score(value, cut_points):
-        below = [F.when(cut_points.getItem(i) < value, 1).otherwise(0) for i in range(4)]
-        return (below[0] + below[1] + below[2] + below[3] + 1).cast("int")
-
-    scored = values.select(
-        "*",
-        score(F.col("_last_key"), r_cuts).alias("RecencyScore"),
-        score(F.col("Frequency"), f_cuts).alias("FrequencyScore"),
-        score(F.col("_monetary").cast("double"), m_cuts).alias("MonetaryScore"),
     )
-    return _rfm_output(scored)
+    share = (F.ceil(F.col("_n") * (F.col("_cut") + 1) / 5) - F.col("_below")) / F.col("_same")
+    point = F.round(F.least(F.greatest(share, F.lit(0.0)), F.lit(1.0)) * KEY_POINTS).cast("int")
+    cut = F.struct(F.col("_at"), F.when(share <= 0, F.lit(-(2**63))).otherwise(F.get("_keys", point)).alias("key"))
+    cuts = keys.groupBy("_of").agg(F.collect_list(cut).alias("_cuts"))
+    passed = F.filter("_cuts", lambda c: (number > c["_at"]) | ((number == c["_at"]) & (F.col("CustomerKey") > c["key"])))
+    scores = measures.join(F.broadcast(cuts), F.col("_measure") == F.col("_of")).withColumn("_score", F.size(passed) + 1)
+    return _scored(scores, as_of)
 
 
 def customer_cohort_retention(fact: DataFrame, dim_date: DataFrame) -> DataFrame:

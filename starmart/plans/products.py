@@ -79,14 +79,15 @@ def standard_cost_periods(product: DataFrame) -> DataFrame:
 def category_profit_at_order_cost(
     fact: DataFrame, product_versions: DataFrame, dim_product: DataFrame, dim_date: DataFrame
 ) -> DataFrame:
-    """Monthly profit and margin per category, at the standard cost in force on the order date.
+    """Monthly profit and margin per category, at the standard cost in force when each line was ordered.
 
-    ``product_versions`` holds every version of each product, repeats included. Lines are
-    summed per day and product first: a version covers whole days, so cost x sum(qty) is
-    exact, and a best-selling product reaches the joins as one row per day.
+    ``fact`` carries the orders' ``OrderDate``, and ``product_versions`` holds every version of each
+    product, repeats included. Lines are summed per order time and product first: they share a
+    version, so cost x sum(qty) is exact, and of dates without a time of day a best-selling product
+    reaches the joins as one row each.
     """
-    daily = fact.groupBy("DateKey", "ProductKey").agg(exact_sum("LineTotal").alias("_rev"), F.sum("OrderQty").alias("_qty"))
-    dated = daily.join(F.broadcast(dim_date.select("DateKey", "OrderDate", "Year", "Month")), "DateKey", "inner")
+    timed = fact.groupBy("DateKey", "OrderDate", "ProductKey").agg(exact_sum("LineTotal").alias("_rev"), F.sum("OrderQty").alias("_qty"))
+    dated = timed.join(F.broadcast(dim_date.select("DateKey", "Year", "Month")), "DateKey", "inner")
     started = F.col("From").isNull() | (F.col("From") <= F.col("OrderDate"))
     running = F.col("Until").isNull() | (F.col("Until") > F.col("OrderDate"))
     costed = dated.join(standard_cost_periods(product_versions), "ProductKey", "inner").where(started & running)

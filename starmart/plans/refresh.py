@@ -3,7 +3,7 @@
 Each refresh follows the same shape: write a new version of every table to its own
 folder, run the quality checks on those files, raise naming every failing check,
 and only then let the catalog show the new versions. A failed write or a failed
-gate leaves the previously published tables as they were.
+gate leaves the previously published tables as they were, and what the refresh wrote is removed.
 """
 
 from __future__ import annotations
@@ -13,16 +13,17 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.functions import application_key
 from starmart.operators import quality
 from starmart.operators.conform import conform
 from starmart.operators.star import build_star
-from starmart.plans import customers, products, sales, territories
+from starmart.plans import analytics_views
 from starmart.sources import bronze as bronze_source
 from starmart.sources import files
 from starmart.sources.catalog import (
     Layers,
+    discard,
     ensure_database,
+    quoted,
     read_layer_table,
     read_version,
     switch_to,
@@ -50,14 +51,18 @@ def _publish(
     table_format: str,
 ) -> DataFrame:
     run_ts = run_ts or dt.datetime.now()
-    versions = {
-        name: write_version(with_audit_time(df, audit_column, run_ts), f"{database}.{name}", table_format)
-        for name, df in tables.items()
-    }
-    quality.quality_gate(report_of({name: read_version(spark, v) for name, v in versions.items()}.__getitem__))
-    empty = [name for name, version in versions.items() if not version.rows]
-    if empty:
-        raise EmptyLayerTableError(f"refusing to publish empty table(s): {', '.join(empty)}")
+    versions = {}
+    try:
+        for name, df in tables.items():
+            versions[name] = write_version(with_audit_time(df, audit_column, run_ts), f"{database}.{name}", table_format)
+        quality.quality_gate(report_of({name: read_version(spark, v) for name, v in versions.items()}.__getitem__))
+        empty = [name for name, version in versions.items() if not version.rows]
+        if empty:
+            raise EmptyLayerTableError(f"refusing to publish empty table(s): {', '.join(empty)}")
+    except Exception:
+        for version in versions.values():
+            discard(spark, version.path)
+        raise
     ensure_database(spark, database, comment)
     for version in versions.values():
         switch_to(spark, version)
@@ -94,12 +99,9 @@ def gold_refresh(
     layers: Layers = Layers(),
     run_ts: dt.datetime | None = None,
 ) -> DataFrame:
-    """Build the star from conformed tables, gate with the gold checks, publish six tables.
-
-    Views that the application has published over this gold layer follow the new tables.
-    """
+    """Build the star from conformed tables, gate with the gold checks, publish six tables."""
     star = build_star(silver)
-    counts = _publish(
+    return _publish(
         spark,
         star.tables(),
         quality.gold_quality_report,
@@ -109,13 +111,6 @@ def gold_refresh(
         run_ts,
         layers.table_format,
     )
-    if _VIEWED_LAYER.get(application_key()) == layers.gold:
-        _bind_views(spark, layers)
-    return counts
-
-
-#: The gold layer that each application's views read.
-_VIEWED_LAYER: dict[str, str] = {}
 
 
 def published(spark: SparkSession, database: str) -> Callable[[str], DataFrame]:
@@ -123,49 +118,16 @@ def published(spark: SparkSession, database: str) -> Callable[[str], DataFrame]:
     return lambda name: read_layer_table(spark, f"{database}.{name}")
 
 
-def analytics_views(gold: Callable[[str], DataFrame]) -> dict[str, DataFrame]:
-    """The sixteen analytical queries over a star, with default parameters."""
-    f, c, p = gold("fact_sales"), gold("dim_customer"), gold("dim_product")
-    t, s, d = gold("dim_territory"), gold("dim_salesperson"), gold("dim_date")
-    return {
-        "monthly_sales_growth": sales.monthly_sales_growth(f, d),
-        "category_revenue_share": sales.category_revenue_share(f, p, d),
-        "customer_lifetime_value": customers.customer_lifetime_value(f, c),
-        "top_customers_lifetime_value": customers.top_customers_lifetime_value(f, c),
-        "inactive_customers": customers.inactive_customers(f, c, d),
-        "top_products_by_month": products.top_products_by_month(f, p, d),
-        "product_pairs": products.product_pairs(f, p),
-        "territory_yoy_growth": territories.territory_yoy_growth(f, t, d),
-        "salespeople_above_average": territories.salespeople_above_average(f, s, t),
-        "customer_churn_risk": customers.customer_churn_risk(f, c, d),
-        "purchase_interval_by_segment": customers.purchase_interval_by_segment(f, d),
-        "low_margin_products": products.low_margin_products(f, p),
-        "monthly_sales_anomalies": sales.monthly_sales_anomalies(f, d),
-        "sales_by_weekday_season": sales.sales_by_weekday_season(f, d),
-        "customer_segment_progression": customers.customer_segment_progression(f, c, d),
-        "rfm_segmentation": customers.rfm_segmentation(f, c, d),
-    }
-
-
-def _bind_views(spark: SparkSession, layers: Layers) -> list[str]:
-    views = analytics_views(published(spark, layers.gold))
-    for name, df in views.items():
-        df.createOrReplaceGlobalTempView(name)
-    _VIEWED_LAYER[application_key()] = layers.gold
-    return list(views)
-
-
 def publish_analytics_views(spark: SparkSession, layers: Layers = Layers()) -> DataFrame:
-    """Create or replace the sixteen views over the published star; return (view_name, row_count).
+    """Create or replace the sixteen views in the gold layer; return (view_name, row_count).
 
-    Views are global temporary views (``global_temp.<name>``), visible to every session
-    of the application. A gold refresh of the same application moves them to its new
-    tables. Views that outlive the application, or that follow refreshes made by
-    another one, need a persistent metastore and SQL view text.
+    The catalog keeps each view's text and no rows. Every session that uses the catalog can
+    query them, and they show whatever the gold tables hold at that time. They last as long as the
+    catalog does: with a persistent metastore, beyond the application.
     """
-    views = _bind_views(spark, layers)
-    db = spark.conf.get("spark.sql.globalTempDatabase", "global_temp")
-    return table_counts(spark, [(name, f"{db}.{name}") for name in views], name_col="view_name")
+    for name in analytics_views.VIEWS:
+        spark.sql(analytics_views.statement(name, quoted(layers.gold)))
+    return table_counts(spark, [(name, f"{layers.gold}.{name}") for name in analytics_views.VIEWS], name_col="view_name")
 
 
 def layer_summary(spark: SparkSession, layer_names=("bronze", "silver", "gold"), layers: Layers = Layers()) -> DataFrame:

@@ -13,11 +13,12 @@ WITH versions AS (
     )
 ), lines AS (
     SELECT f.SalesOrderID, f.SalesOrderDetailID, d."Year", d."Month", p.Category, f.LineTotal, f.OrderQty,
-           coalesce(max_by(v.StandardCost, v.version) FILTER (WHERE v.ModifiedDate <= d.OrderDate),
+           coalesce(max_by(v.StandardCost, v.version) FILTER (WHERE v.ModifiedDate <= h.OrderDate),
                     min_by(v.StandardCost, v.version)) AS UnitCost
     FROM fact_sales f
     JOIN dim_product p ON f.ProductKey = p.ProductKey
     JOIN dim_date d ON f.DateKey = d.DateKey
+    JOIN c_sales_order_header h ON f.SalesOrderID = h.SalesOrderID
     JOIN versions v ON f.ProductKey = v.ProductID
     GROUP BY ALL
 ), monthly AS (

@@ -5,7 +5,7 @@ place in the database location (``<db location>/<table>/v<run id>``) and then
 points the catalog table at that folder. A layer writes all its versions before
 it switches the first table (``write_version``, ``switch_to``). Readers keep seeing
 the previous version until the switch, a failed write leaves the published tables
-untouched, and no earlier version is deleted (retention is left to the operator, as with
+untouched and no folder behind, and no published version is deleted (retention is left to the operator, as with
 a table format's vacuum). This also works when the catalog forgets its tables
 between applications while the warehouse folders remain. The format is a
 parameter (Parquet by default). Row counts are taken with
@@ -104,10 +104,20 @@ def write_version(df: DataFrame, table: str, table_format: str = "parquet") -> V
     writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.format(table_format).mode("errorifexists")
     if spark.catalog.tableExists(table) and spark.catalog.getTable(table).tableType == "MANAGED":
         raise RuntimeError(f"{table} is a managed table not published by this library; not replacing it")
-    writer.save(path)
+    try:
+        writer.save(path)
+    except Exception:
+        discard(spark, path)
+        raise
     return Version(table, path, table_format, int(obs.get["rows"]))
 
 
+def discard(spark: SparkSession, path: str) -> None:
+    """Remove the folder of a version that this run wrote and does not publish."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def read_version(spark: SparkSession, version: Version) -> DataFrame:
     """The rows of a written version, without audit columns."""
     df = spark.read.format(version.table_format).load(version.path)

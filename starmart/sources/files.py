@@ -4,15 +4,19 @@ Listing is metadata work that Spark's own file index also does on the driver:
 the Hadoop ``FileSystem`` of the root lists regular files recursively with
 their length and modification time (folders are not rows). Content
 fingerprints are computed on the executors, one task per file, by the
-``binaryFile`` source and ``md5``; the few files it cannot take, very large ones
-and those whose names start with ``.`` or ``_``, are read as a stream. Any Hadoop-compatible root works (local
-paths, HDFS, object stores).
+``binaryFile`` source and ``md5``. Files it cannot take, very large ones
+and those whose names start with ``.`` or ``_``, are read there in pieces. Any Hadoop-compatible root works;
+reading in pieces needs one that Arrow opens as well (local paths, HDFS, S3, Google Cloud Storage).
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import hashlib
+import re
+from collections.abc import Iterable, Iterator
 
+import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,6 +37,7 @@ def _fs_and_root(spark: SparkSession, root: str):
 
 #: The ``binaryFile`` source holds a file in one row, so larger files are read as a stream.
 MAX_ROW_BYTES = 256 * 1024 * 1024
+PIECE_BYTES = 8 * 1024 * 1024
 
 
 def list_files(spark: SparkSession, root: str) -> DataFrame:
@@ -69,8 +74,11 @@ def file_inventory(spark: SparkSession, root: str) -> DataFrame:
     listing = list_files(spark, root)
     by_row = (F.col("size_bytes") <= MAX_ROW_BYTES) & ~F.col("file_name").rlike("^[._]")
     files = listing.where("size_bytes > 0").select("path", by_row.alias("by_row")).collect()
-    digests = spark.createDataFrame(
-        [(r["path"], _streamed_md5(spark, r["path"])) for r in files if not r["by_row"]], "_p string, _md5 string"
+    in_pieces = [(r["path"],) for r in files if not r["by_row"]]
+    digests = (
+        spark.createDataFrame(in_pieces, "_p string")
+        .repartition(max(len(in_pieces), 1))
+        .mapInArrow(_streamed_md5, "_p string, _md5 string")
     )
     in_rows = [r["path"] for r in files if r["by_row"]]
     if in_rows:
@@ -85,15 +93,18 @@ def file_inventory(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def _streamed_md5(spark: SparkSession, path: str) -> str:
-    """MD5 of a file read in small pieces, whatever its size."""
-    jvm = spark.sparkContext._jvm
-    file = jvm.org.apache.hadoop.fs.Path(path)
-    stream = file.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).open(file)
-    try:
-        return jvm.org.apache.commons.codec.digest.DigestUtils.md5Hex(stream)
-    finally:
-        stream.close()
+def _streamed_md5(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """MD5 of files read in small pieces, whatever their size."""
+    for batch in batches:
+        digests = []
+        for path in batch.column(0).to_pylist():
+            system, name = FileSystem.from_uri(re.sub("^file:/+", "file:///", path))
+            digest = hashlib.md5()
+            with system.open_input_stream(name, compression=None) as stream:
+                while piece := stream.read(PIECE_BYTES):
+                    digest.update(piece)
+            digests.append(digest.hexdigest())
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(digests, pa.string())], names=["_p", "_md5"])
 
 
 def validate_extract(spark: SparkSession, path: str) -> int:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from starmart import jobs
@@ -25,8 +26,9 @@ def test_monthly_active_customers_within_five_percent(spark, data_dir):
     assert all(abs(r.ActiveCustomers - r.exact) <= 0.05 * r.exact for r in joined)
 
 
-def test_rfm_approx_scores_close_to_exact(spark, data_dir):
-    s = RawTables.of(spark, os.path.join(data_dir, "sf0.01")).star
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1"])
+def test_rfm_approx_scores_close_to_exact(spark, data_dir, folder):
+    s = RawTables.of(spark, os.path.join(data_dir, folder)).star
     as_of = dt.date(2026, 1, 1)
     exact = customers.rfm_segmentation(s.fact_sales, s.dim_customer, s.dim_date, as_of)
     approx = customers.rfm_segmentation_approx(s.fact_sales, s.dim_customer, s.dim_date, as_of)
@@ -34,11 +36,9 @@ def test_rfm_approx_scores_close_to_exact(spark, data_dir):
     a = {r.CustomerKey: r for r in approx.collect()}
     assert e.keys() == a.keys()
     for score in ("RecencyScore", "FrequencyScore", "MonetaryScore"):
-        assert all(abs(getattr(a[k], score) - getattr(e[k], score)) <= 1 for k in e)
-    by_value = {}
-    for r in a.values():
-        by_value.setdefault(r.Frequency, set()).add(r.FrequencyScore)
-    assert all(len(v) == 1 for v in by_value.values())
+        apart = [abs(getattr(a[k], score) - getattr(e[k], score)) for k in e]
+        assert max(apart) <= 1 and apart.count(0) >= 0.98 * len(apart), score
+    assert all((a[k].Recency, a[k].Frequency, a[k].Monetary) == (e[k].Recency, e[k].Frequency, e[k].Monetary) for k in e)
     assert all(r.RFMScore == f"{r.RecencyScore}{r.FrequencyScore}{r.MonetaryScore}" for r in a.values())
 
 

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starmart import jobs
-from starmart.plans import refresh
+from starmart.plans import analytics_views, refresh
 from starmart.sources.catalog import Layers, ensure_database, overwrite_table, table_folder
 from starmart.sources.tables import RawTables
 from starmart.specs import ENTITIES
@@ -45,14 +45,20 @@ def test_rerun_publishes_identical_rows_and_keeps_old_versions(spark, published)
     assert len([v for v in os.listdir(folder) if v.startswith("v")]) >= 2
 
 
-def test_views_are_readable_from_a_new_session(spark, published, data_dir):
+def sorted_rows(df) -> list[tuple]:
+    return sorted(map(tuple, df.collect()), key=str)
+
+
+def test_views_equal_the_jobs_in_a_new_session(spark, published, data_dir):
     counts = dict(tuple(r) for r in refresh.publish_analytics_views(spark, LAYERS).collect())
-    assert len(counts) == 16
+    assert set(counts) == set(analytics_views.VIEWS) and len(counts) == 16
     other = spark.newSession()
-    assert other.table("global_temp.monthly_sales_growth").count() == counts["monthly_sales_growth"]
-    direct = jobs.monthly_sales_growth(spark, os.path.join(data_dir, "sf0.001"))
-    assert sorted(map(tuple, other.table("global_temp.monthly_sales_growth").collect())) == sorted(
-        map(tuple, direct.collect()))
+    for name in counts:
+        view, job = other.table(f"{LAYERS.gold}.{name}"), getattr(jobs, name)(spark, os.path.join(data_dir, "sf0.001"))
+        assert view.dtypes == job.dtypes, name
+        rows = sorted_rows(view)
+        assert rows == sorted_rows(job) and len(rows) == counts[name], name
+        assert spark.catalog.getTable(f"{LAYERS.gold}.{name}").tableType == "VIEW"
 
 
 def test_layer_summary_lists_published_tables(spark, published):
@@ -62,16 +68,15 @@ def test_layer_summary_lists_published_tables(spark, published):
 
 
 def test_views_follow_a_gold_refresh(spark, data_dir):
+    """Views show new gold tables without being created again."""
     layers = Layers(silver="v_silver", gold="v_gold")
     first, second = (RawTables(spark, os.path.join(data_dir, name)) for name in ("sf0.001", "sf0.01"))
     refresh.gold_refresh(spark, first.conformed, layers)
     refresh.publish_analytics_views(spark, layers)
     refresh.gold_refresh(spark, second.conformed, layers)
-    expected = refresh.analytics_views(second.star.tables().__getitem__)
-    for name in ("customer_lifetime_value", "rfm_segmentation", "monthly_sales_growth", "product_pairs"):
-        assert sorted(map(tuple, spark.table(f"global_temp.{name}").collect()), key=str) == sorted(
-            map(tuple, expected[name].collect()), key=str
-        ), name
+    for name in ("customer_lifetime_value", "customer_segment_progression", "rfm_segmentation", "product_pairs"):
+        job = getattr(jobs, name)(spark, os.path.join(data_dir, "sf0.01"))
+        assert sorted_rows(spark.table(f"{layers.gold}.{name}")) == sorted_rows(job), name
 
 
 def test_failed_write_leaves_all_tables_as_they_were(spark, data_dir):
@@ -83,8 +88,13 @@ def test_failed_write_leaves_all_tables_as_they_were(spark, data_dir):
         rows = RawTables(spark, os.path.join(data_dir, "sf0.01")).conformed(name)
         return rows.withColumn("SalesQuota", F.raise_error(F.lit("lost")).cast("double")) if name == "sales_person" else rows
 
+    def folders() -> set[str]:
+        return {f"{name}/{v}" for name in refresh.STAR_TABLES for v in os.listdir(table_folder(spark, f"{layers.gold}.{name}").replace("file:", ""))}
+
+    kept = folders()
     with pytest.raises(Exception, match="lost"):
         refresh.gold_refresh(spark, broken, layers)
+    assert folders() == kept
     assert {name: spark.table(f"{layers.gold}.{name}").count() for name in refresh.STAR_TABLES} == before
 
 
