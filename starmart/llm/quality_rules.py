@@ -9,6 +9,7 @@ changes the cost, never the verdict.
 
 from __future__ import annotations
 
+import json
 import time
 from dataclasses import dataclass
 
@@ -20,8 +21,8 @@ from starmart.llm.common import WORD, stored, text_or_empty, words_of
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 #: Documents whose rule times and rejections decide the order of the rules.
-SAMPLE_ROWS = 2000
-SAMPLE_CHARS = 20_000
+SAMPLE_ROWS = 1000
+SAMPLE_CHARS = 3000
 #: How often each rule is tried on every sampled row to time it.
 SAMPLE_TURNS = 20
 
@@ -58,13 +59,14 @@ def measured(documents: DataFrame) -> DataFrame:
     columns = [c for c in documents.columns if c not in _MEASURES]
     split = documents.select(*columns, words_of(text).alias("_words"), lines.alias("_lines")).withColumn("_width", F.length(F.bin(F.size("_words"))))
     ranked = split.withColumn("_ranked", F.sort_array(_placed_groups(F.col("_words"), F.col("_width"))))
+    ranked = ranked.withColumn("_alike", _alike(F.col("_ranked"), F.col("_width"))).drop("_ranked")
     measures = F.struct(
         F.size("_words").cast("long").alias("n_words"),
         F.length(F.array_join("_words", "")).cast("long").alias("word_chars"),
         F.regexp_count(text, F.lit("[#*$%&|<>]")).cast("long").alias("n_symbols"),
         F.size("_lines").cast("long").alias("n_lines"),
         (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long").alias("n_dup_lines"),
-        _covered(F.col("_words"), F.col("_ranked"), F.col("_width")).alias("n_repeat_words"),
+        _covered(F.col("_words"), F.col("_alike"), F.col("_width")).alias("n_repeat_words"),
     )
     # The row number is always there. It only keeps the optimizer from copying the measures into
     # filters and conditions above, where they would be computed again each time they are named.
@@ -83,22 +85,31 @@ def _placed_groups(words: Column, width: Column) -> Column:
     return F.slice(placed, F.lit(1), F.greatest(F.size(words) - 2, F.lit(0)))
 
 
-def _covered(words: Column, ranked: Column, width: Column) -> Column:
+def _same_hash(x: Column, y: Column, width: Column) -> Column:
+    return F.coalesce(F.call_function("shiftrightunsigned", x.bitwiseXOR(y), width) == 0, F.lit(False))
+
+
+def _alike(ranked: Column, width: Column) -> Column:
+    """The placed groups whose hash a neighbour has as well."""
+    return F.filter(ranked, lambda x, i: _same_hash(x, F.get(ranked, i + 1), width) | _same_hash(x, F.get(ranked, i - 1), width))
+
+
+def _covered(words: Column, alike: Column, width: Column) -> Column:
     """How many words lie in groups that are there twice or more.
 
     Equal groups are neighbours by hash, or have one group of the same hash between them. Their
     words are compared, so that a chance agreement of hashes counts for nothing.
     """
-    later = lambda n: F.slice(ranked, F.lit(n + 1), F.greatest(F.size(ranked) - n, F.lit(0)))
     place = lambda x: x.bitwiseAND(F.call_function("shiftleft", F.lit(1).cast("long"), width) - 1).cast("int")
     group = lambda x: F.slice(words, place(x) + 1, F.lit(3))
 
-    def equal(n: int) -> Column:
-        pairs = F.arrays_zip(ranked.alias("x"), later(n).alias("y"))
-        alike = lambda p: F.call_function("shiftrightunsigned", p["x"].bitwiseXOR(p["y"]), width) == 0
-        return F.filter(pairs, lambda p: F.when(alike(p), group(p["x"]) == group(p["y"])).otherwise(False))
+    def repeated(x: Column, i: Column) -> Column:
+        same = F.lit(False)
+        for other in (F.get(alike, i + step) for step in (2, -2, 1, -1)):
+            same = F.when(_same_hash(x, other, width) & (group(x) == group(other)), True).otherwise(same)
+        return same
 
-    found = F.transform(F.concat(equal(1), equal(2)), lambda p: F.concat(*(F.array(place(p[k]), place(p[k]) + 1, place(p[k]) + 2) for k in ("x", "y"))))
+    found = F.transform(F.filter(alike, repeated), lambda x: F.array(place(x), place(x) + 1, place(x) + 2))
     return F.size(F.array_distinct(F.flatten(found))).cast("long")
 
 
@@ -113,8 +124,9 @@ def ordered(documents: DataFrame, candidates: list[Rule]) -> list[Rule]:
     the first SAMPLE_CHARS are enough to order the rules.
     """
     spark = documents.sparkSession
-    first = documents.select(F.left("text", F.lit(SAMPLE_CHARS)).alias("text")).head(SAMPLE_ROWS)
-    sample = stored(measured(spark.createDataFrame(first, "text string")).where(~_fails_base()), "rule-sample")
+    first = json.dumps([r[0] for r in documents.select(F.left("text", F.lit(SAMPLE_CHARS))).head(SAMPLE_ROWS)])
+    texts = spark.range(1).select(F.explode(F.from_json(F.lit(first), "array<string>")).alias("text"))
+    sample = stored(measured(texts).where(~_fails_base()), "rule-sample")
     shares = sample.agg(*(F.avg(F.coalesce(r.rejects, F.lit(False)).cast("int")).alias(r.name) for r in candidates)).first()
     repeated = sample.withColumn("_turn", F.explode(F.sequence(F.lit(1), F.lit(SAMPLE_TURNS))))
 
