@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.money import exact_sum, to_double
+from starmart.sources.storage import ensure_checkpoint_dir
 from starmart.specs import ENTITIES
 
 REPORT_SCHEMA = "check string, invalid_count bigint, passed boolean"
@@ -334,6 +335,9 @@ def quarantine_orders(
             }
         ),
     )
+    # Both tables are checked once; the passing and the failing rows read the result.
+    ensure_checkpoint_dir(header.sparkSession)
+    h, d = h.checkpoint(), d.checkpoint()
     q_header = h.select(
         F.lit("sales_order_header").alias("table_name"),
         "SalesOrderID",

@@ -11,8 +11,8 @@ from starmart.plans.products import order_product_counts, pairs_in_orders
 SCORE = "decimal(28,12)"
 
 
-def product_neighbours(fact: DataFrame, sellers: DataFrame, keep: int) -> DataFrame:
-    """The ``keep`` products most often ordered along with each product.
+def product_neighbours(fact: DataFrame, sellers: DataFrame, keep: int | None) -> DataFrame:
+    """The ``keep`` products most often ordered along with each product, or all of them for None.
 
     Similarity is the cosine of the two products' orders: common orders divided by the
     geometric mean of their own numbers of orders.
@@ -28,16 +28,19 @@ def product_neighbours(fact: DataFrame, sellers: DataFrame, keep: int) -> DataFr
     both_ways = scored.select(F.col("ProductKey1").alias("_bought"), F.col("ProductKey2").alias("ProductKey"), "_score").unionByName(
         scored.select(F.col("ProductKey2").alias("_bought"), F.col("ProductKey1").alias("ProductKey"), "_score")
     )
+    if keep is None:
+        return both_ways
     nearest = F.row_number().over(Window.partitionBy("_bought").orderBy(F.col("_score").desc(), "ProductKey"))
     return both_ways.withColumn("_near", nearest).where(F.col("_near") <= keep).drop("_near")
 
 
 def product_recommendations(
-    fact: DataFrame, dim_customer: DataFrame, dim_product: DataFrame, n: int = 10, neighbours: int = 30
+    fact: DataFrame, dim_customer: DataFrame, dim_product: DataFrame, n: int = 10, neighbours: int | None = 30
 ) -> DataFrame:
     """The ``n`` best products per buying customer among those the customer never bought.
 
-    A product scores the summed similarity to what the customer bought, plus a tiny share for
+    A product scores the summed similarity to what the customer bought, of which each product counts
+    for its ``neighbours`` nearest ones (None: for all, at more rows per purchase), plus a tiny share for
     its popularity, which settles ties. Best sellers fill up the list of a customer whose
     purchases suggest too little: of the first n + b best sellers, a customer with b products
     lacks n at least. So each list is full unless the catalogue itself runs out.
