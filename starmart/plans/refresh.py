@@ -20,14 +20,15 @@ from starmart.plans import analytics_views
 from starmart.sources import bronze as bronze_source
 from starmart.sources import files
 from starmart.sources.catalog import (
+    Buckets,
     Layers,
-    discard,
     ensure_database,
     quoted,
     read_layer_table,
     read_version,
     switch_to,
     table_counts,
+    unpublished,
     with_audit_time,
     write_version,
 )
@@ -35,6 +36,13 @@ from starmart.specs import ENTITIES
 
 STAR_TABLES = ("dim_customer", "dim_product", "dim_territory", "dim_salesperson", "dim_date", "fact_sales")
 
+#: Tables as large as the order lines, joined on SalesOrderID. They are published in buckets of it.
+ORDER_TABLES = ("sales_order_header", "sales_order_detail", "fact_sales")
+
+
+def order_buckets(spark: SparkSession, layers: Layers) -> Buckets:
+    return Buckets("SalesOrderID", layers.order_buckets or int(spark.conf.get("spark.sql.shuffle.partitions")))
+
 
 class EmptyLayerTableError(RuntimeError):
     """A table about to be published has no rows."""
@@ -48,21 +56,18 @@ def _publish(
     comment: str,
     audit_column: str,
     run_ts: dt.datetime | None,
-    table_format: str,
+    layers: Layers,
 ) -> DataFrame:
     run_ts = run_ts or dt.datetime.now()
-    versions = {}
-    try:
+    with unpublished(spark) as versions:
         for name, df in tables.items():
-            versions[name] = write_version(with_audit_time(df, audit_column, run_ts), f"{database}.{name}", table_format)
+            timed = with_audit_time(df, audit_column, run_ts)
+            buckets = order_buckets(spark, layers) if name in ORDER_TABLES else None
+            versions[name] = write_version(timed, f"{database}.{name}", layers.table_format, buckets)
         quality.quality_gate(report_of({name: read_version(spark, v) for name, v in versions.items()}.__getitem__))
         empty = [name for name, version in versions.items() if not version.rows]
         if empty:
             raise EmptyLayerTableError(f"refusing to publish empty table(s): {', '.join(empty)}")
-    except Exception:
-        for version in versions.values():
-            discard(spark, version.path)
-        raise
     ensure_database(spark, database, comment)
     for version in versions.values():
         switch_to(spark, version)
@@ -89,7 +94,7 @@ def silver_refresh(
         layers.comments["silver"],
         "_silver_processed_at",
         run_ts,
-        layers.table_format,
+        layers,
     )
 
 
@@ -109,7 +114,7 @@ def gold_refresh(
         layers.comments["gold"],
         "_gold_processed_at",
         run_ts,
-        layers.table_format,
+        layers,
     )
 
 

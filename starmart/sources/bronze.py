@@ -16,11 +16,18 @@ from __future__ import annotations
 import datetime as dt
 import re
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.sources.catalog import Layers, ensure_database, overwrite_table, table_counts, with_audit_time
+from starmart.sources.catalog import (
+    Layers,
+    ensure_database,
+    switch_to,
+    table_counts,
+    unpublished,
+    with_audit_time,
+    write_version,
+)
 from starmart.specs import ENTITIES, EntitySpec
 
 # Marker that never occurs in extracts: with it as the null token, an empty
@@ -80,34 +87,27 @@ def bronze_load(
 ) -> DataFrame:
     """Load every entity's extracts into ``<bronze>.<entity>``; return (table_name, row_count).
 
-    All extracts are parsed and counted before the first write, so a malformed
-    file or an empty entity stops the load with nothing overwritten. The parsed
-    rows are kept (memory and disk) between the check and the write.
+    Every extract is parsed once, into a new version of its table in shared storage, and the
+    catalog shows none of them before all are written. A malformed file or an empty entity thus
+    stops the load with the published tables as they were, and what it wrote is removed.
     """
     run_ts = run_ts or dt.datetime.now()
     names = entities or list(ENTITIES)
-    parsed = {}
-    try:
+    with unpublished(spark) as versions:
         for name in names:
             df = with_audit_time(read_extract(spark, extract_path(raw_root, name), ENTITIES[name]), "_ingested_at", run_ts)
-            parsed[name] = df.persist(StorageLevel.MEMORY_AND_DISK)
-        counts = {}
-        for name, df in parsed.items():
             try:
-                counts[name] = df.count()
+                versions[name] = write_version(df, f"{layers.bronze}.{name}", layers.table_format)
             except Exception as error:
                 if "MALFORMED" not in str(error):
                     raise
                 raise _format_error(name, ENTITIES[name], error) from error
-        empty = [n for n, c in counts.items() if c == 0]
+        empty = [name for name, version in versions.items() if not version.rows]
         if empty:
             raise EmptyExtractError(f"empty extract for: {', '.join(empty)}")
-        ensure_database(spark, layers.bronze, layers.comments["bronze"])
-        for name, df in parsed.items():
-            overwrite_table(df, f"{layers.bronze}.{name}", layers.table_format)
-    finally:
-        for df in parsed.values():
-            df.unpersist()
+    ensure_database(spark, layers.bronze, layers.comments["bronze"])
+    for version in versions.values():
+        switch_to(spark, version)
     return table_counts(spark, [(n, f"{layers.bronze}.{n}") for n in names])
 
 

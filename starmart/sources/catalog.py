@@ -11,15 +11,21 @@ between applications while the warehouse folders remain. The format is a
 parameter (Parquet by default). Row counts are taken with
 ``DataFrame.observe`` during the write, so the table is not scanned again just
 to count it.
+
+Large tables that are joined on the same key can be published in buckets of that
+key (``Buckets``). Joins and groupings on it then read matching buckets side by side
+and move no rows.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 
 AUDIT_COLUMNS = ("_source_file", "_ingested_at", "_silver_processed_at", "_gold_processed_at")
@@ -27,7 +33,10 @@ AUDIT_COLUMNS = ("_source_file", "_ingested_at", "_silver_processed_at", "_gold_
 
 @dataclass(frozen=True)
 class Layers:
-    """Namespace names of the bronze, silver and gold layers and the table format."""
+    """Namespace names of the bronze, silver and gold layers, the table format and the order tables' buckets.
+
+    ``order_buckets`` should give buckets of a few hundred MB; None takes the session's shuffle partitions.
+    """
 
     bronze: str = "bronze"
     silver: str = "silver"
@@ -36,6 +45,7 @@ class Layers:
     history: str = "history"
     marts: str = "marts"
     table_format: str = "parquet"
+    order_buckets: int | None = None
     comments: dict = field(
         default_factory=lambda: {
             "bronze": "Raw extracts as text, one table per entity, with source file and load time",
@@ -48,6 +58,14 @@ class Layers:
     )
 
 
+@dataclass(frozen=True)
+class Buckets:
+    """How a table's rows are dealt into files: by the hash of ``column``, sorted by it."""
+
+    column: str
+    count: int
+
+
 @dataclass(frozen=True)
 class Version:
     """Rows written for a table that the catalog does not show yet."""
@@ -56,6 +74,7 @@ class Version:
     path: str
     table_format: str
     rows: int
+    buckets: Buckets | None = None
 
 
 def quoted(name: str) -> str:
@@ -95,21 +114,46 @@ def overwrite_table(df: DataFrame, table: str, table_format: str = "parquet") ->
     return version.rows
 
 
-def write_version(df: DataFrame, table: str, table_format: str = "parquet") -> Version:
+def write_version(df: DataFrame, table: str, table_format: str = "parquet", buckets: Buckets | None = None) -> Version:
     """Write ``df`` to a new folder of ``table`` without changing what readers see."""
     spark = df.sparkSession
     stamp = dt.datetime.now().strftime("%Y%m%d%H%M%S")
     path = f"{table_folder(spark, table)}/v{stamp}-{uuid.uuid4().hex[:8]}"
     obs = Observation(f"rows:{table}:{uuid.uuid4().hex[:8]}")
-    writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.format(table_format).mode("errorifexists")
+    dealt = df.repartition(buckets.count, buckets.column) if buckets else df
+    writer = dealt.observe(obs, F.count(F.lit(1)).alias("rows")).write.format(table_format).mode("errorifexists")
     if spark.catalog.tableExists(table) and spark.catalog.getTable(table).tableType == "MANAGED":
         raise RuntimeError(f"{table} is a managed table not published by this library; not replacing it")
     try:
-        writer.save(path)
+        if buckets:
+            _save_in_buckets(spark, writer, path, buckets)
+        else:
+            writer.save(path)
     except Exception:
         discard(spark, path)
         raise
-    return Version(table, path, table_format, int(obs.get["rows"]))
+    return Version(table, path, table_format, int(obs.get["rows"]), buckets)
+
+
+def _save_in_buckets(spark: SparkSession, writer: DataFrameWriter, path: str, buckets: Buckets) -> None:
+    """Spark writes buckets only for a table, so a passing one outside the layers names the folder meanwhile."""
+    passing = f"spark_catalog.default.written_{uuid.uuid4().hex}"
+    try:
+        writer.bucketBy(buckets.count, buckets.column).sortBy(buckets.column).option("path", path).saveAsTable(passing)
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {passing}")
+
+
+@contextmanager
+def unpublished(spark: SparkSession) -> Iterator[dict[str, Version]]:
+    """Versions by name, to be filled; if the block fails, their folders are removed."""
+    versions: dict[str, Version] = {}
+    try:
+        yield versions
+    except Exception:
+        for version in versions.values():
+            discard(spark, version.path)
+        raise
 
 
 def discard(spark: SparkSession, path: str) -> None:
@@ -127,18 +171,34 @@ def read_version(spark: SparkSession, version: Version) -> DataFrame:
 def switch_to(spark: SparkSession, version: Version) -> None:
     """Let the catalog table show ``version``.
 
-    A table that keeps its columns is pointed at the new folder in one step. Only one
-    whose columns changed is dropped and created again.
+    A table that keeps its columns and buckets is pointed at the new folder in one step. Only one
+    whose columns or buckets changed is dropped and created again.
     """
     name = quoted(version.table)
+    new = spark.read.format(version.table_format).load(version.path)
     if spark.catalog.tableExists(version.table):
-        new = spark.read.format(version.table_format).load(version.path)
-        if spark.table(version.table).dtypes == new.dtypes:
+        if spark.table(version.table).dtypes == new.dtypes and table_buckets(spark, version.table) == version.buckets:
             spark.sql(f"ALTER TABLE {name} SET LOCATION '{version.path}'")
             spark.catalog.refreshTable(version.table)
             return
         spark.sql(f"DROP TABLE {name}")
-    spark.catalog.createTable(version.table, path=version.path, source=version.table_format)
+    if version.buckets is None:
+        spark.catalog.createTable(version.table, path=version.path, source=version.table_format)
+        return
+    columns = ", ".join(f"`{column}` {kind}" for column, kind in new.dtypes)
+    key = f"`{version.buckets.column}`"
+    spark.sql(
+        f"CREATE TABLE {name} ({columns}) USING {version.table_format} "
+        f"CLUSTERED BY ({key}) SORTED BY ({key}) INTO {version.buckets.count} BUCKETS LOCATION '{version.path}'"
+    )
+
+
+def table_buckets(spark: SparkSession, table: str) -> Buckets | None:
+    """The buckets of a published table, if it has any."""
+    about = {r["col_name"]: r["data_type"] for r in spark.sql(f"DESCRIBE TABLE EXTENDED {quoted(table)}").collect()}
+    if "Num Buckets" not in about:
+        return None
+    return Buckets(about["Bucket Columns"].strip("[]`"), int(about["Num Buckets"]))
 
 
 def read_layer_table(spark: SparkSession, table: str) -> DataFrame:

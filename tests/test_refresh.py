@@ -8,8 +8,18 @@ import pytest
 from pyspark.sql import functions as F
 
 from starmart import jobs
+from starmart.operators.star import build_fact_sales
 from starmart.plans import analytics_views, refresh
-from starmart.sources.catalog import Layers, ensure_database, overwrite_table, table_folder
+from starmart.sources.catalog import (
+    Buckets,
+    Layers,
+    ensure_database,
+    overwrite_table,
+    switch_to,
+    table_buckets,
+    table_folder,
+    write_version,
+)
 from starmart.sources.tables import RawTables
 from starmart.specs import ENTITIES
 
@@ -79,6 +89,40 @@ def test_views_follow_a_gold_refresh(spark, data_dir):
         assert sorted_rows(spark.table(f"{layers.gold}.{name}")) == sorted_rows(job), name
 
 
+def shuffles(df) -> int:
+    """How many times the plan moves rows between tasks."""
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return plan.count("Exchange hashpartitioning")
+
+
+def test_order_tables_join_without_a_shuffle(spark, published, data_dir):
+    silver, gold = (refresh.published(spark, name) for name in (LAYERS.silver, LAYERS.gold))
+    small = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        fact = build_fact_sales(silver("sales_order_detail"), silver("sales_order_header"))
+        assert shuffles(fact) == 0
+        assert sorted_rows(fact) == sorted_rows(gold("fact_sales"))
+        lines = gold("fact_sales").select("SalesOrderID", "ProductKey")
+        assert shuffles(lines.join(lines.withColumnRenamed("ProductKey", "other"), "SalesOrderID")) == 0
+        raw = RawTables(spark, os.path.join(data_dir, "sf0.001"))
+        assert shuffles(build_fact_sales(raw.raw("sales_order_detail"), raw.raw("sales_order_header"))) == 2
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", small)
+
+
+def test_another_number_of_buckets(spark):
+    """A table follows when its buckets change, appear or go."""
+    ensure_database(spark, "bucketed")
+    for count in (None, 3, 3, 5, None):
+        buckets = Buckets("id", count) if count else None
+        version = write_version(spark.range(100), "bucketed.numbers", buckets=buckets)
+        switch_to(spark, version)
+        assert table_buckets(spark, "bucketed.numbers") == buckets
+        assert spark.table("bucketed.numbers").groupBy("id").count().count() == version.rows == 100
+    assert not [t for t in spark.catalog.listTables("default") if t.name.startswith("written_")]
+
+
 def test_failed_write_leaves_all_tables_as_they_were(spark, data_dir):
     layers = Layers(gold="f_gold")
     rt = RawTables(spark, os.path.join(data_dir, "sf0.001"))
