@@ -32,10 +32,12 @@ from pyspark.sql.types import LongType, StructField, StructType
 from starmart.operators.conform import conform
 from starmart.operators.dedup import latest_rows
 from starmart.operators.star import FACT_SCHEMA, build_fact_sales
+from starmart.sources.storage import state_path
 from starmart.specs import ENTITIES
 
 ORDER_TABLES = ("sales_order_header", "sales_order_detail")
 BLOCK = "_order_block"
+MONTH = "_modified_month"
 _FACT_TYPES = [tuple(part.split()) for part in FACT_SCHEMA.split(", ")]
 FULL, DELTA = "full", "delta"
 
@@ -165,10 +167,11 @@ class OrderStore:
     def _block(self) -> Column:
         return F.floor(F.col("SalesOrderID") / self.order_block).cast("bigint")
 
-    def _write_silver(self, table: str, df: DataFrame) -> None:
+    def write_silver(self, table: str, df: DataFrame) -> None:
         self.silver.write(table, df.withColumn(BLOCK, self._block()), partition_by=[BLOCK])
 
-    def _merged(self, table: str, keys: DataFrame | None = None) -> DataFrame:
+    def merged(self, table: str, keys: DataFrame | None = None) -> DataFrame:
+        """The current rows of a silver table, or only those of the orders in ``keys`` (SalesOrderID)."""
         spec = ENTITIES[table]
         stored = StructType(spec.schema().fields + [StructField(BLOCK, LongType(), True)])
         base, deltas = self.silver.read(table, spec.schema(), stored)
@@ -187,7 +190,7 @@ class OrderStore:
 
     def current(self, table: str) -> DataFrame:
         """The silver table as of the last committed batch."""
-        return self._merged(table)
+        return self.merged(table)
 
     def current_fact(self) -> DataFrame:
         """The fact as of the last committed refresh: each order's rows from the latest version that touched it.
@@ -212,11 +215,11 @@ class OrderStore:
     def upsert(self, batch: Batch) -> None:
         """Merge a batch into the silver order tables by key under the latest-row rule."""
         for table, rows in (("sales_order_header", batch.header), ("sales_order_detail", batch.detail)):
-            self._write_silver(table, conform(table, rows))
+            self.write_silver(table, conform(table, rows))
         self.silver.commit(batch.batch_id, DELTA)
         if self.silver.deltas_since_full() >= self.compact_every:
             for table in ORDER_TABLES:
-                self._write_silver(table, self.current(table))
+                self.write_silver(table, self.current(table))
             self.silver.commit(batch.batch_id, FULL)
 
     def refresh_fact(self, batch: Batch) -> None:
@@ -226,8 +229,8 @@ class OrderStore:
             batch.header.select("SalesOrderID").unionByName(batch.detail.select("SalesOrderID")).distinct()
         ).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            header = self._merged("sales_order_header", touched)
-            detail = self._merged("sales_order_detail", touched)
+            header = self.merged("sales_order_header", touched)
+            detail = self.merged("sales_order_detail", touched)
             rebuilt = build_fact_sales(detail, header).withColumn("_touched", F.lit(False))
             markers = touched.select(
                 *[F.col(c) if c == "SalesOrderID" else F.lit(None).cast(t).alias(c) for c, t in _FACT_TYPES],
@@ -255,21 +258,28 @@ class OrderStore:
 def batches_by_modified_month(header: DataFrame, detail: DataFrame) -> list[Batch]:
     """Split order extracts into batches by calendar month of ModifiedDate (null first), oldest first.
 
-    The month list is an aggregate per month (bounded by the calendar); each batch
-    is a filter over the extracts, planned lazily. A batch's id is its month
+    The extracts are written once by month below the session's checkpoint folder, so each batch
+    reads its own month and not the whole extract. A batch's id is its month
     followed by a digest of its rows, so a later extract with other rows of the
     same month is a batch of its own, and only an identical one is skipped.
     """
-    def month(df: DataFrame):
-        return F.coalesce(F.year("ModifiedDate") * 100 + F.month("ModifiedDate"), F.lit(0))
+    spark = header.sparkSession
+    folder = state_path(spark, "monthly-batches", uuid.uuid4().hex)
+
+    def by_month(df: DataFrame, table: str) -> DataFrame:
+        month = F.coalesce(F.year("ModifiedDate") * 100 + F.month("ModifiedDate"), F.lit(0))
+        dealt = df.withColumn(MONTH, month).hint("rebalance", MONTH)
+        dealt.write.partitionBy(MONTH).parquet(f"{folder}/{table}")
+        return spark.read.schema(dealt.schema).parquet(f"{folder}/{table}")
 
     def digests(df: DataFrame, table: str) -> DataFrame:
-        row = F.pmod(F.xxhash64(F.lit(table), *df.columns), F.lit(1_000_000_007))
-        return df.groupBy(month(df).alias("m")).agg(F.sum(row).alias("digest"))
+        row = F.pmod(F.xxhash64(F.lit(table), *[c for c in df.columns if c != MONTH]), F.lit(1_000_000_007))
+        return df.groupBy(MONTH).agg(F.sum(row).alias("digest"))
 
-    found = digests(header, "header").unionByName(digests(detail, "detail")).groupBy("m").agg(F.sum("digest").alias("digest"))
-    months = sorted((int(r["m"]), int(r["digest"]) % 10**12) for r in found.collect())
+    headers, details = by_month(header, "header"), by_month(detail, "detail")
+    found = digests(headers, "header").unionByName(digests(details, "detail")).groupBy(MONTH).agg(F.sum("digest").alias("digest"))
+    months = sorted((int(r[MONTH]), int(r["digest"]) % 10**12) for r in found.collect())
     return [
-        Batch(m * 10**12 + digest, header.where(month(header) == m), detail.where(month(detail) == m))
+        Batch(m * 10**12 + digest, *(df.where(F.col(MONTH) == m).drop(MONTH) for df in (headers, details)))
         for m, digest in months
     ]

@@ -2,20 +2,21 @@
 
 Order lines arrive as files in a landing folder, read by Structured Streaming
 with the entity's declared schema. Each micro-batch is written as a delta of
-the silver line table (``foreachBatch`` over the version log of
-``starmart.plans.incremental``) and readers merge base and deltas under the
-latest-row rule, so late, repeated or revised rows never lose the latest
-version and nothing is doubled; every few micro-batches a compaction writes a
-new base. The streaming checkpoint records which files were read; the version
-log records which micro-batches were merged, so a micro-batch replayed after a
-crash is skipped instead of merged twice.
-
-Daily revenue (one row per date, a size set by the calendar) is kept as full
-versions: after a micro-batch is merged, the dates of the orders it touched are
-recomputed from the current lines of those dates' orders and replace those
-dates in the daily table. No watermark
-drops anything: a line arriving months after its order date still updates
-that date.
+the silver line table (``foreachBatch`` over ``starmart.plans.incremental``) and
+readers merge base and deltas under the latest-row rule, so late, repeated or
+revised rows never lose the latest version and nothing is doubled; every few
+micro-batches a compaction writes a new base.
+
+Daily revenue is kept by differences. For the orders in a micro-batch, the lines
+before and after it are summed, and what changed is added to the dates of these
+orders. The work thus follows the micro-batch, not the days that it touches. Sums
+are exact decimals, so adding differences gives what a full count gives. No
+watermark drops anything: a line arriving months after its order date still
+updates that date.
+
+Lines and differences of a micro-batch are committed together. The streaming
+checkpoint records which files were read, the version log which micro-batches were
+merged, so one that is replayed after a crash is skipped instead of merged twice.
 """
 
 from __future__ import annotations
@@ -23,13 +24,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.functions.money import exact_sum, to_double
+from starmart.functions.money import MONEY_TYPE, as_money, to_double
 from starmart.operators.conform import conform
 from starmart.operators.dedup import latest_rows
-from starmart.plans.incremental import DELTA, FULL, VersionLog
+from starmart.plans.incremental import DELTA, FULL, OrderStore
 from starmart.specs import SALES_ORDER_DETAIL
 
-DAILY_SCHEMA = "order_date date, revenue double, line_count bigint"
+LINES, DAILY = "sales_order_detail", "daily_revenue"
+#: Sums and counts that differences add up to; ``amounts`` counts the lines with an amount.
+DAILY_SCHEMA = f"order_date date, revenue {MONEY_TYPE}, amounts bigint, line_count bigint"
 
 
 def read_order_line_stream(spark: SparkSession, landing: str, file_format: str = "parquet", files_per_batch: int = 1):
@@ -43,63 +46,61 @@ def read_order_line_stream(spark: SparkSession, landing: str, file_format: str =
 
 
 class LineStore:
-    """Silver order lines (and optionally daily revenue) maintained from a stream."""
+    """Silver order lines maintained from a stream, and daily revenue if ``header`` gives the orders.
+
+    Daily revenue needs the header from the first micro-batch on, with the same orders throughout.
+    """
 
     def __init__(
         self, spark: SparkSession, location: str, header: DataFrame | None = None, compact_every: int = 8
     ):
-        self.spark = spark
-        self.lines = VersionLog(spark, f"{location.rstrip('/')}/lines")
-        self.daily = VersionLog(spark, f"{location.rstrip('/')}/daily")
+        self.store = OrderStore(spark, location, compact_every=compact_every)
+        self.log = self.store.silver
         self.header = header
-        self.compact_every = compact_every
-
-    def current_lines(self, orders: DataFrame | None = None) -> DataFrame:
-        """Current silver lines (of the given SalesOrderIDs only, when ``orders`` is set)."""
-        spec = SALES_ORDER_DETAIL
-        base, deltas = self.lines.read("sales_order_detail", spec.schema())
-        parts = [base, *deltas]
-        if orders is not None:
-            parts = [p.join(orders, "SalesOrderID", "left_semi") for p in parts]
-        rows = parts[0]
-        for p in parts[1:]:
-            rows = rows.unionByName(p)
-        return latest_rows(rows, spec.key, spec.column_names) if deltas else rows
+
+    def current_lines(self) -> DataFrame:
+        return self.store.current(LINES)
 
     def current_daily(self) -> DataFrame:
-        base, _ = self.daily.read("daily_revenue", DAILY_SCHEMA)
-        return base
+        """One row per order date that has lines; revenue is null where no line has an amount."""
+        return self._daily_sums().select(
+            "order_date", F.when(F.col("amounts") > 0, to_double("revenue")).alias("revenue"), "line_count"
+        )
+
+    def _daily_sums(self) -> DataFrame:
+        base, deltas = self.log.read(DAILY, DAILY_SCHEMA, DAILY_SCHEMA)
+        for delta in deltas:
+            base = base.unionByName(delta)
+        sums = [F.sum(c).alias(c) for c in ("revenue", "amounts", "line_count")]
+        return base.groupBy("order_date").agg(*sums).where("line_count > 0")
 
     def merge_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """``foreachBatch`` handler: upsert the micro-batch, then refresh touched dates.
-
-        Each half is skipped when its log already holds this micro-batch, so a
-        replay after a crash between the two finishes only the missing half.
-        """
-        if batch_id not in set(self.lines.committed()):
-            self.lines.write("sales_order_detail", conform("sales_order_detail", batch))
-            self.lines.commit(batch_id, DELTA)
-            if self.lines.deltas_since_full() >= self.compact_every:
-                self.lines.write("sales_order_detail", self.current_lines())
-                self.lines.commit(batch_id, FULL)
-        if self.header is not None and batch_id not in set(self.daily.committed()):
-            self._refresh_days(batch, batch_id)
-
-    def _refresh_days(self, batch: DataFrame, batch_id: int) -> None:
-        header = self.header.select("SalesOrderID", F.to_date("OrderDate").alias("order_date")).where(
-            F.col("order_date").isNotNull()
-        )
-        touched_days = header.join(batch.select("SalesOrderID").distinct(), "SalesOrderID", "left_semi").select(
-            "order_date"
-        ).distinct()
-        orders_of_days = header.join(touched_days, "order_date", "left_semi")
-        lines = self.current_lines(orders_of_days.select("SalesOrderID")).join(orders_of_days, "SalesOrderID", "inner")
-        recomputed = lines.groupBy("order_date").agg(
-            to_double(exact_sum("LineTotal")).alias("revenue"), F.count(F.lit(1)).alias("line_count")
+        """``foreachBatch`` handler: upsert the micro-batch and add its differences, both or neither."""
+        if batch_id in self.log.committed():
+            return
+        lines = conform(LINES, batch)
+        self.store.write_silver(LINES, lines)
+        if self.header is not None:
+            self.log.write(DAILY, self._differences(lines))
+        self.log.commit(batch_id, DELTA)
+        if self.log.deltas_since_full() >= self.store.compact_every:
+            self.store.write_silver(LINES, self.current_lines())
+            if self.header is not None:
+                self.log.write(DAILY, self._daily_sums())
+            self.log.commit(batch_id, FULL)
+
+    def _differences(self, lines: DataFrame) -> DataFrame:
+        """What new ``lines`` change in each order date's sums."""
+        before = self.store.merged(LINES, lines.select("SalesOrderID").distinct())
+        after = latest_rows(before.unionByName(lines), SALES_ORDER_DETAIL.key, SALES_ORDER_DETAIL.column_names)
+        signed = after.withColumn("sign", F.lit(1)).unionByName(before.withColumn("sign", F.lit(-1)))
+        dates = self.header.select("SalesOrderID", F.to_date("OrderDate").alias("order_date")).where("order_date is not null")
+        amount = F.when(F.col("sign") > 0, as_money("LineTotal")).otherwise(-as_money("LineTotal"))
+        return signed.join(dates, "SalesOrderID").groupBy("order_date").agg(
+            F.coalesce(F.sum(amount), F.lit(0)).cast(MONEY_TYPE).alias("revenue"),
+            F.coalesce(F.sum(F.when(F.col("LineTotal").isNotNull(), F.col("sign"))), F.lit(0)).alias("amounts"),
+            F.sum("sign").alias("line_count"),
         )
-        kept = self.current_daily().join(touched_days, "order_date", "left_anti")
-        self.daily.write("daily_revenue", kept.unionByName(recomputed))
-        self.daily.commit(batch_id, FULL)
 
 
 def run_line_stream(

@@ -15,6 +15,7 @@ from starmart.operators.history import customer_history
 from starmart.operators.star import build_fact_sales
 from starmart.plans.incremental import Batch, OrderStore, batches_by_modified_month
 from starmart.sources.tables import read_raw
+from starmart.specs import ENTITIES
 from starmart.streaming import order_lines, raw_files
 
 
@@ -119,7 +120,7 @@ def test_line_stream_with_restart_equals_conform(spark, orders, scratch):
         store = order_lines.LineStore(spark, store_path, conformed_header, compact_every=3)
         order_lines.run_line_stream(spark, landing, store, checkpoint)
     store = order_lines.LineStore(spark, store_path, conformed_header)
-    assert len(store.lines.committed()) > 5  # micro-batches plus at least one compaction
+    assert len(store.log.committed()) > 5  # micro-batches plus at least one compaction
     assert _same(store.current_lines(), conform("sales_order_detail", detail))
     fact = build_fact_sales(conform("sales_order_detail", detail), conformed_header)
     expected = fact.groupBy(F.to_date(F.to_date(F.col("DateKey").cast("string"), "yyyyMMdd")).alias("order_date")).agg(
@@ -154,7 +155,38 @@ def test_replayed_micro_batch_is_a_no_op(spark, orders, scratch):
     store.merge_batch(first, 0)  # Spark replays a micro-batch after a crash with the same id
     assert sorted(map(tuple, store.current_lines().collect())) == sorted(map(tuple, lines))
     assert sorted(map(tuple, store.current_daily().collect())) == sorted(map(tuple, days))
-    assert store.lines.committed() == [0] and store.daily.committed() == [0]
+    assert store.log.committed() == [0]
+
+
+def test_daily_revenue_follows_revised_lines(spark, scratch):
+    """Made-up lines of two orders: revised up, down and to no amount, older rows that change nothing, unknown orders."""
+    t = dt.datetime
+    header = spark.createDataFrame(
+        [(1, t(2024, 1, 5)), (2, t(2024, 1, 6)), (3, None)], "SalesOrderID bigint, OrderDate timestamp_ntz")
+    store = order_lines.LineStore(spark, tempfile.mkdtemp(dir=scratch), header, compact_every=3)
+    days = (dt.date(2024, 1, 5), dt.date(2024, 1, 6))
+    steps = [
+        ([(1, 1, 10.1, 1), (1, 2, 0.2, 1), (3, 1, 9.0, 1), (4, 1, 9.0, 1)], [(days[0], 10.3, 2)]),
+        ([(1, 1, 20.1, 3), (2, 1, None, 1)], [(days[0], 20.3, 2), (days[1], None, 1)]),
+        ([(1, 1, 99.0, 2), (2, 1, 5.0, 2)], [(days[0], 20.3, 2), (days[1], 5.0, 1)]),
+        ([(1, 2, None, 4), (2, 1, 4.5, 3), (2, 1, 4.5, 3)], [(days[0], 20.1, 2), (days[1], 4.5, 1)]),
+    ]
+    for number, (lines, expected) in enumerate(steps):
+        batch = spark.createDataFrame(
+            [(order, line, total, t(2024, 2, day)) for order, line, total, day in lines],
+            "SalesOrderID bigint, SalesOrderDetailID bigint, LineTotal double, ModifiedDate timestamp_ntz")
+        missing = [f for f in ENTITIES["sales_order_detail"].schema() if f.name not in batch.columns]
+        whole = batch.select("*", *[F.lit(None).cast(f.dataType).alias(f.name) for f in missing])
+        store.merge_batch(whole.select(*ENTITIES["sales_order_detail"].column_names), number)
+        assert sorted(map(tuple, store.current_daily().collect())) == expected
+
+
+def test_monthly_batches_read_only_their_month(spark, orders):
+    for batch in batches_by_modified_month(*orders)[:2]:
+        for rows in (batch.header, batch.detail):
+            plan = rows._jdf.queryExecution().executedPlan().toString()
+            assert "PartitionFilters: [isnotnull(_modified_month" in plan
+
 
 
 def test_touched_orders_read_only_their_blocks(spark, orders, scratch):
@@ -163,7 +195,7 @@ def test_touched_orders_read_only_their_blocks(spark, orders, scratch):
     for batch in _batches(spark, header, detail, 2):
         store.upsert(batch)
     keys = header.select("SalesOrderID").distinct().orderBy("SalesOrderID").limit(3)
-    merged = store._merged("sales_order_header", keys)
+    merged = store.merged("sales_order_header", keys)
     plan = merged._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(_order_block" in plan
     expected = conform("sales_order_header", header).join(keys, "SalesOrderID", "left_semi")
