@@ -4,8 +4,8 @@ Strict formats are always reported. Besides, loose patterns propose every span t
 be an e-mail address, IP address, card or phone number; proposals may overlap.
 Gradient-boosted trees score a proposal by its format and by the words around it.
 They learn from labelled texts with loose formats that are personal data and others that
-only look like it. Per kind, a held-out part of these texts sets the score that keeps
-precision high.
+only look like it. Per kind, texts whose values and wording were held out set the score that
+keeps precision high.
 """
 
 from __future__ import annotations
@@ -40,6 +40,8 @@ _CUES = {"email": "(?i)mail|contact|write", "ip": "(?i)ip|host|server|address",
 #: Words in front of numbers that are no personal data.
 _OTHER = r"(?i)\b(?:order|invoice|part|serial|item|isbn|batch|version|article|ticket)\b"
 _TOO_LARGE = r"25[6-9]|2[6-9][0-9]|[3-9][0-9]{2}"
+#: Amounts and years, which phone numbers seldom hold.
+_FIGURES = r"\b000\b|\b(?:19|20)[0-9]{2}$"
 
 #: The precision a threshold must keep.
 PRECISION = 0.99
@@ -83,19 +85,21 @@ def _features(kind: str, text: Column, span: Column) -> list[Column]:
         flags.append(luhn(F.regexp_replace(value, "[^0-9]", "")))
     if kind == "ip":
         flags.append(value.rlike(_TOO_LARGE))
+    if kind == "phone":
+        flags.append(value.rlike(_FIGURES))
     return [c.cast("double") for c in (F.length(value), *counts, *flags)]
 
 
 def train(spark: SparkSession) -> dict[str, tuple[GBTClassificationModel, float]]:
     """Trees and threshold of each kind."""
-    texts = spark.createDataFrame(list(labelled_texts()), "kind string, text string, real boolean").coalesce(1)
+    texts = spark.createDataFrame(list(labelled_texts()), "kind string, text string, real boolean, held_out boolean").coalesce(1)
     models = {}
     for kind, pattern in PROPOSALS.items():
         proposed = texts.where(F.col("kind") == kind).withColumn("span", F.explode(spans(F.col("text"), pattern, lambda match: match.isNotNull())))
         examples = proposed.select(
             F.array(*_features(kind, F.col("text"), F.col("span"))).alias("features"),
             F.col("real").cast("double").alias("label"),
-            (F.xxhash64("text") % 4 == 0).alias("held_out"),
+            "held_out",
         )
         width = len(_features(kind, F.lit(""), F.struct(F.lit(0).alias("start"), F.lit(0).alias("end"))))
         columns = [F.col("features")[i].alias(f"f{i}") for i in range(width)]
