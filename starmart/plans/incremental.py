@@ -22,14 +22,16 @@ map to one ``MERGE INTO`` per table.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from starmart.operators.conform import conform
+from starmart.operators.conform import clean_entity
 from starmart.operators.dedup import latest_rows
 from starmart.operators.star import FACT_SCHEMA, build_fact_sales
 from starmart.sources.storage import state_path
@@ -38,6 +40,7 @@ from starmart.specs import ENTITIES
 ORDER_TABLES = ("sales_order_header", "sales_order_detail")
 BLOCK = "_order_block"
 MONTH = "_modified_month"
+VERSION = "_version"
 _FACT_TYPES = [tuple(part.split()) for part in FACT_SCHEMA.split(", ")]
 FULL, DELTA = "full", "delta"
 
@@ -140,6 +143,22 @@ class VersionLog:
         base_df = load(self.path(table, *base)) if base is not None else self.spark.createDataFrame([], schema)
         return base_df, [load(self.path(table, *d)) for d in deltas]
 
+    def scan(self, table: str, schema: StructType) -> DataFrame:
+        """All rows of the last full version and the deltas after it, with their version's number.
+
+        One scan covers them all, so plans stay as short as for a single version.
+        """
+        paths: list[str] = []
+        for seq, _, kind, attempt in self._entries():
+            paths = ([] if kind == FULL else paths) + [self.path(table, seq, attempt)]
+        stored = StructType([*schema.fields, StructField("v", StringType(), True)])
+        if not paths:
+            rows = self.spark.createDataFrame([], stored)
+        else:
+            reader = self.spark.read.format(self.table_format).schema(stored)
+            rows = reader.option("basePath", f"{self.location}/{table}").load(paths)
+        return rows.withColumn(VERSION, F.substring_index("v", "-", 1).cast("int")).drop("v")
+
 
 class OrderStore:
     """Silver order headers and lines maintained by batch upserts, plus the fact.
@@ -167,31 +186,46 @@ class OrderStore:
     def _block(self) -> Column:
         return F.floor(F.col("SalesOrderID") / self.order_block).cast("bigint")
 
+    def conformed(self, table: str, rows: DataFrame) -> DataFrame:
+        """Raw rows cleaned and reduced to one per key, dealt by order block as the silver versions are."""
+        return self._latest_by_block(table, clean_entity(ENTITIES[table], rows).withColumn(BLOCK, self._block()))
+
+    def _latest_by_block(self, table: str, rows: DataFrame) -> DataFrame:
+        """One row per key, to be written. A block is bounded, so one task takes it and writes one file for it."""
+        spec = ENTITIES[table]
+        return latest_rows(rows, (BLOCK, *spec.key), spec.column_names, cluster_by=[BLOCK])
+
     def write_silver(self, table: str, df: DataFrame) -> None:
-        self.silver.write(table, df.withColumn(BLOCK, self._block()), partition_by=[BLOCK])
+        """Write rows that carry their order block as ``table``'s part of the next version."""
+        self.silver.write(table, df, partition_by=[BLOCK])
 
-    def merged(self, table: str, keys: DataFrame | None = None) -> DataFrame:
+    def _versions(self, table: str) -> DataFrame:
+        schema = StructType([*ENTITIES[table].schema().fields, StructField(BLOCK, LongType(), True)])
+        return self.silver.scan(table, schema).drop(VERSION)
+
+    def _blocks(self, keys: DataFrame) -> list[int]:
+        """The blocks of a batch's orders: a short list that prunes every version to those partitions."""
+        return [r[0] for r in keys.select(self._block().alias("b")).distinct().collect() if r[0] is not None]
+
+    def merged(self, table: str, keys: DataFrame | None = None, blocks: list[int] | None = None) -> DataFrame:
         """The current rows of a silver table, or only those of the orders in ``keys`` (SalesOrderID)."""
-        spec = ENTITIES[table]
-        stored = StructType(spec.schema().fields + [StructField(BLOCK, LongType(), True)])
-        base, deltas = self.silver.read(table, spec.schema(), stored)
-        if BLOCK not in base.columns:
-            base = base.withColumn(BLOCK, F.lit(None).cast("bigint"))
-        parts = [base, *deltas]
+        spec, rows = ENTITIES[table], self._versions(table)
         if keys is not None:
-            # The blocks of a batch's orders: a short list that prunes every version to those partitions.
-            blocks = [r[0] for r in keys.select(self._block().alias("b")).distinct().collect() if r[0] is not None]
-            parts = [p.where(F.col(BLOCK).isin(blocks)).join(keys, "SalesOrderID", "left_semi") for p in parts]
-        rows = parts[0]
-        for p in parts[1:]:
-            rows = rows.unionByName(p)
-        rows = rows.drop(BLOCK)
-        return latest_rows(rows, spec.key, spec.column_names) if deltas else rows
+            blocks = self._blocks(keys) if blocks is None else blocks
+            rows = rows.where(F.col(BLOCK).isin(blocks)).join(keys, "SalesOrderID", "left_semi")
+        # Dealt by order, headers and lines meet in the fact without moving again.
+        return latest_rows(rows.drop(BLOCK), spec.key, spec.column_names, cluster_by=["SalesOrderID"])
 
     def current(self, table: str) -> DataFrame:
         """The silver table as of the last committed batch."""
         return self.merged(table)
 
+    def _stored_fact(self) -> DataFrame:
+        schema = StructType.fromDDL(f"{FACT_SCHEMA}, _touched boolean")
+        newest = F.max(VERSION).over(Window.partitionBy("SalesOrderID"))
+        rows = self.fact.scan("fact_sales", schema).withColumn("_newest", newest)
+        return rows.where((F.col(VERSION) == F.col("_newest")) & ~F.col("_touched")).drop(VERSION, "_newest")
+
     def current_fact(self) -> DataFrame:
         """The fact as of the last committed refresh: each order's rows from the latest version that touched it.
 
@@ -199,38 +233,37 @@ class OrderStore:
         one marker row per touched order (``_touched``), so an order whose
         lines all disappeared is still replaced.
         """
-        base, deltas = self.fact.read("fact_sales", FACT_SCHEMA)
-        parts, later = [], None
-        for delta in reversed(deltas):
-            rows = delta.where(~F.col("_touched")).drop("_touched")
-            ids = delta.where(F.col("_touched")).select("SalesOrderID")
-            parts.append(rows if later is None else rows.join(later, "SalesOrderID", "left_anti"))
-            later = ids if later is None else later.unionByName(ids)
-        parts.append(base if later is None else base.join(later, "SalesOrderID", "left_anti"))
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
+        return self._stored_fact().drop("_touched")
+
+    def compact(self, table: str) -> None:
+        """Write the merged rows of a silver table as its part of the next version."""
+        self.write_silver(table, self._latest_by_block(table, self._versions(table)))
+
+    @staticmethod
+    def _for_both(write: Callable[[str], None]) -> None:
+        """Write both order tables at the same time, as small batches leave most cores idle."""
+        with ThreadPoolExecutor(len(ORDER_TABLES)) as pool:
+            list(pool.map(write, ORDER_TABLES))
 
     def upsert(self, batch: Batch) -> None:
         """Merge a batch into the silver order tables by key under the latest-row rule."""
-        for table, rows in (("sales_order_header", batch.header), ("sales_order_detail", batch.detail)):
-            self.write_silver(table, conform(table, rows))
+        raw = dict(zip(ORDER_TABLES, (batch.header, batch.detail)))
+        self._for_both(lambda table: self.write_silver(table, self.conformed(table, raw[table])))
         self.silver.commit(batch.batch_id, DELTA)
         if self.silver.deltas_since_full() >= self.compact_every:
-            for table in ORDER_TABLES:
-                self.write_silver(table, self.current(table))
+            self._for_both(self.compact)
             self.silver.commit(batch.batch_id, FULL)
 
     def refresh_fact(self, batch: Batch) -> None:
         """Replace the fact rows of every order the batch touched, rebuilt from current silver."""
-        # The touched ids are read by every base and delta semi-join; keep them for this refresh only.
+        # The touched ids are read by both semi-joins and as markers; keep them for this refresh only.
         touched = (
             batch.header.select("SalesOrderID").unionByName(batch.detail.select("SalesOrderID")).distinct()
         ).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            header = self.merged("sales_order_header", touched)
-            detail = self.merged("sales_order_detail", touched)
+            blocks = self._blocks(touched)
+            header = self.merged("sales_order_header", touched, blocks)
+            detail = self.merged("sales_order_detail", touched, blocks)
             rebuilt = build_fact_sales(detail, header).withColumn("_touched", F.lit(False))
             markers = touched.select(
                 *[F.col(c) if c == "SalesOrderID" else F.lit(None).cast(t).alias(c) for c, t in _FACT_TYPES],
@@ -241,7 +274,7 @@ class OrderStore:
             touched.unpersist()
         self.fact.commit(batch.batch_id, DELTA)
         if self.fact.deltas_since_full() >= self.compact_every:
-            self.fact.write("fact_sales", self.current_fact())
+            self.fact.write("fact_sales", self._stored_fact())
             self.fact.commit(batch.batch_id, FULL)
 
     def apply(self, batches: list[Batch], refresh_fact: bool = True) -> None:

@@ -21,12 +21,11 @@ merged, so one that is replayed after a crash is skipped instead of merged twice
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.money import MONEY_TYPE, as_money, to_double
-from starmart.operators.conform import conform
-from starmart.operators.dedup import latest_rows
+from starmart.operators.dedup import survivor_order
 from starmart.plans.incremental import DELTA, FULL, OrderStore
 from starmart.specs import SALES_ORDER_DETAIL
 
@@ -78,22 +77,31 @@ class LineStore:
         """``foreachBatch`` handler: upsert the micro-batch and add its differences, both or neither."""
         if batch_id in self.log.committed():
             return
-        lines = conform(LINES, batch)
+        lines = self.store.conformed(LINES, batch)
         self.store.write_silver(LINES, lines)
         if self.header is not None:
             self.log.write(DAILY, self._differences(lines))
         self.log.commit(batch_id, DELTA)
         if self.log.deltas_since_full() >= self.store.compact_every:
-            self.store.write_silver(LINES, self.current_lines())
+            self.store.compact(LINES)
             if self.header is not None:
                 self.log.write(DAILY, self._daily_sums())
             self.log.commit(batch_id, FULL)
 
     def _differences(self, lines: DataFrame) -> DataFrame:
-        """What new ``lines`` change in each order date's sums."""
-        before = self.store.merged(LINES, lines.select("SalesOrderID").distinct())
-        after = latest_rows(before.unionByName(lines), SALES_ORDER_DETAIL.key, SALES_ORDER_DETAIL.column_names)
-        signed = after.withColumn("sign", F.lit(1)).unionByName(before.withColumn("sign", F.lit(-1)))
+        """What new ``lines`` change in each order date's sums.
+
+        A key has one stored and one new line at most. Only where the new one wins do the
+        sums change: it is added, and the stored one that it replaces is taken away.
+        """
+        new, columns = lines.select(*SALES_ORDER_DETAIL.column_names), SALES_ORDER_DETAIL.column_names
+        before = self.store.merged(LINES, new.select("SalesOrderID").distinct())
+        both = before.withColumn("_new", F.lit(False)).unionByName(new.withColumn("_new", F.lit(True)))
+        place = F.row_number().over(
+            Window.partitionBy(*SALES_ORDER_DETAIL.key).orderBy(*survivor_order(columns, SALES_ORDER_DETAIL.key), "_new")
+        )
+        placed = both.withColumn("_place", place).where((F.col("_place") == 1) == F.col("_new"))
+        signed = placed.select("SalesOrderID", "LineTotal", F.when(F.col("_new"), 1).otherwise(-1).alias("sign"))
         dates = self.header.select("SalesOrderID", F.to_date("OrderDate").alias("order_date")).where("order_date is not null")
         amount = F.when(F.col("sign") > 0, as_money("LineTotal")).otherwise(-as_money("LineTotal"))
         return signed.join(dates, "SalesOrderID").groupBy("order_date").agg(

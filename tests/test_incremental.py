@@ -200,3 +200,17 @@ def test_touched_orders_read_only_their_blocks(spark, orders, scratch):
     assert "PartitionFilters: [isnotnull(_order_block" in plan
     expected = conform("sales_order_header", header).join(keys, "SalesOrderID", "left_semi")
     assert _same(merged, expected)
+
+
+def _plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_versions_are_read_in_one_scan(spark, orders, scratch):
+    """However many batches came in since the last compaction, the plans stay short."""
+    store = OrderStore(spark, tempfile.mkdtemp(dir=scratch))
+    for batch in _batches(spark, *orders, 3):
+        store.upsert(batch)
+        store.refresh_fact(batch)
+    for current in (store.current("sales_order_header"), store.current("sales_order_detail"), store.current_fact()):
+        assert _plan(current).count("FileScan") == 1
