@@ -7,8 +7,8 @@ so values are kept exactly as extracted (no inference turns ``00123`` into
 ``123``). ``FAILFAST`` makes a row with another field count, or any malformed
 row, fail the job with the file named in the error.
 
-Multi-line CSV files cannot be split, so a large entity should arrive as many
-files; each file is one task.
+Spark gives a multi-line CSV file to one task. Larger files are therefore cut between
+records (``starmart.sources.csv_pieces``) and parsed by the same rules in many tasks.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.sources import csv_pieces
 from starmart.sources.catalog import (
     Layers,
     ensure_database,
@@ -54,24 +55,55 @@ def _format_error(entity: str, spec: EntitySpec, error: Exception) -> ExtractFor
     )
 
 
+CSV_OPTIONS = {
+    "header": "false",
+    "multiLine": "true",
+    "quote": '"',
+    "escape": '"',
+    "nullValue": NULL_MARKER,
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+
+
 def csv_reader(spark: SparkSession, schema):
-    return (
-        spark.read.schema(schema)
-        .option("header", "false")
-        .option("mode", "FAILFAST")
-        .option("multiLine", "true")
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("nullValue", NULL_MARKER)
-        .option("ignoreLeadingWhiteSpace", "false")
-        .option("ignoreTrailingWhiteSpace", "false")
-    )
+    return spark.read.schema(schema).options(**CSV_OPTIONS, mode="FAILFAST")
 
 
-def read_extract(spark: SparkSession, path: str, spec: EntitySpec) -> DataFrame:
-    """An entity's CSV extract (a file or a folder of files) as text columns plus ``_source_file``."""
-    df = csv_reader(spark, spec.text_schema()).csv(path)
-    return df.withColumn("_source_file", F.col("_metadata.file_path"))
+def read_extract(
+    spark: SparkSession, path: str | list[str], spec: EntitySpec, piece_bytes: int = csv_pieces.PIECE_BYTES
+) -> DataFrame:
+    """An entity's CSV extract (files or a folder of files) as text columns plus ``_source_file``.
+
+    Files larger than ``piece_bytes`` are read by several tasks.
+    """
+    listed = spark.read.format("binaryFile").load(path).select("path", F.col("_metadata.file_path").alias("uri"), "length")
+    files = listed.collect()
+    large = [(f["uri"], f["length"]) for f in files if f["length"] > piece_bytes]
+    small = [f["path"] for f in files if f["length"] <= piece_bytes]
+    if not large:
+        return _read_whole(spark, path, spec)
+    rows = _read_in_pieces(spark, large, spec, piece_bytes)
+    return rows.unionByName(_read_whole(spark, small, spec)) if small else rows
+
+
+def _read_whole(spark: SparkSession, path: str | list[str], spec: EntitySpec) -> DataFrame:
+    return csv_reader(spark, spec.text_schema()).csv(path).withColumn("_source_file", F.col("_metadata.file_path"))
+
+
+def _read_in_pieces(spark: SparkSession, files: list[tuple[str, int]], spec: EntitySpec, piece_bytes: int) -> DataFrame:
+    lines = csv_pieces.records(spark, files, piece_bytes)
+    # As in files read whole, a line break within a field becomes "\n" where lines end in "\r\n".
+    crlf, lf = F.lit("\r\n"), F.lit("\n")
+    text = F.when(F.endswith("record", crlf), F.replace("record", crlf, lf)).otherwise(F.col("record"))
+    records = lines.withColumn("record", F.rtrim(text, crlf)).where("record <> ''")
+    source = F.get(F.array(*[F.lit(uri) for uri, _ in files]), F.col("file"))
+    fields = ", ".join(f"`{c}` string" for c in [*spec.column_names, "_malformed"])
+    parsed = F.from_csv("record", fields, {**CSV_OPTIONS, "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_malformed"})
+    error = F.raise_error(F.concat(F.lit("MALFORMED record while reading file "), "_source_file", F.lit(" ")))
+    rows = records.select(source.alias("_source_file"), parsed.alias("_row"))
+    checked = rows.select("_source_file", F.when(F.col("_row._malformed").isNull(), F.col("_row")).otherwise(error).alias("_row"))
+    return checked.select(*[F.col("_row")[c].alias(c) for c in spec.column_names], "_source_file")
 
 
 def extract_path(raw_root: str, entity: str) -> str:

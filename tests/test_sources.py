@@ -139,3 +139,26 @@ def test_typing_cleans_numbers_and_timestamps(spark):
     with pytest.raises(Exception):
         type_bronze(ENTITIES["product_subcategory"], bad).collect()
     assert type_bronze(ENTITIES["product_subcategory"], bad, lenient=True).collect()[0].ProductSubcategoryID is None
+
+
+@pytest.mark.parametrize("line_end", [b"\n", b"\r\n"])
+@pytest.mark.parametrize("piece_bytes", [50, 1000])
+def test_large_extracts_are_read_in_pieces_with_the_same_rows(spark, line_end, piece_bytes):
+    """Made-up rows with line breaks, quotes, commas and other scripts, cut at many places."""
+    values = [b"plain", b'"two\nlines, ""quoted"""', b"", b'""', "Größe 漢字".encode(), b'"\n\n"', b'" pad "', b'"a""\n""b"', b'"x\r\ny"']
+    lines = [b"%d,%s,G%d,2020-01-01 00:00:00" % (i, values[i % len(values)], i) for i in range(60)]
+    data = line_end.join(lines[:30]) + 2 * line_end + line_end.join(lines[30:])
+    root = _tree({"large/a.csv": data, "large/b c.csv": data + line_end, "large/small.csv": b"1,,,"})
+    spec = ENTITIES["product_category"]
+    whole = bronze.read_extract(spark, f"{root}/large", spec)
+    pieces = bronze.read_extract(spark, f"{root}/large", spec, piece_bytes)
+    assert sorted(map(repr, pieces.collect())) == sorted(map(repr, whole.collect()))
+    assert pieces.count() == 121
+    if piece_bytes == 50:
+        assert pieces.rdd.getNumPartitions() > 20
+
+
+def test_malformed_records_of_large_extracts_name_their_file(spark):
+    root = _tree({"large/bad.csv": b"1,Bikes,G1,2020-01-01 00:00:00\n" * 9 + b"2,Bikes,G2\n"})
+    with pytest.raises(Exception, match="MALFORMED record while reading file file:.*bad.csv"):
+        bronze.read_extract(spark, f"{root}/large", ENTITIES["product_category"], 50).collect()
