@@ -1,9 +1,9 @@
 """Streaming ingestion of CSV extracts from a landing folder into bronze.
 
-Each entity's landing folder is read by the streaming file source with the
-entity's declared text schema, so every file is picked up exactly once and the
-checkpoint remembers which files were read. ``foreachBatch`` writes each
-micro-batch attempt into its own folder and then records it in a commit
+Each entity's landing folder is watched by the streaming file source, so every file is
+picked up exactly once and the checkpoint remembers which files were read. ``foreachBatch``
+reads a micro-batch's files with the entity's declared text schema, large ones in many
+tasks, writes each attempt into its own folder and then records it in a commit
 marker; readers take exactly one committed attempt per micro-batch, so a
 micro-batch that Spark replays after a crash is neither lost nor counted
 twice, and no earlier output is ever deleted. A file whose rows have the wrong
@@ -18,26 +18,17 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.sources.bronze import NULL_MARKER
+from starmart.sources.bronze import read_extract
 from starmart.specs import ENTITIES
 
+#: What Spark's ``binaryFile`` source tells of a file.
+FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
-def read_extract_stream(spark: SparkSession, landing: str, entity: str, files_per_batch: int = 1) -> DataFrame:
-    spec = ENTITIES[entity]
-    return (
-        spark.readStream.schema(spec.text_schema())
-        .option("header", "false")
-        .option("mode", "FAILFAST")
-        .option("multiLine", "true")
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("nullValue", NULL_MARKER)
-        .option("ignoreLeadingWhiteSpace", "false")
-        .option("ignoreTrailingWhiteSpace", "false")
-        .option("maxFilesPerTrigger", files_per_batch)
-        .csv(landing)
-        .withColumn("_source_file", F.col("_metadata.file_path"))
-    )
+
+def read_file_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
+    """The paths of the files arriving in ``landing``; their content is not read."""
+    files = spark.readStream.format("binaryFile").schema(FILE_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
+    return files.load(landing).select("path")
 
 
 def _fs(spark: SparkSession, path: str):
@@ -58,13 +49,16 @@ def ingest_extract_stream(
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         attempt = uuid.uuid4().hex[:12]
-        out = batch.withColumn("_ingested_at", F.current_timestamp())
+        paths = [r["path"] for r in batch.collect()]
+        if not paths:
+            return
+        out = read_extract(spark, paths, ENTITIES[entity]).withColumn("_ingested_at", F.current_timestamp())
         out.write.mode("errorifexists").parquet(f"{root}/_batch={batch_id}/attempt={attempt}")
         fs, marker = _fs(spark, f"{root}/_commits/{batch_id:012d}-{attempt}")
         fs.create(marker, False).close()
 
     (
-        read_extract_stream(spark, landing, entity, files_per_batch)
+        read_file_stream(spark, landing, files_per_batch)
         .writeStream.foreachBatch(write_batch)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
