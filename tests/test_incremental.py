@@ -214,3 +214,14 @@ def test_versions_are_read_in_one_scan(spark, orders, scratch):
         store.refresh_fact(batch)
     for current in (store.current("sales_order_header"), store.current("sales_order_detail"), store.current_fact()):
         assert _plan(current).count("FileScan") == 1
+
+
+def test_an_order_block_is_one_file(spark, orders, scratch):
+    location = tempfile.mkdtemp(dir=scratch)
+    store = OrderStore(spark, location, compact_every=2, order_block=50)
+    for batch in _batches(spark, *orders, 2):
+        store.upsert(batch)
+    for table in ("sales_order_header", "sales_order_detail"):
+        blocks = [files for folder, _, files in os.walk(f"{location}/silver/{table}") if "_order_block=" in folder]
+        assert len(blocks) > 3
+        assert all(sum(f.endswith(".parquet") for f in files) == 1 for files in blocks)
