@@ -225,3 +225,13 @@ def test_an_order_block_is_one_file(spark, orders, scratch):
         blocks = [files for folder, _, files in os.walk(f"{location}/silver/{table}") if "_order_block=" in folder]
         assert len(blocks) > 3
         assert all(sum(f.endswith(".parquet") for f in files) == 1 for files in blocks)
+
+
+def test_daily_differences_read_stored_lines_once(spark, orders, scratch):
+    header, detail = orders
+    store = order_lines.LineStore(spark, tempfile.mkdtemp(dir=scratch), conform("sales_order_header", header))
+    for number in range(3):
+        store.merge_batch(detail.where(F.col("SalesOrderDetailID") % 4 == number), number)
+    plan = _plan(store._differences(store.store.conformed("sales_order_detail", detail)))
+    assert plan.count("daily_revenue") == 0 and plan.count("_order_block#") > 0
+    assert sum("FileScan" in line and "_order_block" in line for line in plan.splitlines()) == 1
