@@ -44,6 +44,7 @@ class ExtractFormatError(RuntimeError):
     """A record of an extract does not parse into the entity's declared fields."""
 
 
+_COMPRESSED = re.compile(r"\.(gz|bz2|deflate|snappy|lz4|zst)$")
 _FILE_IN_ERROR = re.compile(r"reading file (\S+?)\.?\s")
 
 
@@ -75,12 +76,13 @@ def read_extract(
 ) -> DataFrame:
     """An entity's CSV extract (files or a folder of files) as text columns plus ``_source_file``.
 
-    Files larger than ``piece_bytes`` are read by several tasks.
+    Files larger than ``piece_bytes`` are read by several tasks, unless they are compressed.
     """
     listed = spark.read.format("binaryFile").load(path).select("path", F.col("_metadata.file_path").alias("uri"), "length")
     files = listed.collect()
-    large = [(f["uri"], f["length"]) for f in files if f["length"] > piece_bytes]
-    small = [f["path"] for f in files if f["length"] <= piece_bytes]
+    cut = [f["length"] > piece_bytes and not _COMPRESSED.search(f["path"]) for f in files]
+    large = [(f["uri"], f["length"]) for f, several in zip(files, cut) if several]
+    small = [f["path"] for f, several in zip(files, cut) if not several]
     if not large:
         return _read_whole(spark, path, spec)
     rows = _read_in_pieces(spark, large, spec, piece_bytes)

@@ -5,6 +5,7 @@ File contents here are made up for the tests.
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import os
 import tempfile
@@ -13,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starmart.operators.conform import type_bronze
-from starmart.sources import bronze, files
+from starmart.sources import bronze, csv_pieces, files
 from starmart.sources.catalog import Layers
 from starmart.specs import ENTITIES
 
@@ -162,3 +163,21 @@ def test_malformed_records_of_large_extracts_name_their_file(spark):
     root = _tree({"large/bad.csv": b"1,Bikes,G1,2020-01-01 00:00:00\n" * 9 + b"2,Bikes,G2\n"})
     with pytest.raises(Exception, match="MALFORMED record while reading file file:.*bad.csv"):
         bronze.read_extract(spark, f"{root}/large", ENTITIES["product_category"], 50).collect()
+
+
+def test_compressed_extracts_are_read_whole(spark):
+    lines = b"1,Bikes,G1,2020-01-01 00:00:00\n" * 50
+    root = _tree({"large/a.csv.gz": gzip.compress(lines), "large/b.csv": lines})
+    assert bronze.read_extract(spark, f"{root}/large", ENTITIES["product_category"], 40).count() == 100
+
+
+@pytest.mark.parametrize("block_bytes", [1, 5, 16])
+def test_records_may_span_blocks_of_a_piece(monkeypatch, block_bytes):
+    monkeypatch.setattr(csv_pieces, "BLOCK_BYTES", block_bytes)
+    expected = ['1,"a\nb ""c\n"""\n', "2,x\n", '3,"\n\n"\n', "4,end"]
+    data = "".join(expected).encode()
+    path = f"{_tree({'a.csv': data})}/a.csv"
+    batches = csv_pieces._piece_records(0, 0, f"file://{path}", 0, len(data))
+    assert [record for batch in batches for record in batch.column(1).to_pylist()] == expected
+    (ends,) = csv_pieces._line_ends(0, 0, f"file://{path}", 0, len(data))
+    assert ends.to_pylist() == [{"piece": 0, "quotes": data.count(b'"'), "outside": data.index(b"2,x"), "inside": data.index(b"b ")}]
