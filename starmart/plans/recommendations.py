@@ -9,6 +9,8 @@ from starmart.functions.money import to_double
 from starmart.plans.products import order_product_counts, pairs_in_orders
 
 SCORE = "decimal(28,12)"
+#: A customer has a few hundred candidates, so this bounds what a task ranks at once, however many customers there are.
+CUSTOMERS_PER_TASK = 5_000
 
 
 def product_neighbours(fact: DataFrame, sellers: DataFrame, keep: int | None) -> DataFrame:
@@ -44,10 +46,14 @@ def product_recommendations(
     its popularity, which settles ties. Best sellers fill up the list of a customer whose
     purchases suggest too little: of the first n + b best sellers, a customer with b products
     lacks n at least. So each list is full unless the catalogue itself runs out.
+
+    Purchases are dealt by customer, a bounded number to a task, and meet the product tables there.
+    Dealt by product, all buyers of a best seller and their candidates would be in one task.
     """
-    known = fact.join(dim_product.select("ProductKey"), "ProductKey", "left_semi")
+    tasks = -(-dim_customer.count() // CUSTOMERS_PER_TASK) or 1
+    known = fact.join(F.broadcast(dim_product.select("ProductKey")), "ProductKey", "left_semi")
     bought = known.groupBy("CustomerKey", "ProductKey").agg(F.count_distinct("SalesOrderID").alias("_orders"))
-    bought = bought.join(dim_customer.select("CustomerKey"), "CustomerKey", "left_semi")
+    bought = bought.repartition(tasks, "CustomerKey").join(dim_customer.select("CustomerKey"), "CustomerKey", "left_semi")
     sellers = bought.groupBy("ProductKey").agg(F.sum("_orders").alias("_orders"))
     # One row per product of the catalogue, so a single ordered window is small.
     popular = sellers.select(
@@ -58,23 +64,27 @@ def product_recommendations(
 
     suggested = (
         bought.select("CustomerKey", F.col("ProductKey").alias("_bought"))
-        .join(product_neighbours(known, sellers, neighbours), "_bought")
+        .join(F.broadcast(product_neighbours(known, sellers, neighbours)), "_bought")
         .select("CustomerKey", "ProductKey", "_score")
     )
     best_sellers = (
         bought.groupBy("CustomerKey")
         .agg(F.count(F.lit(1)).alias("_b"))
         .select("CustomerKey", F.explode(F.sequence(F.lit(1), (F.col("_b") + n).cast("int"))).alias("_place"))
-        .join(popular.select("_place", "ProductKey"), "_place")
+        .join(F.broadcast(popular.select("_place", "ProductKey")), "_place")
         .select("CustomerKey", "ProductKey", F.lit(0).cast(SCORE).alias("_score"))
     )
-    candidates = suggested.unionByName(best_sellers).groupBy("CustomerKey", "ProductKey").agg(F.sum("_score").alias("_score"))
-    unseen = candidates.join(bought, ["CustomerKey", "ProductKey"], "left_anti").join(
-        popular.select("ProductKey", "_popularity"), "ProductKey"
+    own = bought.select("CustomerKey", "ProductKey", F.lit(None).cast(SCORE).alias("_score"))
+    # A product of the customer's own has a row without a score, which rules it out.
+    candidates = suggested.unionByName(best_sellers).unionByName(own).groupBy("CustomerKey", "ProductKey")
+    unseen = (
+        candidates.agg(F.sum("_score").alias("_score"), F.count_if(F.col("_score").isNull()).alias("_own"))
+        .where("_own = 0")
+        .join(F.broadcast(popular.select("ProductKey", "_popularity")), "ProductKey")
     )
     scored = unseen.withColumn("_score", F.col("_score") + F.col("_popularity"))
     rank = F.row_number().over(Window.partitionBy("CustomerKey").orderBy(F.col("_score").desc(), "ProductKey"))
     best = scored.withColumn("Rank", rank).where(F.col("Rank") <= n)
-    return best.join(dim_product.select("ProductKey", "ProductName"), "ProductKey").select(
+    return best.join(F.broadcast(dim_product.select("ProductKey", "ProductName")), "ProductKey").select(
         "CustomerKey", "Rank", "ProductKey", "ProductName", to_double("_score").alias("Score")
     )

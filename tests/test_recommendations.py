@@ -54,3 +54,20 @@ def test_products_bought_together_come_before_best_sellers(spark):
     best = {(r.CustomerKey, r.Rank): r.ProductKey for r in got.collect()}
     assert best[16, 1] == 2 and best[17, 1] == 4
     assert best[16, 2] == best[17, 2] == 5
+
+
+def test_candidates_are_ranked_where_their_customers_are(spark, monkeypatch):
+    """Made-up purchases: however popular a product is, its buyers' candidates are never gathered by product."""
+    monkeypatch.setattr("starmart.plans.recommendations.CUSTOMERS_PER_TASK", 3)
+    lines = [
+        {"date": DAY, "amount": 1, "order": customer, "customer": customer, "product": product}
+        for customer in range(1, 11)
+        for product in (1, 2 + customer % 3)
+    ]
+    products = dim_product(spark, [(k, f"Product {k}", "Any", 1.0) for k in range(1, 6)])
+    got = product_recommendations(fact(spark, lines), dim_customer(spark, list(range(1, 11))), products, n=2)
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(CustomerKey" in plan and ", 4), REPARTITION_BY_NUM" in plan
+    ranking = plan[plan.index("Window [row_number() windowspecdefinition(CustomerKey"):]
+    assert "Exchange" not in ranking[: ranking.index("Union")]
+    assert got.count() == 20
