@@ -1,14 +1,15 @@
 """Incremental loading of order batches into silver and the fact.
 
-Without a transactional table format, each table is kept as a compacted base
-plus the deltas committed after it, under a shared state folder, with a
-commit log written only after a version's files are complete (merge on read).
-An upsert writes just the conformed batch as a delta - its cost follows the
-batch, not the table. Readers merge base and deltas under the latest-row rule,
-which is a total order over rows, so the result never depends on the order in
-which batches arrived and applying a batch twice changes nothing. Every few
-deltas a compaction writes the merged table as the new base, which keeps reads
-short. A job that stops half-way leaves the last committed state intact.
+Without a transactional table format, each table is kept as versions under a
+shared state folder, with a commit log written only after a version's files are
+complete (merge on read). An upsert writes just the conformed batch as a delta -
+its cost follows the batch, not the table. Readers merge the versions under the
+latest-row rule, which is a total order over rows, so the result never depends on
+the order in which batches arrived and applying a batch twice changes nothing.
+Every few deltas are merged into one version of level 1, every few of those into
+one of level 2, and so on. This keeps reads short, and a row is written again once
+per level, not at every merge. A job that stops half-way leaves the last
+committed state intact.
 
 The fact is refreshed per batch for the touched orders only: their current
 headers and lines are read from silver through a semi-join on the touched
@@ -21,6 +22,7 @@ map to one ``MERGE INTO`` per table.
 
 from __future__ import annotations
 
+import math
 import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
@@ -42,7 +44,9 @@ BLOCK = "_order_block"
 MONTH = "_modified_month"
 VERSION = "_version"
 _FACT_TYPES = [tuple(part.split()) for part in FACT_SCHEMA.split(", ")]
+#: Kinds of versions besides merged ones, which are named by their level. A full one replaces all before it.
 FULL, DELTA = "full", "delta"
+LEVELS = {DELTA: 0, FULL: math.inf}
 
 
 @dataclass(frozen=True)
@@ -55,10 +59,10 @@ class Batch:
 
 
 class VersionLog:
-    """Versions of named tables in one folder: full bases and deltas, with a commit log.
+    """Versions of named tables in one folder: deltas and merged versions, with a commit log.
 
     The commit log is a folder of empty marker files named
-    ``<seq>-<batch id>-<full|delta>-<attempt>``, created after the version's
+    ``<seq>-<batch id>-<delta|level|full>-<attempt>``, created after the version's
     files are fully written. Every attempt writes into its own folder
     (``v=<seq>-<attempt>``): a retry after a crash never touches the files of
     the failed attempt, which readers ignore because no marker names it, and
@@ -89,20 +93,32 @@ class VersionLog:
         return list(self._log)
 
     def committed(self) -> list[int]:
-        """Ids of committed batches, in commit order (a compaction repeats its batch id)."""
+        """Ids of committed batches, in commit order (a merge repeats its batch id)."""
         return [b for _, b, _, _ in self._entries()]
 
     def last_committed(self) -> int | None:
         ids = self.committed()
         return ids[-1] if ids else None
 
-    def deltas_since_full(self) -> int:
-        n = 0
-        for _, _, kind, _ in reversed(self._entries()):
-            if kind == FULL:
-                break
-            n += 1
-        return n
+    def _current(self) -> list[tuple[float, str]]:
+        """Level and folder name of the versions that hold the rows, oldest first.
+
+        A merged version replaces those of lower levels before it, so levels never rise.
+        """
+        current: list[tuple[float, str]] = []
+        for seq, _, kind, attempt in self._entries():
+            level = float(kind) if kind.isdigit() else LEVELS[kind]
+            while current and (kind == FULL or current[-1][0] < level):
+                current.pop()
+            current.append((level, f"v={seq}-{attempt}"))
+        return current
+
+    def due(self, every: int) -> int:
+        """The level of the merged version to write now, or 0: ``every`` versions (2 at least) make one of the next level."""
+        levels, level = [found for found, _ in self._current()], 0
+        while levels.count(level) + (level > 0) >= max(every, 2):
+            level += 1
+        return level
 
     def _next_seq(self) -> int:
         entries = self._entries()
@@ -126,31 +142,12 @@ class VersionLog:
         self._log = self._entries() + [(seq, batch_id, kind, self._attempt)]
         self._attempt = uuid.uuid4().hex[:12]
 
-    def read(self, table: str, schema, stored_schema=None) -> tuple[DataFrame, list[DataFrame]]:
-        """The last full version (empty if none) and the deltas committed after it, oldest first.
-
-        ``stored_schema`` reads the versions with a declared schema instead of
-        inferring it, which an empty partitioned version (no data files) needs.
-        """
-        base, deltas = None, []
-        for seq, _, kind, attempt in self._entries():
-            if kind == FULL:
-                base, deltas = (seq, attempt), []
-            else:
-                deltas.append((seq, attempt))
-        reader = self.spark.read.format(self.table_format)
-        load = (reader.schema(stored_schema) if stored_schema is not None else reader).load
-        base_df = load(self.path(table, *base)) if base is not None else self.spark.createDataFrame([], schema)
-        return base_df, [load(self.path(table, *d)) for d in deltas]
-
-    def scan(self, table: str, schema: StructType) -> DataFrame:
-        """All rows of the last full version and the deltas after it, with their version's number.
+    def scan(self, table: str, schema: StructType, below: int | None = None) -> DataFrame:
+        """The rows of all current versions, or of those that a merge to level ``below`` replaces, with their version's number.
 
         One scan covers them all, so plans stay as short as for a single version.
         """
-        paths: list[str] = []
-        for seq, _, kind, attempt in self._entries():
-            paths = ([] if kind == FULL else paths) + [self.path(table, seq, attempt)]
+        paths = [f"{self.location}/{table}/{name}" for level, name in self._current() if below is None or level < below]
         stored = StructType([*schema.fields, StructField("v", StringType(), True)])
         if not paths:
             rows = self.spark.createDataFrame([], stored)
@@ -166,7 +163,7 @@ class OrderStore:
     Silver versions are partitioned by order block (``SalesOrderID`` divided
     by ``order_block``), so reading the current rows of the orders a batch
     touched opens only the blocks those orders live in. ``compact_every``
-    deltas trigger a compaction of the silver tables and of the fact.
+    versions of a level are merged into one of the next, in silver and in the fact.
     """
 
     def __init__(
@@ -199,9 +196,9 @@ class OrderStore:
         """Write rows that carry their order block as ``table``'s part of the next version."""
         self.silver.write(table, df, partition_by=[BLOCK])
 
-    def _versions(self, table: str) -> DataFrame:
+    def _versions(self, table: str, below: int | None = None) -> DataFrame:
         schema = StructType([*ENTITIES[table].schema().fields, StructField(BLOCK, LongType(), True)])
-        return self.silver.scan(table, schema).drop(VERSION)
+        return self.silver.scan(table, schema, below).drop(VERSION)
 
     def _blocks(self, keys: DataFrame) -> list[int]:
         """The blocks of a batch's orders: a short list that prunes every version to those partitions."""
@@ -220,11 +217,12 @@ class OrderStore:
         """The silver table as of the last committed batch."""
         return self.merged(table)
 
-    def _stored_fact(self) -> DataFrame:
+    def _stored_fact(self, below: int | None = None) -> DataFrame:
+        """Each order's rows and marker from the latest version that touched it."""
         schema = StructType.fromDDL(f"{FACT_SCHEMA}, _touched boolean")
         newest = F.max(VERSION).over(Window.partitionBy("SalesOrderID"))
-        rows = self.fact.scan("fact_sales", schema).withColumn("_newest", newest)
-        return rows.where((F.col(VERSION) == F.col("_newest")) & ~F.col("_touched")).drop(VERSION, "_newest")
+        rows = self.fact.scan("fact_sales", schema, below).withColumn("_newest", newest)
+        return rows.where(F.col(VERSION) == F.col("_newest")).drop(VERSION, "_newest")
 
     def current_fact(self) -> DataFrame:
         """The fact as of the last committed refresh: each order's rows from the latest version that touched it.
@@ -233,11 +231,11 @@ class OrderStore:
         one marker row per touched order (``_touched``), so an order whose
         lines all disappeared is still replaced.
         """
-        return self._stored_fact().drop("_touched")
+        return self._stored_fact().where(~F.col("_touched")).drop("_touched")
 
-    def compact(self, table: str) -> None:
-        """Write the merged rows of a silver table as its part of the next version."""
-        self.write_silver(table, self._latest_by_block(table, self._versions(table)))
+    def compact(self, table: str, level: int) -> None:
+        """Merge a silver table's versions below ``level`` into its part of the next version."""
+        self.write_silver(table, self._latest_by_block(table, self._versions(table, level)))
 
     @staticmethod
     def _for_both(write: Callable[[str], None]) -> None:
@@ -250,9 +248,9 @@ class OrderStore:
         raw = dict(zip(ORDER_TABLES, (batch.header, batch.detail)))
         self._for_both(lambda table: self.write_silver(table, self.conformed(table, raw[table])))
         self.silver.commit(batch.batch_id, DELTA)
-        if self.silver.deltas_since_full() >= self.compact_every:
-            self._for_both(self.compact)
-            self.silver.commit(batch.batch_id, FULL)
+        if level := self.silver.due(self.compact_every):
+            self._for_both(lambda table: self.compact(table, level))
+            self.silver.commit(batch.batch_id, str(level))
 
     def refresh_fact(self, batch: Batch) -> None:
         """Replace the fact rows of every order the batch touched, rebuilt from current silver."""
@@ -273,9 +271,9 @@ class OrderStore:
         finally:
             touched.unpersist()
         self.fact.commit(batch.batch_id, DELTA)
-        if self.fact.deltas_since_full() >= self.compact_every:
-            self.fact.write("fact_sales", self._stored_fact())
-            self.fact.commit(batch.batch_id, FULL)
+        if level := self.fact.due(self.compact_every):
+            self.fact.write("fact_sales", self._stored_fact(level))
+            self.fact.commit(batch.batch_id, str(level))
 
     def apply(self, batches: list[Batch], refresh_fact: bool = True) -> None:
         """Apply batches in order, skipping those already committed (resume after a stop)."""

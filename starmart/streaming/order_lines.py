@@ -3,9 +3,9 @@
 Order lines arrive as files in a landing folder, read by Structured Streaming
 with the entity's declared schema. Each micro-batch is written as a delta of
 the silver line table (``foreachBatch`` over ``starmart.plans.incremental``) and
-readers merge base and deltas under the latest-row rule, so late, repeated or
+readers merge the versions under the latest-row rule, so late, repeated or
 revised rows never lose the latest version and nothing is doubled; every few
-micro-batches a compaction writes a new base.
+versions are merged into one.
 
 Daily revenue is kept by differences. For the orders in a micro-batch, the lines
 before and after it are summed, and what changed is added to the dates of these
@@ -23,10 +23,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from starmart.functions.money import MONEY_TYPE, as_money, to_double
 from starmart.operators.dedup import survivor_order
-from starmart.plans.incremental import DELTA, FULL, OrderStore
+from starmart.plans.incremental import DELTA, OrderStore
 from starmart.specs import SALES_ORDER_DETAIL
 
 LINES, DAILY = "sales_order_detail", "daily_revenue"
@@ -62,16 +63,14 @@ class LineStore:
 
     def current_daily(self) -> DataFrame:
         """One row per order date that has lines; revenue is null where no line has an amount."""
-        return self._daily_sums().select(
+        return self._daily_sums().where("line_count > 0").select(
             "order_date", F.when(F.col("amounts") > 0, to_double("revenue")).alias("revenue"), "line_count"
         )
 
-    def _daily_sums(self) -> DataFrame:
-        base, deltas = self.log.read(DAILY, DAILY_SCHEMA, DAILY_SCHEMA)
-        for delta in deltas:
-            base = base.unionByName(delta)
+    def _daily_sums(self, below: int | None = None) -> DataFrame:
+        """Sums per order date of all differences, or of those in versions below a level."""
         sums = [F.sum(c).alias(c) for c in ("revenue", "amounts", "line_count")]
-        return base.groupBy("order_date").agg(*sums).where("line_count > 0")
+        return self.log.scan(DAILY, StructType.fromDDL(DAILY_SCHEMA), below).groupBy("order_date").agg(*sums)
 
     def merge_batch(self, batch: DataFrame, batch_id: int) -> None:
         """``foreachBatch`` handler: upsert the micro-batch and add its differences, both or neither."""
@@ -82,11 +81,11 @@ class LineStore:
         if self.header is not None:
             self.log.write(DAILY, self._differences(lines))
         self.log.commit(batch_id, DELTA)
-        if self.log.deltas_since_full() >= self.store.compact_every:
-            self.store.compact(LINES)
+        if level := self.log.due(self.store.compact_every):
+            self.store.compact(LINES, level)
             if self.header is not None:
-                self.log.write(DAILY, self._daily_sums())
-            self.log.commit(batch_id, FULL)
+                self.log.write(DAILY, self._daily_sums(level))
+            self.log.commit(batch_id, str(level))
 
     def _differences(self, lines: DataFrame) -> DataFrame:
         """What new ``lines`` change in each order date's sums.

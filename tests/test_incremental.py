@@ -227,6 +227,28 @@ def test_an_order_block_is_one_file(spark, orders, scratch):
         assert all(sum(f.endswith(".parquet") for f in files) == 1 for files in blocks)
 
 
+def test_merges_leave_merged_rows_alone(spark, scratch):
+    """Made-up batches of one order each: every fourth one merges four rows, not all that came before."""
+
+    def one_row(table, number):
+        spec = ENTITIES[table]
+        values = [F.col("id") if f.name in spec.key else F.lit(None) for f in spec.schema()]
+        return spark.range(number, number + 1).select(*[v.cast(f.dataType).alias(f.name) for v, f in zip(values, spec.schema())])
+
+    location = tempfile.mkdtemp(dir=scratch)
+    store = OrderStore(spark, location, compact_every=4)
+    for number in range(8):
+        batch = Batch(number, one_row("sales_order_header", number), one_row("sales_order_detail", number))
+        store.upsert(batch)
+        store.refresh_fact(batch)
+    for table in ("sales_order_header", "sales_order_detail"):
+        written = spark.read.parquet(f"{location}/silver/{table}").groupBy("v").count().collect()
+        assert sorted(r["count"] for r in written) == [1] * 8 + [4, 4]
+        assert store.current(table).count() == 8
+    fact = spark.read.parquet(f"{location}/fact/fact_sales").where("_touched").groupBy("v").count().collect()
+    assert sorted(r["count"] for r in fact) == [1] * 8 + [4, 4]
+
+
 def test_daily_differences_read_stored_lines_once(spark, orders, scratch):
     header, detail = orders
     store = order_lines.LineStore(spark, tempfile.mkdtemp(dir=scratch), conform("sales_order_header", header))
