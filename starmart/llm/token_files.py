@@ -18,9 +18,10 @@ import itertools
 import re
 import struct
 from array import array
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from functools import lru_cache
 from pathlib import Path
+from typing import TYPE_CHECKING
 
 import numpy as np
 import pyarrow as pa
@@ -29,12 +30,17 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+if TYPE_CHECKING:
+    from tokenizers import Tokenizer
+
 #: Ids after which a segment ends with its document, and segments in a file.
 SEGMENT_IDS = 1 << 20
 FILE_SEGMENTS = 48
 #: Texts tokenized at once, in bytes, and words whose ids a worker remembers.
 PIECE_BYTES = 8_000_000
 KNOWN_WORDS = 300_000
+#: Words tokenized as one text, each followed by a mark.
+WORDS_TOGETHER = 300
 
 _MAGIC = b"IDS1"
 _HEAD = struct.Struct("<4sqqq")
@@ -116,18 +122,20 @@ def read(spark: SparkSession, path: str) -> DataFrame:
 _PLAIN = re.compile("[a-z]+").fullmatch
 _LETTERS = "abcdefghijklmnopqrstuvwxyz"
 _STOP = r"([a-z0-9À-ÖØ-öø-ɏ])([.,;:!?])"
+_MARK = "~"
 
 
 class _Tokenizer:
     """A tokenizer that remembers the ids of words, since texts repeat most of theirs.
 
-    Three short cuts are taken if the tokenizer proves on loading that they change no ids: words go
-    without capitals, a stop is cut from the letter or digit before it, and words of plain letters
-    skip the steps before the merges.
+    Four short cuts are taken if the tokenizer proves on loading that they change no ids: words go
+    without capitals, a stop is cut from the letter or digit before it, words of plain letters
+    skip the steps before the merges, and many words are tokenized as one text, with marks between them.
     """
 
     def __init__(self, path: str) -> None:
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import WhitespaceSplit
 
         self.whole = Tokenizer.from_file(path)
         self.special = [t.content for t in self.whole.get_added_tokens_decoder().values()]
@@ -137,7 +145,10 @@ class _Tokenizer:
         self.lowers = ids(" ".join([_LETTERS, *words]).upper()) == ids(" ".join([_LETTERS, *words]))
         self.cuts = all(ids(w) == ids(f"{w[0]} {w[1:]}") for w in words)
         merges = Tokenizer(self.whole.model)
-        self.merges = merges if all(ids(w) == ids(w, merges) for w in (_LETTERS, *_LETTERS)) else self.whole
+        merges.pre_tokenizer = WhitespaceSplit()
+        self.merges = merges if all(ids(w) == ids(w, merges) for w in (_LETTERS, *_LETTERS, _MARK)) else self.whole
+        mark = ids(_MARK)
+        self.mark = mark[0] if len(mark) == 1 and ids(f"a {_MARK} b") == ids("a") + mark + ids("b") else None
 
     def shared(self, words: pa.Array) -> pa.Array:
         """Words in the form that they share with others of the same ids; it may have spaces."""
@@ -152,14 +163,32 @@ class _Tokenizer:
         """The ids of all words one after the other, and where those of each end."""
         if len(self.known) > KNOWN_WORDS:
             self.known.clear()
-        asked = words.to_pylist()
+        asked = words.to_numpy(zero_copy_only=False).tolist()
         new = [w for w in asked if w not in self.known]
         for by, part in ((self.merges, filter(_PLAIN, new)), (self.whole, itertools.filterfalse(_PLAIN, new))):
             for some in itertools.batched(part, 10_000):
-                self.known.update(zip(some, (array("I", e.ids).tobytes() for e in by.encode_batch_fast(some, add_special_tokens=False))))
+                apart = some if self.mark is None else [w for w in some if _MARK in w]
+                together = () if self.mark is None else [w for w in some if _MARK not in w]
+                self.known.update(zip(apart, self._alone(by, apart)))
+                self.known.update(zip(together, self._together(by, together)))
         found = [self.known[w] for w in asked]
         return np.frombuffer(b"".join(found), np.uint32), np.cumsum(np.fromiter(map(len, found), np.int64, len(found))) // 4
 
+    def _alone(self, by: Tokenizer, words: Sequence[str]) -> list[bytes]:
+        return [array("I", e.ids).tobytes() for e in by.encode_batch_fast(words, add_special_tokens=False)]
+
+    def _together(self, by: Tokenizer, words: Sequence[str]) -> list[bytes]:
+        """The ids of each word, none of which holds the mark."""
+        texts = [f" {_MARK} ".join([*some, ""]) for some in itertools.batched(words, WORDS_TOGETHER)]
+        ids = array("I")
+        for encoded in by.encode_batch_fast(texts, add_special_tokens=False):
+            ids.extend(encoded.ids)
+        marks = np.flatnonzero(np.frombuffer(ids, np.uint32) == self.mark)
+        if len(marks) != len(words):
+            return self._alone(by, words)
+        written, ends = ids.tobytes(), (4 * marks).tolist()
+        return [written[start:end] for start, end in zip([0, *(e + 4 for e in ends)], ends)]
+
 
 @lru_cache(maxsize=2)
 def _tokenizer(name: str) -> _Tokenizer:

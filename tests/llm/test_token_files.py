@@ -6,6 +6,7 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
@@ -44,6 +45,27 @@ def test_odd_rows(spark: SparkSession, scratch: str, monkeypatch: pytest.MonkeyP
     assert [tuple(r) for r in read.orderBy("start").collect()] == expected(rows)
 
 
+def test_words_are_tokenized_together() -> None:
+    """A thousand words take a few texts, and words that hold the mark between them keep their ids."""
+    tokenizer, encoded = token_files._Tokenizer(TOKENIZER), []
+
+    class Counted:
+        def __init__(self, by: Tokenizer) -> None:
+            self.by = by
+
+        def encode_batch_fast(self, texts: list[str], **options: bool) -> list:
+            encoded.extend(texts)
+            return self.by.encode_batch_fast(texts, **options)
+
+    tokenizer.whole, tokenizer.merges = Counted(tokenizer.whole), Counted(tokenizer.merges)
+    words = [f"{a}{b}{c}" for a in "aeiouéß7$&" for b in "bcdfghklmn" for c in "pqrstvwxyz"] + ["", "\x0b", "~", "a~", "~~", "~b~"]
+    ids, ends = tokenizer.ids(pa.array(words))
+    assert len(encoded) < 20
+    alone = Tokenizer.from_file(TOKENIZER)
+    got = [ids[a:b].tolist() for a, b in zip([0, *ends[:-1]], ends)]
+    assert got == [alone.encode(w, add_special_tokens=False).ids for w in words]
+
+
 def test_no_documents(spark: SparkSession, scratch: str) -> None:
     token_files.write(spark.createDataFrame([], "doc_id long, text string"), f"{scratch}/no-tokens", TOKENIZER)
     assert token_files.read(spark, f"{scratch}/no-tokens").collect() == []
