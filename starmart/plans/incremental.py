incremental_fact_refresh: search silver once for several batches

Symptom: every batch read all stored orders and lines of its order blocks again, even to refresh a few orders.
Evidence: over 55 monthly batches at sf0.1, Spark's event log shows 4.13 million rows scanned for 123,145 input rows; a batch of 4 rows scanned 121,371.
Fix: the stored rows of all orders that the next eight batches touch are read once and kept by batch until these are applied; each refresh then reads its own part and the new deltas, without columns the fact lacks.
Effect: at 1 GB of input CPU 2802 -> 1575 s, shuffle 5.80 -> 6.00 GB, spill 0.00 -> 0.00 GB, read 26.49 -> 11.46 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 9408 -> 7815 s, shuffle 34.73 -> 63.36 GB, spill 0.00 -> 0.00 GB, read 157.84 -> 68.73 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 2990 -> 1954 s, shuffle 9.99 -> 12.96 GB, spill 0.33 -> 0.55 GB, read 27.07 -> 13.80 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 2517 -> 2517 MB.

@@ -14,7 +14,8 @@ committed state intact.
 The fact is refreshed per batch for the touched orders only: their current
 headers and lines are read from silver through a semi-join on the touched
 SalesOrderIDs, the fact rows of those orders are rebuilt, and the rebuilt rows
-become a fact delta that replaces every earlier row of the same orders.
+become a fact delta that replaces every earlier row of the same orders. When many
+batches are applied, silver is searched once for the orders of several of them.
 
 With a table format that has MERGE (for example Delta Lake) the same batches
 map to one ``MERGE INTO`` per table.
@@ -24,18 +25,20 @@ from __future__ import annotations
 
 import math
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from starmart.operators.conform import clean_entity
 from starmart.operators.dedup import latest_rows
-from starmart.operators.star import FACT_SCHEMA, build_fact_sales
+from starmart.operators.star import FACT_SCHEMA, READ_COLUMNS, build_fact_sales
+from starmart.sources.catalog import discard
 from starmart.sources.storage import state_path
 from starmart.specs import ENTITIES
 
@@ -43,6 +46,7 @@ ORDER_TABLES = ("sales_order_header", "sales_order_detail")
 BLOCK = "_order_block"
 MONTH = "_modified_month"
 VERSION = "_version"
+BATCH = "_batch"
 _FACT_TYPES = [tuple(part.split()) for part in FACT_SCHEMA.split(", ")]
 #: Kinds of versions besides merged ones, which are named by their level. A full one replaces all before it.
 FULL, DELTA = "full", "delta"
@@ -58,6 +62,16 @@ class Batch:
     detail: DataFrame
 
 
+@dataclass(frozen=True)
+class Touched:
+    """The orders that each of a few batches touches, and what silver held of them before version ``since``."""
+
+    keys: DataFrame
+    blocks: dict[int, list[int]]
+    stored: dict[str, DataFrame]
+    since: int
+
+
 class VersionLog:
     """Versions of named tables in one folder: deltas and merged versions, with a commit log.
 
@@ -120,7 +134,7 @@ class VersionLog:
             level += 1
         return level
 
-    def _next_seq(self) -> int:
+    def next_seq(self) -> int:
         entries = self._entries()
         return entries[-1][0] + 1 if entries else 0
 
@@ -129,25 +143,31 @@ class VersionLog:
 
     def write(self, table: str, df: DataFrame, partition_by: list[str] | None = None) -> None:
         """Write ``table``'s part of the next version; it counts once the version is committed."""
-        target = self.path(table, self._next_seq(), self._attempt)
+        target = self.path(table, self.next_seq(), self._attempt)
         writer = df.write.format(self.table_format).mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.save(target)
 
     def commit(self, batch_id: int, kind: str) -> None:
-        seq = self._next_seq()
+        seq = self.next_seq()
         fs, marker = self._fs_path(f"{self.location}/_commits/{seq:08d}-{batch_id}-{kind}-{self._attempt}")
         fs.create(marker, False).close()
         self._log = self._entries() + [(seq, batch_id, kind, self._attempt)]
         self._attempt = uuid.uuid4().hex[:12]
 
-    def scan(self, table: str, schema: StructType, below: int | None = None) -> DataFrame:
-        """The rows of all current versions, or of those that a merge to level ``below`` replaces, with their version's number.
+    def _deltas(self, since: int) -> list[str]:
+        """Folder names of the deltas from version ``since`` on; their files stay when they are merged."""
+        return [f"v={seq}-{attempt}" for seq, _, kind, attempt in self._entries() if kind == DELTA and seq >= since]
 
-        One scan covers them all, so plans stay as short as for a single version.
+    def scan(self, table: str, schema: StructType, below: int | None = None, since: int | None = None) -> DataFrame:
+        """The rows of all current versions, with their version's number.
+
+        ``below`` limits them to those that a merge to that level replaces, ``since`` to the
+        deltas from that version on. One scan covers them all, so plans stay as short as for a single version.
         """
-        paths = [f"{self.location}/{table}/{name}" for level, name in self._current() if below is None or level < below]
+        current = [name for level, name in self._current() if below is None or level < below]
+        paths = [f"{self.location}/{table}/{name}" for name in (current if since is None else self._deltas(since))]
         stored = StructType([*schema.fields, StructField("v", StringType(), True)])
         if not paths:
             rows = self.spark.createDataFrame([], stored)
@@ -196,9 +216,9 @@ class OrderStore:
         """Write rows that carry their order block as ``table``'s part of the next version."""
         self.silver.write(table, df, partition_by=[BLOCK])
 
-    def _versions(self, table: str, below: int | None = None) -> DataFrame:
+    def _versions(self, table: str, below: int | None = None, since: int | None = None) -> DataFrame:
         schema = StructType([*ENTITIES[table].schema().fields, StructField(BLOCK, LongType(), True)])
-        return self.silver.scan(table, schema, below).drop(VERSION)
+        return self.silver.scan(table, schema, below, since).drop(VERSION)
 
     def _blocks(self, keys: DataFrame) -> list[int]:
         """The blocks of a batch's orders: a short list that prunes every version to those partitions."""
@@ -252,38 +272,83 @@ class OrderStore:
             self._for_both(lambda table: self.compact(table, level))
             self.silver.commit(batch.batch_id, str(level))
 
-    def refresh_fact(self, batch: Batch) -> None:
-        """Replace the fact rows of every order the batch touched, rebuilt from current silver."""
-        # The touched ids are read by both semi-joins and as markers; keep them for this refresh only.
-        touched = (
-            batch.header.select("SalesOrderID").unionByName(batch.detail.select("SalesOrderID")).distinct()
-        ).persist(StorageLevel.MEMORY_AND_DISK)
+    @contextmanager
+    def _touched(self, batches: list[Batch]) -> Iterator[Touched]:
+        """The orders of ``batches`` with their stored rows, kept in a passing folder while the batches are applied.
+
+        Silver is searched once for all of them. What the batches then add to it is read from their deltas.
+        """
+        folder = state_path(self.spark, "touched-orders", uuid.uuid4().hex)
+
+        def kept(rows: DataFrame, name: str) -> DataFrame:
+            rows.write.partitionBy(BATCH).parquet(f"{folder}/{name}")
+            return self.spark.read.schema(rows.schema).parquet(f"{folder}/{name}")
+
+        ids = [
+            rows.select(F.lit(batch.batch_id).cast("bigint").alias(BATCH), "SalesOrderID")
+            for batch in batches
+            for rows in (batch.header, batch.detail)
+        ]
         try:
-            blocks = self._blocks(touched)
-            header = self.merged("sales_order_header", touched, blocks)
-            detail = self.merged("sales_order_detail", touched, blocks)
-            rebuilt = build_fact_sales(detail, header).withColumn("_touched", F.lit(False))
-            markers = touched.select(
-                *[F.col(c) if c == "SalesOrderID" else F.lit(None).cast(t).alias(c) for c, t in _FACT_TYPES],
-                F.lit(True).alias("_touched"),
-            )
-            self.fact.write("fact_sales", rebuilt.unionByName(markers))
+            keys = kept(reduce(DataFrame.unionByName, ids).distinct(), "keys")
+            blocks: dict[int, list[int]] = {batch.batch_id: [] for batch in batches}
+            for batch_id, block in keys.where("SalesOrderID IS NOT NULL").select(BATCH, self._block()).distinct().collect():
+                blocks[batch_id].append(block)
+            searched = sorted({block for found in blocks.values() for block in found})
+            stored = {}
+            for table in ORDER_TABLES:
+                rows = self._versions(table).where(F.col(BLOCK).isin(searched)).join(keys, "SalesOrderID")
+                stored[table] = kept(rows.hint("rebalance", BATCH), table)
+            yield Touched(keys, blocks, stored, self.silver.next_seq())
         finally:
-            touched.unpersist()
-        self.fact.commit(batch.batch_id, DELTA)
+            discard(self.spark, folder)
+
+    def refresh_fact(self, batch: Batch) -> None:
+        """Replace the fact rows of every order the batch touched, rebuilt from current silver."""
+        with self._touched([batch]) as touched:
+            self._refresh_fact(batch.batch_id, touched)
+
+    def _refresh_fact(self, batch_id: int, touched: Touched) -> None:
+        this_batch = F.col(BATCH) == batch_id
+        keys = touched.keys.where(this_batch).drop(BATCH)
+
+        def current(table: str) -> DataFrame:
+            spec, stored = ENTITIES[table], touched.stored[table].where(this_batch).drop(BATCH)
+            added = self._versions(table, since=touched.since).where(F.col(BLOCK).isin(touched.blocks[batch_id]))
+            rows = stored.unionByName(added.join(keys, "SalesOrderID", "left_semi"))
+            # Dealt by order, headers and lines meet in the fact without moving again.
+            return latest_rows(rows, spec.key, spec.column_names, cluster_by=["SalesOrderID"], needed=READ_COLUMNS[table])
+
+        rebuilt = build_fact_sales(current("sales_order_detail"), current("sales_order_header"))
+        markers = keys.select(
+            *[F.col(c) if c == "SalesOrderID" else F.lit(None).cast(t).alias(c) for c, t in _FACT_TYPES],
+            F.lit(True).alias("_touched"),
+        )
+        self.fact.write("fact_sales", rebuilt.withColumn("_touched", F.lit(False)).unionByName(markers))
+        self.fact.commit(batch_id, DELTA)
         if level := self.fact.due(self.compact_every):
             self.fact.write("fact_sales", self._stored_fact(level))
-            self.fact.commit(batch.batch_id, str(level))
+            self.fact.commit(batch_id, str(level))
 
     def apply(self, batches: list[Batch], refresh_fact: bool = True) -> None:
         """Apply batches in order, skipping those already committed (resume after a stop)."""
         done_silver = set(self.silver.committed())
+        if not refresh_fact:
+            for batch in batches:
+                if batch.batch_id not in done_silver:
+                    self.upsert(batch)
+            return
         done_fact = set(self.fact.committed())
-        for batch in batches:
-            if batch.batch_id not in done_silver:
-                self.upsert(batch)
-            if refresh_fact and batch.batch_id not in done_fact:
-                self.refresh_fact(batch)
+        pending = [batch for batch in batches if not {batch.batch_id} <= done_silver & done_fact]
+        together = max(self.compact_every, 2)
+        for start in range(0, len(pending), together):
+            some = pending[start : start + together]
+            with self._touched(some) as touched:
+                for batch in some:
+                    if batch.batch_id not in done_silver:
+                        self.upsert(batch)
+                    if batch.batch_id not in done_fact:
+                        self._refresh_fact(batch.batch_id, touched)
 
 
 def batches_by_modified_month(header: DataFrame, detail: DataFrame) -> list[Batch]:

@@ -216,6 +216,30 @@ def test_versions_are_read_in_one_scan(spark, orders, scratch):
         assert _plan(current).count("FileScan") == 1
 
 
+def test_batches_applied_together_search_silver_once(spark, orders, scratch, monkeypatch):
+    """Made-up rows without an order id are in every batch; most orders come in several batches."""
+    header, detail = (
+        rows.unionByName(rows.limit(5).withColumn("SalesOrderID", F.lit(None).cast("bigint"))) for rows in orders
+    )
+    first, *others = _batches(spark, header, detail, 4)
+    store = OrderStore(spark, tempfile.mkdtemp(dir=scratch), order_block=250)
+    store.apply([first])
+    scan, searched = store.silver.scan, []
+
+    def noted(table, schema, *limits):
+        if all(limit is None for limit in limits):
+            searched.append(table)
+        return scan(table, schema, *limits)
+
+    monkeypatch.setattr(store.silver, "scan", noted)
+    store.apply(others)
+    assert sorted(searched) == ["sales_order_detail", "sales_order_header"]
+    full = build_fact_sales(conform("sales_order_detail", detail), conform("sales_order_header", header))
+    assert _same(store.current_fact(), full)
+    store.refresh_fact(others[0])  # a replay changes nothing
+    assert _same(store.current_fact(), full)
+
+
 def test_an_order_block_is_one_file(spark, orders, scratch):
     location = tempfile.mkdtemp(dir=scratch)
     store = OrderStore(spark, location, compact_every=2, order_block=50)
