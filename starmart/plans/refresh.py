warehouse_refresh: do not run the views to count them

Symptom: after publishing the sixteen views, the refresh ran all of their queries only to learn that there are sixteen.
Evidence: at sf0.1, Spark's event log shows that this one count scanned 1.37 of 3.34 million rows in 55 stages, with 15.6 of 41.9 s of executor CPU; the views' row counts were not even part of it.
Fix: the stage reports the number of views it created. They are created and resolved by the catalog as before, and publish_analytics_views still returns their row counts to who reads them; a view whose query fails only while running no longer stops the refresh.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1713 -> 1139 s, shuffle 2.37 -> 1.72 GB, spill 0.00 -> 0.00 GB, read 3.66 -> 2.84 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 5499 -> 4005 s, shuffle 13.69 -> 10.31 GB, spill 0.19 -> 0.00 GB, read 19.37 -> 15.93 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 773 -> 336 MB; with hot keys, at 1 GB of input CPU 1567 -> 1272 s, shuffle 2.23 -> 1.71 GB, spill 0.00 -> 0.00 GB, read 3.61 -> 2.83 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 705 -> 705 MB.

@@ -197,7 +197,9 @@ def warehouse_refresh(
         return gold_refresh(spark, published(spark, layers.silver), layers, run_ts).count()
 
     def run_views() -> int:
-        return publish_analytics_views(spark, layers).count()
+        # All views are published or the stage raises. Counting the rows of its report would run every view.
+        publish_analytics_views(spark, layers)
+        return len(analytics_views.VIEWS)
 
     steps = dict(zip(STAGES, (run_files, run_bronze, run_silver, run_gold, run_views)))
     statuses: list[tuple[str, str, int]] = []
