layer_summary: count each published table once

Symptom: the refresh behind the summary read every bronze, silver and gold table again to learn how many tables it had published; the summary then counted the same rows once more.
Evidence: at sf0.1, Spark's event log shows 414,231 rows read by these counts and the same 414,231 by the summary.
Fix: a stage publishes all of its tables or raises, so the refresh reports their known number. Empty tables are still refused by the row counts taken during the writes.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1588 -> 1149 s, shuffle 2.37 -> 1.72 GB, spill 0.00 -> 0.00 GB, read 3.67 -> 2.85 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 5555 -> 3853 s, shuffle 13.69 -> 10.31 GB, spill 0.19 -> 0.00 GB, read 19.38 -> 15.94 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 773 -> 336 MB; with hot keys, at 1 GB of input CPU 1721 -> 1178 s, shuffle 2.23 -> 1.71 GB, spill 0.00 -> 0.00 GB, read 3.61 -> 2.83 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 705 -> 705 MB.

@@ -187,17 +187,21 @@ def warehouse_refresh(
         files.manifest_check(spark, raw_root, manifest, strict=True)
         return 0  # the check publishes no table
 
+    # A stage publishes all of its tables or views or raises, so their number is known. The reports
+    # that the stages return would read every table, and run every view, to tell it.
     def run_bronze() -> int:
-        return bronze_source.bronze_load(spark, raw_root, layers, run_ts).count()
+        bronze_source.bronze_load(spark, raw_root, layers, run_ts)
+        return len(ENTITIES)
 
     def run_silver() -> int:
-        return silver_refresh(spark, bronze_source.typed_bronze(spark, layers), layers, run_ts).count()
+        silver_refresh(spark, bronze_source.typed_bronze(spark, layers), layers, run_ts)
+        return len(ENTITIES)
 
     def run_gold() -> int:
-        return gold_refresh(spark, published(spark, layers.silver), layers, run_ts).count()
+        gold_refresh(spark, published(spark, layers.silver), layers, run_ts)
+        return len(STAR_TABLES)
 
     def run_views() -> int:
-        # All views are published or the stage raises. Counting the rows of its report would run every view.
         publish_analytics_views(spark, layers)
         return len(analytics_views.VIEWS)
 

@@ -52,8 +52,10 @@ def test_a_failing_stage_stops_the_run_and_a_rerun_starts_over(spark, calls, mon
     assert calls == ["files", "bronze", "silver", "gold", "views"]
 
 
-def test_views_are_not_run_to_count_them(spark, calls, monkeypatch):
+def test_reports_are_not_run_to_count_what_was_published(spark, calls, monkeypatch):
     report = spark.range(1).where(F.raise_error(F.concat(F.lit("report "), "id")).isNull())
-    monkeypatch.setattr(refresh, "publish_analytics_views", lambda *_args, **_kwargs: report)
+    monkeypatch.setattr(refresh.bronze_source, "bronze_load", lambda *_args, **_kwargs: report)
+    for stage in ("silver_refresh", "gold_refresh", "publish_analytics_views"):
+        monkeypatch.setattr(refresh, stage, lambda *_args, **_kwargs: report)
     published = {r.stage: r.objects_published for r in refresh.warehouse_refresh(spark, "unused").collect()}
     assert published == {"files": 0, "bronze": 12, "silver": 12, "gold": 6, "views": 16}
